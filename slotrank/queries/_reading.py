@@ -1,0 +1,19 @@
+"""The starting points that most jobs share."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from slotrank.operators.candidates import expand
+from slotrank.operators.log import build_log, mark_clickouts, targets
+from slotrank.sources.inputs import Inputs
+
+
+def read_log(spark: SparkSession, folder: str) -> DataFrame:
+    return build_log(Inputs(spark, folder).actions())
+
+
+def read_clickouts(spark: SparkSession, folder: str) -> DataFrame:
+    return mark_clickouts(Inputs(spark, folder).actions())
+
+
+def target_slots(log: DataFrame) -> DataFrame:
+    return expand(targets(log))
