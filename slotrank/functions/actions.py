@@ -7,7 +7,7 @@ from slotrank.schema import ACTION_ORDER, CLICKOUT, ITEM_ACTIONS
 
 
 def is_action(action_type: str) -> Column:
-    return F.col("action_type") == action_type
+    return F.expr(f"action_type = {action_type!r}")
 
 
 def is_clickout() -> Column:
@@ -15,21 +15,21 @@ def is_clickout() -> Column:
 
 
 def is_item_action(column: str = "action_type") -> Column:
-    return F.col(column).isin(*ITEM_ACTIONS.values())
+    return F.expr(f"{column} IN {tuple(ITEM_ACTIONS.values())}")
 
 
 def is_hidden_clickout() -> Column:
     """A clickout that does not tell which item was clicked; in the test log these are the targets."""
-    return is_clickout() & F.col("reference").isNull()
+    return is_clickout() & F.isnull("reference")
 
 
 def has_reference() -> Column:
-    return F.col("reference").isNotNull()
+    return F.isnotnull("reference")
 
 
 def has_slots() -> Column:
     """Whether the action shows a list. Never null."""
-    return F.col("impressions").isNotNull() & (F.col("impressions") != "")
+    return F.expr("impressions IS NOT NULL AND impressions <> ''")
 
 
 def moment() -> Column:

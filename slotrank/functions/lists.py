@@ -42,8 +42,7 @@ def neighbour_names(name: str, above: int = 5, below: int = 2) -> dict[str, int]
 
 
 def neighbour_flags(name: str, above: int = 5, below: int = 2) -> dict[str, Column]:
-    """The flag ``name`` of the slots above (``_uK``) and below (``_upK``), and their ``_sum``."""
+    """The flag ``name`` of the slots above (``_uK``) and below (``_upK``); 0 past either end."""
     window = in_display_order()
     offsets = neighbour_names(name, above, below)
-    flags = {column: F.lead(name, offset, 0).over(window) for column, offset in offsets.items()}
-    return {**flags, f"{name}_sum": sum(flags.values(), F.lit(0))}
+    return {column: F.lead(name, offset, 0).over(window) for column, offset in offsets.items()}

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from slotrank.functions.actions import has_slots
 from slotrank.functions.columns import flag, zscore
-from slotrank.functions.lists import average_rank, neighbour_flags, whole_list
+from slotrank.functions.lists import average_rank, neighbour_flags, neighbour_names, whole_list
 from slotrank.functions.text import parse_price, split_list
 from slotrank.functions.times import seconds_between
 from slotrank.operators.log import distinct_actions
@@ -56,8 +56,10 @@ def with_list_zscore(slots: DataFrame, column: str, population: bool = False) ->
     return spread.withColumn(f"{column}_norm", zscore(column, f"{column}_mean", f"{column}_std"))
 
 
-def with_price_zscore(slots: DataFrame) -> DataFrame:
-    return with_list_zscore(slots, "price", population=True)
+def with_price_standing(slots: DataFrame) -> DataFrame:
+    """Add the price's population z-score in its list and, where that exists, its rank from the dearest."""
+    scored = with_list_zscore(with_list_ranks(slots, ["price"]), "price", population=True)
+    return scored.withColumn("price_norm_rank", F.when(F.isnotnull("price_norm"), F.col("price_rank"))).drop("price_rank")
 
 
 def with_peer_price_zscores(slots: DataFrame) -> DataFrame:
@@ -92,8 +94,9 @@ def with_last_item(slots: DataFrame) -> DataFrame:
 
 
 def with_neighbour_flags(slots: DataFrame, flags: Sequence[str] = ("clickouted", "is_last")) -> DataFrame:
-    """Tell each slot which of the five slots above and two below it carry each of ``flags``."""
-    return slots.withColumns({column: value for name in flags for column, value in neighbour_flags(name).items()})
+    """Tell each slot which of the five slots above and two below it carry each of ``flags``, and their ``_sum``."""
+    flagged = slots.withColumns({column: value for name in flags for column, value in neighbour_flags(name).items()})
+    return flagged.withColumns({f"{name}_sum": F.expr(" + ".join(neighbour_names(name))) for name in flags})
 
 
 def position_click_rates(slots: DataFrame, by: Sequence[str] = ("device",)) -> DataFrame:

@@ -19,6 +19,7 @@ FIXED_TAGS = (*STAR_TAGS.values(), *RATING_TAGS.values(), "Business Centre", "Bu
 COMMON_COVERAGE = 0.2
 
 UNKNOWN_SEGMENT = {"star": -1, "rating": -1.0}
+UNKNOWN_LEVELS = {**UNKNOWN_SEGMENT, **{f"r{level}": 0 for level in RATING_TAGS}}
 
 
 def tag_matrix(items: DataFrame) -> DataFrame:
@@ -80,7 +81,7 @@ def quality_levels(items: DataFrame) -> DataFrame:
     )
     total = sum(F.coalesce(name, F.lit(0)) for name in ratings)
     rated = levels.withColumn("rating", total / (F.greatest(*ratings) - F.least(*ratings) + 1))
-    return rated.fillna({**UNKNOWN_SEGMENT, **dict.fromkeys(ratings, 0)})
+    return rated.fillna(UNKNOWN_LEVELS)
 
 
 def with_segment(slots: DataFrame, levels: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slotrank.functions.actions import is_action, is_clickout
+from slotrank.functions.columns import share
 from slotrank.functions.times import seconds_between
 from slotrank.operators.joins import attach_by_item
 from slotrank.operators.log import item_history
@@ -53,47 +54,47 @@ def click_counts(clicks: DataFrame) -> DataFrame:
     return clicks.groupBy("item_id").agg(F.count("*").alias("cocntall"))
 
 
-def popularity(clicks: DataFrame, denominator: Literal["items", "clicks"] = "items") -> DataFrame:
-    """Clicks, the popularity index ``ctrbyitem``, and the sessions that open with a click on the item.
+def measure(log: DataFrame, *aggregates: Column) -> DataFrame:
+    """Any of the aggregates below, in one pass over each item's non-target actions in a built log."""
+    return item_history(log).groupBy("item_id").agg(*aggregates)
 
-    The index divides by the number of clicked items, so it can exceed 1; ``denominator="clicks"`` makes it a
-    share. The clicks must come from a built log.
-    """
-    totals = {"items": F.count("cocntall"), "clicks": F.sum("cocntall")}
-    counts = clicks.groupBy("item_id").agg(
-        F.count("*").alias("cocntall"), F.count_if(F.col("seq") == 1).alias("nosearch_cnt")
-    )
-    index = F.col("cocntall") / counts.agg(totals[denominator]).scalar()
-    return counts.select("item_id", "cocntall", index.alias("ctrbyitem"), "nosearch_cnt")
+
+def click_totals() -> list[Column]:
+    """The clicks on the item (``cocntall``), and the sessions that open with one (``nosearch_cnt``)."""
+    opens_session = is_clickout() & F.expr("seq = 1")
+    return [F.count_if(is_clickout()).alias("cocntall"), F.count_if(opens_session).alias("nosearch_cnt")]
 
 
-def dwell_times(log: DataFrame) -> DataFrame:
+def dwell_times() -> list[Column]:
     """Mean seconds from an action on the item to the session's next action, and the same after clickouts."""
     dwell = seconds_between("timestamp", "next_timestamp")
-    followed = item_history(log).where(dwell.isNotNull())
-    return followed.groupBy("item_id").agg(
-        F.avg(dwell).alias("next_elapsed_time"), F.avg(F.when(is_clickout(), dwell)).alias("next_elapsed_time_byco")
-    )
+    after_clickout = F.when(is_clickout(), dwell)
+    return [F.avg(dwell).alias("next_elapsed_time"), F.avg(after_clickout).alias("next_elapsed_time_byco")]
 
 
-def approach_times(log: DataFrame) -> DataFrame:
+def approach_times() -> list[Column]:
     """Mean positive gap before an action on the item, overall and by type of action."""
-    approach = seconds_between("previous_timestamp", "timestamp")
-    by_type = [
-        F.avg(F.when(is_action(action), approach)).alias(f"{prefix}_ref_elapsed_mean")
-        for prefix, action in ITEM_ACTIONS.items()
-    ]
-    approached = item_history(log).where(approach > 0)
-    return approached.groupBy("item_id").agg(F.avg(approach).alias("ref_elapsed_mean"), *by_type)
-
-
-def action_mix(log: DataFrame) -> DataFrame:
-    """Each type's share of the non-target actions on the item."""
-    rates = [
-        (F.count_if(is_action(action)) / F.count("*")).alias(f"{prefix}_at_rate")
-        for prefix, action in ITEM_ACTIONS.items()
-    ]
-    return item_history(log).groupBy("item_id").agg(*rates)
+    approach = F.nullifzero(seconds_between("previous_timestamp", "timestamp"))
+    gaps = [approach, *(F.when(is_action(action), approach) for action in ITEM_ACTIONS.values())]
+    return [F.avg(gap).alias(name) for name, gap in zip(APPROACH_TIMES, gaps)]
+
+
+def action_mix() -> list[Column]:
+    """Each type's share of the actions on the item."""
+    total = F.count("*")
+    counts = [F.count_if(is_action(action)) for action in ITEM_ACTIONS.values()]
+    return [(count / total).alias(name) for name, count in zip(ACTION_RATES, counts)]
+
+
+def with_popularity_index(
+    table: DataFrame, clicks: DataFrame, denominator: Literal["items", "clicks"] = "items"
+) -> DataFrame:
+    """Add ``ctrbyitem``: ``cocntall`` over the number of clicked items, so that it can exceed 1.
+
+    ``denominator="clicks"`` makes it the item's share of all clicks instead.
+    """
+    totals = {"items": F.count_distinct("item_id"), "clicks": F.count("*")}
+    return table.withColumn("ctrbyitem", share("cocntall", clicks.agg(totals[denominator]).scalar()))
 
 
 def dropout_rates(touched: DataFrame, viewed_only: bool = False) -> DataFrame:

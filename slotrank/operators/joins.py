@@ -1,33 +1,41 @@
 """Joins that hold up when one key has a large share of the rows."""
 
+import zlib
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-Defaults = Mapping[str, int | float]
+Defaults = Mapping[str, int | float | str]
 
 TILE_ROWS = 128
 
 
 def _lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """Join so that adaptive execution is free to broadcast a small table or split a hot key.
+    """Join so that adaptive execution is free to broadcast a small table or split a hot key. Null matches null.
 
     Spark splits a skewed partition only if both sides come straight from a shuffle and nothing downstream
-    relies on their layout. A plain join to an aggregate on the same keys fails that test. A null-safe join
-    shuffles on derived keys that no neighbouring operator shares, so it always passes.
+    relies on their layout. A plain join to an aggregate on the same keys fails that test. Joining also on a hash
+    that is particular to this table gives a layout that no neighbouring operator shares, which always passes.
     """
     aliases = {key: f"_lookup_{key}" for key in keys}
-    same_key = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
-    return rows.join(table.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
+    salt = zlib.crc32(repr((how, table.columns)).encode())
+    same_hash = f"xxhash64({salt}, {', '.join(aliases)}) = xxhash64({salt}, {', '.join(aliases.values())})"
+    same_key = " AND ".join([same_hash, *(f"{key} <=> {alias}" for key, alias in aliases.items())])
+    return rows.join(table.withColumnsRenamed(aliases), F.expr(same_key), how).drop(*aliases.values())
+
+
+def with_defaults(rows: DataFrame, defaults: Defaults) -> DataFrame:
+    """Fill the nulls of those columns of ``rows`` that have a default."""
+    present = {name: defaults[name] for name in rows.columns if name in defaults}
+    return rows.fillna(present) if present else rows
 
 
 def attach(rows: DataFrame, table: DataFrame, keys: Sequence[str], defaults: Defaults | None = None) -> DataFrame:
     """Add the columns of ``table``, which has one row per key. Rows without a match get ``defaults`` or null."""
-    joined = _lookup(rows, table, keys, "left")
-    filled = {name: F.coalesce(name, F.lit(value)) for name, value in (defaults or {}).items() if name in table.columns}
-    return joined.withColumns(filled) if filled else joined
+    added = {name: value for name, value in (defaults or {}).items() if name in table.columns}
+    return with_defaults(_lookup(rows, table, keys, "left"), added)
 
 
 def match(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:

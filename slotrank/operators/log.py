@@ -9,23 +9,35 @@ from pyspark.sql import functions as F
 
 from slotrank.functions.actions import has_reference, is_clickout, is_hidden_clickout, is_item_action, moment
 from slotrank.functions.columns import flag
-from slotrank.operators.ordered import SLICE, OrderedGroups, group_max, group_min, latest_before, next_value, sum_before
-from slotrank.schema import ACTION_KEY, ACTION_ORDER, SESSION_KEY
+from slotrank.operators.ordered import (
+    SLICE,
+    OrderedGroups,
+    group_max,
+    group_min,
+    latest_before,
+    next_value,
+    rows_before,
+)
+from slotrank.schema import ACTION_ORDER
+
+# Sorts settle most comparisons on a prefix of their first column, so the column that tells rows apart leads.
+_SESSION_SORT_KEY = ("session_id", "is_train")
 
 
 def distinct_actions(actions: DataFrame) -> DataFrame:
     """Each action once. Rows that agree in the action key are copies, so the key alone decides."""
-    return actions.dropDuplicates(list(ACTION_KEY))
+    return actions.dropDuplicates([*_SESSION_SORT_KEY, *ACTION_ORDER])
 
 
 def _marked_sessions(actions: DataFrame) -> tuple[OrderedGroups, DataFrame]:
-    sessions = OrderedGroups.of(actions, SESSION_KEY, ACTION_ORDER)
-    if not sessions.is_sliced:
-        # No session is oversized, copies included, so one shuffle can serve everything done per session.
-        actions = actions.repartition("session_id")
-    rows = sessions.scan(distinct_actions(actions), {"_last_clickout": group_max(F.when(is_clickout(), moment()))})
-    is_target = F.when(F.col("is_train") == 1, moment() == F.col("_last_clickout")).otherwise(is_hidden_clickout())
-    return sessions, rows.withColumn("is_y", flag(is_target)).drop("_last_clickout")
+    sessions = OrderedGroups.of(actions, _SESSION_SORT_KEY, ACTION_ORDER)
+    # Copies are normally dropped by the window; a flood of them has to be merged before the shuffle.
+    rows = distinct_actions(actions) if sessions.has_long_ties else actions
+    now = moment()
+    marks = {"_before": latest_before(now), "_end": group_max(F.when(is_clickout(), now))}
+    first_copies = sessions.scan(rows, marks, source=actions).where(~F.equal_null(now, "_before"))
+    is_target = F.when(F.expr("is_train = 1"), now == F.col("_end")).otherwise(is_hidden_clickout())
+    return sessions, first_copies.withColumn("is_y", flag(is_target)).drop("_before", "_end")
 
 
 def mark_targets(actions: DataFrame) -> DataFrame:
@@ -52,28 +64,29 @@ def build_log(actions: DataFrame) -> DataFrame:
     sessions, rows = _marked_sessions(actions)
     timestamp = F.col("timestamp")
     in_session = {
-        "_n_earlier": sum_before(F.lit(1)),
+        "_n_earlier": rows_before(),
         "_previous": latest_before(F.struct("action_type", "reference", "timestamp")),
         "_last_item": latest_before(F.when(is_item_action(), F.struct("reference", "timestamp"))),
         "session_start": group_min(timestamp),
         "next_timestamp": next_value(timestamp),
     }
-    rows = sessions.scan(rows, in_session)
+    in_city = {"_n_in_city": rows_before(), "sub_start": group_min(timestamp)}
+    rows = sessions.scan(rows, in_session, source=actions)
     rows = sessions.scan(rows, {"_second_previous": latest_before(F.col("_previous"))})
-    rows = sessions.scan(rows, {"_n_in_city": sum_before(F.lit(1)), "sub_start": group_min(timestamp)}, ["city"])
-    return rows.select(
+    rows = sessions.scan(rows, in_city, within=["city"], source=actions)
+    return rows.selectExpr(
         *actions.columns,
         "is_y",
-        (F.col("_n_earlier") + 1).alias("seq"),
+        "_n_earlier + 1 AS seq",
         "session_start",
-        (F.col("_n_in_city") + 1).alias("sub_step"),
+        "_n_in_city + 1 AS sub_step",
         "sub_start",
-        F.col("_previous.action_type").alias("previous_action"),
-        F.col("_previous.reference").alias("previous_reference"),
-        F.col("_previous.timestamp").alias("previous_timestamp"),
-        F.col("_second_previous.reference").alias("last_last_reference"),
-        F.col("_last_item.reference").alias("last_reference"),
-        F.col("_last_item.timestamp").alias("last_timestamp"),
+        "_previous.action_type AS previous_action",
+        "_previous.reference AS previous_reference",
+        "_previous.timestamp AS previous_timestamp",
+        "_second_previous.reference AS last_last_reference",
+        "_last_item.reference AS last_reference",
+        "_last_item.timestamp AS last_timestamp",
         "next_timestamp",
     )
 
@@ -87,7 +100,7 @@ def with_readable_keys(log: DataFrame) -> DataFrame:
 
 
 def targets(log: DataFrame) -> DataFrame:
-    return log.where(F.col("is_y") == 1)
+    return log.where("is_y = 1")
 
 
 def hidden_targets(test_actions: DataFrame) -> DataFrame:
@@ -97,7 +110,7 @@ def hidden_targets(test_actions: DataFrame) -> DataFrame:
 
 def history(log: DataFrame) -> DataFrame:
     """Everything but the targets, including what happened after them."""
-    return log.where(F.col("is_y") == 0)
+    return log.where("is_y = 0")
 
 
 def item_history(log: DataFrame) -> DataFrame:

@@ -71,10 +71,15 @@ def sum_before(value: Column) -> Measure:
         value,
         over=lambda values, window: F.coalesce(F.sum(values).over(_earlier(window)), F.lit(0)),
         summarise=lambda _: F.sum(value),
-        merge=operator.add,
+        merge=lambda local, carried: local + F.zeroifnull(carried),
     )
 
 
+def rows_before() -> Measure:
+    """The number of earlier rows, in a group whose rows all differ in order."""
+    return sum_before(F.lit(1))._replace(summarise=F.count_distinct)
+
+
 def group_min(value: Column) -> Measure:
     return Measure(value, lambda values, window: F.min(values).over(_whole(window)), lambda _: F.min(value), F.least)
 
@@ -110,46 +115,58 @@ def _slice_number(points: DataFrame, keys: Sequence[str], cuts: list[Row]) -> Co
 
 @dataclass(frozen=True)
 class OrderedGroups:
-    """How the groups of a table are keyed, ordered and, where oversized, sliced."""
+    """How the groups of a table are keyed, ordered and, where oversized, sliced.
+
+    Rows that agree in keys and order cannot be cut apart. ``has_long_ties`` tells that such a run fills a slice.
+    """
 
     keys: Sequence[str]
     order: Sequence[str]
     slice_number: Column | None
+    has_long_ties: bool
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "OrderedGroups":
         """Inspect the key and order columns of ``rows``, which are read twice and must not be null."""
         points = rows.select(*keys, *order)
         cuts = _find_cuts(points, keys)
-        return cls(keys, order, _slice_number(points, keys, cuts) if cuts else None)
-
-    @property
-    def is_sliced(self) -> bool:
-        return self.slice_number is not None
-
-    def scan(self, rows: DataFrame, measures: Mapping[str, Measure], within: Sequence[str] = ()) -> DataFrame:
+        return cls(keys, order, _slice_number(points, keys, cuts) if cuts else None, len(set(cuts)) < len(cuts))
+
+    def scan(
+        self,
+        rows: DataFrame,
+        measures: Mapping[str, Measure],
+        within: Sequence[str] = (),
+        source: DataFrame | None = None,
+    ) -> DataFrame:
         """Add one column per measure, taken over the group's rows that agree in ``within``.
 
-        A sliced result keeps the ``SLICE`` column, so that a further scan needs no further shuffle.
+        Slices are summarised from ``source`` if given: a cheaper table that yields the same summaries. A sliced
+        result keeps the ``SLICE`` column, so that a further scan needs no further shuffle.
         """
         group = [*self.keys, *within]
-        if not self.is_sliced:
-            window = Window.partitionBy(*group).orderBy(*self.order)
-            return rows.withColumns({name: m.over(m.value, window) for name, m in measures.items()})
-
-        if SLICE not in rows.columns:
-            rows = rows.withColumn(SLICE, self.slice_number)
-        in_slice = Window.partitionBy(*group, SLICE).orderBy(*self.order)
-        local = rows.withColumns({name: m.over(m.value, in_slice) for name, m in measures.items()})
+        if self.slice_number is None:
+            return self._windowed(rows, measures, group)
 
-        summaries = rows.where(F.col(SLICE) > 0).groupBy(*group, SLICE)
-        summaries = summaries.agg(*[m.summarise(F.struct(*self.order)).alias(name) for name, m in measures.items()])
+        oversized = self._numbered(rows if source is None else source).where(F.col(SLICE) > 0)
+        summaries = [measure.summarise(F.struct(*self.order)).alias(name) for name, measure in measures.items()]
         across = Window.partitionBy(*group).orderBy(SLICE)
-        carried = {f"_carried_{name}": m.over(F.col(name), across) for name, m in measures.items()}
-
-        joined = local.join(summaries.withColumns(carried).drop(*measures), [*group, SLICE], "left")
-        merged = {name: m.merge(F.col(name), F.col(f"_carried_{name}")) for name, m in measures.items()}
-        return joined.withColumns(merged).drop(*carried)
+        carried = {f"_carried_{name}": measure.over(F.col(name), across) for name, measure in measures.items()}
+        carries = oversized.groupBy(*group, SLICE).agg(*summaries).withColumns(carried).drop(*measures)
+        if not within:
+            # One row per slice, and there are at most twice as many slices as cuts.
+            carries = F.broadcast(carries)
+
+        local = self._windowed(self._numbered(rows), measures, [*group, SLICE])
+        merged = {name: measure.merge(F.col(name), F.col(f"_carried_{name}")) for name, measure in measures.items()}
+        return local.join(carries, [*group, SLICE], "left").withColumns(merged).drop(*carried)
+
+    def _numbered(self, rows: DataFrame) -> DataFrame:
+        return rows if SLICE in rows.columns else rows.withColumn(SLICE, self.slice_number)
+
+    def _windowed(self, rows: DataFrame, measures: Mapping[str, Measure], partition: Sequence[str]) -> DataFrame:
+        window = Window.partitionBy(*partition).orderBy(*self.order)
+        return rows.withColumns({name: measure.over(measure.value, window) for name, measure in measures.items()})
 
 
 def scan_groups(

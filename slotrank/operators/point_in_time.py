@@ -39,9 +39,10 @@ def clicks_known_at_target(targets: DataFrame, clicks: DataFrame) -> DataFrame:
     by_city = _interleave(targets, events.drop("impression"))
     counted = _without_events(scan_groups(by_city, ["city"], _TIME_ORDER, {"city_clicks": n_earlier}))
 
-    items = OrderedGroups.of(_interleave(expand(targets), events), ["impression"], _TIME_ORDER)
-    by_item = items.scan(_interleave(expand(counted), events), {"item_clicks": n_earlier})
-    slots = _without_events(items.scan(by_item, {"city_item_clicks": n_earlier}, within=["city"]))
+    unshuffled = _interleave(expand(targets), events)
+    items = OrderedGroups.of(unshuffled, ["impression"], _TIME_ORDER)
+    by_item = items.scan(_interleave(expand(counted), events), {"item_clicks": n_earlier}, source=unshuffled)
+    slots = _without_events(items.scan(by_item, {"city_item_clicks": n_earlier}, within=["city"], source=unshuffled))
     return slots.withColumn("city_share", share("city_item_clicks", "city_clicks"))
 
 

@@ -42,6 +42,10 @@ ACTION_COUNTS = tuple(f"{prefix}_cnt" for prefix in ITEM_ACTIONS)
 
 NO_PRICE = -1.0
 
+# What a session without clicks gets, and what a slot gets whose item the session did not touch.
+HABIT_DEFAULTS = {"co_pos_min": 1, "co_pos_max": 1, "co_pos_mean": 1.0, "couted_price_mean": NO_PRICE}
+ATTENTION_DEFAULTS = {**dict.fromkeys(INTERACTION_FLAGS, 0), "precnt_ratio": 0.0}
+
 
 def activity_profile(log: DataFrame) -> DataFrame:
     """Per session: its length, mean positive gap, item actions by type and share of distinct items."""
@@ -91,8 +95,7 @@ def click_habits(clicks: DataFrame) -> DataFrame:
 
 def with_session_table(targets: DataFrame, table: DataFrame) -> DataFrame:
     """Add a per-session table to targets. Sessions without clicks get first place and ``NO_PRICE``."""
-    defaults = {"co_pos_min": 1, "co_pos_max": 1, "co_pos_mean": 1.0, "couted_price_mean": NO_PRICE}
-    return attach(targets, table, SESSION_KEY, defaults)
+    return attach(targets, table, SESSION_KEY, HABIT_DEFAULTS)
 
 
 def with_habit_differences(slots: DataFrame) -> DataFrame:
@@ -145,7 +148,7 @@ def attention(touched: DataFrame, share_names: Mapping[str, str] = ATTENTION_SHA
 
 def with_attention(slots: DataFrame, table: DataFrame) -> DataFrame:
     """Add ``attention`` to slots. Untouched items get zero flags and null shares."""
-    return attach_by_item(slots, table, SESSION_KEY, {**dict.fromkeys(INTERACTION_FLAGS, 0), "precnt_ratio": 0.0})
+    return attach_by_item(slots, table, SESSION_KEY, ATTENTION_DEFAULTS)
 
 
 def with_clicked_in_session(slots: DataFrame, clicks: DataFrame) -> DataFrame:

@@ -22,9 +22,10 @@ def click_shares(clicks: DataFrame, context: Sequence[str], name: str) -> DataFr
     return _shares_of(clicks.groupBy(*context, "item_id").count(), context, name)
 
 
-def with_click_share(slots: DataFrame, clicks: DataFrame, context: str, name: str) -> DataFrame:
-    """Add the displayed item's share of the clicks in the target's context; 0 without any."""
-    return attach_by_item(slots, click_shares(clicks, [context], name), [context], {name: 0.0})
+def with_click_share(slots: DataFrame, table: DataFrame) -> DataFrame:
+    """Add the displayed item's entry of ``click_shares`` for the target's context; 0 without one."""
+    *context, _, name = table.columns
+    return attach_by_item(slots, table, context, {name: 0.0})
 
 
 def with_period(log: DataFrame, actions: DataFrame, hours: int = 24) -> DataFrame:

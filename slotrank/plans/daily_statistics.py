@@ -8,7 +8,7 @@ version, which makes applying a day idempotent and tells a restarted job where t
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slotrank.functions.actions import has_slots, is_clickout, moment
+from slotrank.functions.actions import has_reference, has_slots, is_clickout, moment
 from slotrank.functions.columns import share
 from slotrank.functions.times import utc_day
 from slotrank.operators.candidates import expand
@@ -55,7 +55,7 @@ class DailyItemStatistics:
         released = restrict(self._pending.read(before=day, empty=now_pending.schema), now_pending, ["session_id"])
 
         def click_changes(rows: DataFrame, change: int) -> DataFrame:
-            return rows.select("reference", F.lit(change), F.lit(0), F.lit(0.0)).dropna()
+            return rows.where(has_reference()).select("reference", F.lit(change), F.lit(0), F.lit(0.0))
 
         changes = (
             expand(actions)

@@ -1,30 +1,34 @@
 """The labelled feature table: one row per displayed item of each target.
 
-The log is put in order once and staged. Features are then computed at their own grain (target, item, session
-and item, context and item), and the far larger slot table looks each grain up just once, narrow tables first.
+The log is put in order once and staged. Features are computed at their own grain as side tables, which the
+far larger slot table then looks up once each, narrow tables first, before it is grouped into lists.
 """
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from slotrank.functions.columns import quoted
 from slotrank.learning.binning import feature_vector
 from slotrank.operators import candidates, catalogue, co_clicks, context, items, sessions, shares, transitions
-from slotrank.operators.embedding import embedding_columns, tag_embedding
-from slotrank.operators.joins import attach_by_item, side_by_side
+from slotrank.operators.embedding import embedding_columns
+from slotrank.operators.joins import attach_by_item, with_defaults
 from slotrank.operators.log import build_log, clicks, mark_clickouts, targets
-from slotrank.plans.model_inputs import ATTENTION_RATIOS, families_with, tag_columns
-from slotrank.schema import LIST_KEY, SESSION_KEY, SLOT_COLUMNS
-from slotrank.session import concurrently
-from slotrank.sources.staging import new_folder, stage
+from slotrank.plans.model_inputs import families_with, tag_columns
+from slotrank.plans.side_tables import BUNDLES, SideTables, build_side_tables
+from slotrank.schema import LIST_KEY, SLOT_COLUMNS
+from slotrank.sources.staging import new_folder
 from slotrank.sources.tables import StoredTable
 
 TOP_SIGNALS = ("pos_rate", "elapsed_time", "elapsed_time_between_is_last", "price_norm", "clickouted_price_diff")
 
-_RANKED_IN_LIST = ("price_norm", "ctrbycity", "ctrbyplatform", *items.ACTION_RATES)
+_DEFAULTS = {
+    **items.DEFAULTS,
+    **sessions.ATTENTION_DEFAULTS,
+    **catalogue.UNKNOWN_LEVELS,
+    **dict.fromkeys(embedding_columns(), 0.0),
+}
 
 
 @dataclass(frozen=True)
@@ -43,68 +47,34 @@ class FeatureTable:
         return self.rows.select(*SLOT_COLUMNS, "clicked", feature_vector(self.inputs).alias("features"))
 
 
-def _catalogue_table(item_rows: DataFrame, vocabulary: Sequence[str] | None) -> tuple[DataFrame, Sequence[str]]:
-    tagged = stage(catalogue.item_tags(item_rows), "item-tags")
-    if vocabulary is None:
-        vocabulary = catalogue.tag_vocabulary(tagged)
-    flags = catalogue.with_tag_flags(tagged, vocabulary).select("item_id", F.col("tag_flags").cast("array<tinyint>"))
-    table = side_by_side(["item_id"], catalogue.quality_levels(item_rows), flags, tag_embedding(tagged))
-    return stage(table, "catalogue-features"), vocabulary
-
-
-def _target_table(log: DataFrame) -> DataFrame:
-    per_session = side_by_side(
-        SESSION_KEY, sessions.activity_profile(log), sessions.first_action(log), sessions.click_habits(clicks(log))
-    )
-    return (
-        targets(log)
-        .transform(context.with_context_flags)
-        .transform(context.with_durations)
-        .transform(context.with_previous_action)
-        .transform(context.with_place_frequencies, log)
-        .transform(sessions.with_session_table, per_session)
-        .drop(*set(log.columns) - {*LIST_KEY, "user_id", "device", "sub_step", "last_timestamp", "last_last_reference"})
-    )
-
-
-def _item_table(log: DataFrame, item_rows: DataFrame) -> DataFrame:
-    return side_by_side(
-        ["item_id"],
-        items.usual_prices(candidates.expand(targets(log))),
-        items.exposure(candidates.expand(log)).select("item_id", "impsocre"),
-        items.popularity(clicks(log)),
-        items.dwell_times(log),
-        items.approach_times(log),
-        items.action_mix(log),
-        items.dropout_rates(sessions.touches(log)),
-        shares.segment_click_shares(clicks(log), catalogue.quality_levels(item_rows)),
+def _assemble(side: SideTables) -> DataFrame:
+    looked_up = (
+        candidates.expand(side.lists)
+        .transform(shares.with_click_share, side.city_shares)
+        .transform(shares.with_click_share, side.platform_shares)
+        .transform(shares.with_click_share, side.period_shares)
+        .drop("reference", "city", "platform")
+        .transform(transitions.with_transition_score, side.transitions)
+        .transform(co_clicks.with_co_click_score, side.co_click_scores)
+        .transform(sessions.with_attention, side.attention)
+        .transform(attach_by_item, side.items, defaults=_DEFAULTS)
     )
-
-
-def _slots_with_lookups(log: DataFrame) -> DataFrame:
-    """The targets' slots with every feature whose key is the item together with something else."""
-    timed = shares.with_period(log, log)
-    clicked = clicks(timed)
-    carried = [*LIST_KEY, "reference", "impressions", "prices", "city", "platform", "tsh24", "last_reference"]
-    slots = candidates.expand(targets(timed).select(*carried))
-    return (
-        slots.transform(shares.with_click_share, clicked, "city", "ctrbycity")
-        .transform(shares.with_click_share, clicked, "platform", "ctrbyplatform")
-        .transform(shares.with_click_share, clicked, "tsh24", "ctrbytsh24")
-        .transform(transitions.with_transition_score, transitions.transition_table(clicked))
-        .transform(co_clicks.with_co_click_score, co_clicks.co_click_scores(slots, co_clicks.CoClickGraph(clicked)))
-        .transform(sessions.with_attention, sessions.attention(sessions.touches(log), ATTENTION_RATIOS))
-        .drop("reference")
-    )
-
-
-def _with_list_features(slots: DataFrame) -> DataFrame:
-    return (
-        slots.transform(candidates.with_price_zscore)
+    compared = (
+        looked_up.transform(candidates.with_list_ranks, ["ctrbycity", "ctrbyplatform", *items.ACTION_RATES])
+        .transform(candidates.with_peer_price_zscores)
+        .transform(candidates.with_price_standing)
         .transform(candidates.with_list_zscore, "cocntall")
         .transform(co_clicks.with_co_click_spread)
-        .transform(candidates.with_peer_price_zscores)
-        .transform(candidates.with_list_ranks, _RANKED_IN_LIST)
+        .transform(candidates.with_last_item)
+        .transform(candidates.with_neighbour_flags)
+    )
+    return (
+        compared.join(side.targets, list(LIST_KEY))
+        .select("*", *[f"{bundle}.*" for bundle in BUNDLES])
+        .drop(*BUNDLES)
+        .transform(with_defaults, _DEFAULTS)
+        .transform(sessions.with_habit_differences)
+        .transform(items.with_discount_rate)
     )
 
 
@@ -117,35 +87,9 @@ def build_feature_table(
     scoring with an earlier model; by default they are the catalogue's common tags.
     """
     spark = actions.sparkSession
-
-    def from_log() -> list[DataFrame]:
-        log = stage(build_log(actions), "log", partition_by=["is_y"])
-        return concurrently(
-            spark,
-            lambda: stage(_slots_with_lookups(log), "slot-features"),
-            lambda: stage(_item_table(log, item_rows), "item-features"),
-            lambda: stage(_target_table(log), "target-features"),
-        )
-
-    (slots, per_item, per_target), (described, tags) = concurrently(
-        spark, from_log, lambda: _catalogue_table(item_rows, vocabulary)
-    )
-    item_defaults = {
-        **items.DEFAULTS,
-        **catalogue.UNKNOWN_SEGMENT,
-        **{f"r{level}": 0 for level in catalogue.RATING_TAGS},
-        **dict.fromkeys(embedding_columns(), 0.0),
-    }
-    rows = (
-        attach_by_item(slots, side_by_side(["item_id"], per_item, described), defaults=item_defaults)
-        .transform(_with_list_features)
-        .join(per_target, list(LIST_KEY))
-        .transform(candidates.with_last_item)
-        .transform(candidates.with_neighbour_flags)
-        .transform(sessions.with_habit_differences)
-        .transform(items.with_discount_rate)
-    )
-    flag_names = tag_columns(tags, taken=rows.columns)
+    side = build_side_tables(actions, item_rows, vocabulary)
+    rows = _assemble(side)
+    flag_names = tag_columns(side.vocabulary, taken=rows.columns)
     flags = [f"coalesce(tag_flags[{index}], 0) AS {quoted(name)}" for index, name in enumerate(flag_names)]
     table = StoredTable(spark, path or new_folder(spark, "features"), partition_by=["is_train"])
     return FeatureTable(table.replace(rows.selectExpr("*", *flags).drop("tag_flags")), families_with(flag_names))
@@ -160,7 +104,7 @@ def build_top_signal_table(actions: DataFrame, path: str) -> DataFrame:
         .transform(sessions.with_session_table, habits)
         .transform(candidates.expand)
         .transform(candidates.with_last_item)
-        .transform(candidates.with_price_zscore)
+        .transform(candidates.with_price_standing)
         .transform(sessions.with_habit_differences)
     )
     table = StoredTable(actions.sparkSession, path, partition_by=["is_train"])

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from slotrank.functions.actions import is_item_action
 from slotrank.operators.candidates import expand
-from slotrank.operators.log import build_log, mark_clickouts, targets
+from slotrank.operators.log import build_log, mark_clickouts, mark_targets, targets
 from slotrank.sources.inputs import Inputs
 
 
@@ -11,6 +12,14 @@ def read_log(spark: SparkSession, folder: str) -> DataFrame:
     return build_log(Inputs(spark, folder).actions())
 
 
+def read_marked(spark: SparkSession, folder: str) -> DataFrame:
+    return mark_targets(Inputs(spark, folder).actions())
+
+
+def read_item_actions(spark: SparkSession, folder: str) -> DataFrame:
+    return mark_targets(Inputs(spark, folder).actions().where(is_item_action()))
+
+
 def read_clickouts(spark: SparkSession, folder: str) -> DataFrame:
     return mark_clickouts(Inputs(spark, folder).actions())
 

@@ -60,8 +60,8 @@ def list_rank_normalised_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def global_score_ranks(spark: SparkSession, folder: str) -> DataFrame:
     """The city click share of every test slot, with its rank among all test slots."""
-    clicked = clicks(read_clickouts(spark, folder))
-    slots = shares.with_click_share(_test_slots(Inputs(spark, folder)), clicked, "city", "score")
+    by_city = shares.click_shares(clicks(read_clickouts(spark, folder)), ["city"], "score")
+    slots = shares.with_click_share(_test_slots(Inputs(spark, folder)), by_city)
     return scores.with_global_rank(slots.select(*SLOT_COLUMNS, "score").drop("is_train"))
 
 

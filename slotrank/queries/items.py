@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from slotrank.functions.actions import has_reference, is_clickout
 from slotrank.operators import candidates, items, sessions, sketches
-from slotrank.operators.log import clicks, item_history
-from slotrank.queries._reading import read_log
+from slotrank.operators.log import clicks
+from slotrank.queries._reading import read_clickouts, read_item_actions, read_log
 from slotrank.sources.inputs import Inputs
 
 
@@ -17,22 +17,24 @@ def item_exposure_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def item_click_popularity(spark: SparkSession, folder: str) -> DataFrame:
     """Each item's clicks, its popularity index and the sessions that open with a click on it."""
-    return items.popularity(clicks(read_log(spark, folder)))
+    totals = items.measure(clicks(read_log(spark, folder)), *items.click_totals())
+    indexed = items.with_popularity_index(totals, clicks(read_clickouts(spark, folder)))
+    return indexed.select("item_id", "cocntall", "ctrbyitem", "nosearch_cnt")
 
 
 def item_dwell_times(spark: SparkSession, folder: str) -> DataFrame:
     """How long visitors stay on an item before their next action."""
-    return items.dwell_times(read_log(spark, folder))
+    return items.measure(read_log(spark, folder), *items.dwell_times()).dropna(subset="next_elapsed_time")
 
 
 def item_approach_times(spark: SparkSession, folder: str) -> DataFrame:
     """How long visitors take before acting on an item, overall and by type of action."""
-    return items.approach_times(read_log(spark, folder))
+    return items.measure(read_log(spark, folder), *items.approach_times()).dropna(subset="ref_elapsed_mean")
 
 
 def item_dropout_rates(spark: SparkSession, folder: str) -> DataFrame:
     """How often sessions look at an item without clicking it."""
-    return items.dropout_rates(sessions.touches(item_history(read_log(spark, folder))))
+    return items.dropout_rates(sessions.touches(read_item_actions(spark, folder)))
 
 
 def position_click_rates(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,14 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from slotrank.operators import sessions
-from slotrank.operators.log import item_history
-from slotrank.queries._reading import read_log
+from slotrank.queries._reading import read_item_actions, read_log, read_marked
 from slotrank.schema import SESSION_KEY
 
 
 def session_first_action(spark: SparkSession, folder: str) -> DataFrame:
     """How the visitor opened the search in the session's newest city."""
-    return sessions.first_action(read_log(spark, folder))
+    return sessions.first_action(read_marked(spark, folder))
 
 
 def session_activity_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -20,5 +19,5 @@ def session_activity_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def session_item_action_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How each session's attention is spread over items and types of action."""
-    attention = sessions.attention(sessions.touches(item_history(read_log(spark, folder))))
+    attention = sessions.attention(sessions.touches(read_item_actions(spark, folder)))
     return attention.select(*SESSION_KEY, "item_id", "cnt", *sessions.ATTENTION_SHARES)

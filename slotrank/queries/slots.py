@@ -5,9 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from slotrank.functions.lists import neighbour_names
 from slotrank.operators import candidates, catalogue, co_clicks, embedding, items, sessions, shares, transitions
 from slotrank.operators.joins import side_by_side
-from slotrank.operators.log import clicks, item_history, targets
+from slotrank.operators.log import clicks, targets
 from slotrank.operators.point_in_time import clicks_known_at_target
-from slotrank.queries._reading import read_clickouts, read_log, target_slots
+from slotrank.queries._reading import read_clickouts, read_item_actions, read_log, read_marked, target_slots
 from slotrank.queries.catalogue import item_tag_embedding
 from slotrank.schema import ACTION_KEY, SLOT_COLUMNS
 from slotrank.sources.inputs import Inputs
@@ -22,9 +22,8 @@ def expand_labelled_candidates(spark: SparkSession, folder: str) -> DataFrame:
 
 def list_price_zscores(spark: SparkSession, folder: str) -> DataFrame:
     """Each price against the rest of its list, by z-score and by rank."""
-    slots = candidates.with_price_zscore(target_slots(read_clickouts(spark, folder)))
-    ranked = candidates.with_list_ranks(slots, ["price_norm"])
-    return ranked.select(*SLOT_COLUMNS, "price", "price_mean", "price_std", "price_norm", "price_norm_rank")
+    slots = candidates.with_price_standing(target_slots(read_clickouts(spark, folder)))
+    return slots.select(*SLOT_COLUMNS, "price", "price_mean", "price_std", "price_norm", "price_norm_rank")
 
 
 def candidate_discount_rates(spark: SparkSession, folder: str) -> DataFrame:
@@ -92,17 +91,17 @@ def neighbour_slot_flags(spark: SparkSession, folder: str) -> DataFrame:
 
 def candidate_interaction_flags(spark: SparkSession, folder: str) -> DataFrame:
     """In which ways, and how much, the session dealt with the displayed item."""
-    log = read_log(spark, folder)
+    log = read_marked(spark, folder)
     slots = sessions.with_attention(target_slots(log), sessions.attention(sessions.touches(log)))
     return slots.select(*SLOT_COLUMNS, *sessions.INTERACTION_FLAGS, "precnt_ratio")
 
 
 def candidate_action_mix_ranks(spark: SparkSession, folder: str) -> DataFrame:
     """The displayed item's overall mix of action types, each share ranked within the list."""
-    log = read_log(spark, folder)
+    log = read_item_actions(spark, folder)
     rates = items.ACTION_RATES
-    slots = candidates.with_list_ranks(items.with_item_table(target_slots(log), items.action_mix(log)), rates)
-    return slots.select(*SLOT_COLUMNS, *rates, *[f"{rate}_rank" for rate in rates])
+    slots = items.with_item_table(target_slots(log), items.measure(log, *items.action_mix()))
+    return candidates.with_list_ranks(slots, rates).select(*SLOT_COLUMNS, *rates, *[f"{rate}_rank" for rate in rates])
 
 
 def candidate_city_platform_shares(spark: SparkSession, folder: str) -> DataFrame:
@@ -110,8 +109,8 @@ def candidate_city_platform_shares(spark: SparkSession, folder: str) -> DataFram
     clickouts = read_clickouts(spark, folder)
     return (
         target_slots(clickouts)
-        .transform(shares.with_click_share, clicks(clickouts), "city", "ctrbycity")
-        .transform(shares.with_click_share, clicks(clickouts), "platform", "ctrbyplatform")
+        .transform(shares.with_click_share, shares.click_shares(clicks(clickouts), ["city"], "ctrbycity"))
+        .transform(shares.with_click_share, shares.click_shares(clicks(clickouts), ["platform"], "ctrbyplatform"))
         .transform(candidates.with_list_ranks, ["ctrbycity", "ctrbyplatform"])
         .select(*SLOT_COLUMNS, "ctrbycity", "ctrbycity_rank", "ctrbyplatform", "ctrbyplatform_rank")
     )
@@ -120,8 +119,8 @@ def candidate_city_platform_shares(spark: SparkSession, folder: str) -> DataFram
 def candidate_daily_click_share(spark: SparkSession, folder: str) -> DataFrame:
     """The displayed item's share of the clicks in the target's 24-hour period."""
     clickouts = shares.with_period(read_clickouts(spark, folder), Inputs(spark, folder).actions())
-    slots = shares.with_click_share(target_slots(clickouts), clicks(clickouts), "tsh24", "ctrbytsh24")
-    return slots.select(*SLOT_COLUMNS, "tsh24", "ctrbytsh24")
+    by_period = shares.click_shares(clicks(clickouts), ["tsh24"], "ctrbytsh24")
+    return shares.with_click_share(target_slots(clickouts), by_period).select(*SLOT_COLUMNS, "tsh24", "ctrbytsh24")
 
 
 def candidate_segment_click_share(spark: SparkSession, folder: str) -> DataFrame:
@@ -162,9 +161,8 @@ def candidate_item_statistics(spark: SparkSession, folder: str) -> DataFrame:
     statistics = side_by_side(
         ["item_id"],
         items.exposure(candidates.shown_slots(Inputs(spark, folder).actions())),
-        items.popularity(clicks(log)),
-        items.dwell_times(log),
-        items.dropout_rates(sessions.touches(item_history(log))),
+        items.with_popularity_index(items.measure(log, *items.click_totals(), *items.dwell_times()), clicks(log)),
+        items.dropout_rates(sessions.touches(log)),
     )
     slots = items.with_item_table(target_slots(log), statistics)
     return slots.select(*SLOT_COLUMNS, "impsocre", "ctrbyitem", "nosearch_cnt", "next_elapsed_time", "dropout_rate")

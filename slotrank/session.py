@@ -1,15 +1,20 @@
 """Creating a Spark session and running independent jobs on it side by side."""
 
-from collections.abc import Callable, Mapping
-from concurrent.futures import ThreadPoolExecutor
-from typing import Any
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+MAX_PARALLEL_JOBS = 12
+
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # The feature job generates several hundred classes, and recompiling them costs more than running them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -22,8 +27,8 @@ def get_spark(master: str | None = None, settings: Mapping[str, str] | None = No
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def concurrently(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
-    """Run jobs that do not depend on each other at the same time, and return their results in order."""
-    with ThreadPoolExecutor(len(jobs)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
-        return [future.result() for future in futures]
+@contextmanager
+def job_pool(spark: SparkSession) -> Iterator[Callable[..., Future]]:
+    """Yield ``submit(job, *args)``, which runs jobs side by side under the caller's job group and tags."""
+    with ThreadPoolExecutor(MAX_PARALLEL_JOBS) as pool:
+        yield lambda job, *args: pool.submit(inheritable_thread_target(spark)(job), *args)
