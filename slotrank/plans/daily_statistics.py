@@ -12,13 +12,12 @@ from slotrank.functions.actions import has_reference, has_slots, is_clickout, mo
 from slotrank.functions.columns import share
 from slotrank.functions.times import utc_day
 from slotrank.operators.candidates import expand
-from slotrank.operators.joins import restrict
 from slotrank.operators.log import distinct_actions
 from slotrank.operators.splits import is_labelled
 from slotrank.sources.staging import staged
 from slotrank.sources.tables import StoredTable
 
-_COUNTERS = ("cocntall", "n_shown", "prominence")
+_TOTALS = "item_id string, cocntall long, n_shown long, prominence double"
 
 
 class DailyItemStatistics:
@@ -35,7 +34,7 @@ class DailyItemStatistics:
 
     def read(self) -> DataFrame:
         """Per item shown or clicked so far: its clicks, its slots and its mean 1 / place in them."""
-        totals = self._totals.read(empty="item_id string, cocntall long, n_shown long, prominence double")
+        totals = self._totals.read(empty=_TOTALS)
         return totals.select("item_id", "cocntall", "n_shown", share("prominence", "n_shown").alias("impsocre"))
 
     def apply(self, actions: DataFrame) -> None:
@@ -52,22 +51,19 @@ class DailyItemStatistics:
         clickouts = actions.where(is_clickout())
         by_session = clickouts.where(is_labelled()).groupBy("session_id")
         now_pending = by_session.agg(F.max_by("reference", moment()).alias("reference"))
-        released = restrict(self._pending.read(before=day, empty=now_pending.schema), now_pending, ["session_id"])
+        released = self._pending.rows_for(now_pending, ["session_id"], now_pending.schema, before=day)
 
         def click_changes(rows: DataFrame, change: int) -> DataFrame:
             return rows.where(has_reference()).select("reference", F.lit(change), F.lit(0), F.lit(0.0))
 
-        changes = (
-            expand(actions)
-            .select("impression", F.lit(0), F.lit(1), 1 / F.col("pos"))
+        entries = (
+            self._totals.read(empty=_TOTALS)
+            .union(expand(actions).select("impression", F.lit(0), F.lit(1), 1 / F.col("pos")))
             .union(click_changes(clickouts, 1))
             .union(click_changes(now_pending, -1))
             .union(click_changes(released, 1))
-            .toDF("item_id", *_COUNTERS)
         )
-        sums = [F.sum(name).alias(name) for name in _COUNTERS]
-        added = changes.groupBy("item_id").agg(*sums)
-        so_far = restrict(self._totals.read(empty=added.schema), added, ["item_id"])
+        totals = entries.groupBy("item_id").agg(*[F.sum(name).alias(name) for name in entries.columns[1:]])
         # The totals go last: until they are written, the day counts as not applied.
         self._pending.upsert(now_pending, day)
-        self._totals.upsert(so_far.unionByName(added).groupBy("item_id").agg(*sums), day)
+        self._totals.replace(totals, day)

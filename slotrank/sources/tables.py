@@ -17,9 +17,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from slotrank.operators.joins import exclude, restrict
 from slotrank.sources import files
 from slotrank.sources.staging import read_table
 
+_LAYER = "_layer"
 _MARKER = "_COMMITTED"
 _WRITE_NAME = re.compile(r"v(-?\d+)-(full|changes)-\w+")
 
@@ -30,6 +32,17 @@ class _Write(NamedTuple):
     folder: str
 
 
+def _next_version(writes: list[_Write], requested: int | None) -> int | None:
+    """The version to write; None if the requested one has already been reached."""
+    if requested is None:
+        return writes[-1].version + 1 if writes else 0
+    return None if writes and writes[-1].version >= requested else requested
+
+
+def _stacked(layers: list[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.unionByName, (rows.withColumn(_LAYER, F.lit(index)) for index, rows in enumerate(layers)))
+
+
 @dataclass(frozen=True)
 class StoredTable:
     """The table at ``path``. After ``max_overlays`` upserts the next one writes a full copy again."""
@@ -50,29 +63,37 @@ class StoredTable:
         current = self.version()
         return current is not None and current >= version
 
-    def read(self, before: int | None = None, empty: StructType | str | None = None) -> DataFrame:
-        """The current rows, or those before a version. Given a schema ``empty``, an unwritten table has no rows."""
-        writes = self._live_writes(before)
-        if writes:
-            return self._overlay([self._read_write(write) for write in writes])
-        if empty is None:
-            raise FileNotFoundError(f"No table at {self.path}")
-        return self.spark.createDataFrame([], empty).limit(0)
-
-    def replace(self, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the whole table, and return it as read back."""
-        current = self.version()
-        return self._read_write(self._write(rows, 0 if current is None else current + 1, is_full=True))
+    def read(self, empty: StructType | str | None = None) -> DataFrame:
+        """The current rows. Given the schema ``empty``, an unwritten table has no rows instead of being an error."""
+        return self._overlay(self._layers(empty))
+
+    def rows_for(
+        self, wanted: DataFrame, on: Sequence[str], empty: StructType | str | None = None, before: int | None = None
+    ) -> DataFrame:
+        """The current rows, or those before a version, that agree with a wanted row in the key columns ``on``.
+
+        The layers are filtered before they are merged, so a small request shuffles little of a large table.
+        """
+        layers = self._layers(empty, before)
+        if len(layers) == 1:
+            return restrict(layers[0], wanted, on)
+        return self._newest(restrict(_stacked(layers), wanted, on))
+
+    def replace(self, rows: DataFrame, version: int | None = None) -> DataFrame:
+        """Make ``rows`` the whole table, unless it has already reached ``version``, and return it as read back."""
+        version = _next_version(self._live_writes(), version)
+        if version is not None:
+            self._write(rows, version, is_full=True)
+        return self.read()
 
     def upsert(self, changes: DataFrame, version: int | None = None) -> None:
         """Insert or replace rows, which must be unique by key. A version already reached is skipped."""
         writes = self._live_writes()
+        version = _next_version(writes, version)
         if version is None:
-            version = writes[-1].version + 1 if writes else 0
-        if writes and writes[-1].version >= version:
             return
         if len(writes) > self.max_overlays:
-            self._write(self._overlay([*map(self._read_write, writes), changes]), version, is_full=True)
+            self._write(self._overlay([*self._layers(), changes]), version, is_full=True)
         else:
             self._write(changes, version, is_full=not writes)
 
@@ -88,25 +109,31 @@ class StoredTable:
                     break
         return live[::-1]
 
-    def _write(self, rows: DataFrame, version: int, is_full: bool) -> _Write:
+    def _write(self, rows: DataFrame, version: int, is_full: bool) -> None:
         folder = f"{self.path}/v{version:08d}-{'full' if is_full else 'changes'}-{uuid.uuid4().hex}"
         rows.write.partitionBy(*self.partition_by).parquet(folder)
         files.publish_text(self.spark, f"{folder}/{_MARKER}", rows.schema.json())
-        return _Write(version, is_full, folder)
 
     def _read_write(self, write: _Write) -> DataFrame:
         declared = StructType.fromJson(json.loads(files.read_text(self.spark, f"{write.folder}/{_MARKER}")))
         return read_table(self.spark, write.folder, declared)
 
+    def _layers(self, empty: StructType | str | None = None, before: int | None = None) -> list[DataFrame]:
+        writes = self._live_writes(before)
+        if writes:
+            return [self._read_write(write) for write in writes]
+        if empty is None:
+            raise FileNotFoundError(f"No table at {self.path}")
+        return [self.spark.createDataFrame([], empty).limit(0)]
+
+    def _newest(self, stacked: DataFrame) -> DataFrame:
+        columns = [name for name in stacked.columns if name != _LAYER]
+        values = [F.max_by(name, _LAYER).alias(name) for name in columns if name not in self.key]
+        return stacked.groupBy(*self.key).agg(*values).select(*columns)
+
     def _overlay(self, layers: list[DataFrame]) -> DataFrame:
         base, *overlays = layers
         if not overlays:
             return base
-        latest = overlays[0]
-        if len(overlays) > 1:
-            stacked = reduce(DataFrame.unionByName, (o.withColumn("_age", F.lit(-i)) for i, o in enumerate(overlays)))
-            values = [F.min_by(name, "_age").alias(name) for name in base.columns if name not in self.key]
-            latest = stacked.groupBy(*self.key).agg(*values)
-        changed = latest.select(*[F.col(name).alias(f"_{name}") for name in self.key])
-        same_key = [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in self.key]
-        return base.join(changed, same_key, "left_anti").unionByName(latest)
+        newest = overlays[0] if len(overlays) == 1 else self._newest(_stacked(overlays))
+        return exclude(base, newest, self.key).unionByName(newest)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from slotrank.functions.actions import is_clickout, moment
 from slotrank.operators.co_clicks import PAIR
-from slotrank.operators.joins import attach, restrict, tiled_join
+from slotrank.operators.joins import attach, tiled_join
 from slotrank.operators.splits import is_test
 from slotrank.schema import SESSION_KEY
 from slotrank.sources.tables import StoredTable
@@ -40,7 +40,7 @@ class CoClickCounts(UpsertJob):
 
     def changes(self, batch: DataFrame, batch_id: int) -> DataFrame:
         self._clickouts.upsert(self._updated_clickouts(batch, batch_id), batch_id)
-        counted = restrict(self._clickouts.read(), batch, SESSION_KEY).where(F.col("counted_in").isNotNull())
+        counted = self._clickouts.rows_for(batch, SESSION_KEY).where(F.col("counted_in").isNotNull())
         is_new = F.col("counted_in") == batch_id
         new_items = counted.where(is_new).select(*_ITEM_KEY)
         partners = counted.select(*SESSION_KEY, F.col("item_id").alias("other_id"), is_new.alias("both_new"))
@@ -48,12 +48,12 @@ class CoClickCounts(UpsertJob):
         links = links.where(~F.col("both_new") | (F.col("item_id") < F.col("other_id")))
         ordered = links.select(F.least(*PAIR).alias("item_id"), F.greatest(*PAIR).alias("other_id"))
         added = ordered.groupBy(*PAIR).agg(F.count("*").alias("n_added"))
-        totals = attach(added, restrict(self.read(), added, PAIR), PAIR, {"n_sessions": 0})
+        totals = attach(added, self.stored_for(added, PAIR), PAIR, {"n_sessions": 0})
         return totals.select(*PAIR, (F.col("n_sessions") + F.col("n_added")).alias("n_sessions"))
 
     def _updated_clickouts(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Per reference of the batch's sessions, null included: its clickouts' span and the batch it counted in."""
-        known = restrict(self._clickouts.read(before=batch_id, empty=batch.schema), batch, SESSION_KEY)
+        known = self._clickouts.rows_for(batch, SESSION_KEY, batch.schema, before=batch_id)
         spans = (
             known.unionByName(batch)
             .groupBy(*_ITEM_KEY)

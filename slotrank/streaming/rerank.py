@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from slotrank.functions.actions import has_slots, is_hidden_clickout, is_item_action
 from slotrank.functions.text import split_list
-from slotrank.operators.joins import exclude, restrict
+from slotrank.operators.joins import exclude
 from slotrank.operators.log import build_log, distinct_actions, targets
 from slotrank.operators.splits import is_test
 from slotrank.schema import ACTION_KEY, ACTION_ORDER, SESSION_KEY
@@ -37,9 +37,9 @@ class LastItemReranker(UpsertJob):
 
     def changes(self, batch: DataFrame, batch_id: int) -> DataFrame:
         self._item_actions.upsert(distinct_actions(batch), batch_id)
-        log = build_log(restrict(self._item_actions.read(), batch, SESSION_KEY))
+        log = build_log(self._item_actions.rows_for(batch, SESSION_KEY))
         shown, last = split_list("impressions"), F.col("last_reference")
         lifted, rest = F.filter(shown, lambda item: item == last), F.filter(shown, lambda item: ~item.eqNullSafe(last))
         text = F.when(has_slots(), F.array_join(F.concat(lifted, rest), " "))
         answers = targets(log).select(*self.key, "user_id", last, text.alias("item_recommendations"))
-        return exclude(answers, restrict(self.read(), batch, ["session_id"]), answers.columns)
+        return exclude(answers, self.stored_for(batch, ["session_id"]), answers.columns)

@@ -4,6 +4,9 @@ Actions may arrive any number of days late and any number of times, so no job se
 upserted under the micro-batch's number, which makes a batch that is replayed after a stop change nothing.
 """
 
+from abc import ABC, abstractmethod
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -38,7 +41,7 @@ def start(spark: SparkSession, writer: DataStreamWriter, folder: str, interval:
     return timed.option("checkpointLocation", f"{folder}/checkpoint").start()
 
 
-class UpsertJob:
+class UpsertJob(ABC):
     """A streaming job that keeps a keyed table current. It owns ``folder``: checkpoint, state and result."""
 
     key: tuple[str, ...]
@@ -49,9 +52,9 @@ class UpsertJob:
         self.folder = folder
         self.table = StoredTable(spark, f"{folder}/result", self.key)
 
+    @abstractmethod
     def prepare(self, actions: DataFrame) -> DataFrame:
         """The streaming part of the job."""
-        raise NotImplementedError
 
     def changes(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """The result rows that one micro-batch of ``prepare`` adds or revises."""
@@ -61,6 +64,10 @@ class UpsertJob:
         """The result so far."""
         return self.table.read(empty=self.columns)
 
+    def stored_for(self, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
+        """The stored rows that agree with a wanted row in the key columns ``on``."""
+        return self.table.rows_for(wanted, on, self.columns)
+
     def start(self, actions: DataFrame, interval: str | None = None) -> StreamingQuery:
         writer = self.prepare(actions).writeStream.outputMode("update").foreachBatch(self._commit)
         return start(self.spark, writer, self.folder, interval)

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slotrank.functions.actions import has_reference, is_clickout, is_item_action
-from slotrank.operators.joins import restrict
 from slotrank.operators.log import distinct_actions
 from slotrank.schema import ACTION_KEY, ACTION_ORDER, SESSION_KEY
 from slotrank.streaming.runtime import UpsertJob
@@ -38,7 +37,7 @@ class SessionState(UpsertJob):
             F.when(is_item_action() & has_reference(), item).alias("last_item"),
             F.when(is_clickout() & has_reference(), F.array(item)).alias("first_clickouts"),
         )
-        states = restrict(super().read(), batch, SESSION_KEY).unionByName(arrived)
+        states = self.stored_for(batch, SESSION_KEY).unionByName(arrived)
         merged = states.groupBy(*SESSION_KEY).agg(
             F.sum("it_count").alias("it_count"),
             F.min("first_timestamp").alias("first_timestamp"),

@@ -18,8 +18,6 @@ def spark() -> Iterator[SparkSession]:
         # A zone far from UTC shows up any result that depends on it.
         "spark.sql.session.timeZone": "Pacific/Auckland",
         "spark.driver.memory": "6g",
-        # Jobs this small end before the JVM's optimising compiler would pay off.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
     session = get_spark("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")

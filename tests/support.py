@@ -2,13 +2,15 @@
 
 import math
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
 
 from slotrank.queries.definitions import sql_definition
+from slotrank.sources import files
 from tests.made_up import TABLES
 
 
@@ -27,6 +29,22 @@ def spark_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator
                 spark.conf.set(key, value)
 
 
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+def stop_before_commit(table_path: str) -> AbstractContextManager:
+    """Stop any job that has written rows to a matching table and is about to commit them."""
+    publish_text = files.publish_text
+
+    def publish_or_stop(spark: SparkSession, path: str, text: str) -> None:
+        if table_path in path:
+            raise Stopped(path)
+        publish_text(spark, path, text)
+
+    return mock.patch.object(files, "publish_text", publish_or_stop)
+
+
 def run_sql(folder: str, statement: str) -> list[dict]:
     with duckdb.connect() as connection:
         for table in TABLES:
