@@ -12,7 +12,7 @@ from slotrank.plans.run import MODE_ROUNDS, run
 from slotrank.plans.validation import TOP_FEATURES
 from slotrank.session import get_spark
 from slotrank.sources.inputs import Inputs
-from slotrank.sources.staging import release_staged
+from slotrank.sources.staging import scratch
 
 
 def _parse(argv: Sequence[str] | None) -> argparse.Namespace:
@@ -37,7 +37,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("slotrank").setLevel(logging.INFO)
     spark = get_spark()
     rounds = MODE_ROUNDS[options.mode] if options.rounds is None else options.rounds
-    try:
+    with scratch(spark):
         report = run(
             Inputs(spark, options.input),
             options.mode,
@@ -51,8 +51,6 @@ def main(argv: Sequence[str] | None = None) -> None:
             (report.final_model or report.validation.model).save(spark, options.model)
         top_features = dict(report.validation.model.importances()[:TOP_FEATURES])
         print(json.dumps({**report.summary.first().asDict(), "top_features": top_features}, indent=2))
-    finally:
-        release_staged(spark)
 
 
 if __name__ == "__main__":

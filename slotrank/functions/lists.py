@@ -31,18 +31,3 @@ def comparable_score(score: ColumnOrName) -> Column:
     """A score as a double in which null and NaN are the lowest value."""
     lowest = F.lit(float("-inf"))
     return F.coalesce(F.nanvl(as_column(score).cast("double"), lowest), lowest)
-
-
-def neighbour_names(name: str, above: int = 5, below: int = 2) -> dict[str, int]:
-    """Column names for a slot's neighbours, each with the neighbour's offset in the list."""
-    return {
-        **{f"{name}_up{distance}": distance for distance in range(below, 0, -1)},
-        **{f"{name}_u{distance}": -distance for distance in range(1, above + 1)},
-    }
-
-
-def neighbour_flags(name: str, above: int = 5, below: int = 2) -> dict[str, Column]:
-    """The flag ``name`` of the slots above (``_uK``) and below (``_upK``); 0 past either end."""
-    window = in_display_order()
-    offsets = neighbour_names(name, above, below)
-    return {column: F.lead(name, offset, 0).over(window) for column, offset in offsets.items()}

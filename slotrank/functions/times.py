@@ -19,7 +19,13 @@ def utc_day(timestamp: ColumnOrName) -> Column:
 
 
 def utc_date(timestamp: ColumnOrName) -> Column:
-    return F.date_from_unix_date(utc_day(timestamp).cast("int"))
+    """The UTC date; null for a time too far off to be one."""
+    return F.date_from_unix_date(utc_day(timestamp).try_cast("int"))
+
+
+def instant(timestamp: ColumnOrName) -> Column:
+    """Epoch seconds as a timestamp; null for a time too far off to be one."""
+    return F.timestamp_micros(F.try_multiply(timestamp, F.lit(1_000_000)))
 
 
 def time_bin(timestamp: ColumnOrName, origin: Column, hours: int = 24) -> Column:

@@ -1,6 +1,7 @@
 """Turning feature columns into vectors, and choosing the bins that trees split on."""
 
 from collections.abc import Iterator, Sequence
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +13,8 @@ from slotrank.learning.kernels import BYTE_VALUES, Field, coarse_columns
 
 DEFAULT_BINS = 64
 
+_BATCHES_PER_COUNT = 8
+
 
 def feature_vector(names: Sequence[str]) -> Column:
     """The named columns, in order, as one ``array<float>`` with NaN for missing values."""
@@ -24,9 +27,8 @@ def _value_counts(slots: DataFrame, names: Sequence[str]) -> DataFrame:
     width = len(names)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            columns = coarse_columns(batch.column(0), width)
-            values, counts = zip(*(np.unique(column, return_counts=True) for column in columns))
+        while chunk := [coarse_columns(batch.column(0), width) for batch in islice(batches, _BATCHES_PER_COUNT)]:
+            values, counts = zip(*(np.unique(column, return_counts=True) for column in np.hstack(chunk)))
             features = np.repeat(np.arange(width), [len(distinct) for distinct in values])
             yield pa.record_batch({"feature": features, "value": np.concatenate(values), "n": np.concatenate(counts)})
 

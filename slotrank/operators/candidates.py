@@ -1,4 +1,4 @@
-"""Slots, one per displayed item of a list, and the features that compare a slot with the rest of its list."""
+"""Slots: one row per displayed item of a list."""
 
 from collections.abc import Sequence
 
@@ -6,10 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slotrank.functions.actions import has_slots
-from slotrank.functions.columns import flag, zscore
-from slotrank.functions.lists import average_rank, neighbour_flags, neighbour_names, whole_list
+from slotrank.functions.columns import flag
 from slotrank.functions.text import parse_price, split_list
-from slotrank.functions.times import seconds_between
 from slotrank.operators.log import distinct_actions
 
 
@@ -38,67 +36,6 @@ def shown_slots(actions: DataFrame) -> DataFrame:
     return expand(distinct_actions(actions.where(has_slots())))
 
 
-def with_list_ranks(slots: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Add ``<column>_rank``: the value's average rank in its list, highest first."""
-    return slots.withColumns({f"{column}_rank": average_rank(column) for column in columns})
-
-
-def with_list_spread(slots: DataFrame, column: str, population: bool = False) -> DataFrame:
-    """Add ``<column>_mean`` and ``<column>_std`` over the list's non-null values."""
-    deviation = F.stddev_pop(column) if population else F.stddev_samp(column)
-    window = whole_list()
-    return slots.withColumns({f"{column}_mean": F.avg(column).over(window), f"{column}_std": deviation.over(window)})
-
-
-def with_list_zscore(slots: DataFrame, column: str, population: bool = False) -> DataFrame:
-    """Add the list's mean and deviation, and ``<column>_norm``, which is null where all values are equal."""
-    spread = with_list_spread(slots, column, population)
-    return spread.withColumn(f"{column}_norm", zscore(column, f"{column}_mean", f"{column}_std"))
-
-
-def with_price_standing(slots: DataFrame) -> DataFrame:
-    """Add the price's population z-score in its list and, where that exists, its rank from the dearest."""
-    scored = with_list_zscore(with_list_ranks(slots, ["price"]), "price", population=True)
-    return scored.withColumn("price_norm_rank", F.when(F.isnotnull("price_norm"), F.col("price_rank"))).drop("price_rank")
-
-
-def with_peer_price_zscores(slots: DataFrame) -> DataFrame:
-    """Compare each price with the list's items of equal ``rating`` (prefix ``r``) and ``star`` (prefix ``s``).
-
-    With fewer than two prices the deviation counts as 1, so a lone item scores 0.
-    """
-    for prefix, level in (("r", "rating"), ("s", "star")):
-        peers = whole_list(level)
-        mean, deviation = f"{prefix}_price_mean", f"{prefix}_price_std"
-        slots = slots.withColumns(
-            {mean: F.avg("price").over(peers), deviation: F.coalesce(F.stddev_samp("price").over(peers), F.lit(1.0))}
-        ).withColumn(f"{prefix}_price_norm", zscore("price", mean, deviation))
-    return slots
-
-
-def with_last_item(slots: DataFrame) -> DataFrame:
-    """Flag the items touched last and two actions back, and tell how long ago the last touch was.
-
-    The gap goes on every slot of a list that shows the last item, because it tells how far down the list
-    the visitor may have scrolled since; ``etbil_x_pr`` multiplies it by the relative position.
-    """
-    is_last = F.col("impression") == F.col("last_reference")
-    gap = F.max(F.when(is_last, seconds_between("last_timestamp", "timestamp"))).over(whole_list())
-    return slots.withColumns(
-        {
-            "is_last": flag(is_last),
-            "is_last_last": flag(F.col("impression") == F.col("last_last_reference")),
-            "elapsed_time_between_is_last": gap,
-        }
-    ).withColumn("etbil_x_pr", F.col("elapsed_time_between_is_last") * F.col("pos_rate"))
-
-
-def with_neighbour_flags(slots: DataFrame, flags: Sequence[str] = ("clickouted", "is_last")) -> DataFrame:
-    """Tell each slot which of the five slots above and two below it carry each of ``flags``, and their ``_sum``."""
-    flagged = slots.withColumns({column: value for name in flags for column, value in neighbour_flags(name).items()})
-    return flagged.withColumns({f"{name}_sum": F.expr(" + ".join(neighbour_names(name))) for name in flags})
-
-
 def position_click_rates(slots: DataFrame, by: Sequence[str] = ("device",)) -> DataFrame:
     """How often each list position was shown and clicked."""
     counts = slots.groupBy(*by, "position").agg(F.count("*").alias("n_shown"), F.sum("clicked").alias("n_clicked"))

@@ -12,8 +12,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from slotrank.functions.actions import moment
-from slotrank.functions.columns import zscore
-from slotrank.operators.candidates import with_list_spread
 from slotrank.operators.joins import attach, attach_by_item, match, tiled_join
 from slotrank.schema import SESSION_KEY
 from slotrank.sources.staging import stage
@@ -91,13 +89,13 @@ class CoClickGraph:
         return best.select("item_id", "place", "other_id", "n_sessions")
 
     def earliest_link_weights(self, wanted: DataFrame) -> DataFrame:
-        """For distinct (session, ``item_id``) rows, ``sv2v_score``: the weight of the item's link to the
-        earliest clicked item of that session it is linked to. Rows without such a link are left out.
+        """Per wanted session and ``item_id``, ``sv2v_score``: the weight of the item's link to the
+        earliest clicked item of that session it is linked to. Items without such a link are left out.
         """
         in_giant = self._giant_bit().isNotNull()
         probes = tiled_join(wanted.where(~in_giant), _as_other(self.baskets.where(~in_giant)), SESSION_KEY)
         if self._giants:
-            probes = probes.unionByName(self._probes_in_giants(wanted.where(in_giant)))
+            probes = probes.unionByName(self._probes_in_giants(wanted.where(in_giant).distinct()))
         probes = probes.where(F.col("item_id") != F.col("other_id"))
         links = self._add_giants(attach(probes, self._ordinary_edges, PAIR, {"n_sessions": 0}))
         by_item = links.where(F.col("n_sessions") > 0).groupBy(*SESSION_KEY, "item_id")
@@ -154,18 +152,8 @@ class CoClickGraph:
 
 def co_click_scores(slots: DataFrame, graph: CoClickGraph) -> DataFrame:
     """The ``earliest_link_weights`` of the items that each session's slots show."""
-    return graph.earliest_link_weights(slots.select(*SESSION_KEY, F.col("impression").alias("item_id")).distinct())
+    return graph.earliest_link_weights(slots.select(*SESSION_KEY, F.col("impression").alias("item_id")))
 
 
 def with_co_click_score(slots: DataFrame, scores: DataFrame) -> DataFrame:
     return attach_by_item(slots, scores, SESSION_KEY)
-
-
-def with_co_click_spread(slots: DataFrame, standardise: bool = False) -> DataFrame:
-    """Add the list's mean and deviation of ``sv2v_score``, and ``sv2v_score_norm``.
-
-    The norm is the score less the list's mean-to-deviation ratio; ``standardise`` makes it a z-score.
-    """
-    score, mean, deviation = F.col("sv2v_score"), "sv2v_score_mean", "sv2v_score_std"
-    norm = zscore(score, mean, deviation) if standardise else score - F.try_divide(mean, deviation)
-    return with_list_spread(slots, "sv2v_score").withColumn("sv2v_score_norm", norm)

@@ -43,8 +43,8 @@ def tag_embedding(tagged: DataFrame, dimensions: int = DIMENSIONS, max_gram_tags
         vectors = _embed_by_gram(tagged, pa.array(tags, pa.string()), dimensions)
     else:
         vectors = attach(tagged, _embed_by_iteration(entries, dimensions), ["item_id"])
-    names = embedding_columns(dimensions)
-    return vectors.select("item_id", *[F.coalesce(F.get("vector", i), F.lit(0.0)).alias(n) for i, n in enumerate(names)])
+    coordinates = [F.get("vector", index).alias(name) for index, name in enumerate(embedding_columns(dimensions))]
+    return vectors.select("item_id", *coordinates).fillna(0.0)
 
 
 def with_embedding(slots: DataFrame, embedding: DataFrame) -> DataFrame:

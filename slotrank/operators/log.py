@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from slotrank.functions.actions import has_reference, is_clickout, is_hidden_clickout, is_item_action, moment
 from slotrank.functions.columns import flag
+from slotrank.functions.times import instant
 from slotrank.operators.ordered import (
     SLICE,
     OrderedGroups,
@@ -94,9 +95,7 @@ def build_log(actions: DataFrame) -> DataFrame:
 def with_readable_keys(log: DataFrame) -> DataFrame:
     """Add a one-column session name, prefixed ``t`` in the train log, and the time as a timestamp."""
     prefix = F.when(F.col("is_train") == 1, "t").otherwise("")
-    return log.withColumns(
-        {"tagged_session_id": F.concat(prefix, "session_id"), "timestamp_dt": F.timestamp_seconds("timestamp")}
-    )
+    return log.withColumns({"tagged_session_id": F.concat(prefix, "session_id"), "timestamp_dt": instant("timestamp")})
 
 
 def targets(log: DataFrame) -> DataFrame:

@@ -29,15 +29,18 @@ def standings(slots: DataFrame, scores: Mapping[str, ColumnOrName], by: Sequence
     """
     values = {f"_score_{name}": comparable_score(score) for name, score in scores.items()}
     rows = slots.select(*LIST_KEY, *by, "position", "clicked", *[value.alias(name) for name, value in values.items()])
-    merits = {name: F.struct(F.col(f"_score_{name}").alias("score"), (-F.col("position")).alias("up")) for name in scores}
-    best = {f"_best_{n}": F.max(F.when(F.col("clicked") == 1, m)).over(whole_list(*by)) for n, m in merits.items()}
+
+    def merit(name: str) -> Column:
+        return F.struct(F.col(f"_score_{name}").alias("score"), (-F.col("position")).alias("earliness"))
+
+    best = {f"_best_{name}": F.max(F.when(F.col("clicked") == 1, merit(name))).over(whole_list(*by)) for name in scores}
 
     def standing(name: str) -> Column:
         score, clicked = F.col(f"_score_{name}"), F.col(f"_best_{name}")
         counts = F.struct(
             F.count_if(score > clicked["score"]).alias("higher"),
             F.count_if(score == clicked["score"]).alias("tied"),
-            F.count_if(merits[name] >= clicked).alias("rank"),
+            F.count_if(merit(name) >= clicked).alias("rank"),
         )
         return F.when(F.max("clicked") == 1, counts).alias(name)
 

@@ -14,7 +14,7 @@ from slotrank.functions.times import utc_day
 from slotrank.operators.candidates import expand
 from slotrank.operators.log import distinct_actions
 from slotrank.operators.splits import is_labelled
-from slotrank.sources.staging import staged
+from slotrank.sources.staging import scratch, stage
 from slotrank.sources.tables import StoredTable
 
 _TOTALS = "item_id string, cocntall long, n_shown long, prominence double"
@@ -43,7 +43,8 @@ class DailyItemStatistics:
         if (last_day := self.last_day()) is not None:
             relevant = relevant.where(F.col("day") > last_day)
         needed = distinct_actions(relevant).drop("user_id", "platform", "city", "device", "current_filters")
-        with staged(self._spark, needed, "new-days", partition_by=["day"]) as by_day:
+        with scratch(self._spark):
+            by_day = stage(needed, "new-days", partition_by=["day"])
             for day in sorted(row.day for row in by_day.select("day").distinct().collect()):
                 self._apply_day(by_day.where(F.col("day") == day), day)
 

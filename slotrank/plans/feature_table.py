@@ -8,17 +8,18 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from slotrank.functions.columns import quoted
 from slotrank.learning.binning import feature_vector
-from slotrank.operators import candidates, catalogue, co_clicks, context, items, sessions, shares, transitions
+from slotrank.operators import candidates, catalogue, co_clicks, context, in_list, items, sessions, shares, transitions
 from slotrank.operators.embedding import embedding_columns
 from slotrank.operators.joins import attach_by_item, with_defaults
 from slotrank.operators.log import build_log, clicks, mark_clickouts, targets
 from slotrank.plans.model_inputs import families_with, tag_columns
 from slotrank.plans.side_tables import BUNDLES, SideTables, build_side_tables
 from slotrank.schema import LIST_KEY, SLOT_COLUMNS
-from slotrank.sources.staging import new_folder
+from slotrank.sources.staging import new_folder, scratch
 from slotrank.sources.tables import StoredTable
 
 TOP_SIGNALS = ("pos_rate", "elapsed_time", "elapsed_time_between_is_last", "price_norm", "clickouted_price_diff")
@@ -33,10 +34,14 @@ _DEFAULTS = {
 
 @dataclass(frozen=True)
 class FeatureTable:
-    """The stored ``rows``, and the names of the model's inputs among their columns."""
+    """The stored ``rows``, and the names of the model's inputs among their columns.
+
+    ``vocabulary`` holds the tags that have a flag.
+    """
 
     rows: DataFrame
     families: Mapping[str, Sequence[str]]
+    vocabulary: Sequence[str]
 
     @property
     def inputs(self) -> list[str]:
@@ -59,17 +64,19 @@ def _assemble(side: SideTables) -> DataFrame:
         .transform(sessions.with_attention, side.attention)
         .transform(attach_by_item, side.items, defaults=_DEFAULTS)
     )
-    compared = (
-        looked_up.transform(candidates.with_list_ranks, ["ctrbycity", "ctrbyplatform", *items.ACTION_RATES])
-        .transform(candidates.with_peer_price_zscores)
-        .transform(candidates.with_price_standing)
-        .transform(candidates.with_list_zscore, "cocntall")
-        .transform(co_clicks.with_co_click_spread)
-        .transform(candidates.with_last_item)
-        .transform(candidates.with_neighbour_flags)
-    )
+    comparisons = {
+        **in_list.ranks(["ctrbycity", "ctrbyplatform", *items.ACTION_RATES]),
+        **in_list.peer_price_zscores(),
+        **in_list.price_standing(),
+        **in_list.zscores("cocntall"),
+        **in_list.co_click_spread(),
+        **in_list.last_item(),
+        **in_list.neighbours("clickouted", F.col("clickouted")),
+        **in_list.neighbours("is_last", in_list.is_last_item()),
+    }
     return (
-        compared.join(side.targets, list(LIST_KEY))
+        looked_up.withColumns(comparisons)
+        .join(side.targets, list(LIST_KEY))
         .select("*", *[f"{bundle}.*" for bundle in BUNDLES])
         .drop(*BUNDLES)
         .transform(with_defaults, _DEFAULTS)
@@ -87,12 +94,14 @@ def build_feature_table(
     scoring with an earlier model; by default they are the catalogue's common tags.
     """
     spark = actions.sparkSession
-    side = build_side_tables(actions, item_rows, vocabulary)
-    rows = _assemble(side)
-    flag_names = tag_columns(side.vocabulary, taken=rows.columns)
-    flags = [f"coalesce(tag_flags[{index}], 0) AS {quoted(name)}" for index, name in enumerate(flag_names)]
     table = StoredTable(spark, path or new_folder(spark, "features"), partition_by=["is_train"])
-    return FeatureTable(table.replace(rows.selectExpr("*", *flags).drop("tag_flags")), families_with(flag_names))
+    with scratch(spark):
+        side = build_side_tables(actions, item_rows, vocabulary)
+        rows = _assemble(side)
+        flag_names = tag_columns(side.vocabulary, taken=rows.columns)
+        flags = [f"coalesce(tag_flags[{index}], 0) AS {quoted(name)}" for index, name in enumerate(flag_names)]
+        stored = table.replace(rows.selectExpr("*", *flags).drop("tag_flags"))
+    return FeatureTable(stored, families_with(flag_names), side.vocabulary)
 
 
 def build_top_signal_table(actions: DataFrame, path: str) -> DataFrame:
@@ -103,8 +112,7 @@ def build_top_signal_table(actions: DataFrame, path: str) -> DataFrame:
         .transform(context.with_previous_action)
         .transform(sessions.with_session_table, habits)
         .transform(candidates.expand)
-        .transform(candidates.with_last_item)
-        .transform(candidates.with_price_standing)
+        .withColumns({**in_list.last_item(), **in_list.zscores("price", population=True)})
         .transform(sessions.with_habit_differences)
     )
     table = StoredTable(actions.sparkSession, path, partition_by=["is_train"])

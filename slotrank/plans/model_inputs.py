@@ -2,9 +2,9 @@
 
 from collections.abc import Collection, Sequence
 
-from slotrank.functions.lists import neighbour_names
 from slotrank.operators.context import DEVICE_FLAGS, FILTER_FLAGS, PREVIOUS_ACTION_FLAGS
 from slotrank.operators.embedding import embedding_columns
+from slotrank.operators.in_list import neighbour_names
 from slotrank.operators.items import ACTION_RATES, APPROACH_TIMES
 from slotrank.operators.sessions import ACTION_COUNTS, FIRST_ACTION_FLAGS, INTERACTION_FLAGS
 
@@ -45,7 +45,6 @@ FAMILIES = {
         "elapsed_time_between_is_last",
         "etbil_x_pr",
         *neighbour_names("is_last"),
-        "is_last_sum",
         "elapsed_time",
         *PREVIOUS_ACTION_FLAGS,
     ),
@@ -61,7 +60,6 @@ FAMILIES = {
         *FIRST_ACTION_FLAGS,
         *INTERACTION_FLAGS,
         *neighbour_names("clickouted"),
-        "clickouted_sum",
         "precnt_ratio",
         *ATTENTION_RATIOS,
     ),

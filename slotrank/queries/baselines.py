@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from slotrank.operators import metrics, recommend, scores, shares
 from slotrank.operators.candidates import expand
+from slotrank.operators.in_list import is_last_item
 from slotrank.operators.log import build_log, clicks, hidden_targets
 from slotrank.operators.splits import is_holdout
 from slotrank.plans.run import export
@@ -21,7 +22,7 @@ def _test_slots(inputs: Inputs) -> DataFrame:
 def last_item_baseline_mrr(spark: SparkSession, folder: str) -> DataFrame:
     """Per device, what moving the last-touched item to the top gains over the displayed order."""
     slots = target_slots(build_log(Inputs(spark, folder).train_actions()))
-    lists = metrics.standings(slots, {"lifted": scores.last_item_first(), "shown": scores.display_order()}, ["device"])
+    lists = metrics.standings(slots, {"lifted": is_last_item(), "shown": scores.display_order()}, ["device"])
     return lists.groupBy("device").agg(
         F.count("*").alias("n_lists"),
         metrics.count_no_click("lifted").alias("n_no_click"),
@@ -39,7 +40,7 @@ def baseline_mrr_comparison(spark: SparkSession, folder: str) -> DataFrame:
         "display": scores.display_order(),
         "cheapest": scores.cheapest_first(),
         "popular": "score",
-        "last_item": scores.last_item_first(),
+        "last_item": is_last_item(),
     }
     return metrics.mrr_by_scorer(slots, baselines).withColumnRenamed("scorer", "baseline")
 

@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from slotrank.operators import sessions
+from slotrank.operators.cities import first_seen_ids
 from slotrank.queries._reading import read_item_actions, read_log, read_marked
 from slotrank.schema import SESSION_KEY
+from slotrank.sources.inputs import Inputs
 
 
 def session_first_action(spark: SparkSession, folder: str) -> DataFrame:
@@ -12,6 +14,11 @@ def session_first_action(spark: SparkSession, folder: str) -> DataFrame:
     return sessions.first_action(read_marked(spark, folder))
 
 
+def session_first_action_by_city_id(spark: SparkSession, folder: str) -> DataFrame:
+    """How the visitor opened the search in the session's city whose first-seen id sorts last as text."""
+    return sessions.first_action(read_marked(spark, folder), first_seen_ids(Inputs(spark, folder).actions()))
+
+
 def session_activity_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Each session's length, pace, variety and action counts."""
     return sessions.activity_profile(read_log(spark, folder))

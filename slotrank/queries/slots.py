@@ -1,9 +1,12 @@
 """Jobs with one row per displayed item of each target. Each gives one group of the feature table's columns."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from slotrank.functions.lists import neighbour_names
-from slotrank.operators import candidates, catalogue, co_clicks, embedding, items, sessions, shares, transitions
+from slotrank.operators import candidates, catalogue, co_clicks, in_list, items, sessions, shares, transitions
+from slotrank.operators.embedding import embedding_columns, with_embedding
 from slotrank.operators.joins import side_by_side
 from slotrank.operators.log import clicks, targets
 from slotrank.operators.point_in_time import clicks_known_at_target
@@ -14,6 +17,10 @@ from slotrank.sources.inputs import Inputs
 from slotrank.sources.staging import stage
 
 
+def _compared(slots: DataFrame, kept: Sequence[str], comparisons: in_list.Columns) -> DataFrame:
+    return slots.withColumns(comparisons).select(*SLOT_COLUMNS, *kept, *comparisons)
+
+
 def expand_labelled_candidates(spark: SparkSession, folder: str) -> DataFrame:
     """Each slot with its price, its position and whether it was clicked."""
     slots = target_slots(read_clickouts(spark, folder))
@@ -22,8 +29,7 @@ def expand_labelled_candidates(spark: SparkSession, folder: str) -> DataFrame:
 
 def list_price_zscores(spark: SparkSession, folder: str) -> DataFrame:
     """Each price against the rest of its list, by z-score and by rank."""
-    slots = candidates.with_price_standing(target_slots(read_clickouts(spark, folder)))
-    return slots.select(*SLOT_COLUMNS, "price", "price_mean", "price_std", "price_norm", "price_norm_rank")
+    return _compared(target_slots(read_clickouts(spark, folder)), ["price"], in_list.price_standing())
 
 
 def candidate_discount_rates(spark: SparkSession, folder: str) -> DataFrame:
@@ -37,8 +43,7 @@ def peer_price_zscores(spark: SparkSession, folder: str) -> DataFrame:
     """Each price against the list's items of the same rating, and of the same star level."""
     levels = catalogue.quality_levels(Inputs(spark, folder).items())
     slots = catalogue.with_segment(target_slots(read_clickouts(spark, folder)), levels)
-    scores = [f"{peers}_price_{measure}" for peers in "rs" for measure in ("mean", "std", "norm")]
-    return candidates.with_peer_price_zscores(slots).select(*SLOT_COLUMNS, "price", "star", "rating", *scores)
+    return _compared(slots, ["price", "star", "rating"], in_list.peer_price_zscores())
 
 
 def candidate_tag_flags(spark: SparkSession, folder: str) -> DataFrame:
@@ -51,8 +56,8 @@ def candidate_tag_flags(spark: SparkSession, folder: str) -> DataFrame:
 
 def candidate_embedding_features(spark: SparkSession, folder: str) -> DataFrame:
     """The displayed item's tag embedding."""
-    slots = embedding.with_embedding(target_slots(read_clickouts(spark, folder)), item_tag_embedding(spark, folder))
-    return slots.select(*SLOT_COLUMNS, *embedding.embedding_columns())
+    slots = with_embedding(target_slots(read_clickouts(spark, folder)), item_tag_embedding(spark, folder))
+    return slots.select(*SLOT_COLUMNS, *embedding_columns())
 
 
 def _slots_against_habits(clickouts: DataFrame) -> DataFrame:
@@ -75,18 +80,17 @@ def clicked_price_features(spark: SparkSession, folder: str) -> DataFrame:
 
 def last_item_features(spark: SparkSession, folder: str) -> DataFrame:
     """Which items the visitor touched last before the target, and how long ago."""
-    slots = candidates.with_last_item(target_slots(read_log(spark, folder)))
-    recency = ["is_last", "is_last_last", "elapsed_time_between_is_last", "etbil_x_pr"]
-    return slots.select(*SLOT_COLUMNS, "last_reference", "last_last_reference", *recency)
+    slots = target_slots(read_log(spark, folder))
+    return _compared(slots, ["last_reference", "last_last_reference"], in_list.last_item())
 
 
 def neighbour_slot_flags(spark: SparkSession, folder: str) -> DataFrame:
     """Whether a slot's neighbours in the list were clicked or touched last."""
     log = read_log(spark, folder)
-    slots = candidates.with_last_item(sessions.with_clicked_in_session(target_slots(log), clicks(log)))
-    flags = ("clickouted", "is_last")
-    columns = [column for name in flags for column in (name, *neighbour_names(name), f"{name}_sum")]
-    return candidates.with_neighbour_flags(slots, flags).select(*SLOT_COLUMNS, *columns)
+    columns = {}
+    for name, value in {"clickouted": F.col("clickouted"), "is_last": in_list.is_last_item()}.items():
+        columns |= {name: value, **in_list.neighbours(name, value)}
+    return _compared(sessions.with_clicked_in_session(target_slots(log), clicks(log)), [], columns)
 
 
 def candidate_interaction_flags(spark: SparkSession, folder: str) -> DataFrame:
@@ -99,9 +103,8 @@ def candidate_interaction_flags(spark: SparkSession, folder: str) -> DataFrame:
 def candidate_action_mix_ranks(spark: SparkSession, folder: str) -> DataFrame:
     """The displayed item's overall mix of action types, each share ranked within the list."""
     log = read_item_actions(spark, folder)
-    rates = items.ACTION_RATES
     slots = items.with_item_table(target_slots(log), items.measure(log, *items.action_mix()))
-    return candidates.with_list_ranks(slots, rates).select(*SLOT_COLUMNS, *rates, *[f"{rate}_rank" for rate in rates])
+    return _compared(slots, items.ACTION_RATES, in_list.ranks(items.ACTION_RATES))
 
 
 def candidate_city_platform_shares(spark: SparkSession, folder: str) -> DataFrame:
@@ -111,7 +114,7 @@ def candidate_city_platform_shares(spark: SparkSession, folder: str) -> DataFram
         target_slots(clickouts)
         .transform(shares.with_click_share, shares.click_shares(clicks(clickouts), ["city"], "ctrbycity"))
         .transform(shares.with_click_share, shares.click_shares(clicks(clickouts), ["platform"], "ctrbyplatform"))
-        .transform(candidates.with_list_ranks, ["ctrbycity", "ctrbyplatform"])
+        .withColumns(in_list.ranks(["ctrbycity", "ctrbyplatform"]))
         .select(*SLOT_COLUMNS, "ctrbycity", "ctrbycity_rank", "ctrbyplatform", "ctrbyplatform_rank")
     )
 
@@ -135,8 +138,7 @@ def candidate_click_count_zscores(spark: SparkSession, folder: str) -> DataFrame
     """The displayed item's click count against the rest of its list."""
     clickouts = read_clickouts(spark, folder)
     slots = items.with_item_table(target_slots(clickouts), items.click_counts(clicks(clickouts)))
-    compared = candidates.with_list_zscore(slots, "cocntall")
-    return compared.select(*SLOT_COLUMNS, "cocntall", "cocntall_mean", "cocntall_std", "cocntall_norm")
+    return _compared(slots, ["cocntall"], in_list.zscores("cocntall"))
 
 
 def candidate_transition_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -151,8 +153,7 @@ def candidate_co_click_scores(spark: SparkSession, folder: str) -> DataFrame:
     clickouts = read_clickouts(spark, folder)
     slots = target_slots(clickouts)
     scores = co_clicks.co_click_scores(slots, co_clicks.CoClickGraph(clicks(clickouts)))
-    compared = co_clicks.with_co_click_spread(co_clicks.with_co_click_score(slots, scores))
-    return compared.select(*SLOT_COLUMNS, "sv2v_score", "sv2v_score_mean", "sv2v_score_std", "sv2v_score_norm")
+    return _compared(co_clicks.with_co_click_score(slots, scores), ["sv2v_score"], in_list.co_click_spread())
 
 
 def candidate_item_statistics(spark: SparkSession, folder: str) -> DataFrame:

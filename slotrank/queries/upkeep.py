@@ -8,7 +8,7 @@ from slotrank.plans import deliveries
 from slotrank.plans.daily_statistics import DailyItemStatistics
 from slotrank.schema import ACTION_COLUMNS
 from slotrank.sources.inputs import Inputs
-from slotrank.sources.lines import read_lines
+from slotrank.sources.lines import judge_lines, line_counts, read_lines
 from slotrank.sources.staging import new_folder
 
 
@@ -36,6 +36,11 @@ def quarantine_bad_lines(spark: SparkSession, folder: str, output: str | None =
     return _delivery(spark, folder, output).quarantine()
 
 
+def delivery_line_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Header, good and bad lines per delivered file, to judge a delivery before anything is stored."""
+    return line_counts(judge_lines(read_lines(spark, folder)))
+
+
 def merge_action_delivery(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Merge the delivered actions into the stored log, which the first run creates, and mark the targets anew."""
     output = output or new_folder(spark, "merged-log")

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -15,7 +16,9 @@ RECOMMENDED_SETTINGS = {
     # The feature job generates several hundred classes, and recompiling them costs more than running them.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.python.unix.domain.socket.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.ui.explainMode": "simple",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -29,6 +32,6 @@ def get_spark(master: str | None = None, settings: Mapping[str, str] | None = No
 
 @contextmanager
 def job_pool(spark: SparkSession) -> Iterator[Callable[..., Future]]:
-    """Yield ``submit(job, *args)``, which runs jobs side by side under the caller's job group and tags."""
+    """Yield ``submit(job, *args)``, which runs jobs side by side in the caller's context and job group."""
     with ThreadPoolExecutor(MAX_PARALLEL_JOBS) as pool:
-        yield lambda job, *args: pool.submit(inheritable_thread_target(spark)(job), *args)
+        yield lambda job, *args: pool.submit(copy_context().run, inheritable_thread_target(spark)(job), *args)

@@ -1,21 +1,25 @@
 """The few file operations that DataFrames do not offer, on any file system that Spark can reach."""
 
+import uuid
+
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def _resolve(spark: SparkSession, path: str):
+def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system and path objects of a path."""
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    system, target = _resolve(spark, path)
+    system, target = resolve(spark, path)
     return system.exists(target)
 
 
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """Names of the entries of a folder; none if it does not exist."""
-    system, target = _resolve(spark, folder)
+    system, target = resolve(spark, folder)
     if not system.exists(target):
         return []
     return sorted(status.getPath().getName() for status in system.listStatus(target))
@@ -23,10 +27,10 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
 
 def publish_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small new file that readers see either whole or not at all."""
-    system, target = _resolve(spark, path)
+    system, target = resolve(spark, path)
     if system.exists(target):
         raise FileExistsError(path)
-    draft = target.suffix(".draft")
+    draft = target.suffix(f".draft-{uuid.uuid4().hex}")
     stream = system.create(draft)
     try:
         stream.write(text.encode())
@@ -37,14 +41,9 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
 
 
 def read_text(spark: SparkSession, path: str) -> str:
-    system, target = _resolve(spark, path)
+    system, target = resolve(spark, path)
     stream = system.open(target)
     try:
         return bytes(stream.readAllBytes()).decode()
     finally:
         stream.close()
-
-
-def remove_folder(spark: SparkSession, folder: str) -> None:
-    system, target = _resolve(spark, folder)
-    system.delete(target, True)

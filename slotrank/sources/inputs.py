@@ -28,7 +28,7 @@ def read_csv(spark: SparkSession, path: str, declared: StructType) -> DataFrame:
     if missing:
         raise ValueError(f"{path} lacks the columns {missing}")
     fields = [declared[name] if name in declared.names else StructField(name, StringType()) for name in header]
-    reader = spark.read.options(**CSV_OPTIONS, mode="FAILFAST").schema(StructType(fields))
+    reader = spark.read.options(**CSV_OPTIONS, mode="FAILFAST", enforceSchema=False).schema(StructType(fields))
     return reader.csv(path).select(*declared.names)
 
 

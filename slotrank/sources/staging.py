@@ -8,6 +8,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -17,7 +18,8 @@ from slotrank.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-_RUN_FOLDER = f"slotrank-{uuid.uuid4().hex}"
+# The folders that ``new_folder`` has made in the innermost ``scratch`` block.
+_scratch_folders: ContextVar[list[str]] = ContextVar("scratch_folders")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -32,8 +34,10 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
-    """An unused path in this run's part of the shared folder."""
-    return f"{shared_folder(spark)}/{_RUN_FOLDER}/{label}-{uuid.uuid4().hex}"
+    """An unused path in the shared folder. It lasts until the enclosing ``scratch`` block ends, if there is one."""
+    folder = f"{shared_folder(spark)}/slotrank/{label}-{uuid.uuid4().hex}"
+    _scratch_folders.get([]).append(folder)
+    return folder
 
 
 def read_table(spark: SparkSession, path: str, declared: StructType) -> DataFrame:
@@ -42,28 +46,28 @@ def read_table(spark: SparkSession, path: str, declared: StructType) -> DataFram
     return stored if stored.columns == declared.names else stored.selectExpr(*map(quoted, declared.names))
 
 
-def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write a new Parquet table and return it as read back. An existing path is an error."""
-    rows.write.partitionBy(*partition_by).parquet(path)
-    return read_table(rows.sparkSession, path, rows.schema)
+def stage(
+    rows: DataFrame, label: str, partition_by: Sequence[str] = (), reader: SparkSession | None = None
+) -> DataFrame:
+    """Compute ``rows`` once, for a result that is read more than once or ends a long lineage.
 
-
-def stage(rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Compute ``rows`` once, for a result that is read more than once or ends a long lineage."""
-    return write_table(rows, new_folder(rows.sparkSession, label), partition_by)
+    ``reader`` is the session to read it back with, if not that of ``rows``.
+    """
+    spark = reader or rows.sparkSession
+    folder = new_folder(spark, label)
+    rows.write.partitionBy(*partition_by).parquet(folder)
+    return read_table(spark, folder, rows.schema)
 
 
 @contextmanager
-def staged(spark: SparkSession, rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -> Iterator[DataFrame]:
-    """Stage ``rows`` as a DataFrame of ``spark`` for the length of a ``with`` block."""
-    folder = new_folder(spark, label)
+def scratch(spark: SparkSession) -> Iterator[None]:
+    """When the block ends, remove the folders made inside it. DataFrames that read them become unusable."""
+    made_here: list[str] = []
+    outer = _scratch_folders.set(made_here)
     try:
-        rows.write.partitionBy(*partition_by).parquet(folder)
-        yield read_table(spark, folder, rows.schema)
+        yield
     finally:
-        files.remove_folder(spark, folder)
-
-
-def release_staged(spark: SparkSession) -> None:
-    """Remove everything this run staged. DataFrames that read from it become unusable."""
-    files.remove_folder(spark, f"{shared_folder(spark)}/{_RUN_FOLDER}")
+        _scratch_folders.reset(outer)
+        for folder in made_here:
+            system, path = files.resolve(spark, folder)
+            system.delete(path, True)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from slotrank import schema
-from slotrank.sources.staging import staged
+from slotrank.sources.staging import scratch, stage
 from slotrank.sources.tables import StoredTable
 
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
@@ -35,10 +35,16 @@ def start(spark: SparkSession, writer: DataStreamWriter, folder: str, interval:
 
     State grows with the log, so it is kept on disk unless the session has chosen a state store.
     """
-    if spark.conf.get(_STATE_STORE_SETTING, None) is None:
-        spark.conf.set(_STATE_STORE_SETTING, _ON_DISK_STATE_STORE)
     timed = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    return timed.option("checkpointLocation", f"{folder}/checkpoint").start()
+    resumable = timed.option("checkpointLocation", f"{folder}/checkpoint")
+    if spark.conf.get(_STATE_STORE_SETTING, None) is not None:
+        return resumable.start()
+    # A query copies the settings as it starts, so the session can be left as it was.
+    spark.conf.set(_STATE_STORE_SETTING, _ON_DISK_STATE_STORE)
+    try:
+        return resumable.start()
+    finally:
+        spark.conf.unset(_STATE_STORE_SETTING)
 
 
 class UpsertJob(ABC):
@@ -79,6 +85,7 @@ class UpsertJob(ABC):
 
     def _commit(self, batch: DataFrame, batch_id: int) -> None:
         # Staging runs the stateful operators exactly once, also on a replay, and gives the joins adaptive execution.
-        with staged(self.spark, batch, "micro-batch") as rows:
+        with scratch(self.spark):
+            rows = stage(batch, "micro-batch", reader=self.spark)
             if not self.table.has_version(batch_id):
                 self.table.upsert(self.changes(rows, batch_id), batch_id)

@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 
 from slotrank.operators.ordered import SLICE_ROWS_SETTING
 from slotrank.session import get_spark
-from slotrank.sources.staging import release_staged
+from slotrank.sources.staging import scratch
 from tests.made_up import messy_inputs, write_inputs
 from tests.support import spark_settings
 
@@ -18,11 +18,14 @@ def spark() -> Iterator[SparkSession]:
         # A zone far from UTC shows up any result that depends on it.
         "spark.sql.session.timeZone": "Pacific/Auckland",
         "spark.driver.memory": "6g",
+        # One JVM compiles the code of thousands of small jobs here.
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=1g",
+        "spark.sql.ui.retainedExecutions": "20",
     }
     session = get_spark("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
-    yield session
-    release_staged(session)
+    with scratch(session):
+        yield session
 
 
 @pytest.fixture(scope="session")

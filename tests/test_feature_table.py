@@ -81,7 +81,8 @@ def test_every_model_input_matches_the_definition_of_its_job(messy_tables, featu
 def test_tag_flags_and_embedding_match_their_jobs(spark, messy_tables, features, feature_rows):
     tag_names = features.families["catalogue"][len(FAMILIES["catalogue"]) :]
     flagged = [row | {"tag_flags": [row[name] for name in tag_names]} for row in feature_rows]
-    assert_same_rows(only(flagged, ["tag_flags"]), only(defined_rows(messy_tables, "candidate_tag_flags"), ["tag_flags"]))
+    defined = defined_rows(messy_tables, "candidate_tag_flags")
+    assert_same_rows(only(flagged, ["tag_flags"]), only(defined, ["tag_flags"]))
     assert_same_rows(slots.candidate_embedding_features(spark, messy_tables), only(feature_rows, embedding_columns()))
 
 

@@ -2,15 +2,16 @@
 
 import pytest
 
-from slotrank.operators import co_clicks, context, items, recommend, sessions, shares
+from slotrank.operators import context, in_list, items, recommend, sessions, shares
 from slotrank.operators.candidates import expand
 from slotrank.operators.log import build_log, clicks, targets
 from slotrank.plans.feature_table import build_feature_table
+from slotrank.schema import ACTIONS
 from slotrank.sources.inputs import Inputs
 from tests.made_up import action, write_inputs
 from tests.support import column_of, rows_of
 
-HEADER = "user_id,session_id,timestamp,step,action_type,reference,platform,city,device,current_filters,impressions,prices"
+HEADER = ",".join(ACTIONS.names)
 LIST = "11|12|13|14,100|100|200|400"
 FILES = {
     "train.csv": f"""{HEADER}
@@ -125,8 +126,8 @@ def test_dropout_can_leave_out_sessions_that_only_clicked(log):
 def test_co_click_norm_can_be_a_zscore(log):
     slots = expand(targets(log).where("timestamp = 100")).where("position < 3").withColumnRenamed("pos", "sv2v_score")
     slots = slots.withColumn("sv2v_score", slots.sv2v_score * 2)
-    assert column_of(co_clicks.with_co_click_spread(slots), "sv2v_score_norm") == [0, 2, 4]
-    assert column_of(co_clicks.with_co_click_spread(slots, standardise=True), "sv2v_score_norm") == [-1, 0, 1]
+    assert column_of(slots.withColumns(in_list.co_click_spread()), "sv2v_score_norm") == [0, 2, 4]
+    assert column_of(slots.withColumns(in_list.co_click_spread(standardise=True)), "sv2v_score_norm") == [-1, 0, 1]
 
 
 def test_lists_can_put_the_lowest_score_first(log):
@@ -136,9 +137,9 @@ def test_lists_can_put_the_lowest_score_first(log):
 
 
 def test_first_action_can_follow_city_ids_as_text(spark, tmp_path):
-    rows = [action("s", 1, 1, "search for poi", "x", city="Old"), action("s", 2, 2, "filter selection", "x", city="New")]
+    rows = [action("s", 1, 1, "search for poi", "x", city="A"), action("s", 2, 2, "filter selection", "x", city="B")]
     log = build_log(Inputs(spark, write_inputs(tmp_path, train_actions=rows)).actions())
-    city_ids = spark.createDataFrame([("Old", 9), ("New", 10)], "city string, city_id long")
+    city_ids = spark.createDataFrame([("A", 9), ("B", 10)], "city string, city_id long")
     assert sessions.first_action(log).first().first_action == "filter selection"
     assert sessions.first_action(log, city_ids).first().first_action == "search for poi"
 

@@ -105,10 +105,11 @@ def test_model_does_not_depend_on_partitions_blocks_or_checkpoints(slots, model,
 
 def test_fit_survives_the_loss_of_all_cached_blocks(spark, slots, model, monkeypatch):
     def lose_cache(_message, n_trees, _rounds):
-        if n_trees > 36:
+        if n_trees > 20:
             for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
                 cached.unpersist(True)
 
+    monkeypatch.setattr(boosting, "_TREES_PER_RESCORE", 9)
     monkeypatch.setattr(boosting.logger, "debug", lose_cache)
     assert_same_trees(fit(slots.where(IS_FIT), NAMES, Settings(rounds=45, depth=3)), model)
 

@@ -15,8 +15,8 @@ from tests.made_up import csv_line, write_inputs
 from tests.support import assert_same_rows, defined_rows, rows_of
 
 
-def unordered(submission_rows):
-    return [row | {"item_recommendations": sorted(str(row["item_recommendations"]).split(" "))} for row in submission_rows]
+def unordered(rows):
+    return [row | {"item_recommendations": sorted(str(row["item_recommendations"]).split(" "))} for row in rows]
 
 
 def test_full_run_from_csv_files_permutes_every_displayed_list(spark, tiny_tables, tmp_path, capsys, monkeypatch):
@@ -24,9 +24,7 @@ def test_full_run_from_csv_files_permutes_every_displayed_list(spark, tiny_table
         rows = pq.read_table(f"{tiny_tables}/{table}.parquet").to_pylist()
         lines = [csv_line(rows[0]), *(csv_line(row.values()) for row in rows)]
         (tmp_path / file_name).write_text("\n".join(lines), encoding="utf-8")
-    # Other tests share this session and what it has staged.
     monkeypatch.setattr(command_line, "get_spark", lambda: spark)
-    monkeypatch.setattr(command_line, "release_staged", lambda _: None)
     submission, model = str(tmp_path / "submission"), str(tmp_path / "model.json")
 
     command_line.main(["full", "--input", str(tmp_path), "--submission", submission, "--model", model, "--rounds", "3"])

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from slotrank.operators import co_clicks, ordered
+from slotrank.operators import co_clicks, in_list, ordered
 from slotrank.operators.joins import attach, tiled_join
 from slotrank.operators.log import clicks, mark_targets
 from slotrank.queries import slots
@@ -111,7 +111,7 @@ def test_giant_sessions_give_the_answers_of_the_spelled_out_graph(spark, crawled
     assert_same_rows(graph.degrees(), [{"item_id": row["item_id"], "degree": row["degree"]} for row in nodes])
     shown, expected = target_slots(clickouts), defined_rows(crawled_tables, "candidate_co_click_scores")
     scored = co_clicks.with_co_click_score(shown, co_clicks.co_click_scores(shown, graph))
-    assert_same_rows(co_clicks.with_co_click_spread(scored).select(*expected[0]), expected)
+    assert_same_rows(scored.withColumns(in_list.co_click_spread()).select(*expected[0]), expected)
 
 
 def test_list_features_reuse_the_one_session_shuffle_and_prune_the_scan(spark, tiny_tables):

@@ -4,10 +4,11 @@ import pytest
 from py4j.protocol import Py4JJavaError
 
 from slotrank import schema
+from slotrank.session import job_pool
 from slotrank.sources import files
 from slotrank.sources.inputs import read_csv
 from slotrank.sources.lines import LINES, judge_lines
-from slotrank.sources.staging import SHARED_FOLDER_SETTING, shared_folder, staged
+from slotrank.sources.staging import SHARED_FOLDER_SETTING, scratch, shared_folder, stage
 from slotrank.sources.submission import write_submission
 from tests.support import assert_same_rows, column_of, rows_of
 
@@ -62,11 +63,14 @@ def test_a_submission_reads_back_exactly_and_never_replaces_files(spark, tmp_pat
         write_submission(rows, str(tmp_path))
 
 
-def test_a_temporary_table_lies_in_the_shared_folder_and_is_removed(spark):
-    with staged(spark, spark.range(3, numPartitions=1), "numbers") as rows:
-        (path,) = rows.inputFiles()
+def test_a_scratch_block_removes_just_the_tables_staged_inside_it(spark):
+    numbers = spark.range(3, numPartitions=1)
+    earlier = stage(numbers, "earlier")
+    with scratch(spark), job_pool(spark) as submit:
+        (path,) = submit(stage, numbers, "inside").result().inputFiles()
         assert shared_folder(spark).removeprefix("file:") in path
     assert not files.exists(spark, path)
+    assert earlier.count() == 3
 
 
 def fake_session(master, settings):
