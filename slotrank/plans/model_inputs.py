@@ -1,5 +1,6 @@
 """Which columns of the feature table the model reads, by family and in order."""
 
+import re
 from collections.abc import Collection, Sequence
 
 from slotrank.operators.context import DEVICE_FLAGS, FILTER_FLAGS, PREVIOUS_ACTION_FLAGS
@@ -92,14 +93,14 @@ FAMILIES = {
 
 
 def tag_columns(vocabulary: Sequence[str], taken: Collection[str]) -> list[str]:
-    """``p<Tag>`` for each tag. Spark ignores case in names, so one that would clash gets underscores added."""
-    used = {name.upper().lower() for name in taken}
+    """``p<Tag>`` for each tag, as a plain SQL name. One that would clash, ignoring case, gets underscores added."""
+    used = {name.lower() for name in taken}
     names = []
     for tag in vocabulary:
-        name = f"p{tag}"
-        while name.upper().lower() in used:
+        name = "p" + re.sub("[^0-9A-Za-z]+", "_", tag)
+        while name.lower() in used:
             name += "_"
-        used.add(name.upper().lower())
+        used.add(name.lower())
         names.append(name)
     return names
 

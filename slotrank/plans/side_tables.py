@@ -18,7 +18,10 @@ from slotrank.sources.staging import stage
 
 # Struct columns holding what the list windows do not read. The windows sort each slot a dozen times, and
 # move a struct as one block of bytes instead of value by value.
-BUNDLES = ATTENTION_BUNDLE, ITEM_BUNDLE, TARGET_BUNDLE = "_attention", "_item", "_target"
+ATTENTION_BUNDLE = "_attention"
+ITEM_BUNDLE = "_item"
+TARGET_BUNDLE = "_target"
+BUNDLES = (ATTENTION_BUNDLE, ITEM_BUNDLE, TARGET_BUNDLE)
 
 _LOOKUP_KEYS = ("city", "platform", "tsh24", "last_reference")
 _LIST_COLUMNS = ("reference", "impressions", "prices", "last_timestamp", "last_last_reference", *_LOOKUP_KEYS)

@@ -97,12 +97,20 @@ class StoredTable:
         else:
             self._write(changes, version, is_full=not writes)
 
+    def superseded_folders(self) -> list[str]:
+        """What a retention policy may remove: folders that neither this version nor the one before it reads."""
+        needed = self._live_writes(before=self.version())
+        return [write.folder for write in self._attempts() if needed and write.version < needed[0].version]
+
+    def _attempts(self) -> list[_Write]:
+        """Every write that was begun, oldest first."""
+        names = filter(None, map(_WRITE_NAME.fullmatch, files.child_names(self.spark, self.path)))
+        return sorted(_Write(int(name[1]), name[2] == "full", f"{self.path}/{name[0]}") for name in names)
+
     def _live_writes(self, before: int | None = None) -> list[_Write]:
         """The last full copy and the upserts since, oldest first."""
-        names = filter(None, map(_WRITE_NAME.fullmatch, files.child_names(self.spark, self.path)))
-        attempts = [_Write(int(name[1]), name[2] == "full", f"{self.path}/{name[0]}") for name in names]
         live = []
-        for write in sorted(attempts, reverse=True):
+        for write in reversed(self._attempts()):
             if (before is None or write.version < before) and files.exists(self.spark, f"{write.folder}/{_MARKER}"):
                 live.append(write)
                 if write.is_full:

@@ -114,6 +114,7 @@ def test_46_tags_give_186_distinct_inputs_without_ids_or_label():
 
 def test_tag_columns_avoid_clashes():
     assert tag_columns(["Hotel", "hotel", "rice"], taken=["price"]) == ["pHotel", "photel_", "price_"]
+    assert tag_columns(["St. Anne", "St Anne"], taken=[]) == ["pSt_Anne", "pSt_Anne_"]
 
 
 def test_a_rerun_replaces_the_stored_table(spark, tiny_tables, messy_tables, tmp_path):
