@@ -65,6 +65,8 @@ class DailyItemStatistics:
             .union(click_changes(released, 1))
         )
         totals = entries.groupBy("item_id").agg(*[F.sum(name).alias(name) for name in entries.columns[1:]])
+        # An item that is only the reference of a pending clickout nets to nothing.
+        totals = totals.where("cocntall > 0 OR n_shown > 0")
         # The totals go last: until they are written, the day counts as not applied.
         self._pending.upsert(now_pending, day)
         self._totals.replace(totals, day)

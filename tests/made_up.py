@@ -65,7 +65,7 @@ def _session(draw: random.Random, session_id: str, length: int, hidden_rate: flo
         city = draw.choice(CITIES) if draw.random() < 0.2 else city
         kind = draw.choice([*schema.ACTION_TYPES, *[schema.CLICKOUT] * 6, "Clickout Item"])
         shown = draw.choices(ITEM_IDS, k=draw.choice([0, 1, 2, 5, 9, 12]))
-        reference = draw.choice([*shown, *shown, *draw.sample(ITEM_IDS, 4), "٣½", "12\n"])
+        reference = draw.choice([*shown, *shown, *draw.sample(ITEM_IDS, 4), "٣½", "12\n", f"rare {draw.randrange(99)}"])
         has_list = draw.random() < (0.9 if kind == schema.CLICKOUT else 0.05)
         prices = draw.choices(PRICES[: draw.choice([2, 7, 15])], k=max(0, len(shown) + draw.choice([0, 0, 0, -2, 2])))
         rows[timestamp, step] = action(
