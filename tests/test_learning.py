@@ -97,9 +97,9 @@ def test_ranker_finds_the_signal_on_unseen_lists(slots, model):
 def test_model_does_not_depend_on_partitions_blocks_or_checkpoints(slots, model, monkeypatch):
     monkeypatch.setattr(boosting, "_TREES_PER_RESCORE", 9)
     monkeypatch.setattr(boosting, "_RESCORES_PER_CHECKPOINT", 2)
+    monkeypatch.setattr(boosting, "_REDUCE_FAN_IN", 3)
     with training_set(slots.where(IS_FIT).repartition(2), NAMES, block_slots=500) as training:
-        scattered = replace(training, blocks=training.blocks.zipWithIndex().keyBy(lambda x: x[1]).partitionBy(3))
-        scattered = replace(scattered, blocks=scattered.blocks.map(lambda entry: entry[1][0]))
+        scattered = replace(training, blocks=training.blocks.context.parallelize(training.blocks.collect(), 9))
         assert_same_trees(boost(scattered, Settings(rounds=45, depth=3)), model)
 
 
