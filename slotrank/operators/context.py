@@ -57,6 +57,7 @@ def frequency_table(log: DataFrame, columns: Sequence[str]) -> DataFrame:
     for column in columns:
         shares = combinations.groupBy(column).agg(F.sum("count").alias("n"))
         table = attach(table, shares.select(column, (F.col("n") / total).alias(f"{column}_prob")), [column])
+    # Reading the count here too keeps all uses of the aggregate alike, so that Spark computes it once.
     return table.where(F.col("count") > 0).drop("count")
 
 

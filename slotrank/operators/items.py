@@ -86,15 +86,13 @@ def action_mix() -> list[Column]:
     return [(count / total).alias(name) for name, count in zip(ACTION_RATES, counts)]
 
 
-def with_popularity_index(
-    table: DataFrame, clicks: DataFrame, denominator: Literal["items", "clicks"] = "items"
-) -> DataFrame:
+def with_popularity_index(table: DataFrame, denominator: Literal["items", "clicks"] = "items") -> DataFrame:
     """Add ``ctrbyitem``: ``cocntall`` over the number of clicked items, so that it can exceed 1.
 
     ``denominator="clicks"`` makes it the item's share of all clicks instead.
     """
-    totals = {"items": F.count_distinct("item_id"), "clicks": F.count("*")}
-    return table.withColumn("ctrbyitem", share("cocntall", clicks.agg(totals[denominator]).scalar()))
+    totals = {"items": F.count_if(F.col("cocntall") > 0), "clicks": F.sum("cocntall")}
+    return table.withColumn("ctrbyitem", share("cocntall", table.agg(totals[denominator]).scalar()))
 
 
 def dropout_rates(touched: DataFrame, viewed_only: bool = False) -> DataFrame:

@@ -19,6 +19,9 @@ def _lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) ->
     relies on their layout. A plain join to an aggregate on the same keys fails that test. Joining also on a hash
     that is particular to this table gives a layout that no neighbouring operator shares, which always passes.
     """
+    key_types = [[dict(side.dtypes)[key] for key in keys] for side in (rows, table)]
+    if key_types[0] != key_types[1]:
+        raise TypeError(f"Keys {list(keys)} must have the same types on both sides to hash alike, not {key_types}")
     aliases = {key: f"_lookup_{key}" for key in keys}
     salt = zlib.crc32(repr((how, table.columns)).encode())
     same_hash = f"xxhash64({salt}, {', '.join(aliases)}) = xxhash64({salt}, {', '.join(aliases.values())})"
@@ -66,7 +69,7 @@ def side_by_side(keys: Sequence[str], first: DataFrame, *others: DataFrame) -> D
 
 
 def tiled_join(left: DataFrame, right: DataFrame, group: Sequence[str], tile_rows: int = TILE_ROWS) -> DataFrame:
-    """A many-to-many join in which no task gets more than a tile of any group.
+    """A many-to-many join that spreads a large group over all tasks.
 
     A group with more than ``tile_rows`` rows on a side is cut into a grid. Each left row goes to one row of
     tiles and each right row to one column, so the two meet exactly once.

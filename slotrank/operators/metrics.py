@@ -17,6 +17,7 @@ from slotrank.schema import LIST_KEY
 
 NDCG_CUTOFFS = (1, 3, 5)
 
+Ties = Literal["block", "position"]
 NoClick = Literal["one", "zero", "skip"]
 _NO_CLICK_SCORES = {"one": 1.0, "zero": 0.0, "skip": None}
 
@@ -61,7 +62,7 @@ def mrr(scorer: str, no_click: NoClick = "one") -> Column:
     return _mean(scorer, 1 / F.col(scorer)["rank"], no_click)
 
 
-def ndcg(scorer: str, k: int, ties: Literal["block", "position"] = "block", no_click: NoClick = "zero") -> Column:
+def ndcg(scorer: str, k: int, ties: Ties = "block", no_click: NoClick = "zero") -> Column:
     """Mean nDCG at ``k`` with binary relevance.
 
     With ``ties="position"`` equal scores keep their display order. With ``"block"`` a run of equal scores

@@ -67,7 +67,7 @@ def _item_table(log: DataFrame, described: DataFrame) -> DataFrame:
         items.exposure(expand(log)).select("item_id", "impsocre"),
         items.dropout_rates(sessions.touches(log)),
         shares.segment_click_shares(clicks(log), described),
-        items.with_popularity_index(behaviour, clicks(log)),
+        items.with_popularity_index(behaviour),
         described,
     )
     return _bundled(table, ITEM_BUNDLE, ["item_id", "cocntall", *catalogue.UNKNOWN_SEGMENT, *items.ACTION_RATES])

@@ -9,7 +9,7 @@ from slotrank.operators.in_list import is_last_item
 from slotrank.operators.log import build_log, clicks, hidden_targets
 from slotrank.operators.splits import is_holdout
 from slotrank.plans.run import export
-from slotrank.queries._reading import read_clickouts, target_slots
+from slotrank.queries.reading import read_clickouts, target_slots
 from slotrank.schema import ACTION_ORDER, SLOT_COLUMNS
 from slotrank.sources.inputs import Inputs
 from slotrank.sources.staging import new_folder

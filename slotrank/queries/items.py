@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from slotrank.functions.actions import has_reference, is_clickout
 from slotrank.operators import candidates, items, sessions, sketches
 from slotrank.operators.log import clicks
-from slotrank.queries._reading import read_clickouts, read_item_actions, read_log
+from slotrank.queries.reading import read_item_actions, read_log
 from slotrank.sources.inputs import Inputs
 
 
@@ -18,8 +18,7 @@ def item_exposure_scores(spark: SparkSession, folder: str) -> DataFrame:
 def item_click_popularity(spark: SparkSession, folder: str) -> DataFrame:
     """Each item's clicks, its popularity index and the sessions that open with a click on it."""
     totals = items.measure(clicks(read_log(spark, folder)), *items.click_totals())
-    indexed = items.with_popularity_index(totals, clicks(read_clickouts(spark, folder)))
-    return indexed.select("item_id", "cocntall", "ctrbyitem", "nosearch_cnt")
+    return items.with_popularity_index(totals).select("item_id", "cocntall", "ctrbyitem", "nosearch_cnt")
 
 
 def item_dwell_times(spark: SparkSession, folder: str) -> DataFrame:
@@ -45,7 +44,7 @@ def position_click_rates(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_item_reach(spark: SparkSession, folder: str) -> DataFrame:
     """Estimates of how many different users and sessions were shown each item."""
-    return sketches.item_reach(candidates.shown_slots(Inputs(spark, folder).actions()))
+    return sketches.item_reach(candidates.expand(Inputs(spark, folder).actions()))
 
 
 def approx_city_price_quantiles(spark: SparkSession, folder: str) -> DataFrame:

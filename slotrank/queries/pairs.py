@@ -6,7 +6,7 @@ from slotrank.operators.centrality import centrality
 from slotrank.operators.co_clicks import CoClickGraph, baskets, edge_list
 from slotrank.operators.log import clicks
 from slotrank.operators.transitions import transition_table
-from slotrank.queries._reading import read_clickouts, read_log
+from slotrank.queries.reading import read_clickouts, read_log
 from slotrank.sources.staging import stage
 
 

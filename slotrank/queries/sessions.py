@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from slotrank.operators import sessions
 from slotrank.operators.cities import first_seen_ids
-from slotrank.queries._reading import read_item_actions, read_log, read_marked
+from slotrank.queries.reading import read_item_actions, read_log, read_marked
 from slotrank.schema import SESSION_KEY
 from slotrank.sources.inputs import Inputs
 

@@ -10,7 +10,7 @@ from slotrank.operators.embedding import embedding_columns, with_embedding
 from slotrank.operators.joins import side_by_side
 from slotrank.operators.log import clicks, targets
 from slotrank.operators.point_in_time import clicks_known_at_target
-from slotrank.queries._reading import read_clickouts, read_item_actions, read_log, read_marked, target_slots
+from slotrank.queries.reading import read_clickouts, read_item_actions, read_log, read_marked, target_slots
 from slotrank.queries.catalogue import item_tag_embedding
 from slotrank.schema import ACTION_KEY, SLOT_COLUMNS
 from slotrank.sources.inputs import Inputs
@@ -162,7 +162,7 @@ def candidate_item_statistics(spark: SparkSession, folder: str) -> DataFrame:
     statistics = side_by_side(
         ["item_id"],
         items.exposure(candidates.shown_slots(Inputs(spark, folder).actions())),
-        items.with_popularity_index(items.measure(log, *items.click_totals(), *items.dwell_times()), clicks(log)),
+        items.with_popularity_index(items.measure(log, *items.click_totals(), *items.dwell_times())),
         items.dropout_rates(sessions.touches(log)),
     )
     slots = items.with_item_table(target_slots(log), statistics)

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from slotrank.operators import context
 from slotrank.operators.log import distinct_actions, targets
 from slotrank.operators.splits import ranking_groups
-from slotrank.queries._reading import read_clickouts, read_log, target_slots
+from slotrank.queries.reading import read_clickouts, read_log, target_slots
 from slotrank.schema import ACTION_KEY
 from slotrank.sources.inputs import Inputs
 

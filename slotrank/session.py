@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 MAX_PARALLEL_JOBS = 12
 
 RECOMMENDED_SETTINGS = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # The feature job generates several hundred classes, and recompiling them costs more than running them.

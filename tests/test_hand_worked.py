@@ -114,7 +114,7 @@ def test_durations_can_keep_whole_days(log):
 
 
 def test_popularity_can_be_a_share_of_clicks(log):
-    table = items.with_popularity_index(items.click_counts(clicks(log)), clicks(log), denominator="clicks")
+    table = items.with_popularity_index(items.click_counts(clicks(log)), denominator="clicks")
     assert column_of(table, "ctrbyitem", order="item_id") == [0.25, 0.25, 0.5]
 
 

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from slotrank.operators import co_clicks, in_list, ordered
 from slotrank.operators.joins import attach, tiled_join
 from slotrank.operators.log import clicks, mark_targets
-from slotrank.queries import slots
-from slotrank.queries._reading import read_clickouts, target_slots
+from slotrank.queries import pairs, slots
+from slotrank.queries.reading import read_clickouts, target_slots
 from slotrank.sources.inputs import Inputs
 from tests.made_up import action, write_inputs
 from tests.support import assert_same_rows, defined_rows, final_plan, rows_of, spark_settings
@@ -66,6 +66,11 @@ def test_consecutive_lookups_on_a_hot_key_are_all_split(spark, skewed):
     assert plan.count("(skew=true)") == 2
 
 
+def test_a_lookup_refuses_keys_that_would_hash_differently(spark):
+    with pytest.raises(TypeError):
+        attach(spark.range(3), spark.range(3).selectExpr("int(id) AS id", "1 AS value"), ["id"])
+
+
 def test_a_tiled_join_meets_every_pair_once_and_spreads_a_hot_group(spark):
     left = spark.range(400).selectExpr("if(id < 300, 0, id % 7) AS g", "id AS a")
     right = spark.range(250).selectExpr("if(id < 200, 0, id % 9) AS g", "id AS b")
@@ -114,6 +119,11 @@ def test_giant_sessions_give_the_answers_of_the_spelled_out_graph(spark, crawled
     assert_same_rows(scored.withColumns(in_list.co_click_spread()).select(*expected[0]), expected)
 
 
+def test_top_partners_are_limited_before_the_shuffle(spark, crawled_tables):
+    plan = final_plan(pairs.top_co_clicked_items(spark, crawled_tables))
+    assert any("WindowGroupLimit" in line and "Partial" in line for line in plan.splitlines())
+
+
 def test_list_features_reuse_the_one_session_shuffle_and_prune_the_scan(spark, tiny_tables):
     with spark_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         plan = final_plan(slots.list_price_zscores(spark, tiny_tables))
