@@ -38,6 +38,11 @@ def small_tables() -> str:
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
 
 
+@pytest.fixture(scope="session")
+def large_tables() -> str:
+    return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+
+
 @pytest.fixture(scope="session")
 def messy_tables(tmp_path_factory) -> str:
     return write_inputs(tmp_path_factory.mktemp("messy"), **messy_inputs(seed=1))

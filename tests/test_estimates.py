@@ -19,7 +19,7 @@ SHOWN = """(
 ) WHERE item_id IS NOT NULL"""
 
 
-@pytest.fixture(params=["small_tables", "messy_tables", "empty_tables"])
+@pytest.fixture(params=["large_tables", "small_tables", "messy_tables", "empty_tables"])
 def tables(request):
     return request.getfixturevalue(request.param)
 
