@@ -42,6 +42,10 @@ class LanguageModel(NamedTuple):
     weights: np.ndarray
 
 
+def _has_letter() -> Column:
+    return F.col("text").rlike(r"\p{L}")
+
+
 def spectrum(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The distinct (text index, n-gram) pairs of lower-cased texts, in which ASCII non-letters count as blanks."""
     padded = utf8_bytes(pc.utf8_lower(texts), b" ", b" " * (MAX_GRAM - 1))
@@ -107,7 +111,7 @@ def fit_language_model(
     without a letter are ignored, and repeated rows count once. With no row left the model knows no language.
     """
     usable = labelled.select("doc_id", readable("text").alias("text"), F.col("lang").cast("string"))
-    usable = usable.where((F.col("lang") != UNDETERMINED) & F.col("text").rlike(r"\p{L}"))
+    usable = usable.where((F.col("lang") != UNDETERMINED) & _has_letter())
     with scratch(labelled.sparkSession):
         sample = sample_per_class(usable, "lang", max_texts_per_language, ["doc_id", "text"])
         sample = stage(sample.drop("doc_id"), "language-sample")
@@ -153,7 +157,12 @@ def with_language(docs: DataFrame, model: LanguageModel, text: str = "text") ->
 def keep_known_languages(
     docs: DataFrame, model: LanguageModel, languages: Collection[str] | None = None, min_score: float = MIN_SCORE
 ) -> DataFrame:
-    """The rows, unchanged, whose text is in one of ``languages`` (by default any learned one) with ``min_score``."""
+    """The rows, unchanged, whose text is in one of ``languages`` (by default any learned one) with ``min_score``.
+
+    A model that had nothing to learn from has no grounds to reject more than the texts without a letter.
+    """
+    if languages is None and not model.languages:
+        return docs.where(_has_letter())
     wanted = pa.array(model.languages if languages is None else list(languages), pa.string())
 
     def accepts(texts: pa.Array) -> pa.Array:
