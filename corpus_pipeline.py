@@ -19,7 +19,7 @@ from slotrank.llm.queries import read_table, standard_tokenizer
 from slotrank.llm.selection import text_digest
 from slotrank.llm.simhash import drop_near_duplicates
 from slotrank.llm.token_counts import token_count
-from slotrank.sources.staging import stage
+from slotrank.sources.staging import new_folder, scratch
 
 
 def filter_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,8 +58,14 @@ STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] =
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each result is written to the shared folder as Parquet and read back."""
+    """Apply all stages to ``documents``. Each result is written to the shared folder as Parquet and read back.
+
+    A stage's intermediate tables are removed as soon as its result is written.
+    """
     docs = read_table(spark, sf_dir, "documents")
     for name, apply in STAGES:
-        docs = stage(apply(spark, docs, sf_dir), name)
+        output = new_folder(spark, name)
+        with scratch(spark):
+            apply(spark, docs, sf_dir).write.parquet(output)
+        docs = spark.read.parquet(output)
     return docs
