@@ -2,8 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from slotrank.operators.catalogue import item_tags
-from slotrank.operators.log import distinct_actions, mark_targets
+from slotrank.operators.log import mark_targets
 from slotrank.plans import deliveries
 from slotrank.plans.daily_statistics import DailyItemStatistics
 from slotrank.schema import ACTION_COLUMNS
@@ -44,9 +43,7 @@ def delivery_line_counts(spark: SparkSession, folder: str) -> DataFrame:
 def merge_action_delivery(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Merge the delivered actions into the stored log, which the first run creates, and mark the targets anew."""
     output = output or new_folder(spark, "merged-log")
-    table = deliveries.log_table(spark, f"{output}/log")
-    if table.version() is None:
-        table.replace(distinct_actions(Inputs(spark, folder).actions()).select(*ACTION_COLUMNS))
+    table = deliveries.open_log(Inputs(spark, folder), f"{output}/log")
     merged = deliveries.merge_actions(table, _delivery(spark, folder, output))
     return mark_targets(merged).select(*ACTION_COLUMNS, "status", "is_y")
 
@@ -54,9 +51,7 @@ def merge_action_delivery(spark: SparkSession, folder: str, output: str | None =
 def upsert_item_catalogue(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Merge the delivered entries into the stored catalogue, which the first run creates, and tell what changed."""
     output = output or new_folder(spark, "merged-catalogue")
-    table = deliveries.catalogue_table(spark, f"{output}/catalogue")
-    if table.version() is None:
-        table.replace(item_tags(Inputs(spark, folder).items()))
+    table = deliveries.open_catalogue(Inputs(spark, folder), f"{output}/catalogue")
     return deliveries.merge_items(table, _delivery(spark, folder, output))
 
 

@@ -3,10 +3,11 @@
 import uuid
 
 from py4j.java_gateway import JavaObject
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 
-def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+def resolve(spark: SparkSession | SparkContext, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system and path objects of a path."""
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
@@ -25,6 +26,17 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(target))
 
 
+def total_bytes(spark: SparkSession, folder: str) -> int:
+    system, target = resolve(spark, folder)
+    return system.getContentSummary(target).getLength()
+
+
+def remove_own_folder(spark: SparkSession | SparkContext, folder: str) -> None:
+    """Remove a folder that the caller itself has created in this run. Never pass a path that was handed in."""
+    system, target = resolve(spark, folder)
+    system.delete(target, True)
+
+
 def publish_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small new file that readers see either whole or not at all."""
     system, target = resolve(spark, path)

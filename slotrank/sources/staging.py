@@ -27,7 +27,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None)
     if context.getCheckpointDir() is None:
-        if not configured and not context.master.startswith("local"):
+        if not configured and context.master.partition("[")[0] != "local":
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
         context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="slotrank-"))
     return configured or context.getCheckpointDir()
@@ -69,5 +69,4 @@ def scratch(spark: SparkSession) -> Iterator[None]:
     finally:
         _scratch_folders.reset(outer)
         for folder in made_here:
-            system, path = files.resolve(spark, folder)
-            system.delete(path, True)
+            files.remove_own_folder(spark, folder)

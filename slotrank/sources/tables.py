@@ -2,18 +2,18 @@
 
 Every write goes to a folder of its own and counts only once its marker file exists, so a job that stops
 half-way leaves the table as it was. An upsert writes just the changed rows; readers lay them over the last
-full copy. A table has one writer at a time, and nothing in it is ever deleted here.
+full copy. A table has one writer at a time.
 """
 
 import json
 import re
 import uuid
 from collections.abc import Sequence
-from dataclasses import dataclass
-from functools import reduce
+from dataclasses import dataclass, field
+from functools import cache, reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -21,14 +21,21 @@ from slotrank.operators.joins import exclude, restrict
 from slotrank.sources import files
 from slotrank.sources.staging import read_table
 
+BUCKETS_SETTING = "spark.slotrank.tableBuckets"
+DEFAULT_BUCKETS = 16
+
 _LAYER = "_layer"
+_BUCKET = "key_bucket"
 _MARKER = "_COMMITTED"
-_WRITE_NAME = re.compile(r"v(-?\d+)-(full|changes)-\w+")
+_WRITE_NAME = re.compile(r"v(-?\d+)-(full|changes)(?:_since(-?\d+))?-\w+")
 
 
 class _Write(NamedTuple):
+    """Holds the whole table, or else the changes of the versions from ``since`` to ``version``."""
+
     version: int
     is_full: bool
+    since: int
     folder: str
 
 
@@ -45,13 +52,22 @@ def _stacked(layers: list[DataFrame]) -> DataFrame:
 
 @dataclass(frozen=True)
 class StoredTable:
-    """The table at ``path``. After ``max_overlays`` upserts the next one writes a full copy again."""
+    """The table at ``path``.
+
+    With ``bucket_by``, one of the key columns, rows are laid out by its hash and a lookup reads only the buckets it
+    needs. Beyond ``max_overlays`` upserts the newest are merged, and the full copy is rewritten only once they rival
+    it in size. With ``drop_own_superseded`` this object removes those ``superseded_folders`` that it wrote itself;
+    nothing else is ever deleted.
+    """
 
     spark: SparkSession
     path: str
     key: Sequence[str] = ()
     partition_by: Sequence[str] = ()
+    bucket_by: str | None = None
     max_overlays: int = 12
+    drop_own_superseded: bool = False
+    _own_folders: set[str] = field(default_factory=set, init=False, repr=False, compare=False)
 
     def version(self) -> int | None:
         """The version of the last complete write; None before the first."""
@@ -63,9 +79,16 @@ class StoredTable:
         current = self.version()
         return current is not None and current >= version
 
-    def read(self, empty: StructType | str | None = None) -> DataFrame:
-        """The current rows. Given the schema ``empty``, an unwritten table has no rows instead of being an error."""
-        return self._overlay(self._layers(empty))
+    def data_path(self) -> str:
+        """The folder in which any Parquet reader finds just the current rows. There is none after an upsert."""
+        writes = self._live_writes()
+        if len(writes) != 1:
+            raise FileNotFoundError(f"The table at {self.path} is not in one folder; replace() puts it there")
+        return writes[0].folder
+
+    def read(self, empty: StructType | str | None = None, before: int | None = None) -> DataFrame:
+        """The current rows, or those before a version. Given the schema ``empty``, an unwritten table has no rows."""
+        return self._overlay(self._layers(self._live_writes(before), empty))
 
     def rows_for(
         self, wanted: DataFrame, on: Sequence[str], empty: StructType | str | None = None, before: int | None = None
@@ -74,7 +97,7 @@ class StoredTable:
 
         The layers are filtered before they are merged, so a small request shuffles little of a large table.
         """
-        layers = self._layers(empty, before)
+        layers = self._layers(self._live_writes(before), empty, wanted if self.bucket_by in on else None)
         if len(layers) == 1:
             return restrict(layers[0], wanted, on)
         return self._newest(restrict(_stacked(layers), wanted, on))
@@ -83,7 +106,7 @@ class StoredTable:
         """Make ``rows`` the whole table, unless it has already reached ``version``, and return it as read back."""
         version = _next_version(self._live_writes(), version)
         if version is not None:
-            self._write(rows, version, is_full=True)
+            self._write(rows, version, "full")
         return self.read()
 
     def upsert(self, changes: DataFrame, version: int | None = None) -> None:
@@ -92,20 +115,26 @@ class StoredTable:
         version = _next_version(writes, version)
         if version is None:
             return
-        if len(writes) > self.max_overlays:
-            self._write(self._overlay([*self._layers(), changes]), version, is_full=True)
-        else:
-            self._write(changes, version, is_full=not writes)
+        if len(writes) <= self.max_overlays:
+            self._write(changes, version, "changes" if writes else "full")
+            return
+        merged = self._worth_merging(writes)
+        kind = "full" if merged[0].is_full else f"changes_since{merged[0].since}"
+        self._write(self._overlay([*self._layers(merged), changes]), version, kind)
 
     def superseded_folders(self) -> list[str]:
         """What a retention policy may remove: folders that neither this version nor the one before it reads."""
-        needed = self._live_writes(before=self.version())
-        return [write.folder for write in self._attempts() if needed and write.version < needed[0].version]
+        version = self.version()
+        needed = {*self._live_writes(), *self._live_writes(before=version)}
+        unneeded = [write for write in self._attempts() if write not in needed]
+        return [write.folder for write in unneeded if version is not None and write.version < version]
 
     def _attempts(self) -> list[_Write]:
         """Every write that was begun, oldest first."""
         names = filter(None, map(_WRITE_NAME.fullmatch, files.child_names(self.spark, self.path)))
-        return sorted(_Write(int(name[1]), name[2] == "full", f"{self.path}/{name[0]}") for name in names)
+        return sorted(
+            _Write(int(name[1]), name[2] == "full", int(name[3] or name[1]), f"{self.path}/{name[0]}") for name in names
+        )
 
     def _live_writes(self, before: int | None = None) -> list[_Write]:
         """The last full copy and the upserts since, oldest first."""
@@ -113,23 +142,58 @@ class StoredTable:
         for write in reversed(self._attempts()):
             if (before is None or write.version < before) and files.exists(self.spark, f"{write.folder}/{_MARKER}"):
                 live.append(write)
+                before = write.since
                 if write.is_full:
                     break
         return live[::-1]
 
-    def _write(self, rows: DataFrame, version: int, is_full: bool) -> None:
-        folder = f"{self.path}/v{version:08d}-{'full' if is_full else 'changes'}-{uuid.uuid4().hex}"
-        rows.write.partitionBy(*self.partition_by).parquet(folder)
-        files.publish_text(self.spark, f"{folder}/{_MARKER}", rows.schema.json())
-
-    def _read_write(self, write: _Write) -> DataFrame:
-        declared = StructType.fromJson(json.loads(files.read_text(self.spark, f"{write.folder}/{_MARKER}")))
-        return read_table(self.spark, write.folder, declared)
+    def _worth_merging(self, writes: list[_Write]) -> list[_Write]:
+        """The newest writes, as far back as each is at most twice as large as all that follow it."""
+        sizes = [files.total_bytes(self.spark, write.folder) for write in writes]
+        first = len(writes) - 1
+        while first and sizes[first - 1] <= 2 * sum(sizes[first:]):
+            first -= 1
+        return writes[first:]
+
+    def _bucket(self, n_buckets: int) -> Column:
+        return F.pmod(F.xxhash64(self.bucket_by), F.lit(n_buckets)).cast("int")
+
+    def _write(self, rows: DataFrame, version: int, kind: str) -> None:
+        folder = f"{self.path}/v{version:08d}-{kind}-{uuid.uuid4().hex}"
+        layout, n_buckets = list(self.partition_by), None
+        if self.bucket_by:
+            n_buckets = int(self.spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
+            layout.append(_BUCKET)
+            rows = rows.withColumn(_BUCKET, self._bucket(n_buckets)).hint("rebalance", *layout)
+        rows.write.partitionBy(*layout).parquet(folder)
+        marker = {**rows.schema.jsonValue(), "buckets": n_buckets}
+        files.publish_text(self.spark, f"{folder}/{_MARKER}", json.dumps(marker))
+        if self.drop_own_superseded:
+            self._own_folders.add(folder)
+            for superseded in self._own_folders.intersection(self.superseded_folders()):
+                files.remove_own_folder(self.spark, superseded)
+                self._own_folders.remove(superseded)
+
+    def _layers(
+        self, writes: list[_Write], empty: StructType | str | None = None, wanted: DataFrame | None = None
+    ) -> list[DataFrame]:
+        """The rows of each write; given ``wanted`` rows, only those in their buckets."""
+
+        @cache
+        def wanted_buckets(n_buckets: int) -> list[int]:
+            return [row[0] for row in wanted.select(self._bucket(n_buckets)).distinct().collect()]
+
+        def rows_of(write: _Write) -> DataFrame:
+            marker = json.loads(files.read_text(self.spark, f"{write.folder}/{_MARKER}"))
+            rows = read_table(self.spark, write.folder, StructType.fromJson(marker))
+            if not marker.get("buckets"):
+                return rows
+            if wanted is not None:
+                rows = rows.where(F.col(_BUCKET).isin(wanted_buckets(marker["buckets"])))
+            return rows.drop(_BUCKET)
 
-    def _layers(self, empty: StructType | str | None = None, before: int | None = None) -> list[DataFrame]:
-        writes = self._live_writes(before)
         if writes:
-            return [self._read_write(write) for write in writes]
+            return list(map(rows_of, writes))
         if empty is None:
             raise FileNotFoundError(f"No table at {self.path}")
         return [self.spark.createDataFrame([], empty).limit(0)]

@@ -1,6 +1,8 @@
 """The co-click graph, grown as actions arrive."""
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import cached_property
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slotrank.functions.actions import is_clickout, moment
@@ -8,6 +10,7 @@ from slotrank.operators.co_clicks import PAIR
 from slotrank.operators.joins import attach, tiled_join
 from slotrank.operators.splits import is_test
 from slotrank.schema import SESSION_KEY
+from slotrank.sources.staging import stage
 from slotrank.sources.tables import StoredTable
 from slotrank.streaming.runtime import UpsertJob
 
@@ -23,11 +26,12 @@ class CoClickCounts(UpsertJob):
     """
 
     key = PAIR
+    bucket_by = "item_id"
     columns = "item_id string, other_id string, n_sessions long"
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        self._clickouts = StoredTable(spark, f"{folder}/clickouts", _ITEM_KEY)
+    @cached_property
+    def _clickouts(self) -> StoredTable:
+        return self.own_table("clickouts", _ITEM_KEY, "session_id")
 
     def prepare(self, actions: DataFrame) -> DataFrame:
         return actions.where(is_clickout()).select(
@@ -47,7 +51,7 @@ class CoClickCounts(UpsertJob):
         links = tiled_join(new_items, partners, SESSION_KEY)
         links = links.where(~F.col("both_new") | (F.col("item_id") < F.col("other_id")))
         ordered = links.select(F.least(*PAIR).alias("item_id"), F.greatest(*PAIR).alias("other_id"))
-        added = ordered.groupBy(*PAIR).agg(F.count("*").alias("n_added"))
+        added = stage(ordered.groupBy(*PAIR).agg(F.count("*").alias("n_added")), "new-links")
         totals = attach(added, self.stored_for(added, PAIR), PAIR, {"n_sessions": 0})
         return totals.select(*PAIR, (F.col("n_sessions") + F.col("n_added")).alias("n_sessions"))
 

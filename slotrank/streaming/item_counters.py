@@ -11,6 +11,7 @@ from slotrank.operators.items import exposure
 from slotrank.operators.joins import attach
 from slotrank.operators.log import distinct_actions
 from slotrank.schema import ACTION_KEY
+from slotrank.sources.staging import stage
 from slotrank.streaming.runtime import UpsertJob
 
 
@@ -18,6 +19,7 @@ class ItemExposure(UpsertJob):
     """How often, how prominently and at what mean price each item has been shown."""
 
     key = ("item_id",)
+    bucket_by = "item_id"
     columns = "item_id string, n_shown long, impsocre double, shown_price_mean double"
 
     def prepare(self, actions: DataFrame) -> DataFrame:
@@ -28,11 +30,12 @@ class DailyClickouts(UpsertJob):
     """Clickouts per UTC day and item, a session's last one included, with the item's star level."""
 
     key = ("event_date", "item_id")
+    bucket_by = "item_id"
     columns = "event_date date, item_id string, n_clickouts long, last_timestamp long, star int"
 
-    def __init__(self, spark: SparkSession, folder: str, items: DataFrame):
-        super().__init__(spark, folder)
-        self._stars = quality_levels(items).select("item_id", "star")
+    def __init__(self, spark: SparkSession, folder: str, items: DataFrame, drop_own_superseded: bool = False):
+        super().__init__(spark, folder, drop_own_superseded)
+        self._stars = stage(quality_levels(items).select("item_id", "star"), "stars")
 
     def prepare(self, actions: DataFrame) -> DataFrame:
         clickouts = distinct_actions(actions.where(is_clickout() & has_reference()).select(*ACTION_KEY, "reference"))

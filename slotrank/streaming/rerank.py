@@ -1,6 +1,8 @@
 """Answering test targets as they arrive."""
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import cached_property
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slotrank.functions.actions import has_slots, is_hidden_clickout, is_item_action
@@ -21,14 +23,15 @@ class LastItemReranker(UpsertJob):
     """
 
     key = ("session_id", *ACTION_ORDER)
+    bucket_by = "session_id"
     columns = (
         "session_id string, timestamp long, step int, user_id string, "
         "last_reference string, item_recommendations string"
     )
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        self._item_actions = StoredTable(spark, f"{folder}/item_actions", ACTION_KEY)
+    @cached_property
+    def _item_actions(self) -> StoredTable:
+        return self.own_table("item_actions", ACTION_KEY, "session_id")
 
     def prepare(self, actions: DataFrame) -> DataFrame:
         target_list = F.when(is_hidden_clickout(), F.col("impressions")).alias("impressions")

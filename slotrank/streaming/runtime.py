@@ -48,15 +48,24 @@ def start(spark: SparkSession, writer: DataStreamWriter, folder: str, interval:
 
 
 class UpsertJob(ABC):
-    """A streaming job that keeps a keyed table current. It owns ``folder``: checkpoint, state and result."""
+    """A streaming job that keeps a keyed table current. It owns ``folder``: checkpoint, state and result.
+
+    With ``drop_own_superseded`` a running job removes the table versions that it has written and no longer needs.
+    """
 
     key: tuple[str, ...]
+    bucket_by: str
     columns: str
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, drop_own_superseded: bool = False):
         self.spark = spark
         self.folder = folder
-        self.table = StoredTable(spark, f"{folder}/result", self.key)
+        self.drop_own_superseded = drop_own_superseded
+        self.table = self.own_table("result", self.key, self.bucket_by)
+
+    def own_table(self, name: str, key: Sequence[str], bucket_by: str) -> StoredTable:
+        path = f"{self.folder}/{name}"
+        return StoredTable(self.spark, path, key, bucket_by=bucket_by, drop_own_superseded=self.drop_own_superseded)
 
     @abstractmethod
     def prepare(self, actions: DataFrame) -> DataFrame:

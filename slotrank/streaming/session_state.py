@@ -1,14 +1,19 @@
 """The live state of each session."""
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slotrank.functions.actions import has_reference, is_clickout, is_item_action
+from slotrank.functions.actions import has_reference, is_clickout, is_item_action, moment
 from slotrank.operators.log import distinct_actions
 from slotrank.schema import ACTION_KEY, ACTION_ORDER, SESSION_KEY
+from slotrank.sources.tables import StoredTable
 from slotrank.streaming.runtime import UpsertJob
 
 _TIMED = "struct<timestamp long, step int, value string>"
+_ITEM_KEY = (*SESSION_KEY, "item_id")
+_FIRST_CLICKOUTS = "is_train int, session_id string, item_id string, first struct<timestamp long, step int>"
 
 
 class SessionState(UpsertJob):
@@ -16,18 +21,29 @@ class SessionState(UpsertJob):
 
     Every stored value carries its timestamp and step. A new action is itself a one-action state, and states merge
     by sums, minima and maxima, so the order of arrival cannot matter and long sessions combine map-side.
+    Clicked items are stored a row each and gathered only by ``read``, so a batch writes just those that it clicks.
     """
 
     key = SESSION_KEY
+    bucket_by = "session_id"
     columns = (
         "is_train int, session_id string, it_count long, first_timestamp long, "
-        f"last_action {_TIMED}, last_item {_TIMED}, first_clickouts array<{_TIMED}>"
+        f"last_action {_TIMED}, last_item {_TIMED}"
     )
 
+    @cached_property
+    def _first_clickouts(self) -> StoredTable:
+        return self.own_table("first_clickouts", _ITEM_KEY, "session_id")
+
     def prepare(self, actions: DataFrame) -> DataFrame:
         return distinct_actions(actions.select(*ACTION_KEY, "action_type", "reference"))
 
     def changes(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        clickouts = batch.where(is_clickout() & has_reference())
+        clicked = clickouts.select(*SESSION_KEY, F.col("reference").alias("item_id"), moment().alias("first"))
+        candidates = self._first_clickouts.rows_for(clicked, _ITEM_KEY, _FIRST_CLICKOUTS).unionByName(clicked)
+        self._first_clickouts.upsert(candidates.groupBy(*_ITEM_KEY).agg(F.min("first").alias("first")), batch_id)
+
         item = F.struct(*ACTION_ORDER, F.col("reference").alias("value"))
         arrived = batch.select(
             *SESSION_KEY,
@@ -35,26 +51,21 @@ class SessionState(UpsertJob):
             F.col("timestamp").alias("first_timestamp"),
             F.struct(*ACTION_ORDER, F.col("action_type").alias("value")).alias("last_action"),
             F.when(is_item_action() & has_reference(), item).alias("last_item"),
-            F.when(is_clickout() & has_reference(), F.array(item)).alias("first_clickouts"),
         )
         states = self.stored_for(batch, SESSION_KEY).unionByName(arrived)
-        merged = states.groupBy(*SESSION_KEY).agg(
+        return states.groupBy(*SESSION_KEY).agg(
             F.sum("it_count").alias("it_count"),
             F.min("first_timestamp").alias("first_timestamp"),
             F.max("last_action").alias("last_action"),
             F.max("last_item").alias("last_item"),
         )
-        clickouts = (
-            states.select(*SESSION_KEY, F.explode("first_clickouts").alias("clickout"))
-            .groupBy(*SESSION_KEY, "clickout.value")
-            .agg(F.min("clickout").alias("first"))
-            .groupBy(*SESSION_KEY)
-            .agg(F.sort_array(F.collect_list("first")).alias("first_clickouts"))
-        )
-        return merged.join(clickouts, list(SESSION_KEY), "left")
 
     def read(self) -> DataFrame:
-        stored = super().read()
+        # The clicked items are written first, so after a stop they may be one batch ahead.
+        version = self.table.version()
+        clicked = self._first_clickouts.read(_FIRST_CLICKOUTS, before=0 if version is None else version + 1)
+        in_order = F.sort_array(F.collect_list(F.struct("first", "item_id"))).alias("clicked")
+        stored = super().read().join(clicked.groupBy(*SESSION_KEY).agg(in_order), list(SESSION_KEY), "left")
         return stored.select(
             *SESSION_KEY,
             "it_count",
@@ -62,5 +73,5 @@ class SessionState(UpsertJob):
             F.col("last_action.timestamp").alias("last_timestamp"),
             F.col("last_action.value").alias("last_action"),
             F.col("last_item.value").alias("last_item"),
-            F.coalesce("first_clickouts.value", F.array()).alias("clicked_items"),
+            F.coalesce("clicked.item_id", F.array()).alias("clicked_items"),
         )
