@@ -1,23 +1,44 @@
-"""Item clicks and exposure, kept current one day at a time without rereading earlier days.
+"""Item clicks and exposure, kept current one day at a time without rereading other days.
+
+A batch is the actions of one UTC day that have not been applied yet. It is first written to a journal, whose
+entries tell later which actions are new, so a day may arrive in parts, late or twice. The other tables take the
+entry's number as their version, which makes applying it idempotent and tells a restarted job where to go on.
 
 A train session's last clickout is a target and no click, until a later clickout of the session arrives. So next
-to the statistics, a second table remembers each session's pending clickout. Both tables take the day as their
-version, which makes applying a day idempotent and tells a restarted job where to go on.
+to the statistics, a second table remembers each session's pending clickout.
 """
 
+import re
+from functools import reduce
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slotrank.functions.actions import has_reference, has_slots, is_clickout, moment
+from slotrank.functions.actions import has_reference, has_slots, is_clickout
 from slotrank.functions.columns import share
 from slotrank.functions.times import utc_day
 from slotrank.operators.candidates import expand
+from slotrank.operators.joins import exclude
 from slotrank.operators.log import distinct_actions
 from slotrank.operators.splits import is_labelled
+from slotrank.schema import ACTION_KEY, ACTION_ORDER
+from slotrank.sources import files
 from slotrank.sources.staging import scratch, stage
 from slotrank.sources.tables import StoredTable
 
 _TOTALS = "item_id string, cocntall long, n_shown long, prominence double"
+_MEASURES = ("cocntall", "n_shown", "prominence")
+_ENTRY_NAME = re.compile(r"batch(\d+)-day(-?\d+)")
+
+
+class _Entry(NamedTuple):
+    number: int
+    day: int
+
+
+def _added_up(rows: DataFrame) -> DataFrame:
+    return rows.toDF("item_id", *_MEASURES).groupBy("item_id").agg(*[F.sum(name).alias(name) for name in _MEASURES])
 
 
 class DailyItemStatistics:
@@ -25,12 +46,14 @@ class DailyItemStatistics:
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
-        self._totals = StoredTable(spark, f"{folder}/totals", ["item_id"])
-        self._pending = StoredTable(spark, f"{folder}/pending_clickouts", ["session_id"])
+        self._journal = f"{folder}/journal"
+        self._totals = StoredTable(spark, f"{folder}/totals", ["item_id"], bucket_by="item_id")
+        self._pending = StoredTable(spark, f"{folder}/pending_clickouts", ["session_id"], bucket_by="session_id")
 
     def last_day(self) -> int | None:
-        """The last day applied, in days since 1970-01-01."""
-        return self._totals.version()
+        """The latest day that has been applied in whole or in part, in days since 1970-01-01."""
+        version = self._totals.version()
+        return None if version is None else max(entry.day for entry in self._entries() if entry.number <= version)
 
     def read(self) -> DataFrame:
         """Per item shown or clicked so far: its clicks, its slots and its mean 1 / place in them."""
@@ -38,35 +61,57 @@ class DailyItemStatistics:
         return totals.select("item_id", "cocntall", "n_shown", share("prominence", "n_shown").alias("impsocre"))
 
     def apply(self, actions: DataFrame) -> None:
-        """Merge in the whole UTC days of ``actions`` that come after the last one applied, oldest first."""
-        relevant = actions.where(is_clickout() | has_slots()).withColumn("day", utc_day("timestamp"))
-        if (last_day := self.last_day()) is not None:
-            relevant = relevant.where(F.col("day") > last_day)
-        needed = distinct_actions(relevant).drop("user_id", "platform", "city", "device", "current_filters")
+        """Merge in every action that has not been applied yet, day by day and oldest first."""
+        entries, version = self._entries(), self._totals.version()
+        if version is not None and version >= len(entries):
+            raise FileNotFoundError(f"{self._journal} lacks batches that the statistics already count")
+        for entry in entries[0 if version is None else version + 1 :]:
+            self._apply_entry(entry)
+
+        relevant = actions.where(is_clickout() | has_slots())
+        needed = relevant.select(*ACTION_KEY, "action_type", "reference", "impressions", "prices")
+        day = utc_day("timestamp").alias("day")
+        touched = {row.day for row in needed.select(day).distinct().collect()}
+        if known := [self._batch(entry).read() for entry in entries if entry.day in touched]:
+            needed = exclude(needed, reduce(DataFrame.union, known), ACTION_KEY)
         with scratch(self._spark):
-            by_day = stage(needed, "new-days", partition_by=["day"])
-            for day in sorted(row.day for row in by_day.select("day").distinct().collect()):
-                self._apply_day(by_day.where(F.col("day") == day), day)
+            by_day = stage(distinct_actions(needed).select("*", day), "new-actions", partition_by=["day"])
+            new_days = sorted(row.day for row in by_day.select("day").distinct().collect())
+            for entry in map(_Entry._make, enumerate(new_days, len(entries))):
+                self._batch(entry).replace(by_day.where(F.col("day") == entry.day).drop("day"))
+                self._apply_entry(entry)
+
+    def _batch(self, entry: _Entry) -> StoredTable:
+        return StoredTable(self._spark, f"{self._journal}/batch{entry.number}-day{entry.day}")
 
-    def _apply_day(self, actions: DataFrame, day: int) -> None:
+    def _entries(self) -> list[_Entry]:
+        """The batches that were written completely, numbered from 0."""
+        names = filter(None, map(_ENTRY_NAME.fullmatch, files.child_names(self._spark, self._journal)))
+        begun = sorted(_Entry(int(name[1]), int(name[2])) for name in names)
+        return [entry for entry in begun if self._batch(entry).version() is not None]
+
+    def _apply_entry(self, entry: _Entry) -> None:
+        actions = self._batch(entry).read()
         clickouts = actions.where(is_clickout())
-        by_session = clickouts.where(is_labelled()).groupBy("session_id")
-        now_pending = by_session.agg(F.max_by("reference", moment()).alias("reference"))
-        released = self._pending.rows_for(now_pending, ["session_id"], now_pending.schema, before=day)
+        arrived = clickouts.where(is_labelled()).select("session_id", *ACTION_ORDER, "reference")
+        were_pending = self._pending.rows_for(arrived, ["session_id"], arrived.schema, before=entry.number)
+        latest = F.max(F.struct(*ACTION_ORDER, "reference")).alias("latest")
+        now_pending = were_pending.union(arrived).groupBy("session_id").agg(latest).select("session_id", "latest.*")
+        self._pending.upsert(now_pending, entry.number)
 
         def click_changes(rows: DataFrame, change: int) -> DataFrame:
             return rows.where(has_reference()).select("reference", F.lit(change), F.lit(0), F.lit(0.0))
 
-        entries = (
-            self._totals.read(empty=_TOTALS)
-            .union(expand(actions).select("impression", F.lit(0), F.lit(1), 1 / F.col("pos")))
+        changes = _added_up(
+            expand(actions)
+            .select("impression", F.lit(0), F.lit(1), 1 / F.col("pos"))
             .union(click_changes(clickouts, 1))
             .union(click_changes(now_pending, -1))
-            .union(click_changes(released, 1))
+            .union(click_changes(were_pending, 1))
         )
-        totals = entries.groupBy("item_id").agg(*[F.sum(name).alias(name) for name in entries.columns[1:]])
-        # An item that is only the reference of a pending clickout nets to nothing.
-        totals = totals.where("cocntall > 0 OR n_shown > 0")
-        # The totals go last: until they are written, the day counts as not applied.
-        self._pending.upsert(now_pending, day)
-        self._totals.replace(totals, day)
+        with scratch(self._spark):
+            # An item that is only the reference of a pending clickout nets to nothing.
+            changes = stage(changes.where("cocntall > 0 OR n_shown > 0"), "item-changes")
+            # The totals go last: until they are written, the batch counts as not applied.
+            stored = self._totals.rows_for(changes, ["item_id"], _TOTALS)
+            self._totals.upsert(_added_up(stored.union(changes)), entry.number)
