@@ -1,9 +1,9 @@
 """The co-click graph: two items are linked by the number of sessions that clicked both.
 
-A session with n clicked items stands for n(n - 1) links, so the few *giant* sessions, typically crawlers,
-would outweigh all others. ``CoClickGraph`` never spells their links out. It gives each giant one bit and each
-item a mask of the giants that clicked it; the giants' part of a weight is then the bit count of two masks, and
-items with equal masks are handled as one class. All answers are exact.
+A session with n clicked items stands for n(n - 1) links, so the *giant* sessions, typically crawlers,
+would outweigh all others. ``CoClickGraph`` never spells their links out, however many of them there are. The
+giants' part of a given link is counted from the item that is in fewer of them. For questions about all of an
+item's links, the items that exactly the same giants clicked are handled as one class. All answers are exact.
 """
 
 from functools import cached_property
@@ -12,14 +12,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from slotrank.functions.actions import moment
-from slotrank.operators.joins import attach, attach_by_item, match, tiled_join
+from slotrank.operators.joins import attach, attach_by_item, exclude, match, restrict, tiled_join
 from slotrank.schema import SESSION_KEY
 from slotrank.sources.staging import stage
 
 PAIR = ("item_id", "other_id")
 
-GIANT_ITEMS = 500
-MAX_GIANTS = 64
+GIANT_ITEMS = 100
 
 
 def baskets(clicks: DataFrame) -> DataFrame:
@@ -28,7 +27,11 @@ def baskets(clicks: DataFrame) -> DataFrame:
 
 
 def _as_other(rows: DataFrame) -> DataFrame:
-    return rows.withColumnsRenamed({"item_id": "other_id", "mask": "other_mask"})
+    return rows.withColumnsRenamed({"item_id": "other_id", "kin": "other_kin", "n_giants": "other_n_giants"})
+
+
+def _is_link() -> Column:
+    return F.col("item_id") != F.col("other_id")
 
 
 def edge_list(clicked: DataFrame) -> DataFrame:
@@ -49,105 +52,126 @@ def _first(rows: DataFrame, k: int, group: list[str], *order: Column | str) -> D
     return placed.where(F.col("place") <= k)
 
 
-def _shared_giants() -> Column:
-    return F.bit_count(F.col("mask").bitwiseAND(F.col("other_mask")))
-
-
 class CoClickGraph:
-    """Questions about the graph of some clicks.
-
-    The giants are the ``MAX_GIANTS`` largest sessions among those with more than ``giant_items`` items.
-    """
+    """Questions about the graph of some clicks. The giants are the sessions with more than ``giant_items`` items."""
 
     def __init__(self, clicks: DataFrame, giant_items: int = GIANT_ITEMS):
         self.baskets = stage(baskets(clicks), "baskets")
-        sizes = self.baskets.groupBy(*SESSION_KEY).count().where(F.col("count") > giant_items)
-        self._giants = sizes.orderBy(F.desc("count"), *SESSION_KEY).limit(MAX_GIANTS).collect()
+        self._giants = self.baskets.groupBy(*SESSION_KEY).count().where(F.col("count") > giant_items).drop("count")
+        self._has_giants = self._giants.count() > 0
+        if self._has_giants:
+            self._giants = stage(self._giants, "giants")
 
     def degrees(self) -> DataFrame:
         """The number of neighbours of each item that has any."""
-        counts = self._with_masks(self._ordinary_edges).where(_shared_giants() == 0).groupBy("item_id").count()
-        if self._giants:
-            class_sizes = _as_other(self._masks).groupBy("other_mask").count()
-            reach = match(self._class_links, class_sizes, ["other_mask"])
-            reach = reach.groupBy("mask").agg((F.sum("count") - 1).alias("count"))
-            counts = counts.unionByName(match(self._masks, reach, ["mask"]).drop("mask"))
+        links = self._with_shared_giants(self._ordinary_edges)
+        counts = links.where(F.col("shared") == 0).groupBy("item_id").count()
+        if self._has_giants:
+            class_sizes = _as_other(self._classes).groupBy("other_kin").count()
+            reach = match(self._class_links, class_sizes, ["other_kin"])
+            reach = reach.groupBy("kin").agg((F.sum("count") - 1).alias("count"))
+            counts = counts.unionByName(match(self._classes, reach, ["kin"]).select("item_id", "count"))
         return counts.groupBy("item_id").agg(F.sum("count").alias("degree"))
 
     def top_partners(self, k: int) -> DataFrame:
         """Each item's ``k`` heaviest links with their ``place``; ties go to the lower id as text."""
-        links = self._ordinary_edges
-        if self._giants:
+        links = self._with_shared_giants(self._ordinary_edges)
+        links = links.select(*PAIR, (F.col("n_sessions") + F.col("shared")).alias("n_sessions"))
+        if self._has_giants:
             # A partner known only through giants can place only if it is among the best of the item's class.
-            leaders = _first(_as_other(self._masks), k + 1, ["other_mask"], "other_id")
-            reachable = match(self._class_links, leaders, ["other_mask"])
-            shortlists = _first(reachable, k + 1, ["mask"], _shared_giants().desc(), "other_id")
-            extra = match(self._masks, shortlists, ["mask"]).where(F.col("item_id") != F.col("other_id"))
-            links = links.unionByName(extra.select(*PAIR, F.lit(0).alias("n_sessions")))
-            links = self._add_giants(links.groupBy(*PAIR).agg(F.max("n_sessions").alias("n_sessions")))
+            leaders = _first(_as_other(self._classes), k + 1, ["other_kin"], "other_id")
+            reachable = match(self._class_links, leaders, ["other_kin"])
+            shortlists = _first(reachable, k + 1, ["kin"], F.desc("shared"), "other_id")
+            extra = match(self._classes, shortlists, ["kin"]).where(_is_link()).select(*PAIR, "shared")
+            links = links.union(extra).groupBy(*PAIR).agg(F.max("n_sessions").alias("n_sessions"))
         best = _first(links, k, ["item_id"], F.desc("n_sessions"), "other_id")
         return best.select("item_id", "place", "other_id", "n_sessions")
 
     def earliest_link_weights(self, wanted: DataFrame) -> DataFrame:
         """Per wanted session and ``item_id``, ``sv2v_score``: the weight of the item's link to the
         earliest clicked item of that session it is linked to. Items without such a link are left out.
+
+        Only the pairs that this asks about are counted.
         """
-        in_giant = self._giant_bit().isNotNull()
-        probes = tiled_join(wanted.where(~in_giant), _as_other(self.baskets.where(~in_giant)), SESSION_KEY)
-        if self._giants:
-            probes = probes.unionByName(self._probes_in_giants(wanted.where(in_giant).distinct()))
-        probes = probes.where(F.col("item_id") != F.col("other_id"))
-        links = self._add_giants(attach(probes, self._ordinary_edges, PAIR, {"n_sessions": 0}))
-        by_item = links.where(F.col("n_sessions") > 0).groupBy(*SESSION_KEY, "item_id")
-        return by_item.agg(F.min_by("n_sessions", "first_click").alias("sv2v_score"))
-
-    def _probes_in_giants(self, wanted: DataFrame) -> DataFrame:
-        """The clicked items of a giant session that can be the earliest link of a wanted item."""
+        probes = match(wanted, _as_other(self._ordinary_baskets), SESSION_KEY).where(_is_link())
+        if self._has_giants:
+            probes = probes.unionByName(self._earliest_links_in_giants(restrict(wanted, self._giants, SESSION_KEY)))
+        probes = stage(probes, "probes")
+        in_ordinary = restrict(self._ordinary_links_from(probes), probes, PAIR).groupBy(*PAIR).count()
+        links = attach(self._with_shared_giants(probes), in_ordinary, PAIR, {"count": 0})
+        weight = F.col("count") + F.col("shared")
+        by_item = links.where(weight > 0).groupBy(*SESSION_KEY, "item_id")
+        return by_item.agg(F.min_by(weight, "first_click").alias("sv2v_score"))
+
+    def _earliest_links_in_giants(self, wanted: DataFrame) -> DataFrame:
+        """For wanted items of giant sessions, the session's earliest clicked item that each is linked to."""
+        wanted = stage(wanted.distinct(), "wanted-in-giants")
         clicked = _as_other(self._giant_baskets.drop("giant"))
-        neighbours = match(self._ordinary_edges.select(*PAIR), wanted, ["item_id"])
+        neighbours = match(self._ordinary_links_from(wanted).distinct(), wanted, ["item_id"])
         by_ordinary = match(neighbours, clicked, [*SESSION_KEY, "other_id"])
         # Of the items shared with one giant only the first can win, or the second if the first is the item itself.
-        memberships = self._giant_baskets.select("item_id", "giant")
+        # The same holds within a class, which thins the items out before they meet their giants.
+        classed = match(clicked, _as_other(self._classes), ["other_id"])
+        leaders = _first(classed, 2, [*SESSION_KEY, "other_kin"], "first_click").select(*clicked.columns)
         overlap = [*SESSION_KEY, "giant"]
-        earliest = _first(match(clicked, _as_other(memberships), ["other_id"]), 2, overlap, "first_click")
-        by_giants = match(match(wanted, memberships, ["item_id"]), earliest, overlap)
-        return by_ordinary.unionByName(by_giants.drop("giant", "place"))
-
-    def _giant_bit(self) -> Column:
-        """The bit of a row's session; null for ordinary sessions."""
-        bits = [
-            F.when((F.col("session_id") == giant.session_id) & (F.col("is_train") == giant.is_train), bit)
-            for bit, giant in enumerate(self._giants)
-        ]
-        return F.coalesce(*bits, F.lit(None).cast("int"))
+        earliest = _first(match(leaders, _as_other(self._memberships), ["other_id"]), 2, overlap, "first_click")
+        by_giants = match(match(wanted, self._memberships, ["item_id"]), earliest, overlap)
+        linked = by_ordinary.unionByName(by_giants.drop("giant", "place")).where(_is_link())
+        first = F.min(F.struct("first_click", "other_id")).alias("first")
+        return linked.groupBy(*wanted.columns).agg(first).select(*wanted.columns, "first.*")
+
+    def _ordinary_links_from(self, items: DataFrame) -> DataFrame:
+        """The given items' links, once per ordinary session: at most ``giant_items`` rows for each of their clicks."""
+        members = self._ordinary_baskets.select(*SESSION_KEY, "item_id")
+        pairs = restrict(members, items, ["item_id"]).join(_as_other(members), list(SESSION_KEY))
+        return pairs.where(_is_link()).select(*PAIR)
+
+    def _with_shared_giants(self, links: DataFrame) -> DataFrame:
+        """Add ``shared``, the number of giants that clicked both items."""
+        if not self._has_giants:
+            return links.withColumn("shared", F.lit(0))
+        pairs = match(links.select(*PAIR), self._classes, ["item_id"]).distinct()
+        pairs = match(pairs, _as_other(self._classes), ["other_id"])
+        is_rarer = F.col("n_giants") <= F.col("other_n_giants")
+        ends = F.when(is_rarer, F.array(*PAIR)).otherwise(F.array(*reversed(PAIR)))
+        ordered = pairs.select(*PAIR, ends[0].alias("rarer"), ends[1].alias("commoner"))
+        trials = match(ordered, self._memberships.toDF("rarer", "giant"), ["rarer"])
+        found = match(trials, self._memberships.toDF("commoner", "giant"), ["commoner", "giant"])
+        return attach(links, found.groupBy(*PAIR).agg(F.count("*").alias("shared")), PAIR, {"shared": 0})
 
     @cached_property
-    def _giant_baskets(self) -> DataFrame:
-        return self.baskets.withColumn("giant", self._giant_bit()).where(F.col("giant").isNotNull())
+    def _ordinary_baskets(self) -> DataFrame:
+        if not self._has_giants:
+            return self.baskets
+        return stage(exclude(self.baskets, self._giants, SESSION_KEY), "ordinary-baskets")
 
     @cached_property
     def _ordinary_edges(self) -> DataFrame:
-        return edge_list(self.baskets.where(self._giant_bit().isNull()))
+        edges = edge_list(self._ordinary_baskets)
+        return stage(edges, "ordinary-edges") if self._has_giants else edges
+
+    @cached_property
+    def _giant_baskets(self) -> DataFrame:
+        in_giants = restrict(self.baskets, self._giants, SESSION_KEY)
+        return stage(in_giants.withColumn("giant", F.concat_ws(":", *SESSION_KEY)), "giant-baskets")
+
+    @cached_property
+    def _memberships(self) -> DataFrame:
+        return self._giant_baskets.select("item_id", "giant")
 
     @cached_property
-    def _masks(self) -> DataFrame:
-        return self._giant_baskets.groupBy("item_id").agg(F.bit_or(F.expr("shiftleft(1L, giant)")).alias("mask"))
+    def _classes(self) -> DataFrame:
+        """Per item of any giant: its ``n_giants``, and its class ``kin``, a 128-bit digest of the set of them."""
+        halves = [F.bit_xor(F.xxhash64(F.lit(half), "giant")) for half in range(2)]
+        measures = F.concat_ws(":", *halves).alias("kin"), F.count("*").alias("n_giants")
+        return stage(self._memberships.groupBy("item_id").agg(*measures), "item-classes")
 
     @cached_property
     def _class_links(self) -> DataFrame:
-        """The pairs of masks that share a giant, each mask with itself included."""
-        bits = F.explode(F.sequence(F.lit(0), F.lit(len(self._giants) - 1)))
-        classes = self._masks.select("mask").distinct().withColumn("giant", bits).where(F.getbit("mask", "giant") == 1)
-        return tiled_join(classes, _as_other(classes), ["giant"]).select("mask", "other_mask").distinct()
-
-    def _with_masks(self, links: DataFrame) -> DataFrame:
-        if not self._giants:
-            return links.withColumns({"mask": F.lit(0), "other_mask": F.lit(0)})
-        links = attach(links, self._masks, ["item_id"], {"mask": 0})
-        return attach(links, _as_other(self._masks), ["other_id"], {"other_mask": 0})
-
-    def _add_giants(self, links: DataFrame) -> DataFrame:
-        return self._with_masks(links).withColumn("n_sessions", F.col("n_sessions") + _shared_giants())
+        """The pairs of classes that have giants in common, each class with itself included, and how many."""
+        classes = match(self._memberships, self._classes, ["item_id"]).select("kin", "giant").distinct()
+        pairs = tiled_join(classes, _as_other(classes), ["giant"])
+        return pairs.groupBy("kin", "other_kin").agg(F.count("*").alias("shared"))
 
 
 def co_click_scores(slots: DataFrame, graph: CoClickGraph) -> DataFrame:

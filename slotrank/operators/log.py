@@ -11,8 +11,8 @@ from slotrank.functions.actions import has_reference, is_clickout, is_hidden_cli
 from slotrank.functions.columns import flag
 from slotrank.functions.times import instant
 from slotrank.operators.ordered import (
-    SLICE,
     OrderedGroups,
+    annotate_groups,
     group_max,
     group_min,
     latest_before,
@@ -30,21 +30,19 @@ def distinct_actions(actions: DataFrame) -> DataFrame:
     return actions.dropDuplicates([*_SESSION_SORT_KEY, *ACTION_ORDER])
 
 
-def _marked_sessions(actions: DataFrame) -> tuple[OrderedGroups, DataFrame]:
-    sessions = OrderedGroups.of(actions, _SESSION_SORT_KEY, ACTION_ORDER)
+def _marked(sessions: OrderedGroups, actions: DataFrame) -> DataFrame:
     # Copies are normally dropped by the window; a flood of them has to be merged before the shuffle.
     rows = distinct_actions(actions) if sessions.has_long_ties else actions
     now = moment()
     marks = {"_before": latest_before(now), "_end": group_max(F.when(is_clickout(), now))}
     first_copies = sessions.scan(rows, marks, source=actions).where(~F.equal_null(now, "_before"))
     is_target = F.when(F.expr("is_train = 1"), now == F.col("_end")).otherwise(is_hidden_clickout())
-    return sessions, first_copies.withColumn("is_y", flag(is_target)).drop("_before", "_end")
+    return first_copies.withColumn("is_y", flag(is_target)).drop("_before", "_end")
 
 
 def mark_targets(actions: DataFrame) -> DataFrame:
     """Each action once, with ``is_y`` 1 on the targets."""
-    _, marked = _marked_sessions(actions)
-    return marked.drop(SLICE)
+    return annotate_groups(actions, _SESSION_SORT_KEY, ACTION_ORDER, _marked)
 
 
 def mark_clickouts(actions: DataFrame) -> DataFrame:
@@ -62,7 +60,11 @@ def build_log(actions: DataFrame) -> DataFrame:
     ``last_reference``, ``last_timestamp``: the latest earlier item action.
     ``next_timestamp``: the time of the action just after.
     """
-    sessions, rows = _marked_sessions(actions)
+    return annotate_groups(actions, _SESSION_SORT_KEY, ACTION_ORDER, _in_context)
+
+
+def _in_context(sessions: OrderedGroups, actions: DataFrame) -> DataFrame:
+    rows = _marked(sessions, actions)
     timestamp = F.col("timestamp")
     in_session = {
         "_n_earlier": rows_before(),

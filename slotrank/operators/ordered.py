@@ -1,7 +1,7 @@
 """Window functions over ordered groups that may be too large for one task.
 
 A plain window sends a whole group to one task, which a crawler's session or a popular item would swamp.
-``OrderedGroups`` first looks for such groups in a small sample and cuts them into slices of consecutive
+``OrderedGroups`` counts the groups, and cuts those that are oversized into slices of consecutive
 rows. Windows then run per slice, and one summary row per slice carries values across the cuts. The result
 is exact wherever the cuts fall; without oversized groups it is just the plain window.
 """
@@ -10,7 +10,7 @@ import itertools
 import json
 import operator
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
@@ -90,14 +90,18 @@ def group_max(value: Column) -> Measure:
 
 def _find_cuts(points: DataFrame, keys: Sequence[str]) -> list[Row]:
     """Sorted rows at which oversized groups start a new slice, each with its group's hash."""
-    n_rows = points.count()
+    sizes = points.groupBy(*keys).agg(F.count("*").alias("_size"))
+    n_rows, largest = sizes.agg(F.zeroifnull(F.sum("_size")), F.zeroifnull(F.max("_size"))).first()
     smallest = int(points.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
     slice_rows = max(smallest, n_rows // MAX_SLICES)
-    if n_rows <= slice_rows:
+    if largest <= slice_rows:
         return []
     stride = min(SAMPLES_PER_SLICE, slice_rows)
-    sample = points.sample(fraction=stride / slice_rows, seed=0).dropna().withColumn("_group", F.xxhash64(*keys))
-    groups = itertools.groupby(sorted(sample.collect()), key=operator.itemgetter(*keys))
+    # Fewer than MAX_SLICES groups can be larger than a slice.
+    oversized = F.broadcast(sizes.where(F.col("_size") > slice_rows))
+    sample = points.sample(fraction=stride / slice_rows, seed=0).dropna().join(oversized, list(keys), "left_semi")
+    in_order = sorted(sample.withColumn("_group", F.xxhash64(*keys)).collect())
+    groups = itertools.groupby(in_order, key=operator.itemgetter(*keys))
     return [cut for _, members in groups for cut in itertools.islice(members, stride - 1, None, stride)]
 
 
@@ -127,7 +131,7 @@ class OrderedGroups:
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "OrderedGroups":
-        """Inspect the key and order columns of ``rows``, which are read twice and must not be null."""
+        """Inspect the key and order columns of ``rows``, which must not be null."""
         points = rows.select(*keys, *order)
         cuts = _find_cuts(points, keys)
         return cls(keys, order, _slice_number(points, keys, cuts) if cuts else None, len(set(cuts)) < len(cuts))
@@ -169,6 +173,24 @@ class OrderedGroups:
         return rows.withColumns({name: measure.over(measure.value, window) for name, measure in measures.items()})
 
 
+def annotate_groups(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    annotate: Callable[[OrderedGroups, DataFrame], DataFrame],
+) -> DataFrame:
+    """Apply a series of scans so that the result reads ``rows`` only once.
+
+    Each sliced scan reads its rows again to summarise them, so the oversized groups are staged on their own.
+    """
+    groups = OrderedGroups.of(rows, keys, order)
+    if groups.slice_number is None:
+        return annotate(groups, rows)
+    oversized = stage(rows.where(groups.slice_number > 0), "oversized-groups")
+    ordinary = annotate(replace(groups, slice_number=None, has_long_ties=False), rows.where(groups.slice_number == 0))
+    return ordinary.unionByName(annotate(groups, oversized).drop(SLICE))
+
+
 def scan_groups(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], measures: Mapping[str, Measure]
 ) -> DataFrame:

@@ -1,11 +1,14 @@
 """The starting points that most jobs share."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from slotrank.functions.actions import is_item_action
 from slotrank.operators.candidates import expand
 from slotrank.operators.log import build_log, mark_clickouts, mark_targets, targets
+from slotrank.schema import ACTION_KEY
 from slotrank.sources.inputs import Inputs
+from slotrank.sources.staging import stage
 
 
 def read_log(spark: SparkSession, folder: str) -> DataFrame:
@@ -24,5 +27,12 @@ def read_clickouts(spark: SparkSession, folder: str) -> DataFrame:
     return mark_clickouts(Inputs(spark, folder).actions())
 
 
+def staged_clickouts(spark: SparkSession, folder: str, *context: str) -> DataFrame:
+    """The marked clickouts with some ``context`` columns, for jobs that read them often. Only targets keep a list."""
+    lists = [F.when(F.col("is_y") == 1, F.col(name)).alias(name) for name in ("impressions", "prices")]
+    needed = read_clickouts(spark, folder).select(*ACTION_KEY, "is_y", "action_type", "reference", *context, *lists)
+    return stage(needed, "clickouts", partition_by=["is_y"])
+
+
 def target_slots(log: DataFrame) -> DataFrame:
     return expand(targets(log))

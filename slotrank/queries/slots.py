@@ -10,9 +10,16 @@ from slotrank.operators.embedding import embedding_columns, with_embedding
 from slotrank.operators.joins import side_by_side
 from slotrank.operators.log import clicks, targets
 from slotrank.operators.point_in_time import clicks_known_at_target
-from slotrank.queries.reading import read_clickouts, read_item_actions, read_log, read_marked, target_slots
 from slotrank.queries.catalogue import item_tag_embedding
-from slotrank.schema import ACTION_KEY, SLOT_COLUMNS
+from slotrank.queries.reading import (
+    read_clickouts,
+    read_item_actions,
+    read_log,
+    read_marked,
+    staged_clickouts,
+    target_slots,
+)
+from slotrank.schema import SLOT_COLUMNS
 from slotrank.sources.inputs import Inputs
 from slotrank.sources.staging import stage
 
@@ -109,7 +116,7 @@ def candidate_action_mix_ranks(spark: SparkSession, folder: str) -> DataFrame:
 
 def candidate_city_platform_shares(spark: SparkSession, folder: str) -> DataFrame:
     """The displayed item's share of the clicks in the target's city and on its platform, with list ranks."""
-    clickouts = read_clickouts(spark, folder)
+    clickouts = staged_clickouts(spark, folder, "city", "platform")
     return (
         target_slots(clickouts)
         .transform(shares.with_click_share, shares.click_shares(clicks(clickouts), ["city"], "ctrbycity"))
@@ -121,14 +128,15 @@ def candidate_city_platform_shares(spark: SparkSession, folder: str) -> DataFram
 
 def candidate_daily_click_share(spark: SparkSession, folder: str) -> DataFrame:
     """The displayed item's share of the clicks in the target's 24-hour period."""
-    clickouts = shares.with_period(read_clickouts(spark, folder), Inputs(spark, folder).actions())
+    marked = staged_clickouts(spark, folder)
+    clickouts = shares.with_period(marked, marked)
     by_period = shares.click_shares(clicks(clickouts), ["tsh24"], "ctrbytsh24")
     return shares.with_click_share(target_slots(clickouts), by_period).select(*SLOT_COLUMNS, "tsh24", "ctrbytsh24")
 
 
 def candidate_segment_click_share(spark: SparkSession, folder: str) -> DataFrame:
     """The displayed item's share of the clicks on items of the same star and rating levels."""
-    clickouts = read_clickouts(spark, folder)
+    clickouts = staged_clickouts(spark, folder)
     levels = catalogue.quality_levels(Inputs(spark, folder).items())
     slots = items.with_item_table(target_slots(clickouts), shares.segment_click_shares(clicks(clickouts), levels))
     return catalogue.with_segment(slots, levels).select(*SLOT_COLUMNS, "star", "rating", "ctrbyprops")
@@ -136,7 +144,7 @@ def candidate_segment_click_share(spark: SparkSession, folder: str) -> DataFrame
 
 def candidate_click_count_zscores(spark: SparkSession, folder: str) -> DataFrame:
     """The displayed item's click count against the rest of its list."""
-    clickouts = read_clickouts(spark, folder)
+    clickouts = staged_clickouts(spark, folder)
     slots = items.with_item_table(target_slots(clickouts), items.click_counts(clicks(clickouts)))
     return _compared(slots, ["cocntall"], in_list.zscores("cocntall"))
 
@@ -150,7 +158,7 @@ def candidate_transition_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def candidate_co_click_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How often the displayed item is clicked together with the session's clicked items."""
-    clickouts = read_clickouts(spark, folder)
+    clickouts = staged_clickouts(spark, folder)
     slots = target_slots(clickouts)
     scores = co_clicks.co_click_scores(slots, co_clicks.CoClickGraph(clicks(clickouts)))
     return _compared(co_clicks.with_co_click_score(slots, scores), ["sv2v_score"], in_list.co_click_spread())
@@ -171,7 +179,6 @@ def candidate_item_statistics(spark: SparkSession, folder: str) -> DataFrame:
 
 def point_in_time_click_features(spark: SparkSession, folder: str) -> DataFrame:
     """Click popularity as it was known at the target's time, so that validation sees nothing of the future."""
-    needed = [*ACTION_KEY, "is_y", "action_type", "reference", "city", "impressions", "prices"]
-    clickouts = stage(read_clickouts(spark, folder).select(*needed), "clickouts")
+    clickouts = staged_clickouts(spark, folder, "city")
     slots = clicks_known_at_target(targets(clickouts), clicks(clickouts))
     return slots.select(*SLOT_COLUMNS, "item_clicks", "city_clicks", "city_item_clicks", "city_share")

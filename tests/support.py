@@ -94,4 +94,4 @@ def assert_same_rows(actual: DataFrame | list[dict], expected: list[dict], toler
 def final_plan(frame: DataFrame) -> str:
     """The physical plan as it was after running."""
     frame.collect()
-    return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    return frame._jdf.queryExecution().executedPlan().toString().split("\n+- == Initial Plan ==")[0]

@@ -119,6 +119,28 @@ def test_giant_sessions_give_the_answers_of_the_spelled_out_graph(spark, crawled
     assert_same_rows(scored.withColumns(in_list.co_click_spread()).select(*expected[0]), expected)
 
 
+def test_two_hundred_crawlers_are_answered_without_their_pairs(spark):
+    """Their links would be 1.8 billion rows. Crawler n clicks 3,000 items in turn, from item 1,000 * (n mod 3)."""
+    item = "format_string('%04d', 1000 * (id DIV 3000 % 3) + id % 3000) AS item_id"
+    crawled = spark.range(200 * 3000).selectExpr(
+        "1 AS is_train", "string(id DIV 3000) AS session_id", "id AS timestamp", "1 AS step", item
+    )
+    graph = co_clicks.CoClickGraph(crawled)
+    degrees = graph.degrees().selectExpr("left(item_id, 1)", "degree").distinct()
+    assert dict(degrees.collect()) == {"0": 2999, "1": 3999, "2": 4999, "3": 3999, "4": 2999}
+    partners = graph.top_partners(2).where("item_id IN ('2000', '4999')").orderBy("item_id", "place")
+    assert [row[2:] for row in partners.collect()] == [("2001", 200), ("2002", 200), ("2000", 66), ("2001", 66)]
+    wanted = spark.createDataFrame([(1, "0", "1500"), (1, "0", "3000"), (1, "2", "2000")], graph.baskets.schema[:3])
+    scores = graph.earliest_link_weights(wanted).orderBy("session_id", "item_id").collect()
+    assert [row.sv2v_score for row in scores] == [67, 67, 200]
+
+
+def test_sliced_sessions_leave_one_scan_of_the_log(spark, tiny_tables, thin_slices):
+    with spark_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        assert final_plan(slots.last_item_features(spark, tiny_tables)).count("train_actions.parquet") == 1
+        assert "train_actions.parquet" not in final_plan(slots.candidate_city_platform_shares(spark, tiny_tables))
+
+
 def test_top_partners_are_limited_before_the_shuffle(spark, crawled_tables):
     plan = final_plan(pairs.top_co_clicked_items(spark, crawled_tables))
     assert any("WindowGroupLimit" in line and "Partial" in line for line in plan.splitlines())
