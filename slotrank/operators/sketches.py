@@ -11,7 +11,7 @@ PRICE_QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 # A frequent-items sketch that tracks m items misjudges a count by at most this many times (all slots) / m.
 _FREQUENT_ITEMS_ERROR = 3.5
-_SKETCH_GROUPS = 16
+_MERGE_FAN_IN = 32
 
 
 def item_reach(slots: DataFrame, precision: int = 13) -> DataFrame:
@@ -39,16 +39,20 @@ def price_quantiles(slots: DataFrame, by: str = "city", rank_error: float = 0.00
 def most_shown_items(slots: DataFrame, min_share: float = 0.001) -> DataFrame:
     """Every item that fills at least ``min_share`` of all slots, and none that fills less than half of that.
 
-    Counts are off by at most a quarter of ``min_share`` of the slots. Items are hashed to a few sketches, so
-    that no single task has to merge the partial sketches of the whole scan.
+    Counts are off by at most a quarter of ``min_share`` of the slots. Each task makes one sketch, and these are
+    merged up a tree that starts as wide as the shuffle, so no task's share of the merging grows with the cluster.
     """
     tolerance = min_share / 4
     tracked = math.ceil(_FREQUENT_ITEMS_ERROR / tolerance)
-    most_reported = math.ceil(2 / min_share)
-    sketches = slots.groupBy(F.pmod(F.xxhash64("impression"), F.lit(_SKETCH_GROUPS))).agg(
-        F.count("*").alias("n_slots"), F.expr(f"approx_top_k(impression, {most_reported}, {tracked})").alias("top")
+    width = int(slots.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sketches = slots.groupBy((F.spark_partition_id() % width).alias("node")).agg(
+        F.count("*").alias("n_slots"), F.expr(f"approx_top_k_accumulate(impression, {tracked})").alias("sketch")
     )
-    merged = sketches.agg(F.sum("n_slots").alias("n_slots"), F.flatten(F.collect_list("top")).alias("top"))
+    sums = F.sum("n_slots").alias("n_slots"), F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch")
+    while width > 1:
+        width //= _MERGE_FAN_IN
+        sketches = sketches.groupBy((F.col("node") % max(width, 1)).alias("node")).agg(*sums)
+    merged = sketches.withColumn("top", F.expr(f"approx_top_k_estimate(sketch, {math.ceil(2 / min_share)})"))
     items = merged.select("n_slots", F.inline("top").alias("item_id", "approx_shown"))
     frequent = items.where(F.col("approx_shown") >= (min_share - tolerance) * F.col("n_slots"))
     return frequent.select("item_id", "n_slots", "approx_shown")

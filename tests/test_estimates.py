@@ -11,7 +11,7 @@ from slotrank.operators.sampling import is_sampled, sample_actions
 from slotrank.queries import items, logs
 from slotrank.schema import ACTION_COLUMNS
 from slotrank.sources.inputs import Inputs
-from tests.support import assert_same_rows, defined_rows, rows_of, run_sql
+from tests.support import assert_same_rows, defined_rows, final_plan, rows_of, run_sql, spark_settings
 
 SHOWN = """(
     SELECT *, unnest(string_split(impressions, '|')) AS item_id, unnest(string_split(prices, '|')) AS price
@@ -99,8 +99,12 @@ def test_most_shown_items_are_all_found(spark, tables):
     assert_heavy_hitters(rows_of(items.approx_most_shown_items(spark, tables)), exact, 0.001)
 
 
-def test_most_shown_items_are_found_when_the_sketches_overflow(spark):
+@pytest.mark.parametrize(("shuffle_partitions", "n_levels"), [(1, 1), (4, 2), (2000, 3)])
+def test_most_shown_items_are_found_when_the_sketches_overflow(spark, shuffle_partitions, n_levels):
     item = "CASE WHEN id % 10 = 0 THEN 'hot' WHEN id % 25 = 1 THEN 'warm' ELSE string(id) END AS impression"
-    slots = spark.range(100_000, numPartitions=4).selectExpr(item)
-    found = rows_of(sketches.most_shown_items(slots, min_share=0.1))
+    slots = spark.range(100_000, numPartitions=12).selectExpr(item)
+    with spark_settings(spark, {"spark.sql.shuffle.partitions": str(shuffle_partitions)}):
+        estimate = sketches.most_shown_items(slots, min_share=0.1)
+        assert final_plan(estimate).count("Exchange") == n_levels
+        found = rows_of(estimate)
     assert_heavy_hitters(found, Counter(row["impression"] for row in rows_of(slots)), 0.1)
