@@ -4,19 +4,21 @@ With a small tag vocabulary, one pass sums the tag-by-tag Gram matrix and its ei
 vocabulary too large for that stays in Spark, where subspace iteration finds the same basis by joins.
 """
 
-import logging
+import sys
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slotrank.operators.joins import attach, attach_by_item, match
 from slotrank.sources.staging import stage
 
-logger = logging.getLogger(__name__)
+# Tasks receive these functions with the job, so executors need no copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 DIMENSIONS = 10
 MAX_GRAM_TAGS = 1024
@@ -27,26 +29,65 @@ _RANK_TOLERANCE = 1e-13
 _TIE_TOLERANCE = 1e-7
 _SETTLED = 1e-12
 
+# A vector is off by about its residual over the gap to the nearest other eigenvalue. Smaller gaps count as this one,
+# since iterating on the whole subspace resolves close eigenvalues with the square of the residual.
+_VECTOR_TOLERANCE = 1e-6
+_SMALLEST_GAP = 1e-3
+
 
 def embedding_columns(dimensions: int = DIMENSIONS) -> list[str]:
     return [f"prop_svd_{component}" for component in range(1, dimensions + 1)]
 
 
-def tag_embedding(tagged: DataFrame, dimensions: int = DIMENSIONS, max_gram_tags: int = MAX_GRAM_TAGS) -> DataFrame:
-    """Per row of ``item_tags``, which is read several times: its coordinates on the leading singular vectors.
+def _entries(tagged: DataFrame) -> DataFrame:
+    return tagged.select("item_id", F.explode("tags").alias("tag"))
+
+
+def _summed(entries: DataFrame, vectors: DataFrame, source: str, target: str, width: int) -> DataFrame:
+    total = F.expr(f"array({', '.join(f'sum(vector[{i}])' for i in range(width))})")
+    return match(entries, vectors, [source]).groupBy(target).agg(total.alias("vector"))
+
+
+def _as_lists(matrix: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.astype(float).ravel())
+
+
+def tag_basis(
+    tagged: DataFrame,
+    dimensions: int = DIMENSIONS,
+    max_gram_tags: int = MAX_GRAM_TAGS,
+    max_iterations: int = MAX_ITERATIONS,
+) -> DataFrame:
+    """Per ``tag`` of ``item_tags``, which is read several times: its loadings on the leading singular vectors.
 
     Each vector's largest loading is positive, the first tag deciding a tie. Components beyond the rank are 0.
+    Raises ``ArithmeticError`` if an iteration is needed and has not settled within ``max_iterations``.
     """
-    entries = tagged.select("item_id", F.explode("tags").alias("tag"))
-    tags = [row.tag for row in entries.select("tag").distinct().orderBy("tag").limit(max_gram_tags + 1).collect()]
+    distinct = _entries(tagged).select("tag").distinct()
+    tags = [row.tag for row in distinct.orderBy("tag").limit(max_gram_tags + 1).collect()]
     if len(tags) <= max_gram_tags:
-        vectors = _embed_by_gram(tagged, pa.array(tags, pa.string()), dimensions)
+        return _basis_by_gram(tagged, pa.array(tags, pa.string()), dimensions)
+    return _basis_by_iteration(_entries(tagged), dimensions, max_iterations)
+
+
+def project(
+    tagged: DataFrame, basis: DataFrame, dimensions: int = DIMENSIONS, max_gram_tags: int = MAX_GRAM_TAGS
+) -> DataFrame:
+    """Each item's coordinates in a ``tag_basis``, which may stem from another catalogue. Other tags are ignored."""
+    known = basis.limit(max_gram_tags + 1).toArrow()
+    if len(known) <= max_gram_tags:
+        vectors = tagged.withColumn("vector", _projection(known, dimensions))
     else:
-        vectors = attach(tagged, _embed_by_iteration(entries, dimensions), ["item_id"])
+        vectors = attach(tagged, _summed(_entries(tagged), basis, "tag", "item_id", dimensions), ["item_id"])
     coordinates = [F.get("vector", index).alias(name) for index, name in enumerate(embedding_columns(dimensions))]
     return vectors.select("item_id", *coordinates).fillna(0.0)
 
 
+def tag_embedding(tagged: DataFrame, dimensions: int = DIMENSIONS, max_gram_tags: int = MAX_GRAM_TAGS) -> DataFrame:
+    """Each item's coordinates in the ``tag_basis`` of its own catalogue."""
+    return project(tagged, tag_basis(tagged, dimensions, max_gram_tags), dimensions, max_gram_tags)
+
+
 def with_embedding(slots: DataFrame, embedding: DataFrame) -> DataFrame:
     """Add the embedding to slots; unknown items lie at the origin."""
     return attach_by_item(slots, embedding, defaults={name: 0.0 for name in embedding.columns if name != "item_id"})
@@ -73,67 +114,80 @@ def _principal_axes(
     return values[kept], axes[:, kept]
 
 
-def _embed_by_gram(tagged: DataFrame, vocabulary: pa.Array, dimensions: int) -> DataFrame:
-    def ones(tag_lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        rows = np.repeat(np.arange(len(tag_lists)), pc.list_value_length(tag_lists).to_numpy())
-        return rows, pc.index_in(tag_lists.flatten().cast(pa.string()), vocabulary).to_numpy()
+def _ones(tag_lists: pa.Array, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The row and column of every 1 in the item-by-tag matrix."""
+    rows = np.repeat(np.arange(len(tag_lists)), pc.list_value_length(tag_lists).to_numpy())
+    columns = pc.index_in(tag_lists.flatten().cast(pa.string()), vocabulary).fill_null(-1).to_numpy()
+    return rows[columns >= 0], columns[columns >= 0]
+
+
+def _projection(basis: pa.Table, dimensions: int) -> Column:
+    vocabulary = basis["tag"].combine_chunks().cast(pa.string())
+    axes = np.reshape(basis["vector"].to_pylist(), (-1, dimensions)).T
+
+    @F.arrow_udf("array<double>")
+    def coordinates(tag_lists: pa.Array) -> pa.Array:
+        # Summing in tag order gives items with equal tags exactly equal coordinates.
+        rows, tags = _ones(tag_lists, vocabulary)
+        return _as_lists(np.column_stack([np.bincount(rows, axis[tags], len(tag_lists)) for axis in axes]))
+
+    return coordinates("tags")
+
 
+def _basis_by_gram(tagged: DataFrame, vocabulary: pa.Array, dimensions: int) -> DataFrame:
     def indicators(tag_lists: pa.Array) -> np.ndarray:
         matrix = np.zeros((len(tag_lists), len(vocabulary)))
-        matrix[ones(tag_lists)] = 1
+        matrix[_ones(tag_lists, vocabulary)] = 1
         return matrix
 
     _, axes = _principal_axes(tagged.select("tags"), indicators, len(vocabulary))
-    basis = np.zeros((dimensions, len(vocabulary)))
+    basis = np.zeros((len(vocabulary), dimensions))
     for component, axis in enumerate(axes.T[:dimensions]):
         leading = np.argmax(np.abs(axis) >= np.abs(axis).max() * (1 - _TIE_TOLERANCE))
-        basis[component] = axis * np.sign(axis[leading])
-
-    @F.arrow_udf("array<double>")
-    def project(tag_lists: pa.Array) -> pa.Array:
-        # Summing in tag order gives items with equal tags exactly equal coordinates.
-        rows, tags = ones(tag_lists)
-        sums = np.column_stack([np.bincount(rows, axis[tags], len(tag_lists)) for axis in basis]).astype(float)
-        return pa.ListArray.from_arrays(np.arange(len(tag_lists) + 1) * dimensions, sums.ravel())
-
-    return tagged.withColumn("vector", project("tags"))
+        basis[:, component] = axis * np.sign(axis[leading])
+    return tagged.sparkSession.createDataFrame(pa.table({"tag": vocabulary, "vector": _as_lists(basis)})).coalesce(1)
 
 
-def _embed_by_iteration(entries: DataFrame, dimensions: int) -> DataFrame:
+def _basis_by_iteration(entries: DataFrame, dimensions: int, max_iterations: int) -> DataFrame:
     # Spare directions make the leading ones converge faster.
     width = 3 * dimensions
 
     def as_matrix(vectors: pa.Array) -> np.ndarray:
         return vectors.flatten().to_numpy().reshape(-1, width)
 
-    def rotated(rotation: np.ndarray) -> Column:
+    def rotated(vectors: DataFrame, rotation: np.ndarray, name: str = "vector") -> DataFrame:
         @F.arrow_udf("array<double>")
-        def rotate(vectors: pa.Array) -> pa.Array:
-            product = np.zeros((len(vectors), width))
-            product[:, : rotation.shape[1]] = as_matrix(vectors) @ rotation
-            return pa.ListArray.from_arrays(np.arange(len(vectors) + 1) * width, product.ravel())
+        def rotate(rows: pa.Array) -> pa.Array:
+            return _as_lists(np.pad(as_matrix(rows) @ rotation, ((0, 0), (0, width - rotation.shape[1]))))
 
-        return rotate("vector")
+        return vectors.select("tag", rotate("vector").alias(name))
 
-    def summed(vectors: DataFrame, source: str, target: str) -> DataFrame:
-        total = F.expr(f"array({', '.join(f'sum(vector[{i}])' for i in range(width))})")
-        return match(entries, vectors, [source]).groupBy(target).agg(total.alias("vector"))
+    def vectors_have_settled(before: DataFrame, after: DataFrame, eigenvalues: np.ndarray) -> bool:
+        """How far one multiplication moves a unit vector is its relative residual."""
+        leading = eigenvalues[:dimensions]
+        moves = [F.sum((F.col("vector")[i] - F.col("before")[i]) ** 2) for i in range(len(leading))]
+        residuals = np.sqrt(after.join(before, "tag").agg(*moves).first())
+        steps = -np.diff(eigenvalues, prepend=np.inf, append=0)
+        gaps = np.minimum(steps[:-1], steps[1:])[:dimensions] / leading
+        return bool((residuals <= _VECTOR_TOLERANCE * np.maximum(gaps, _SMALLEST_GAP)).all())
 
     noise = F.transform(F.sequence(F.lit(1), F.lit(width)), lambda i: F.xxhash64("tag", i) / 2.0**63)
     basis = entries.select("tag").distinct().withColumn("vector", noise)
     previous = np.empty(0)
-    for _ in range(MAX_ITERATIONS):
-        image = stage(summed(summed(basis, "tag", "item_id"), "item_id", "tag"), "tag-basis")
-        values, axes = _principal_axes(image.select("vector"), as_matrix, width)
-        basis = image.withColumn("vector", rotated(axes / np.sqrt(values)))
-        leading = values[:dimensions]
-        if leading.shape == previous.shape and np.allclose(leading, previous, _SETTLED, 1e-15 * leading[0]):
+    for _ in range(max_iterations):
+        by_item = _summed(entries, basis, "tag", "item_id", width)
+        image = stage(_summed(entries, by_item, "item_id", "tag", width), "tag-basis")
+        squares, axes = _principal_axes(image.select("vector"), as_matrix, width)
+        before, basis = rotated(basis, axes, "before"), rotated(image, axes / np.sqrt(squares))
+        leading = squares[:dimensions]
+        is_steady = leading.shape == previous.shape and np.allclose(leading, previous, _SETTLED, 1e-15 * leading[0])
+        if is_steady and vectors_have_settled(before, basis, np.sqrt(squares)):
             break
         previous = leading
     else:
-        logger.warning("The tag embedding had not fully settled after %d iterations", MAX_ITERATIONS)
+        raise ArithmeticError(f"The tag embedding has not settled after {max_iterations} iterations")
 
     digits = round(-np.log10(_TIE_TOLERANCE))
     loadings = [F.get("vector", component) for component in range(width)]
     signs = basis.agg(*[F.min_by(F.signum(x), F.struct(-F.round(F.abs(x), digits), "tag")) for x in loadings]).first()
-    return summed(basis.withColumn("vector", rotated(np.diag(list(signs)))), "tag", "item_id")
+    return rotated(basis, np.diag(list(signs))).withColumn("vector", F.slice("vector", 1, dimensions))

@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 
 from slotrank.operators.catalogue import item_tags
-from slotrank.operators.embedding import embedding_columns, tag_embedding
+from slotrank.operators.embedding import embedding_columns, tag_basis, tag_embedding
 from slotrank.queries import catalogue, slots
 from slotrank.schema import SLOT_COLUMNS
 from slotrank.sources.inputs import Inputs
@@ -50,6 +50,17 @@ def test_components_beyond_the_rank_are_zero_and_ties_go_to_the_first_tag(spark,
     assert_same_rows(by_iteration(spark, folder, 10), dense_svd(folder), tolerance=1e-8)
 
 
+def test_close_singular_values_are_resolved_or_refused(spark, tmp_path):
+    def with_tag_counts(name, counts):
+        return catalogue_of(tmp_path / name, *(f"tag {count}" for count in counts for _ in range(count)))
+
+    two_close = with_tag_counts("two", [400, 399, *range(1, 8)])
+    assert_same_rows(by_iteration(spark, two_close, 2), dense_svd(two_close, 2), tolerance=1e-6)
+    all_close = item_tags(Inputs(spark, with_tag_counts("all", range(90, 100))).items())
+    with pytest.raises(ArithmeticError, match="settled"):
+        tag_basis(stage(all_close, "tags"), 1, max_gram_tags=1, max_iterations=4)
+
+
 def test_a_catalogue_without_tags_lies_at_the_origin(spark, tmp_path):
     folder = catalogue_of(tmp_path, None, "", "|")
     assert_same_rows(catalogue.item_tag_embedding(spark, folder), dense_svd(folder))
