@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slotrank.functions.actions import is_clickout
@@ -28,6 +28,18 @@ def with_click_share(slots: DataFrame, table: DataFrame) -> DataFrame:
     return attach_by_item(slots, table, context, {name: 0.0})
 
 
+def shares_by_item(table: DataFrame) -> DataFrame:
+    """``click_shares`` as one map per item, for a context that has few values however large the log is."""
+    context, _, name = table.columns
+    entries = F.collect_list(F.struct(F.struct(context), name))
+    return table.groupBy("item_id").agg(F.map_from_entries(entries).alias(name))
+
+
+def share_in(name: str, context: str) -> Column:
+    """A slot's entry in the attached map of ``shares_by_item``; 0 without one."""
+    return F.coalesce(F.try_element_at(name, F.struct(context)), F.lit(0.0))
+
+
 def with_period(log: DataFrame, actions: DataFrame, hours: int = 24) -> DataFrame:
     """Add ``tsh<hours>``: the 1-based period of each row, counted from the earliest clickout in ``actions``."""
     origin = actions.where(is_clickout()).agg(F.min("timestamp")).scalar()

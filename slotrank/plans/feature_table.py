@@ -7,17 +7,17 @@ far larger slot table then looks up once each, narrow tables first, before it is
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slotrank.functions.columns import quoted
 from slotrank.learning.binning import feature_vector
-from slotrank.operators import candidates, catalogue, co_clicks, context, in_list, items, sessions, shares, transitions
+from slotrank.operators import candidates, catalogue, context, in_list, items, sessions, shares, transitions
 from slotrank.operators.embedding import embedding_columns
 from slotrank.operators.joins import attach_by_item, with_defaults
 from slotrank.operators.log import build_log, clicks, mark_clickouts, targets
 from slotrank.plans.model_inputs import families_with, tag_columns
-from slotrank.plans.side_tables import BUNDLES, SideTables, build_side_tables
+from slotrank.plans.side_tables import BUNDLES, MAPPED_SHARES, SideTables, TagSpace, build_side_tables
 from slotrank.schema import LIST_KEY, SLOT_COLUMNS
 from slotrank.sources.staging import new_folder, scratch
 from slotrank.sources.tables import StoredTable
@@ -36,33 +36,37 @@ _DEFAULTS = {
 class FeatureTable:
     """The stored ``rows``, and the names of the model's inputs among their columns.
 
-    ``vocabulary`` holds the tags that have a flag.
+    ``path`` is the plain Parquet folder that holds just these rows, for any other reader.
     """
 
     rows: DataFrame
     families: Mapping[str, Sequence[str]]
-    vocabulary: Sequence[str]
+    tags: TagSpace
+    path: str
 
     @property
     def inputs(self) -> list[str]:
         return [name for family in self.families.values() for name in family]
 
+    def count_lists(self, condition: Column) -> int:
+        return self.rows.where(condition & (F.col("position") == 0)).count()
+
     def vectors(self) -> DataFrame:
         """Ids, label and the ``inputs`` as the one vector that fitting and scoring both read."""
         return self.rows.select(*SLOT_COLUMNS, "clicked", feature_vector(self.inputs).alias("features"))
 
 
-def _assemble(side: SideTables) -> DataFrame:
+def assemble(side: SideTables) -> DataFrame:
+    """The slots with all their features. They are shuffled once for each of four keys, and once into lists."""
     looked_up = (
         candidates.expand(side.lists)
         .transform(shares.with_click_share, side.city_shares)
-        .transform(shares.with_click_share, side.platform_shares)
-        .transform(shares.with_click_share, side.period_shares)
-        .drop("reference", "city", "platform")
+        .drop("reference", "city")
         .transform(transitions.with_transition_score, side.transitions)
-        .transform(co_clicks.with_co_click_score, side.co_click_scores)
         .transform(sessions.with_attention, side.attention)
         .transform(attach_by_item, side.items, defaults=_DEFAULTS)
+        .withColumns({name: shares.share_in(name, key) for name, key in MAPPED_SHARES.items()})
+        .drop("platform")
     )
     comparisons = {
         **in_list.ranks(["ctrbycity", "ctrbyplatform", *items.ACTION_RATES]),
@@ -86,22 +90,28 @@ def _assemble(side: SideTables) -> DataFrame:
 
 
 def build_feature_table(
-    actions: DataFrame, item_rows: DataFrame, path: str | None = None, vocabulary: Sequence[str] | None = None
+    actions: DataFrame,
+    item_rows: DataFrame,
+    path: str | None = None,
+    vocabulary: Sequence[str] | None = None,
+    basis: DataFrame | None = None,
 ) -> FeatureTable:
     """Build every feature and replace the table at ``path``, train and test apart.
 
-    Without ``path`` the table goes to the shared folder. ``vocabulary`` fixes the tags that get a flag, for
-    scoring with an earlier model; by default they are the catalogue's common tags.
+    Without ``path`` the table goes to the shared folder. For scoring with an earlier model, pass the ``vocabulary``
+    and ``basis`` of its ``TagSpace``; by default both are derived from the catalogue.
     """
     spark = actions.sparkSession
     table = StoredTable(spark, path or new_folder(spark, "features"), partition_by=["is_train"])
+    kept_basis = StoredTable(spark, new_folder(spark, "tag-basis"))
     with scratch(spark):
-        side = build_side_tables(actions, item_rows, vocabulary)
-        rows = _assemble(side)
-        flag_names = tag_columns(side.vocabulary, taken=rows.columns)
+        side = build_side_tables(actions, item_rows, vocabulary, basis)
+        tags = TagSpace(side.tags.vocabulary, kept_basis.replace(side.tags.basis))
+        rows = assemble(side)
+        flag_names = tag_columns(tags.vocabulary, taken=rows.columns)
         flags = [f"coalesce(tag_flags[{index}], 0) AS {quoted(name)}" for index, name in enumerate(flag_names)]
         stored = table.replace(rows.selectExpr("*", *flags).drop("tag_flags"))
-    return FeatureTable(stored, families_with(flag_names), side.vocabulary)
+    return FeatureTable(stored, families_with(flag_names), tags, table.data_path())
 
 
 def build_top_signal_table(actions: DataFrame, path: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from slotrank.operators import catalogue, co_clicks, context, items, sessions, shares, transitions
 from slotrank.operators.candidates import expand
-from slotrank.operators.embedding import tag_embedding
+from slotrank.operators.embedding import project, tag_basis
 from slotrank.operators.joins import side_by_side
 from slotrank.operators.log import build_log, clicks, targets
 from slotrank.plans.model_inputs import ATTENTION_RATIOS
@@ -28,33 +28,44 @@ _LIST_COLUMNS = ("reference", "impressions", "prices", "last_timestamp", "last_l
 _TARGET_CONTEXT = ("user_id", "platform", "city", "device", "sub_step")
 
 
+# Sites and days are few, so an item's shares of them travel with its other features and need no lookups of their own.
+MAPPED_SHARES = {"ctrbyplatform": "platform", "ctrbytsh24": "tsh24"}
+
+
+@dataclass(frozen=True)
+class TagSpace:
+    """What the catalogue features mean: the tags that have a flag, and the ``tag_basis`` of the embedding."""
+
+    vocabulary: Sequence[str]
+    basis: DataFrame
+
+
 @dataclass(frozen=True)
 class SideTables:
     """``lists`` are the targets with just what is needed to expand them and look their slots up."""
 
     lists: DataFrame
-    vocabulary: Sequence[str]
-    co_click_scores: DataFrame
+    tags: TagSpace
     items: DataFrame
     targets: DataFrame
     attention: DataFrame
     transitions: DataFrame
     city_shares: DataFrame
-    platform_shares: DataFrame
-    period_shares: DataFrame
 
 
 def _bundled(table: DataFrame, bundle: str, loose: Sequence[str]) -> DataFrame:
     return table.select(*loose, F.struct(*[name for name in table.columns if name not in loose]).alias(bundle))
 
 
-def _catalogue_table(item_rows: DataFrame, vocabulary: Sequence[str] | None) -> tuple[DataFrame, Sequence[str]]:
+def _catalogue_table(
+    item_rows: DataFrame, vocabulary: Sequence[str] | None, basis: DataFrame | None
+) -> tuple[DataFrame, TagSpace]:
     tagged = stage(catalogue.item_tags(item_rows), "item-tags")
-    if vocabulary is None:
-        vocabulary = catalogue.tag_vocabulary(tagged)
+    vocabulary = catalogue.tag_vocabulary(tagged) if vocabulary is None else vocabulary
+    basis = tag_basis(tagged) if basis is None else basis
     flags = catalogue.with_tag_flags(tagged, vocabulary).select("item_id", F.col("tag_flags").cast("array<tinyint>"))
-    table = side_by_side(["item_id"], catalogue.quality_levels(item_rows), flags, tag_embedding(tagged))
-    return stage(table, "catalogue"), vocabulary
+    table = side_by_side(["item_id"], catalogue.quality_levels(item_rows), flags, project(tagged, basis))
+    return stage(table, "catalogue"), TagSpace(vocabulary, basis)
 
 
 def _item_table(log: DataFrame, described: DataFrame) -> DataFrame:
@@ -69,8 +80,10 @@ def _item_table(log: DataFrame, described: DataFrame) -> DataFrame:
         shares.segment_click_shares(clicks(log), described),
         items.with_popularity_index(behaviour),
         described,
+        *(shares.shares_by_item(shares.click_shares(clicks(log), [key], name)) for name, key in MAPPED_SHARES.items()),
     )
-    return _bundled(table, ITEM_BUNDLE, ["item_id", "cocntall", *catalogue.UNKNOWN_SEGMENT, *items.ACTION_RATES])
+    loose = ["item_id", "cocntall", *catalogue.UNKNOWN_SEGMENT, *items.ACTION_RATES, *MAPPED_SHARES]
+    return _bundled(table, ITEM_BUNDLE, loose)
 
 
 def _target_table(log: DataFrame) -> DataFrame:
@@ -90,26 +103,28 @@ def _target_table(log: DataFrame) -> DataFrame:
 
 
 def _attention_table(log: DataFrame) -> DataFrame:
-    table = sessions.attention(sessions.touches(log), ATTENTION_RATIOS)
-    return _bundled(table, ATTENTION_BUNDLE, [*SESSION_KEY, "item_id", "clickouted"])
+    """All that is known per session and item: how it was dealt with, and its co-click score."""
+    key = [*SESSION_KEY, "item_id"]
+    touched = sessions.attention(sessions.touches(log), ATTENTION_RATIOS)
+    scores = co_clicks.co_click_scores(expand(targets(log)), co_clicks.CoClickGraph(clicks(log)))
+    return _bundled(touched, ATTENTION_BUNDLE, [*key, "clickouted"]).join(scores, key, "full")
 
 
-def build_side_tables(actions: DataFrame, item_rows: DataFrame, vocabulary: Sequence[str] | None = None) -> SideTables:
+def build_side_tables(
+    actions: DataFrame, item_rows: DataFrame, vocabulary: Sequence[str] | None = None, basis: DataFrame | None = None
+) -> SideTables:
     """Stage the ordered log and the catalogue's features, then all side tables at the same time."""
     with job_pool(actions.sparkSession) as submit:
-        described = submit(_catalogue_table, item_rows, vocabulary)
+        described = submit(_catalogue_table, item_rows, vocabulary, basis)
         log = stage(build_log(actions), "log", partition_by=["is_y"])
         timed, clicked = shares.with_period(log, log), clicks(log)
         lists = targets(timed).select(*LIST_KEY, *_LIST_COLUMNS)
         builders: dict[str, Callable[[], DataFrame]] = {
-            "co_click_scores": lambda: co_clicks.co_click_scores(expand(lists), co_clicks.CoClickGraph(clicked)),
-            "items": lambda: _item_table(log, described.result()[0]),
-            "targets": lambda: _target_table(log),
             "attention": lambda: _attention_table(log),
+            "items": lambda: _item_table(timed, described.result()[0]),
+            "targets": lambda: _target_table(log),
             "transitions": lambda: transitions.transition_table(clicked).drop("prior", "posterior"),
             "city_shares": lambda: shares.click_shares(clicked, ["city"], "ctrbycity"),
-            "platform_shares": lambda: shares.click_shares(clicked, ["platform"], "ctrbyplatform"),
-            "period_shares": lambda: shares.click_shares(clicks(timed), ["tsh24"], "ctrbytsh24"),
         }
         tables = {name: submit(lambda label: stage(builders[label](), label), name) for name in builders}
         return SideTables(lists, described.result()[1], **{name: table.result() for name, table in tables.items()})

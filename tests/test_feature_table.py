@@ -6,12 +6,13 @@ from pyspark.sql import functions as F
 
 from slotrank.operators.embedding import embedding_columns
 from slotrank.operators.log import mark_targets
-from slotrank.plans.feature_table import build_feature_table
+from slotrank.plans.feature_table import assemble, build_feature_table
 from slotrank.plans.model_inputs import ATTENTION_RATIOS, FAMILIES, families_with, tag_columns
+from slotrank.plans.side_tables import build_side_tables
 from slotrank.queries import ranking, slots
 from slotrank.schema import ACTION_KEY, SESSION_KEY, SLOT_COLUMNS
 from slotrank.sources.inputs import Inputs
-from tests.support import assert_same_rows, defined_rows, rows_of
+from tests.support import assert_same_rows, defined_rows, final_plan, rows_of, spark_settings
 
 SLOT_JOBS = [
     "expand_labelled_candidates",
@@ -95,6 +96,15 @@ def test_a_train_targets_reference_reaches_nothing_but_the_label(spark, messy_ta
     assert {row["impression"] for row in changed if row["clicked"]} == {"A"}
 
 
+def test_without_broadcasts_the_slots_are_shuffled_five_times(spark, messy_tables, feature_rows, thin_slices):
+    inputs, names = Inputs(spark, messy_tables), [name for family in FAMILIES.values() for name in family]
+    with spark_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        rows = assemble(build_side_tables(inputs.actions(), inputs.items()))
+        # Each of the five joins shuffles the slots and one side table.
+        assert final_plan(rows).count("Exchange hashpartitioning") == 10
+        assert_same_rows(only(rows_of(rows), names), only(feature_rows, names))
+
+
 def test_vectors_hold_the_inputs_in_order_with_nan_for_missing(features, feature_rows):
     vectors = {tuple(row[name] for name in SLOT_COLUMNS): row for row in rows_of(features.vectors())}
     assert len(vectors) == len(feature_rows)
@@ -105,6 +115,10 @@ def test_vectors_hold_the_inputs_in_order_with_nan_for_missing(features, feature
         assert found["clicked"] == row["clicked"]
 
 
+def test_the_tables_path_is_plain_parquet(spark, features, feature_rows):
+    assert spark.read.parquet(features.path).count() == len(feature_rows)
+
+
 def test_46_tags_give_186_distinct_inputs_without_ids_or_label():
     tags = tag_columns([f"Tag {index}" for index in range(46)], taken=[])
     names = [name for family in families_with(tags).values() for name in family]
