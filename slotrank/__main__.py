@@ -4,12 +4,13 @@ import argparse
 import json
 import logging
 from collections.abc import Sequence
+from typing import get_args
 
 from slotrank.learning.boosting import Settings
+from slotrank.operators.metrics import Ties
 from slotrank.operators.sampling import DEFAULT_SEED
 from slotrank.operators.splits import DEFAULT_CUTOFF
 from slotrank.plans.run import MODE_ROUNDS, run
-from slotrank.plans.validation import TOP_FEATURES
 from slotrank.session import get_spark
 from slotrank.sources.inputs import Inputs
 from slotrank.sources.staging import scratch
@@ -23,8 +24,13 @@ def _parse(argv: Sequence[str] | None) -> argparse.Namespace:
     parser.add_argument("--features", help="keep the feature table here")
     parser.add_argument("--model", help="save the last model fitted as this new file")
     parser.add_argument("--rounds", type=int, help=f"boosting rounds (default: {MODE_ROUNDS})")
+    parser.add_argument("--learning-rate", type=float, default=Settings.learning_rate, help="weight of each tree")
+    parser.add_argument("--depth", type=int, default=Settings.depth, help="levels of each tree")
+    parser.add_argument("--l2", type=float, default=Settings.l2, help="penalty on squared leaf values")
+    parser.add_argument("--min-gain", type=float, default=Settings.min_gain, help="what a split must gain")
+    parser.add_argument("--ties", choices=get_args(Ties), default="block", help="how nDCG treats equal scores")
     parser.add_argument("--cutoff", type=int, default=DEFAULT_CUTOFF, help="first epoch second of the holdout")
-    parser.add_argument("--seed", type=int, default=DEFAULT_SEED, help="seed of the sample and of the learner")
+    parser.add_argument("--seed", type=int, default=DEFAULT_SEED, help="seed of the sample in check mode")
     options = parser.parse_args(argv)
     if options.mode == "full" and not options.submission:
         parser.error("full mode needs --submission")
@@ -37,20 +43,23 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("slotrank").setLevel(logging.INFO)
     spark = get_spark()
     rounds = MODE_ROUNDS[options.mode] if options.rounds is None else options.rounds
+    tree_options = {name: getattr(options, name) for name in ("learning_rate", "depth", "l2", "min_gain")}
     with scratch(spark):
         report = run(
             Inputs(spark, options.input),
             options.mode,
             options.submission,
-            Settings(rounds=rounds, seed=options.seed),
+            Settings(rounds=rounds, **tree_options),
             options.cutoff,
             options.seed,
             options.features,
+            options.ties,
         )
         if options.model:
             (report.final_model or report.validation.model).save(spark, options.model)
-        top_features = dict(report.validation.model.importances()[:TOP_FEATURES])
-        print(json.dumps({**report.summary.first().asDict(), "top_features": top_features}, indent=2))
+        by_round = [row.asDict() for row in report.rounds.orderBy(["stage", "n_rounds"], ascending=[0, 1]).collect()]
+        details = {"top_features": report.validation.top_features, "rounds": by_round}
+        print(json.dumps(report.summary.first().asDict() | details, indent=2))
 
 
 if __name__ == "__main__":

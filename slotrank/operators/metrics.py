@@ -16,6 +16,7 @@ from slotrank.functions.lists import comparable_score, whole_list
 from slotrank.schema import LIST_KEY
 
 NDCG_CUTOFFS = (1, 3, 5)
+STANDING_FIELDS = ("rank", "higher", "tied", "earlier")
 
 Ties = Literal["block", "position"]
 NoClick = Literal["one", "zero", "skip"]
@@ -23,29 +24,35 @@ _NO_CLICK_SCORES = {"one": 1.0, "zero": 0.0, "skip": None}
 
 
 def standings(slots: DataFrame, scores: Mapping[str, ColumnOrName], by: Sequence[str] = ()) -> DataFrame:
-    """One row per list and value of ``by``, with one column per scorer on the best clicked slot.
+    """One row per list and value of ``by``, with one column per scorer; null for a list without a clicked slot.
 
-    The column holds ``higher`` (slots that score more), ``tied`` (slots that score the same, itself included)
-    and ``rank`` (its 1-based place, ties in display order). It is null for a list without a clicked slot.
+    The column holds the ``rank`` of the best clicked slot (from 1, ties in display order). For the first clicked
+    slot it counts those that score ``higher``, those ``tied`` with it, itself included, and the ``earlier`` of these.
     """
     values = {f"_score_{name}": comparable_score(score) for name, score in scores.items()}
     rows = slots.select(*LIST_KEY, *by, "position", "clicked", *[value.alias(name) for name, value in values.items()])
+    is_clicked = F.col("clicked") == 1
 
     def merit(name: str) -> Column:
         return F.struct(F.col(f"_score_{name}").alias("score"), (-F.col("position")).alias("earliness"))
 
-    best = {f"_best_{name}": F.max(F.when(F.col("clicked") == 1, merit(name))).over(whole_list(*by)) for name in scores}
+    marks = {}
+    for name in scores:
+        marks[f"_best_{name}"] = F.max(F.when(is_clicked, merit(name))).over(whole_list(*by))
+        marks[f"_first_{name}"] = F.min_by(merit(name), F.when(is_clicked, F.col("position"))).over(whole_list(*by))
 
     def standing(name: str) -> Column:
-        score, clicked = F.col(f"_score_{name}"), F.col(f"_best_{name}")
+        score, first = F.col(f"_score_{name}"), F.col(f"_first_{name}")
+        is_tied = score == first["score"]
         counts = F.struct(
-            F.count_if(score > clicked["score"]).alias("higher"),
-            F.count_if(score == clicked["score"]).alias("tied"),
-            F.count_if(merit(name) >= clicked).alias("rank"),
+            F.count_if(merit(name) >= F.col(f"_best_{name}")).alias("rank"),
+            F.count_if(score > first["score"]).alias("higher"),
+            F.count_if(is_tied).alias("tied"),
+            F.count_if(is_tied & (merit(name) > first)).alias("earlier"),
         )
         return F.when(F.max("clicked") == 1, counts).alias(name)
 
-    return rows.withColumns(best).groupBy(*LIST_KEY, *by).agg(*map(standing, scores))
+    return rows.withColumns(marks).groupBy(*LIST_KEY, *by).agg(*map(standing, scores))
 
 
 def _mean(scorer: str, value: Column, no_click: NoClick) -> Column:
@@ -66,9 +73,9 @@ def ndcg(scorer: str, k: int, ties: Ties = "block", no_click: NoClick = "zero")
     """Mean nDCG at ``k`` with binary relevance.
 
     With ``ties="position"`` equal scores keep their display order. With ``"block"`` a run of equal scores
-    stands for its first-displayed slot: all of it is relevant if that slot was clicked, and else none.
+    stands for its first-displayed slot: all of it is relevant if that is the first clicked slot, and else none.
     """
-    higher, tied, rank = (F.col(scorer)[field] for field in ("higher", "tied", "rank"))
+    rank, higher, tied, earlier = (F.col(scorer)[field] for field in STANDING_FIELDS)
     if ties == "position":
         return _mean(scorer, F.when(rank <= k, 1 / F.log2(rank + 1)).otherwise(0.0), no_click)
     if ties != "block":
@@ -80,7 +87,7 @@ def ndcg(scorer: str, k: int, ties: Ties = "block", no_click: NoClick = "zero")
 
     width = F.least(tied, k - higher)
     block = (gain_of_top(higher + width) - gain_of_top(higher)) / gain_of_top(width)
-    return _mean(scorer, F.when((rank == higher + 1) & (rank <= k), block).otherwise(0.0), no_click)
+    return _mean(scorer, F.when((earlier == 0) & (width > 0), block).otherwise(0.0), no_click)
 
 
 def tabulate(lists: DataFrame, rows: Sequence[Column]) -> DataFrame:
@@ -115,18 +122,3 @@ def ndcg_by_cutoff(slots: DataFrame, score: ColumnOrName, cutoffs: Sequence[int]
         for k in cutoffs
     ]
     return tabulate(standings(slots, {"scored": score}), rows)
-
-
-def ndcg_by_stage(slots: DataFrame, scores: str, n_stages: int, cutoffs: Sequence[int] = NDCG_CUTOFFS) -> DataFrame:
-    """For an array of scores per slot, one row per index (``stage``) and cutoff ``k``.
-
-    ``ndcg`` keeps ties in display order and is the mean over the ``n_lists`` lists that have a clicked slot.
-    """
-    # Lists are brought together first, so that the shuffle moves one row per slot and not one per stage.
-    staged_scores = slots.repartition(*LIST_KEY).select("*", F.posexplode_outer(scores).alias("stage", "stage_score"))
-    lists = standings(staged_scores, {"scored": "stage_score"}, by=["stage"]).select("stage", "scored")
-    every_stage = slots.sparkSession.range(n_stages, numPartitions=1).select(F.col("id").cast("int").alias("stage"))
-    rows = [F.struct(F.lit(k).alias("k"), ndcg("scored", k, "position", "skip").alias("ndcg")) for k in cutoffs]
-    by_stage = lists.unionByName(every_stage, allowMissingColumns=True).groupBy("stage")
-    curve = by_stage.agg(F.count("scored").alias("n_lists"), F.array(*rows).alias("rows"))
-    return curve.select("stage", "n_lists", F.inline("rows"))

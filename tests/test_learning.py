@@ -13,6 +13,7 @@ from slotrank.learning.model import BoostedTrees
 from slotrank.learning.training_set import training_set
 from slotrank.operators.metrics import mrr_by_scorer
 from slotrank.operators.scores import display_order
+from slotrank.sources import files
 from slotrank.sources.staging import stage
 from tests.support import column_of
 
@@ -77,8 +78,8 @@ def exact_greedy_tree(values, direction, curvature, depth, settings):
     return result
 
 
-def test_first_rounds_are_exact_greedy_boosting(table, slots, training):
-    settings = Settings(depth=3)
+@pytest.mark.parametrize("settings", [Settings(rounds=45, depth=3), Settings(rounds=8, l2=0), Settings(min_gain=20)])
+def test_every_round_is_exact_greedy_boosting(table, slots, training, settings):
     rows = table.query(IS_FIT)
     expected = np.zeros(len(rows))
     for _ in range(settings.rounds):
@@ -88,28 +89,29 @@ def test_first_rounds_are_exact_greedy_boosting(table, slots, training):
 
 
 def test_ranker_finds_the_signal_on_unseen_lists(slots, model):
-    scorers = {"model": model.score(), "display": display_order()}
+    scorers = {"model": model.score(), "display": display_order(), "appeal": "appeal"}
     mrr = {row.scorer: row.mrr for row in mrr_by_scorer(slots.where(f"NOT {IS_FIT}"), scorers).collect()}
-    assert len(model.trees) == 45
+    assert sum(tree.n_splits > 0 for tree in model.trees) == 45
     assert mrr["display"] < 0.45 and mrr["model"] > 0.8
+    assert mrr["model"] > mrr["appeal"] + 0.1
 
 
 def test_model_does_not_depend_on_partitions_blocks_or_checkpoints(slots, model, monkeypatch):
-    monkeypatch.setattr(boosting, "_TREES_PER_RESCORE", 9)
-    monkeypatch.setattr(boosting, "_RESCORES_PER_CHECKPOINT", 2)
+    monkeypatch.setattr(boosting, "_ROUNDS_PER_CHECKPOINT", 2)
     monkeypatch.setattr(boosting, "_REDUCE_FAN_IN", 3)
     with training_set(slots.where(IS_FIT).repartition(2), NAMES, block_slots=500) as training:
         scattered = replace(training, blocks=training.blocks.context.parallelize(training.blocks.collect(), 9))
         assert_same_trees(boost(scattered, Settings(rounds=45, depth=3)), model)
+    left_behind = files.child_names(slots.sparkSession, training.blocks.context.getCheckpointDir())
+    assert not [name for name in left_behind if name.startswith("rdd-")]
 
 
 def test_fit_survives_the_loss_of_all_cached_blocks(spark, slots, model, monkeypatch):
     def lose_cache(_message, n_trees, _rounds):
-        if n_trees > 20:
+        if n_trees in (5, 24, 25, 41):
             for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
                 cached.unpersist(True)
 
-    monkeypatch.setattr(boosting, "_TREES_PER_RESCORE", 9)
     monkeypatch.setattr(boosting.logger, "debug", lose_cache)
     assert_same_trees(fit(slots.where(IS_FIT), NAMES, Settings(rounds=45, depth=3)), model)
 
@@ -153,7 +155,7 @@ def test_bins_keep_missing_apart_and_resolve_the_tail_beside_a_dominant_value(sp
     assert 10 <= len(edges) < 16
 
 
-@pytest.mark.parametrize("wrong", [{"rounds": -1}, {"depth": 0}, {"depth": 9}, {"l2": 0}, {"max_trees_per_pass": 0}])
+@pytest.mark.parametrize("wrong", [{"rounds": -1}, {"depth": 0}, {"depth": 9}, {"l2": -1}, {"learning_rate": 0}])
 def test_settings_out_of_range_are_refused(wrong):
     with pytest.raises(ValueError):
         Settings(**wrong)

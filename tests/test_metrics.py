@@ -44,6 +44,14 @@ def test_hand_worked_lists(spark):
     assert found["position"] == pytest.approx([1, 0.630930, 0, 0.630930, 0.630930], abs=1e-6)
 
 
+def test_block_ties_follow_the_first_clicked_slot_and_ranks_the_best(spark):
+    slots = scored(spark, ([0.1, 0.5, 0.9], {0, 2}))
+    assert per_list(slots, mrr=metrics.mrr("model"), block=metrics.ndcg("model", 3)) == {
+        "mrr": [1],
+        "block": [pytest.approx(0.5)],
+    }
+
+
 def test_ranks_match_a_stable_sort_with_missing_scores_last(spark):
     draw = random.Random(0)
     choices = [None, math.nan, -1.0, -0.0, 0.0, 0.5, 2.0]
