@@ -1,11 +1,15 @@
 """Jobs that build feature tables and learn from them."""
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 
 from slotrank.learning.boosting import DEFAULT_ROUNDS, Settings
+from slotrank.operators.drift import feature_drift
 from slotrank.operators.splits import DEFAULT_CUTOFF
-from slotrank.plans import feature_table, run, validation
+from slotrank.plans import feature_table, run, stored_ranker, tuning, validation
 from slotrank.sources.inputs import Inputs
+from slotrank.sources.lines import read_lines
 from slotrank.sources.staging import new_folder
 
 
@@ -14,6 +18,10 @@ def _features(spark: SparkSession, folder: str, output: str | None = None) -> fe
     return feature_table.build_feature_table(inputs.actions(), inputs.items(), output)
 
 
+def _announce_top_features(validated: validation.Validation) -> None:
+    print("Most important features:", validated.top_features, file=sys.stderr)
+
+
 def build_feature_table(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Store the labelled slots of all targets with every feature at ``output``."""
     return _features(spark, folder, output).rows
@@ -33,8 +41,21 @@ def model_input_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def validate_ranker(
     spark: SparkSession, folder: str, cutoff: int = DEFAULT_CUTOFF, rounds: int = DEFAULT_ROUNDS
 ) -> DataFrame:
-    """MRR and nDCG on the later train lists of a ranker fitted on the earlier ones."""
-    return validation.validate(_features(spark, folder), cutoff, Settings(rounds=rounds)).metrics
+    """MRR and nDCG on the later train lists of a ranker fitted on the earlier ones. Prints its top features."""
+    validated = validation.validate(_features(spark, folder), cutoff, Settings(rounds=rounds))
+    _announce_top_features(validated)
+    return validated.metrics
+
+
+def tune_ranker(spark: SparkSession, folder: str, rounds: int = DEFAULT_ROUNDS) -> DataFrame:
+    """Settings compared inside the fit lists, and the holdout MRR of the winner alone."""
+    return tuning.tune(_features(spark, folder), tuning.settings_grid(Settings(rounds=rounds))).trials
+
+
+def feature_drift_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Every model input on the train and on the test slots, to find those that are missing, constant or shifted."""
+    features = _features(spark, folder)
+    return feature_drift(features.rows, features.inputs)
 
 
 def holdout_candidate_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -72,10 +93,28 @@ def refit_and_score_test(spark: SparkSession, folder: str, rounds: int = DEFAULT
 
 
 def check_run_on_sample(spark: SparkSession, folder: str) -> DataFrame:
-    """A quick walk through the whole job on a tenth of the actions; returns its counts and metrics."""
-    return run.run(Inputs(spark, folder), "check").summary.drop("n_no_click", "display_mrr")
+    """The whole job on a tenth of the actions; returns its counts and metrics, and prints its top features."""
+    report = run.run(Inputs(spark, folder), "check")
+    _announce_top_features(report.validation)
+    return report.summary.drop("n_no_click", "display_mrr")
 
 
 def full_run_to_submission(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The whole job on all actions; returns the submission as read back from ``output``."""
     return run.run(Inputs(spark, folder), "full", output or new_folder(spark, "submission")).submission
+
+
+def full_run_report(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """The whole job on all actions; returns how both fits went round by round, and prints the top features."""
+    report = run.run(Inputs(spark, folder), "full", output or new_folder(spark, "submission"))
+    _announce_top_features(report.validation)
+    return report.rounds
+
+
+def score_delivery_with_stored_ranker(
+    spark: SparkSession, folder: str, output: str | None = None, rounds: int = DEFAULT_ROUNDS
+) -> DataFrame:
+    """Train and store a ranker under ``output``, then load it to answer the template of the delivered lines."""
+    inputs, output = Inputs(spark, folder), output or new_folder(spark, "stored-ranker")
+    stored_ranker.train(inputs, Settings(rounds=rounds)).save(f"{output}/ranker")
+    return stored_ranker.score_delivery(f"{output}/ranker", inputs, read_lines(spark, folder), f"{output}/delivery")

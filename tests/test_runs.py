@@ -1,15 +1,20 @@
 """The whole job, as its users start it."""
 
+import ast
 import json
 
 import pyarrow.parquet as pq
 import pytest
 
 from slotrank import __main__ as command_line
+from slotrank.learning.boosting import Settings
 from slotrank.learning.model import BoostedTrees
-from slotrank.plans.run import run
+from slotrank.plans.feature_table import build_feature_table
+from slotrank.plans.run import refit, run, score_test_lists
+from slotrank.plans.stored_ranker import Ranker, score_delivery
 from slotrank.queries import logs, ranking
 from slotrank.sources.inputs import CSV_NAMES, Inputs
+from slotrank.sources.lines import read_lines
 from slotrank.sources.submission import read_submission
 from tests.made_up import csv_line, write_inputs
 from tests.support import assert_same_rows, defined_rows, rows_of
@@ -32,12 +37,62 @@ def test_full_run_from_csv_files_permutes_every_displayed_list(spark, tiny_table
     printed = json.loads(capsys.readouterr().out)
     assert printed["n_train"] == printed["n_train_sampled"] and 0 < printed["ndcg_1"] <= printed["mrr"] <= 1
     assert len(printed["top_features"]) == 10
-    assert len(BoostedTrees.load(spark, model).trees) == 3
+    stages = [(row["stage"], row["n_rounds"], row["n_splits"] > 0) for row in printed["rounds"]]
+    assert stages == [(name, n, n > 0) for name in ("validation", "refit") for n in range(4)]
+    assert printed["rounds"][3]["ndcg_3"] == pytest.approx(printed["ndcg_3"])
+    saved = BoostedTrees.load(spark, model).trees
+    assert [tree.n_splits for tree in saved] == [row["n_splits"] for row in printed["rounds"][5:]]
     displayed = defined_rows(tiny_tables, "export_popularity_submission")
     assert_same_rows(unordered(rows_of(read_submission(spark, submission))), unordered(displayed))
 
 
-def test_check_run_marks_the_targets_of_the_sample(spark, small_tables, tmp_path):
+def last_item_moves(submission, slots):
+    """How far each answer lifts the item touched last, after checking that it permutes the displayed list."""
+    lists, moves, answers = {}, [], {}
+    for slot in sorted((slot for slot in slots if not slot["is_train"]), key=lambda slot: slot["position"]):
+        lists.setdefault((slot["session_id"], slot["step"]), {}).setdefault(slot["timestamp"], []).append(slot)
+    for row in submission.dropna().collect():
+        by_time = lists[row.session_id, row.step]
+        shown, ranked = by_time[max(by_time)], row.item_recommendations.split(" ")
+        assert sorted(ranked) == sorted(slot["impression"] for slot in shown)
+        assert answers.setdefault((row.session_id, row.step), ranked) == ranked
+        moves += [slot["position"] - ranked.index(slot["impression"]) for slot in shown if slot["is_last"]]
+    return moves
+
+
+def test_full_run_grows_every_tree_and_lifts_the_last_touched_item(spark, small_tables, tmp_path):
+    report = run(Inputs(spark, small_tables), "full", str(tmp_path), Settings(rounds=40), ties="position")
+    assert sum(last_item_moves(report.submission, defined_rows(small_tables, "last_item_features"))) > 0
+
+    summary, rounds = report.summary.first(), {row[:2]: row for row in report.rounds.collect()}
+    assert len(rounds) == 82 and all((row.n_splits > 0) == (row.n_rounds > 0) for row in rounds.values())
+    first, last, final = rounds["validation", 0], rounds["validation", 40], rounds["refit", 40]
+    assert (first.mrr, last.mrr) == pytest.approx((summary.display_mrr, summary.mrr)) and last.mrr > first.mrr + 0.03
+    assert last.curve_ndcg_3 * (1 - summary.n_no_click / summary.n_holdout_lists) == pytest.approx(summary.ndcg_3)
+    assert (last.n_lists, final.n_lists) == (summary.n_fit_lists, summary.n_fit_lists + summary.n_holdout_lists)
+    assert set(final[4:]) == {None}
+
+
+def test_a_stored_ranker_scores_alike_and_answers_a_delivery(spark, small_tables, tmp_path):
+    inputs, folder = Inputs(spark, small_tables), str(tmp_path / "ranker")
+    features = build_feature_table(inputs.actions(), inputs.items())
+    fitted = Ranker(refit(features), features.tags)
+    fitted.save(folder)
+    with pytest.raises(FileExistsError):
+        fitted.save(folder)
+    retagged = inputs.items().selectExpr("item_id", "concat_ws('|', properties, 'A New Tag') AS properties")
+    loaded_scores = Ranker.load(spark, folder).score(inputs.actions(), retagged)
+    assert_same_rows(loaded_scores, rows_of(score_test_lists(features, fitted.model)), tolerance=0)
+
+    answers = score_delivery(folder, inputs, read_lines(spark, small_tables), str(tmp_path / "out"))
+    assert_same_rows(answers.drop("item_recommendations"), defined_rows(small_tables, "ingest_template_file"))
+    assert_same_rows(read_submission(spark, str(tmp_path / "out" / "submission")), rows_of(answers.drop("line_id")))
+    merged = [row for row in defined_rows(small_tables, "merge_action_delivery") if not row["is_train"]]
+    merged_slots = defined_rows(write_inputs(tmp_path / "merged", test_actions=merged), "last_item_features")
+    assert sum(last_item_moves(answers, merged_slots)) > 0
+
+
+def test_check_run_marks_the_targets_of_the_sample(spark, small_tables, tmp_path, capsys):
     sample = rows_of(logs.sample_action_rows(spark, small_tables))
     train, test = ([row for row in sample if row["is_train"] == is_train] for is_train in (1, 0))
     sampled_tables = write_inputs(tmp_path, train_actions=train, test_actions=test)
@@ -46,6 +101,7 @@ def test_check_run_marks_the_targets_of_the_sample(spark, small_tables, tmp_path
 
     (summary,) = ranking.check_run_on_sample(spark, small_tables).collect()
 
+    assert len(ast.literal_eval(capsys.readouterr().err.partition("Most important features: ")[2])) == 10
     assert summary[:6] == (totals[1], totals[0], len(train), len(test), splits.count("fit"), splits.count("holdout"))
     assert 0 < summary.ndcg_1 <= summary.ndcg_3 <= summary.ndcg_5 <= 1 and summary.ndcg_1 <= summary.mrr <= 1
 
@@ -54,6 +110,7 @@ def test_full_run_on_empty_inputs_reports_no_metrics(spark, empty_tables, tmp_pa
     report = run(Inputs(spark, empty_tables), "full", str(tmp_path))
     assert report.submission.count() == 0
     assert set(report.summary.first()) == {0, None}
+    assert [row[2:] for row in report.rounds.collect()] == [(0, 0, *[None] * 7)] * 2 * 801
 
 
 def test_bad_arguments_are_refused_before_any_work(spark, tmp_path):
