@@ -11,6 +11,9 @@ import numpy as np
 N_BINS = 32
 N_FOLDS = 3
 
+# Splits whose merits differ by no more than rounding are tied, and the earliest feature wins.
+_TIE_TOLERANCE = 1e-9
+
 
 class TreeSettings(NamedTuple):
     rounds: int = 60
@@ -70,7 +73,8 @@ def _grow(bins: np.ndarray, pull: np.ndarray, weight: np.ndarray, settings: Tree
         )
         right_pull, right_weight = left_pull[..., -1:] - left_pull, left_weight[..., -1:] - left_weight
         merit = left_pull**2 / (left_weight + settings.l2) + right_pull**2 / (right_weight + settings.l2)
-        features, last_bins = np.divmod(merit.reshape(2**level, -1).argmax(axis=1), N_BINS)
+        is_best = merit >= merit.max(axis=(1, 2), keepdims=True) * (1 - _TIE_TOLERANCE)
+        features, last_bins = np.divmod(is_best.reshape(2**level, -1).argmax(axis=1), N_BINS)
         splits.append([features, last_bins])
         nodes = 2 * nodes + (bins[features[nodes], np.arange(len(nodes))] > last_bins[nodes])
     leaf_pull, leaf_weight = (np.bincount(nodes, values, 2**settings.depth) for values in (pull, weight))
