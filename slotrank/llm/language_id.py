@@ -111,10 +111,10 @@ def fit_language_model(
     without a letter are ignored, and repeated rows count once. With no row left the model knows no language.
     """
     usable = labelled.select("doc_id", readable("text").alias("text"), F.col("lang").cast("string"))
-    usable = usable.where((F.col("lang") != UNDETERMINED) & _has_letter())
+    usable = usable.where(F.col("lang") != UNDETERMINED)
     with scratch(labelled.sparkSession):
         sample = sample_per_class(usable, "lang", max_texts_per_language, ["doc_id", "text"])
-        sample = stage(sample.drop("doc_id"), "language-sample")
+        sample = stage(sample.where(_has_letter()).drop("doc_id"), "language-sample")
         languages = sorted(row.lang for row in sample.select("lang").distinct().collect())
         if not languages:
             return LanguageModel([], pd.Index([], np.int64), np.zeros((0, 0), np.float32))
