@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from slotrank.llm.expressions import let
 from slotrank.llm.ragged import Ragged, map_texts, run_starts, scramble, utf8_bytes
 
 SKETCH_BITS = 7
@@ -119,16 +120,25 @@ def likeness(left: Column | str, right: Column | str) -> Column:
 
     Equal texts, also empty ones, have 1.
     """
+    empty = F.lit(bytes(2))
 
-    @F.arrow_udf("double")
-    def shared_cells(left: pa.Array, right: pa.Array) -> pa.Array:
-        blank = bytes(_LAYOUT.itemsize)
-        ours, theirs = (utf8_bytes(side.fill_null(blank)).data.view(_LAYOUT)["cells"] for side in (left, right))
-        used = np.count_nonzero(ours | theirs, axis=1)
-        share = 1 - np.count_nonzero(ours != theirs, axis=1) / np.maximum(used, 1)
-        return pa.array(share, mask=np.array(left.is_null()) | np.array(right.is_null()))
+    def cells(sketch: Column) -> Column:
+        starts = F.sequence(F.lit(_LAYOUT["root"].itemsize + 1), F.lit(_LAYOUT.itemsize), F.lit(2))
+        return F.transform(starts, lambda start: F.substring(sketch, start, 2))
 
-    return shared_cells(left, right)
+    def agree(ours: Column, theirs: Column) -> Column:
+        """Null for a cell that is empty on both sides."""
+        return F.when(ours != theirs, False).when(ours != empty, True)
+
+    def share(agreement: Column) -> Column:
+        used = F.size(F.array_compact(agreement))
+        return F.when(used == 0, 1.0).otherwise((SKETCH_CELLS - F.size(F.array_remove(agreement, True))) / used)
+
+    def compared(pair: Column) -> Column:
+        agreement = F.zip_with(cells(pair[0]), cells(pair[1]), agree)
+        return F.when(pair[0].isNotNull() & pair[1].isNotNull(), let(agreement, share))
+
+    return let(F.array(left, right), compared)
 
 
 def with_fingerprints(docs: DataFrame, text: str = "text", min_phrase_bytes: int = MIN_PHRASE_BYTES) -> DataFrame:
