@@ -14,7 +14,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slotrank.llm.expressions import constant
-from slotrank.llm.ragged import Ragged, byte_windows, chunks, offsets_of, readable, run_starts, utf8_bytes
+from slotrank.llm.ragged import (
+    Ragged,
+    byte_windows,
+    chunks,
+    limit_batches,
+    offsets_of,
+    readable,
+    release_memory,
+    run_starts,
+    utf8_bytes,
+)
 from slotrank.operators.joins import attach
 from slotrank.sources.staging import stage
 
@@ -65,11 +75,13 @@ def _partial_counts(batches: Iterable[pa.RecordBatch], order: int) -> Iterator[p
             if len(grams) >= _MAX_HELD_GRAMS:
                 yield pa.record_batch([grams, counts], ["gram", "count"])
                 grams = counts = nothing
+        release_memory()
     yield pa.record_batch([grams, counts], ["gram", "count"])
 
 
 def count_grams(docs: DataFrame, order: int) -> DataFrame:
     """The ``count`` of every ``gram`` in the ``text`` column. Null counts as an empty text."""
+    limit_batches(docs.sparkSession)
     texts = docs.select(readable("text").alias("text"))
     partial = texts.mapInArrow(lambda batches: _partial_counts(batches, order), "gram long, count long")
     return partial.groupBy("gram").agg(F.sum("count").alias("count"))

@@ -19,7 +19,16 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slotrank.llm.ragged import byte_windows, chunks, map_texts, readable, run_starts, utf8_bytes
+from slotrank.llm.ragged import (
+    byte_windows,
+    chunks,
+    limit_batches,
+    map_texts,
+    readable,
+    release_memory,
+    run_starts,
+    utf8_bytes,
+)
 from slotrank.llm.selection import sample_per_class
 from slotrank.sources.staging import scratch, stage
 
@@ -95,6 +104,8 @@ def _moments(sample: DataFrame, languages: list[str], grams: pd.Index, basis: np
             for rows in chunks(batch["text"], max_rows=_BATCH_ROWS):
                 kernel = (presence_matrix(batch["text"][rows], grams) @ landmarks.T * scales).astype(np.float64)
                 sums += kernel.T @ np.hstack([kernel, wanted[rows]])
+        del landmarks
+        release_memory()
         cells = np.flatnonzero(sums)
         yield pa.record_batch([cells, sums.ravel()[cells]], ["cell", "value"])
 
@@ -112,6 +123,7 @@ def fit_language_model(
     """
     usable = labelled.select("doc_id", readable("text").alias("text"), F.col("lang").cast("string"))
     usable = usable.where(F.col("lang") != UNDETERMINED)
+    limit_batches(labelled.sparkSession)
     with scratch(labelled.sparkSession):
         sample = sample_per_class(usable, "lang", max_texts_per_language, ["doc_id", "text"])
         sample = stage(sample.where(_has_letter()).drop("doc_id"), "language-sample")

@@ -4,18 +4,24 @@ A task reads its texts in chunks of a few hundred kilobytes. A text is never cut
 longest text and not the size of its partition.
 """
 
+import ctypes
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from slotrank.functions.columns import as_column
+
 CHUNK_BYTES = 2**18
 CHUNK_ROWS = 2**12
 
+BATCH_BYTES = 2**22
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 class Ragged(NamedTuple):
     """Sequence ``i`` is ``data[offsets[i]:offsets[i + 1]]``."""
@@ -78,9 +84,25 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return mixed ^ (mixed >> np.uint64(31))
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. Workers outlive their tasks, and allocators would keep each one's peak."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.pythonapi, "malloc_trim", None):
+        trim(0)
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Send texts to Python in small batches, unless the session has chosen a size.
+
+    A batch is held several times over outside the heap, where an executor has little room.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+
+
 def chunks(texts: pa.Array, max_bytes: int = CHUNK_BYTES, max_rows: int = CHUNK_ROWS) -> Iterator[slice]:
     """Consecutive ranges of rows within both limits. A text above ``max_bytes`` is a range of its own."""
-    offsets = offsets_of(pc.binary_length(texts).to_numpy())
+    offsets = offsets_of(pc.binary_length(texts).fill_null(0).to_numpy())
     start = 0
     while start < len(texts):
         fitting = int(np.searchsorted(offsets, offsets[start] + max_bytes, "right")) - 1
@@ -91,8 +113,16 @@ def chunks(texts: pa.Array, max_bytes: int = CHUNK_BYTES, max_rows: int = CHUNK_
 
 def readable(text: Column | str) -> Column:
     """A text as Python tasks expect it: empty instead of null, and with broken UTF-8 replaced by U+FFFD."""
-    column = F.col(text) if isinstance(text, str) else text
-    return F.make_valid_utf8(F.coalesce(column.cast("string"), F.lit("")))
+    return F.make_valid_utf8(F.coalesce(as_column(text).cast("string"), F.lit("")))
+
+
+def _made_readable(texts: pa.Array) -> pa.Array:
+    texts = texts.fill_null("")
+    try:
+        texts.validate(full=True)
+        return texts
+    except pa.ArrowInvalid:
+        return pa.array([raw.decode(errors="replace") for raw in texts.cast(pa.large_binary()).to_pylist()])
 
 
 def map_texts(
@@ -102,10 +132,16 @@ def map_texts(
     max_bytes: int = CHUNK_BYTES,
     max_rows: int = CHUNK_ROWS,
 ) -> Column:
-    """The column that ``kernel`` computes from ``readable`` texts, chunk by chunk."""
+    """The column that ``kernel`` computes from ``readable`` texts, chunk by chunk.
+
+    They are made readable in the task, so that a text that another Arrow function yields needs no second worker.
+    """
+    limit_batches(SparkSession.active())
 
     @F.arrow_udf(result_type)
     def by_chunk(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([kernel(texts[rows]) for rows in chunks(texts, max_bytes, max_rows)])
+        results = pa.concat_arrays([kernel(_made_readable(texts[rows])) for rows in chunks(texts, max_bytes, max_rows)])
+        release_memory()
+        return results
 
-    return by_chunk(readable(text))
+    return by_chunk(as_column(text).cast("string"))

@@ -18,13 +18,12 @@ import tokenizers
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slotrank.llm.ragged import Ragged, chunks, map_texts, offsets_of, readable, run_starts, utf8_bytes
+from slotrank.llm.ragged import BATCH_BYTES, Ragged, chunks, map_texts, offsets_of, readable, run_starts, utf8_bytes
 
 # How byte-level BPE cuts a text into pre-tokens.
 PRE_TOKEN_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
-# The larger a batch, the more of its words repeat and are merged only once.
-_BATCH_BYTES = 2**24
+_MAX_REMEMBERED_BYTES = 2**23
 _BATCH_ROWS = 2**20
 _NO_MERGE = np.iinfo(np.int32).max
 
@@ -106,50 +105,75 @@ def surviving_symbols(table: MergeTable, pre_tokens: Ragged) -> np.ndarray:
     return counts
 
 
-def _pre_tokens(words: pa.Array) -> list[list[str]]:
+def _pre_tokens(words: pa.Array) -> pa.Array:
     """Regex engines differ on recent Unicode characters, so the tokenizer's own, slower one cuts beyond Cyrillic."""
     strings = words.to_numpy(zero_copy_only=False)
     pieces = list(map(regex.compile(PRE_TOKEN_PATTERN).findall, strings))
     splitter = tokenizers.pre_tokenizers.Split(tokenizers.Regex(PRE_TOKEN_PATTERN), "isolated")
     for index in np.flatnonzero(pc.match_substring_regex(words, r"[^\x00-\x{52F}]")):
         pieces[index] = [piece for piece, _ in splitter.pre_tokenize_str(strings[index])]
-    return pieces
+    return pa.array(pieces, pa.list_(pa.large_string()))
 
 
 def _word_counts(table: MergeTable, words: pa.Array) -> np.ndarray:
-    pieces = _pre_tokens(words)
-    pre_tokens = pa.array([piece for word in pieces for piece in word], pa.large_string())
-    return Ragged(surviving_symbols(table, utf8_bytes(pre_tokens)), offsets_of(list(map(len, pieces)))).sums()
+    """Words that differ only in the punctuation around them share pre-tokens, which are merged once."""
+    pieces = pa.concat_arrays([_pre_tokens(words[rows]) for rows in chunks(words)])
+    pre_tokens = pieces.flatten().dictionary_encode()
+    distinct = pre_tokens.dictionary
+    counts = [surviving_symbols(table, utf8_bytes(distinct[rows])) for rows in chunks(distinct, max_rows=_BATCH_ROWS)]
+    by_piece = np.concatenate(counts)[pre_tokens.indices.to_numpy()]
+    return Ragged(by_piece, offsets_of(pieces.value_lengths().to_numpy())).sums()
 
 
-def _ordinary_counts(table: MergeTable, texts: pa.Array) -> np.ndarray:
-    """A blank before a visible character always starts a pre-token, so texts are cut there into reusable words."""
-    data, offsets = utf8_bytes(texts)
-    if not len(data):
-        return np.zeros(len(texts), np.int64)
+def _words(table: MergeTable, texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The texts' words, the number of them in each text, and its number of special strings.
+
+    A blank before a visible character always starts a pre-token, so texts are cut there, and at special strings.
+    """
+    parts, n_parts = texts, np.ones(len(texts), np.int64)
+    if table.special_strings:
+        lists = pc.split_pattern_regex(texts, "|".join(rf"\Q{special}\E" for special in table.special_strings))
+        parts, n_parts = lists.flatten(), lists.value_lengths().to_numpy()
+    data, offsets = utf8_bytes(parts)
     is_cut = np.zeros(len(data) + 1, bool)
     blanks = np.flatnonzero(data[:-1] == ord(" "))
     is_cut[blanks] = ~_MAY_BEGIN_SPACE[data[blanks + 1]]
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
-    words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data)).dictionary_encode()
-    distinct = words.dictionary
-    by_word = np.concatenate([_word_counts(table, distinct[rows]) for rows in chunks(distinct, max_rows=_BATCH_ROWS)])
-    return Ragged(by_word[words.indices.to_numpy()], np.searchsorted(cuts, offsets)).sums()
+    words = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts.astype(np.int32)), pa.py_buffer(data))
+    return words, np.diff(np.searchsorted(cuts, offsets[offsets_of(n_parts)])), n_parts - 1
+
+
+class TokenCounter:
+    """Counts the batches of one task, and remembers a bounded number of words so as to merge each only once."""
+
+    def __init__(self, table: MergeTable):
+        self._table = table
+        self._words, self._counts = pa.array([], pa.string()), np.empty(0, np.int64)
 
+    def __call__(self, texts: pa.Array) -> pa.Array:
+        """The token count of each non-null text."""
+        words, n_words, n_special = _words(self._table, texts)
+        encoded = words.dictionary_encode()
+        by_place = self._look_up(encoded.dictionary)[encoded.indices.to_numpy()]
+        return pa.array(Ragged(by_place, offsets_of(n_words)).sums() + n_special)
 
-def count_batch(table: MergeTable, texts: pa.Array) -> np.ndarray:
-    """The token count of each non-null text. A special string is one token and separates the text around it."""
-    if not table.special_strings:
-        return _ordinary_counts(table, texts)
-    parts = pc.split_pattern_regex(texts, "|".join(rf"\Q{special}\E" for special in table.special_strings))
-    between = Ragged(_ordinary_counts(table, parts.flatten()), offsets_of(parts.value_lengths().to_numpy()))
-    return between.sums() + between.lengths - 1
+    def _look_up(self, distinct: pa.Array) -> np.ndarray:
+        counts = np.zeros(len(distinct), np.int64)
+        places = pc.index_in(self._words, distinct).fill_null(-1).to_numpy()
+        counts[places[places >= 0]] = self._counts[places >= 0]
+        if (is_new := counts == 0).any():
+            new_words = distinct.filter(is_new)
+            counts[is_new] = _word_counts(self._table, new_words)
+            if self._words.nbytes < _MAX_REMEMBERED_BYTES:
+                self._words = pa.concat_arrays([self._words, new_words])
+                self._counts = np.append(self._counts, counts[is_new])
+        return counts
 
 
 def token_count(text: Column | str, table: MergeTable) -> Column:
     """The number of tokens in the whole text, without begin or end tokens; 0 for a null or empty text."""
-    return map_texts(text, lambda texts: pa.array(count_batch(table, texts)), "long", _BATCH_BYTES, _BATCH_ROWS)
+    return map_texts(text, TokenCounter(table), "long", BATCH_BYTES, _BATCH_ROWS)
 
 
 def with_token_counts(docs: DataFrame, table: MergeTable, text: str = "text") -> DataFrame:

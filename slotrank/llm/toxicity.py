@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slotrank.llm.calibrated_trees import CalibratedTrees, TreeSettings, fit_calibrated_trees
-from slotrank.llm.ragged import chunks, map_texts, readable
+from slotrank.llm.ragged import chunks, limit_batches, map_texts, readable, release_memory
 from slotrank.llm.selection import sample_per_class
 from slotrank.llm.toxicity_features import FEATURE_NAMES, TIERS, Lexicon, count_terms, features, toxic_share
 from slotrank.sources.staging import scratch, stage
@@ -35,6 +35,7 @@ def _labelled_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.Arr
     for batch in batches:
         for rows in chunks(batch["text"], _CHUNK_BYTES):
             yield batch["text"][rows], batch["toxic"][rows].to_numpy()
+        release_memory()
 
 
 def _training_sample(docs: DataFrame, labels: DataFrame, max_texts: int) -> DataFrame:
@@ -91,6 +92,7 @@ def fit_toxicity_model(
     ``labels`` has ``doc_id`` and ``toxic`` (0 or 1). Null ids and labels are ignored. Copies of a text count once,
     and as toxic if any label says so. Without a toxic example the model scores everything 0.
     """
+    limit_batches(docs.sparkSession)
     with scratch(docs.sparkSession):
         sample = stage(_training_sample(docs, labels, max_training_texts), "toxicity-sample")
         lexicon = _learn_lexicon(sample, max_lexicon_terms)

@@ -9,10 +9,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from slotrank.llm import queries
+from slotrank.llm import queries, token_counts
 from slotrank.llm.ragged import chunks
-from slotrank.llm.token_counts import count_batch, load_merge_table, with_token_counts
-from tests.llm.support import documents, in_any_order, odd_rows, sample_rows, with_clashing_columns
+from slotrank.llm.token_counts import TokenCounter, load_merge_table, with_token_counts
+from tests.llm.support import documents, in_any_order, odd_rows, prose, sample_rows, with_clashing_columns
 from tests.support import final_plan
 
 PIECES = [" ", "  ", "\n", "\t", "\x1c", "\x85", "\xa0", "\u2003", "\u3000", "\u180e", "\x00", "'s", "'ll", "'", "a"]
@@ -33,12 +33,26 @@ def library_count():
 @settings(deadline=None, database=None, max_examples=300)
 @given(st.lists(st.text() | st.lists(st.sampled_from(PIECES), max_size=20).map("".join), min_size=1, max_size=5))
 def test_counts_equal_the_library_on_any_text(table, library_count, texts):
-    assert count_batch(table, pa.array(texts)).tolist() == [library_count(text) for text in texts]
+    assert TokenCounter(table)(pa.array(texts)).tolist() == [library_count(text) for text in texts]
 
 
 def test_overlapping_pairs_in_runs_merge_from_the_left(table, library_count):
     texts = [unit * length for unit in ("a", " ", "=", "ab", "0") for length in (*range(1, 40), 50_001)]
-    assert count_batch(table, pa.array(texts)).tolist() == [library_count(text) for text in texts]
+    assert TokenCounter(table)(pa.array(texts)).tolist() == [library_count(text) for text in texts]
+
+
+@pytest.mark.parametrize("memory", [0, 2000, 2**23])
+def test_remembered_words_do_not_change_later_batches(table, library_count, monkeypatch, memory):
+    monkeypatch.setattr(token_counts, "_MAX_REMEMBERED_BYTES", memory)
+    counter = TokenCounter(table)
+    for text in [*map(prose, range(10)), "", prose(0)]:
+        assert counter(pa.array([text])).tolist() == [library_count(text)]
+
+
+def test_broken_utf8_counts_as_the_replacement_character(spark, table, library_count):
+    # Deliberately corrupted text, made up for this test.
+    counted = with_token_counts(spark.sql("SELECT string(X'61FF62') AS text"), table)
+    assert counted.select("n_bytes", "n_tokens").first() == (5, library_count("a\ufffdb"))
 
 
 def test_odd_rows_are_counted_whole(spark, table, library_count):
