@@ -4,7 +4,8 @@
 2. Frequent n-grams would be hot keys, so a bounded number of them are sent to the tasks, which sum their costs in
    place. All other n-grams of a document are joined with the cost table. Costs are integers, so a perplexity does
    not depend on where that line is drawn or on the partitioning.
-3. A quantile of each language's perplexities sets that language's threshold.
+3. A quantile of each language's perplexities sets that language's threshold. The model knows a much-copied text by
+   heart, so copies and near copies share one vote; otherwise they would pull the threshold below all clean texts.
 
 Texts are scanned and never shuffled.
 """
@@ -17,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from slotrank.llm.families import family_keys
 from slotrank.llm.kneser_ney import NgramModel, count_grams, text_grams, with_probabilities
 from slotrank.llm.ragged import Ragged, map_texts, run_starts
 from slotrank.llm.selection import DOCUMENT_KEY, key_table, text_digest, without_documents
@@ -35,7 +37,7 @@ _MIN_HOT_COUNT = 16
 # Quantiles are exact over log-perplexities of this many decimals, which keeps their state small at any size.
 _QUANTILE_DECIMALS = 3
 
-_TALLY_TYPE = "struct<n_symbols: long, hot_cost: long, cold: array<struct<gram: long, count: long>>>"
+_TALLY_TYPE = "struct<family: long, n_symbols: long, hot_cost: long, cold: array<struct<gram: long, count: long>>>"
 
 
 class _HotGrams(NamedTuple):
@@ -55,7 +57,7 @@ def _hot_grams(costs: DataFrame, max_grams: int) -> _HotGrams:
 
 
 def _tally(texts: pa.Array, order: int, hot: _HotGrams) -> pa.Array:
-    """For each text, its number of predicted symbols, the cost of its hot n-grams and the counts of the others."""
+    """For each text, its family, its number of symbols, the cost of its hot n-grams and the counts of the others."""
     grams = text_grams(texts, order)
     found = hot.grams.get_indexer(grams.data)
     places = np.flatnonzero(found < 0)
@@ -64,14 +66,14 @@ def _tally(texts: pa.Array, order: int, hot: _HotGrams) -> pa.Array:
     firsts = np.flatnonzero(run_starts(owners) | run_starts(cold))
     entries = pa.StructArray.from_arrays([cold[firsts], np.diff(firsts, append=len(cold))], ["gram", "count"])
     by_text = pa.ListArray.from_arrays(np.searchsorted(owners[firsts], np.arange(len(texts) + 1)), entries)
-    columns = [grams.lengths, Ragged(hot.costs[found], grams.offsets).sums(), by_text]
-    return pa.StructArray.from_arrays(columns, ["n_symbols", "hot_cost", "cold"])
+    columns = [family_keys(texts), grams.lengths, Ragged(hot.costs[found], grams.offsets).sums(), by_text]
+    return pa.StructArray.from_arrays(columns, ["family", "n_symbols", "hot_cost", "cold"])
 
 
 def perplexities(docs: DataFrame, model: NgramModel, max_hot_grams: int = MAX_HOT_GRAMS) -> DataFrame:
-    """For each row of ``docs``: ``doc_id``, ``text_digest``, ``lang``, ``n_bytes`` and the ``perplexity`` per byte.
+    """For each row of ``docs``: ``doc_id``, ``text_digest``, ``lang``, ``family``, ``n_bytes`` and ``perplexity``.
 
-    The end of the text is predicted too. Null and empty texts have no perplexity.
+    The perplexity is per byte, and the end of the text is predicted too. Null and empty texts have none.
     """
     cost = F.round(-F.log("probability") * _UNITS_PER_NAT).cast("long")
     costs = with_probabilities(count_grams(docs, model.order), model).select("gram", "count", cost.alias("cost"))
@@ -92,16 +94,18 @@ def perplexities(docs: DataFrame, model: NgramModel, max_hot_grams: int = MAX_HO
     return attach(tallies.drop("cold"), cold_costs, ["row"], {"cold_cost": 0}).select(
         *DOCUMENT_KEY,
         "lang",
+        "family",
         (n_symbols - 1).alias("n_bytes"),
         F.when(n_symbols > 1, F.exp(nats / n_symbols)).alias("perplexity"),
     )
 
 
 def language_quantiles(scored: DataFrame, quantile: float = QUANTILE) -> DataFrame:
-    """Per ``lang``, the ``lang_quantile`` of the perplexities of all its distinct texts."""
-    level = F.ceil(F.log("perplexity") * 10**_QUANTILE_DECIMALS).alias("level")
+    """Per ``lang``, the ``lang_quantile`` over all its families, each with the geometric mean of its perplexities."""
+    level = F.ceil(F.log("perplexity") * 10**_QUANTILE_DECIMALS)
+    families = scored.groupBy("lang", "family").agg(F.ceil(F.avg(level)).alias("level"))
     value = F.exp(F.percentile("level", quantile) / 10**_QUANTILE_DECIMALS)
-    return scored.select("lang", "text_digest", level).distinct().groupBy("lang").agg(value.alias("lang_quantile"))
+    return families.groupBy("lang").agg(value.alias("lang_quantile"))
 
 
 def judge_quality(
@@ -119,13 +123,13 @@ def judge_quality(
     nothing; a tolerance of 1 without allowance keeps a fixed share instead. A tie with the threshold is kept.
 
     Null and empty texts are rejected, and a null language is a group of its own. Texts are scored whole. Repeated
-    rows, and rows with a null or shared id, each get their own row, but copies count once in the quantiles. Other
+    rows, and rows with a null or shared id, each get their own row, but a family counts once in the quantiles. Other
     columns are ignored, and an empty table gives an empty result.
     """
     scored = stage(perplexities(docs, model, max_hot_grams), "perplexities")
     threshold = tolerance * F.col("lang_quantile") * F.exp(allowance_nats / (F.col("n_bytes") + 1))
     judged = attach(scored, language_quantiles(scored, quantile), ["lang"]).withColumn("threshold", threshold)
-    return judged.withColumn("keep", F.coalesce(F.col("perplexity") <= F.col("threshold"), F.lit(False)))
+    return judged.withColumn("keep", F.coalesce(F.col("perplexity") <= F.col("threshold"), F.lit(False))).drop("family")
 
 
 def trusted_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:

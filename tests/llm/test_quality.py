@@ -74,7 +74,7 @@ def test_probabilities_sum_to_one_after_seen_and_unseen_contexts(spark, model):
 
 def test_each_language_has_its_own_quantile_and_copies_count_once(spark):
     rows = [("aa", key, value) for key, value in enumerate([2.0, 4.0, 90.0, None])] + [("aa", 2, 90.0)] * 9
-    scored = spark.createDataFrame([*rows, ("bb", 5, 30.0), (None, 6, 7.0)], ["lang", "text_digest", "perplexity"])
+    scored = spark.createDataFrame([*rows, ("bb", 5, 30.0), (None, 6, 7.0)], ["lang", "family", "perplexity"])
     assert dict(language_quantiles(scored).collect()) == pytest.approx({"aa": 4, "bb": 30, None: 7}, rel=2e-3)
 
 
@@ -89,6 +89,15 @@ def test_junk_and_empty_texts_go_while_other_odd_rows_stay(spark, model):
     assert gone == {junk[0][:2], junk[1][:2], (9001, None), (9002, ""), (None, None)}
 
 
+def test_a_third_of_all_rows_as_near_copies_does_not_set_the_threshold(spark):
+    clean = [(key, prose(key, 300, lang), lang) for key, lang in enumerate(["aa", "bb", "bb", "bb"] * 50)]
+    copies = [(key, f"{prose(999, 300)} {prose(key, 2)}", "aa") for key in range(1000, 1100)]
+    # Deliberately corrupted text, made up for this test.
+    junk = [(2000, prose(2000, 300).replace(" ", "### "), "aa")]
+    judged = judge_quality(documents(spark, clean + copies + junk), fit_kneser_ney(documents(spark, clean + copies)))
+    assert [row.doc_id for row in judged.where("NOT keep").collect()] == [2000]
+
+
 def test_empty_tables(spark, model):
     assert judge_quality(documents(spark, []), model).collect() == []
     untrained = judge_quality(documents(spark, [(1, "some text"), (2, "###")]), fit_kneser_ney(documents(spark, [])))
