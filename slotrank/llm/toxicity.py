@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slotrank.llm.calibrated_trees import CalibratedTrees, TreeSettings, fit_calibrated_trees
+from slotrank.llm.families import one_per_family
 from slotrank.llm.ragged import chunks, limit_batches, map_texts, readable, release_memory
 from slotrank.llm.selection import sample_per_class
 from slotrank.llm.toxicity_features import FEATURE_NAMES, TIERS, Lexicon, count_terms, features, toxic_share
@@ -90,11 +91,12 @@ def fit_toxicity_model(
     """Learn from at most ``max_training_texts`` whole texts of ``docs`` (doc_id, text), drawn by hash.
 
     ``labels`` has ``doc_id`` and ``toxic`` (0 or 1). Null ids and labels are ignored. Copies of a text count once,
-    and as toxic if any label says so. Without a toxic example the model scores everything 0.
+    and as toxic if any label says so. Near copies with one label count once too, or every word of a much-copied toxic
+    text would be learned as an insult. Without a toxic example the model scores everything 0.
     """
     limit_batches(docs.sparkSession)
     with scratch(docs.sparkSession):
-        sample = stage(_training_sample(docs, labels, max_training_texts), "toxicity-sample")
+        sample = one_per_family(stage(_training_sample(docs, labels, max_training_texts), "toxicity-sample"), "toxic")
         lexicon = _learn_lexicon(sample, max_lexicon_terms)
         rows = _labelled_features(sample, lexicon, max_training_texts)
     return ToxicityModel(lexicon, fit_calibrated_trees(rows[:, 1:], rows[:, 0], settings))
