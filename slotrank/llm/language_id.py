@@ -40,6 +40,8 @@ _LANDMARK_CHARS = 1000
 _BATCH_ROWS = 128
 # Regression outputs lie near 1 for a text's language and near 0 otherwise; this scales them for the softmax.
 _SHARPNESS = 10.0
+# A text that is like no learned language scores at most one in this many, which is below ``MIN_SCORE``.
+_MIN_RIVALS = 5
 _LETTERS_ONLY = np.array([byte if byte >= 0x80 or chr(byte).isalpha() else ord(" ") for byte in range(256)], np.uint8)
 
 
@@ -141,8 +143,9 @@ def fit_language_model(
 def _identify_batch(model: LanguageModel, texts: pa.Array) -> pa.Array:
     outputs = (presence_matrix(texts, model.grams) @ model.weights).astype(np.float64)
     odds = np.exp(_SHARPNESS * outputs)
-    # The 1 stands for an unknown language, whose texts have all outputs near 0.
-    chances = np.column_stack([np.zeros(len(texts)), odds / (1 + odds.sum(axis=1, keepdims=True))])
+    # Unknown languages compete too, each with an output of 0.
+    n_unknown = max(1, _MIN_RIVALS - len(model.languages))
+    chances = np.column_stack([np.zeros(len(texts)), odds / (n_unknown + odds.sum(axis=1, keepdims=True))])
     chances[~np.array(pc.match_substring_regex(texts, r"\pL"))] = 0
     names = pa.array([UNDETERMINED, *model.languages]).take(chances.argmax(axis=1))
     return pa.StructArray.from_arrays([names, chances.max(axis=1).round(4)], ["lang_pred", "score"])

@@ -65,6 +65,21 @@ def test_odd_rows(spark, model):
     assert [row.doc_id for row in keep_known_languages(docs, model, ["cc"]).collect()] == [1]
 
 
+@pytest.mark.parametrize("languages", [["aa"], ["aa", "bb"]])
+def test_an_unknown_language_is_rejected_however_few_are_known(spark, languages):
+    rows = [(key, prose(key, lang=lang), lang) for key, lang in enumerate(languages * 20)]
+    docs = documents(spark, [(1, prose(101)), (2, prose(102, lang="cc")), (3, prose(103, 4))])
+    kept = keep_known_languages(docs, fit_language_model(documents(spark, rows)))
+    assert [row.doc_id for row in kept.collect()] == [1, 3]
+
+
+def test_a_language_that_is_mostly_near_copies_is_still_recognised(spark):
+    rows = [(key, prose(key, lang=lang), lang) for key, lang in enumerate(["aa", "cc"] * 300 + ["bb"] * 10)]
+    copies = [(key, f"{prose(0, 60, 'bb')} {prose(key, 1, 'bb')}", "bb") for key in range(1000, 1300)]
+    unseen = documents(spark, [(key, prose(key, 30, "bb")) for key in range(2000, 2030)])
+    assert keep_known_languages(unseen, fit_language_model(documents(spark, rows + copies), 100), ["bb"]).count() == 30
+
+
 def test_empty_tables(spark, model):
     assert with_language(documents(spark, []), model).collect() == []
     docs, untaught = documents(spark, [(1, "text"), (2, "12")]), fit_language_model(documents(spark, []))
