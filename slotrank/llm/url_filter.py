@@ -74,8 +74,10 @@ def _events(urls: DataFrame, rules: DataFrame, n_shards: int) -> DataFrame:
     by_shard = [max(1, math.ceil(n_lanes * sizes.get(shard, 0) / total)) for shard in range(n_shards)]
     lanes = constant(by_shard, "array<int>")[F.col("shard")]
 
+    # The partition's number parts even equal rows, and is the same when a lost task is repeated.
+    spread = F.xxhash64(F.col("page").cast("string"), F.spark_partition_id())
     points = urls.withColumn("shard", _shard(n_shards)).withColumns(
-        {"lane": F.pmod("spread", lanes).cast("int"), "step": F.lit(_URL)}
+        {"lane": F.pmod(spread, lanes).cast("int"), "step": F.lit(_URL)}
     )
     shards = F.when(F.col("n_labels") > 1, F.array(_shard(n_shards))).otherwise(indices(F.lit(n_shards)))
     ends = (
@@ -83,7 +85,7 @@ def _events(urls: DataFrame, rules: DataFrame, n_shards: int) -> DataFrame:
         .withColumn("lane", F.explode(indices(lanes)))
         .withColumn("step", F.explode(F.lit([_PUSH, _POP])))
     )
-    return points.drop("spread").unionByName(ends, allowMissingColumns=True)
+    return points.unionByName(ends, allowMissingColumns=True)
 
 
 def _sweep_key(prefix: Column) -> Column:
@@ -146,7 +148,7 @@ def judge_urls(
         F.struct(*carried).alias("page"),
         ascii_lower(F.regexp_extract(address, _URL_PARTS, 1)).alias("host"),
         F.regexp_extract(address, _URL_PARTS, 2).alias("path"),
-    ).withColumns({"host_key": host_key(F.col("host")), "spread": F.xxhash64(F.col("page").cast("string"))})
+    ).withColumn("host_key", host_key(F.col("host")))
 
     n_shards = min(_MAX_SHARDS, max(1, math.ceil(n_rules / rules_per_shard)))
     fitting = _sweep_paths(_sweep_hosts(_events(urls, canonical, n_shards)))

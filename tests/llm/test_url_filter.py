@@ -69,8 +69,9 @@ def test_a_rule_host_too_deep_for_the_stack_is_refused(spark):
         assert_exact(spark, [], [("block", f"{'w.' * 62}net", "/")])
 
 
-def test_one_hot_address_is_spread_over_the_tasks(spark):
-    pages = spark.range(8000).select(F.col("id").alias("page_id"), F.lit("http://a.example.net/en/").alias("url"))
+@pytest.mark.parametrize("page_id", ["id", "7"])
+def test_one_hot_address_is_spread_over_the_tasks_even_in_equal_rows(spark, page_id):
+    pages = spark.range(8000, numPartitions=80).selectExpr(f"{page_id} AS page_id", "'http://a.example.net/en/' AS url")
     settings = {"spark.sql.shuffle.partitions": "16", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
     with spark_settings(spark, settings):
         judged = judge_urls(pages, rule_table(spark, queries.URL_RULES))
