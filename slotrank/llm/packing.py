@@ -86,6 +86,16 @@ def _pack_shard(pieces: pa.Table, capacity: int, max_per_source: int | None) ->
     return pieces.drop_columns("shard").append_column("sequence_id", ids).append_column("sequence_offset", offsets)
 
 
+def _numbered_copies(counted: DataFrame, block_rows: int, partitions: int) -> DataFrame:
+    """Each row ``count`` times, with a ``copy`` number. All tasks share those of a much-repeated row, in blocks."""
+    count, first = F.col("count"), F.col("first_copy")
+    few = counted.where(count <= block_rows).withColumn("first_copy", F.lit(1))
+    block_starts = F.explode(F.sequence(F.lit(1), count, F.lit(block_rows)))
+    many = counted.where(count > block_rows).withColumn("first_copy", block_starts)
+    blocks = few.unionByName(many.repartition(partitions, *many.columns))
+    return blocks.withColumn("copy", F.explode(F.sequence(first, F.least(first + block_rows - 1, count))))
+
+
 def pack_documents(
     sized: DataFrame, capacity: int = SEQUENCE_TOKENS, max_per_source: int | None = 1, shard_pieces: int = SHARD_PIECES
 ) -> DataFrame:
@@ -103,9 +113,10 @@ def pack_documents(
         raise ValueError("capacity, max_per_source and shard_pieces must be positive")
     total, start = F.greatest(F.col("n_tokens").cast("long"), F.lit(0)), F.col("token_start")
     distinct = stage(sized.groupBy("doc_id", "source", "cluster", total.alias("total")).count(), "document-sizes")
+    partitions = int(sized.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     starts = F.sequence(F.lit(0), F.greatest(F.col("total") - 1, F.lit(0)), F.lit(capacity))
     pieces = (
-        distinct.withColumn("copy", F.explode(F.sequence(F.lit(1), "count")))
+        _numbered_copies(distinct, shard_pieces, partitions)
         .withColumn("token_start", F.explode(starts))
         .withColumn("piece", (start / capacity).cast("int"))
         .withColumn("n_tokens", F.least(F.col("total") - start, F.lit(capacity)))
@@ -115,6 +126,5 @@ def pack_documents(
     dealt = pieces.select("doc_id", "source", "cluster", "piece", "token_start", "n_tokens", shard.alias("shard"))
     result_type = dealt.drop("shard").schema.toNullable().add("sequence_id", "long").add("sequence_offset", "long")
     # Packing takes long for so few bytes, so the shards must not be coalesced by their size.
-    partitions = int(sized.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     shards = dealt.repartition(partitions, "shard").groupBy("shard")
     return shards.applyInArrow(lambda table: _pack_shard(table, capacity, max_per_source), result_type)

@@ -69,6 +69,14 @@ def test_a_hot_source_and_a_large_cluster_spread_over_even_shards(spark):
     assert in_any_order(reshuffled.collect()) == in_any_order(pieces)
 
 
+def test_a_row_that_is_repeated_beyond_a_shard_keeps_every_copy(spark):
+    rows = [(7, 30, None, None)] * 1001 + [(8, 5, None, None)] * 100
+    pieces = pack_documents(sized(spark, rows), 100, shard_pieces=100).collect()
+    assert Counter(piece.doc_id for piece in pieces) == {7: 1001, 8: 100}
+    assert assert_valid(pieces, 100) > 0.85
+    assert max(Counter(piece.sequence_id >> 32 for piece in pieces).values()) < 130
+
+
 def test_odd_rows(spark):
     rows = [(1, 0, "a", 1), (2, None, "a", 2), *[(3, 4, None, None)] * 2, (None, 2, "a", 3), (4, 20, "a", 4)]
     pieces = pack_documents(with_clashing_columns(sized(spark, rows)), 10).collect()
