@@ -7,8 +7,6 @@ from pyspark.sql import functions as F
 
 from slotrank.schema import SESSION_KEY
 
-PRICE_QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9, "p99": 0.99}
-
 # A frequent-items sketch that tracks m items misjudges a count by at most this many times (all slots) / m.
 _FREQUENT_ITEMS_ERROR = 3.5
 _MERGE_FAN_IN = 32
@@ -24,18 +22,6 @@ def item_reach(slots: DataFrame, precision: int = 13) -> DataFrame:
     return slots.groupBy(F.col("impression").alias("item_id")).agg(*estimates)
 
 
-def price_quantiles(slots: DataFrame, by: str = "city", rank_error: float = 0.001) -> DataFrame:
-    """The exact number and range of the displayed prices per group, and their estimated quantiles."""
-    estimates = F.percentile_approx("price", list(PRICE_QUANTILES.values()), math.ceil(1 / rank_error))
-    priced = slots.groupBy(by).agg(
-        F.count("price").alias("n_prices"),
-        F.min("price").alias("min_price"),
-        F.max("price").alias("max_price"),
-        *[estimates[index].alias(name) for index, name in enumerate(PRICE_QUANTILES)],
-    )
-    return priced.where(F.col("n_prices") > 0)
-
-
 def most_shown_items(slots: DataFrame, min_share: float = 0.001) -> DataFrame:
     """Every item that fills at least ``min_share`` of all slots, and none that fills less than half of that.
 

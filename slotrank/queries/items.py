@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from slotrank.functions.actions import has_reference, is_clickout
-from slotrank.operators import candidates, items, sessions, sketches
+from slotrank.operators import candidates, items, quantiles, sessions, sketches
 from slotrank.operators.log import clicks
 from slotrank.queries.reading import read_item_actions, read_log
 from slotrank.sources.inputs import Inputs
@@ -48,8 +48,8 @@ def approx_item_reach(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_city_price_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    """The estimated spread of displayed prices in each city, as a yardstick for cheap and dear."""
-    return sketches.price_quantiles(candidates.shown_slots(Inputs(spark, folder).actions()))
+    """The spread of displayed prices in each city, as a yardstick for cheap and dear."""
+    return quantiles.price_quantiles(candidates.shown_slots(Inputs(spark, folder).actions()))
 
 
 def approx_most_shown_items(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,7 +6,7 @@ from collections import Counter
 
 import pytest
 
-from slotrank.operators import sketches
+from slotrank.operators import quantiles, sketches
 from slotrank.operators.sampling import is_sampled, sample_actions
 from slotrank.queries import items, logs
 from slotrank.schema import ACTION_COLUMNS
@@ -80,12 +80,29 @@ def test_price_quantiles_are_prices_of_nearly_the_right_rank(spark, tables):
     for city, prices in (row.values() for row in exact):
         row, n = found[city], len(prices)
         assert (row["n_prices"], row["min_price"], row["max_price"]) == (n, prices[0], prices[-1])
-        for name, q in sketches.PRICE_QUANTILES.items():
+        for name, q in quantiles.PRICE_QUANTILES.items():
             assert row[name] in prices
             assert bisect_left(prices, row[name]) <= (q + 0.005) * n + 1
             assert bisect_right(prices, row[name]) >= (q - 0.005) * n - 1
 
 
+def test_price_quantiles_are_exact_for_a_busy_city_with_widely_spread_prices(spark):
+    city = "CASE WHEN id % 3 = 0 THEN 'busy' WHEN id = 1 THEN 'single' WHEN id = 2 THEN 'unpriced' ELSE 'even' END"
+    price = "CASE WHEN id % 3 = 0 THEN int(id * id % 999999937) WHEN id <> 2 THEN int(id % 10) END"
+    slots = spark.range(60_000, numPartitions=7).selectExpr(f"{city} AS city", f"{price} AS price")
+    priced = [row for row in slots.collect() if row.price is not None]
+    expected = []
+    for name in ("busy", "even", "single"):
+        prices = sorted(row.price for row in priced if row.city == name)
+        at_percents = [prices[math.ceil(percent * len(prices) / 100) - 1] for percent in (10, 50, 90, 99)]
+        expected.append((name, len(prices), prices[0], prices[-1], *at_percents))
+    assert sorted(map(tuple, quantiles.price_quantiles(slots).collect())) == expected
+
+
+def test_price_quantiles_read_each_action_table_once(spark, small_tables):
+    assert final_plan(items.approx_city_price_quantiles(spark, small_tables)).count("Scan parquet") == 2
+
+
 def assert_heavy_hitters(found, exact, min_share):
     total = sum(exact.values())
     assert {row["item_id"] for row in found} >= {item for item, n in exact.items() if n >= min_share * total}
