@@ -6,7 +6,6 @@ the distinct fingerprints, and their connected components are the groups.
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +13,7 @@ from slotrank.llm.components import connected_components
 from slotrank.llm.gray_index import MAX_GROUP_ROWS, spanning_links
 from slotrank.llm.ragged import Ragged, map_texts, offsets_of, utf8_bytes
 from slotrank.llm.selection import DOCUMENT_KEY, only_documents, text_digest, without_documents
+from slotrank.llm.slice_hashes import xxh64_of_slices
 from slotrank.operators.joins import attach
 from slotrank.sources.staging import stage
 
@@ -41,9 +41,7 @@ def _shingle_hashes(texts: pa.Array, shingle_words: int) -> Ragged:
     offsets = offsets_of(n_shingles)
     firsts = np.arange(offsets[-1]) + np.repeat(first_words[:-1] - offsets[:-1], n_shingles)
     ends = word_starts[firsts + np.repeat(np.minimum(n_words, shingle_words), n_shingles)] - 1
-    buffer, digest = line.tobytes(), xxhash.xxh64_intdigest
-    hashes = [digest(buffer[start:end], HASH_SEED) for start, end in zip(word_starts[firsts].tolist(), ends.tolist())]
-    return Ragged(np.array(hashes, "<u8"), offsets)
+    return Ragged(xxh64_of_slices(line, word_starts[firsts], ends, HASH_SEED), offsets)
 
 
 def _majority_bits(hashes: Ragged) -> np.ndarray:
