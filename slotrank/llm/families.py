@@ -1,7 +1,8 @@
-"""A cheap key that near copies of a text mostly share, so that a large group of them gets one vote in an estimate.
+"""Families of near copies, so that a large group of them gets one vote in an estimate.
 
-The key is a band of two MinHashes over all passages of a few words. It only weighs what models learn from;
-``simhash`` decides which documents are duplicates.
+Texts are compared by bands of MinHashes over all passages of a few words. ``with_families`` joins all texts that
+share any of many bands; ``one_per_family`` thins a training set by a few cheap keys. Families only weigh what is
+learned from a corpus; ``simhash`` decides which documents are duplicates.
 """
 
 import numpy as np
@@ -9,25 +10,63 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from slotrank.llm.components import connected_components
 from slotrank.llm.ragged import byte_windows, map_texts, scramble, utf8_bytes
 from slotrank.llm.selection import key_table, text_digest
+from slotrank.operators.joins import attach, match
 
 PASSAGE_BYTES = 28
+# Texts with similarity 0.8 share no band once in 300,000 times; those with 0.1 share one once in 400 times.
+N_BANDS = 24
+BAND_HASHES = 4
 
 # A near copy that keeps a key of its own in one band is nearly always caught by another.
 _BANDS = ("first", "second", "third")
 
 
-def family_keys(texts: pa.Array, band: int = 0) -> pa.Array:
-    """A long for each non-null text. Two texts that share a fraction s of their passages agree with chance s * s."""
-    factors = scramble(np.arange(4 * band, 4 * band + 4, dtype=np.uint64)) | np.uint64(1)
+def _passages(texts: pa.Array, factors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of the passage at each byte, and alternately where each text's passages start and end."""
     padded = utf8_bytes(texts, after=bytes(PASSAGE_BYTES))
     passages = byte_windows(padded.data, PASSAGE_BYTES // 4).view(np.uint64)
     for covered, factor in zip((PASSAGE_BYTES // 4, PASSAGE_BYTES // 2), factors):
         passages = passages[:-covered] * factor + passages[covered:]
     starts = padded.offsets[:-1]
     ends = np.maximum(padded.offsets[1:] - 2 * PASSAGE_BYTES, starts) + 1
-    bounds = np.column_stack([starts, ends]).ravel()
+    return passages, np.column_stack([starts, ends]).ravel()
+
+
+def band_keys(texts: pa.Array) -> pa.Array:
+    """``N_BANDS`` longs for each non-null text. At similarity s, texts agree in each with chance s ** BAND_HASHES."""
+    factors = scramble(np.arange(2 + N_BANDS * BAND_HASHES, dtype=np.uint64)) | np.uint64(1)
+    passages, bounds = _passages(texts, factors[:2])
+    # Vector instructions multiply and compare half words several times as fast.
+    passages = scramble(passages).astype(np.uint32)
+    permuted = np.empty_like(passages)
+    keys = np.tile(np.arange(N_BANDS, dtype=np.uint64) << np.uint64(32), (len(texts), 1))
+    for place, factor in enumerate(factors[2:].astype(np.uint32)):
+        least = np.minimum.reduceat(np.multiply(passages, factor, out=permuted), bounds)[::2]
+        keys[:, place // BAND_HASHES] = scramble(keys[:, place // BAND_HASHES] ^ least)
+    return pa.ListArray.from_arrays(np.arange(len(texts) + 1) * N_BANDS, keys.ravel().view(np.int64))
+
+
+def with_families(rows: DataFrame) -> DataFrame:
+    """Replace ``bands``, the ``band_keys``, by ``family``: the least ``text_digest`` that shared bands lead to.
+
+    Each text is linked to the least one of each of its bands, so a large family is never paired or gathered. Every
+    row stays. ``rows`` is read three times, so it should be staged.
+    """
+    members = rows.select("text_digest", F.explode("bands").alias("band"))
+    ends = members.groupBy("band").agg(F.min("text_digest").alias("least"), F.max("text_digest").alias("greatest"))
+    shared = ends.where(F.col("least") != F.col("greatest")).drop("greatest")
+    roots = connected_components(match(members, shared, ["band"]).select("text_digest", "least"))
+    rooted = attach(rows.drop("bands"), roots.toDF("text_digest", "family"), ["text_digest"])
+    return rooted.withColumn("family", F.coalesce("family", "text_digest"))
+
+
+def family_keys(texts: pa.Array, band: int = 0) -> pa.Array:
+    """A long for each non-null text. Two texts that share a fraction s of their passages agree with chance s * s."""
+    factors = scramble(np.arange(4 * band, 4 * band + 4, dtype=np.uint64)) | np.uint64(1)
+    passages, bounds = _passages(texts, factors[:2])
     one, other = (np.minimum.reduceat(passages * factor, bounds)[::2] for factor in factors[2:])
     return pa.array((scramble(one) ^ other).view(np.int64))
 

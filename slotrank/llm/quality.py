@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slotrank.llm.families import family_keys
+from slotrank.llm.families import band_keys, with_families
 from slotrank.llm.kneser_ney import NgramModel, count_grams, text_grams, with_probabilities
 from slotrank.llm.ragged import Ragged, map_texts, run_starts
 from slotrank.llm.selection import DOCUMENT_KEY, key_table, text_digest, without_documents
@@ -37,7 +37,7 @@ _MIN_HOT_COUNT = 16
 # Quantiles are exact over log-perplexities of this many decimals, which keeps their state small at any size.
 _QUANTILE_DECIMALS = 3
 
-_TALLY_TYPE = "struct<family: long, n_symbols: long, hot_cost: long, cold: array<struct<gram: long, count: long>>>"
+_TALLY_TYPE = "bands array<long>, n_symbols long, hot_cost long, cold array<struct<gram: long, count: long>>"
 
 
 class _HotGrams(NamedTuple):
@@ -57,7 +57,7 @@ def _hot_grams(costs: DataFrame, max_grams: int) -> _HotGrams:
 
 
 def _tally(texts: pa.Array, order: int, hot: _HotGrams) -> pa.Array:
-    """For each text, its family, its number of symbols, the cost of its hot n-grams and the counts of the others."""
+    """For each text, its bands, its number of symbols, the cost of its hot n-grams and the counts of the others."""
     grams = text_grams(texts, order)
     found = hot.grams.get_indexer(grams.data)
     places = np.flatnonzero(found < 0)
@@ -66,8 +66,8 @@ def _tally(texts: pa.Array, order: int, hot: _HotGrams) -> pa.Array:
     firsts = np.flatnonzero(run_starts(owners) | run_starts(cold))
     entries = pa.StructArray.from_arrays([cold[firsts], np.diff(firsts, append=len(cold))], ["gram", "count"])
     by_text = pa.ListArray.from_arrays(np.searchsorted(owners[firsts], np.arange(len(texts) + 1)), entries)
-    columns = [family_keys(texts), grams.lengths, Ragged(hot.costs[found], grams.offsets).sums(), by_text]
-    return pa.StructArray.from_arrays(columns, ["family", "n_symbols", "hot_cost", "cold"])
+    columns = [band_keys(texts), grams.lengths, Ragged(hot.costs[found], grams.offsets).sums(), by_text]
+    return pa.StructArray.from_arrays(columns, ["bands", "n_symbols", "hot_cost", "cold"])
 
 
 def perplexities(docs: DataFrame, model: NgramModel, max_hot_grams: int = MAX_HOT_GRAMS) -> DataFrame:
@@ -91,7 +91,7 @@ def perplexities(docs: DataFrame, model: NgramModel, max_hot_grams: int = MAX_HO
     )
     nats = (F.col("hot_cost") + F.col("cold_cost")) / _UNITS_PER_NAT
     n_symbols = F.col("n_symbols")
-    return attach(tallies.drop("cold"), cold_costs, ["row"], {"cold_cost": 0}).select(
+    return attach(with_families(tallies.drop("cold")), cold_costs, ["row"], {"cold_cost": 0}).select(
         *DOCUMENT_KEY,
         "lang",
         "family",

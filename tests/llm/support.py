@@ -43,6 +43,14 @@ def prose(seed: int, n_words: int = 80, lang: str = "aa") -> str:
     return " ".join("".join(chance.choices(SYLLABLES[lang], k=chance.randint(1, 3))) for _ in range(n_words)) + "."
 
 
+def near_copy(text: str, seed: int, share: float = 0.02) -> str:
+    """The text with a share of its words, at scattered places, replaced by others."""
+    chance, words = random.Random(seed), text.split()
+    for place in chance.sample(range(len(words)), round(share * len(words))):
+        words[place] = "".join(chance.choices(SYLLABLES["aa"], k=2))
+    return " ".join(words)
+
+
 def documents(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
     """From tuples (doc_id, text, lang, source), whose last fields may be left out."""
     table = pa.Table.from_pylist([dict(zip(DOCUMENTS.names, row)) for row in rows], DOCUMENTS)

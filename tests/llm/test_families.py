@@ -6,8 +6,8 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from slotrank.llm.families import family_keys
-from tests.llm.support import prose
+from slotrank.llm.families import band_keys, family_keys, with_families
+from tests.llm.support import near_copy, prose
 
 
 def keys(texts):
@@ -18,6 +18,7 @@ def keys(texts):
 @given(st.lists(st.text(max_size=60), min_size=1, max_size=6))
 def test_a_key_ignores_the_neighbouring_texts(texts):
     assert keys(texts) == [keys([text])[0] for text in texts]
+    assert band_keys(pa.array(texts)).to_pylist() == [band_keys(pa.array([text]))[0].as_py() for text in texts]
 
 
 def test_near_copies_mostly_agree():
@@ -26,5 +27,14 @@ def test_near_copies_mostly_agree():
     assert max(Counter(keys(edited)).values()) > 450
 
 
+def test_copies_with_scattered_edits_are_one_family_and_a_common_header_makes_none(spark):
+    texts = [near_copy(prose(0, 300), key) for key in range(500)]
+    texts += [f"{prose(1, 30)} {prose(key, 200)}" for key in range(500, 1000)]
+    rows = spark.createDataFrame(pa.table({"text_digest": range(1000), "bands": band_keys(pa.array(texts))}))
+    families = [row.family for row in with_families(rows).orderBy("text_digest").collect()]
+    assert families[:500] == [0] * 500
+    assert len(families) == 1000 and len(set(families[500:]) - {0}) > 475
+
+
 def test_texts_with_a_common_header_stay_apart():
     assert len(set(keys([f"{prose(0, 30)} {prose(key, 200)}" for key in range(1, 501)]))) > 450

@@ -10,7 +10,7 @@ from slotrank.llm import kneser_ney
 from slotrank.llm.kneser_ney import fit_kneser_ney, with_probabilities
 from slotrank.llm.quality import drop_low_quality, judge_quality, language_quantiles, perplexities, trusted_texts
 from slotrank.llm.queries import read_table
-from tests.llm.support import documents, odd_rows, prose, sample_rows, with_clashing_columns
+from tests.llm.support import documents, near_copy, odd_rows, prose, sample_rows, with_clashing_columns
 
 
 class TextbookModel:
@@ -98,6 +98,18 @@ def test_a_third_of_all_rows_as_near_copies_does_not_set_the_threshold(spark):
     assert [row.doc_id for row in judged.where("NOT keep").collect()] == [2000]
 
 
+@pytest.mark.parametrize("originals", [[997], [998], [994, 995, 996]])
+def test_copies_with_scattered_edits_do_not_set_the_threshold_of_the_smallest_language(spark, originals):
+    clean = [(key, prose(key, 300, lang), lang) for key, lang in enumerate(["aa"] * 20 + ["bb"] * 880)]
+    copies = [(key, near_copy(prose(originals[key % len(originals)], 300), key), "aa") for key in range(1000, 1450)]
+    # Deliberately corrupted text, made up for this test.
+    junk = [(2000, prose(2000, 300).replace(" ", "### "), "aa")]
+    fitted = fit_kneser_ney(documents(spark, clean + copies[:180]))
+    judged = judge_quality(documents(spark, clean + copies + junk), fitted).collect()
+    assert sorted(row.doc_id for row in judged if row.perplexity) == [row[0] for row in clean + copies + junk]
+    assert [row.doc_id for row in judged if not row.keep] == [2000]
+
+
 def test_empty_tables(spark, model):
     assert judge_quality(documents(spark, []), model).collect() == []
     untrained = judge_quality(documents(spark, [(1, "some text"), (2, "###")]), fit_kneser_ney(documents(spark, [])))
