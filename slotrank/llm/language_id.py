@@ -35,8 +35,8 @@ from slotrank.sources.staging import scratch, stage
 UNDETERMINED = "und"
 MAX_GRAM = 4
 MIN_SCORE = 0.3
+LANDMARK_CHARS = 1000
 
-_LANDMARK_CHARS = 1000
 _BATCH_ROWS = 128
 # Regression outputs lie near 1 for a text's language and near 0 otherwise; this scales them for the softmax.
 _SHARPNESS = 10.0
@@ -84,10 +84,13 @@ def presence_matrix(texts: pa.Array, grams: pd.Index) -> np.ndarray:
     return matrix[:, :-1]
 
 
-def _landmarks(sample: DataFrame, per_language: int) -> pa.Array:
+def _landmarks(sample: DataFrame, per_language: int, n_chars: int | None) -> pa.Array:
     """Passages of the sampled texts. They are only the basis of the model, and their length bounds its size."""
-    start = 1 + F.pmod(F.xxhash64("text"), F.greatest(F.length("text") - _LANDMARK_CHARS, F.lit(1))).cast("int")
-    passages = sample.select("lang", F.substring("text", start, _LANDMARK_CHARS).alias("text")).distinct()
+    passage = F.col("text")
+    if n_chars is not None:
+        start = 1 + F.pmod(F.xxhash64("text"), F.greatest(F.length("text") - n_chars, F.lit(1))).cast("int")
+        passage = F.substring("text", start, n_chars)
+    passages = sample.select("lang", passage.alias("text")).distinct()
     chosen = sample_per_class(passages, "lang", per_language, ["text"])
     return pa.array(sorted(row.text for row in chosen.collect()), pa.string())
 
@@ -116,13 +119,23 @@ def _moments(sample: DataFrame, languages: list[str], grams: pd.Index, basis: np
 
 
 def fit_language_model(
-    labelled: DataFrame, max_texts_per_language: int = 2000, n_landmarks: int = 192, ridge: float = 0.01
+    labelled: DataFrame,
+    max_texts_per_language: int = 2000,
+    n_landmarks: int = 192,
+    ridge: float = 0.01,
+    landmark_chars: int | None = LANDMARK_CHARS,
 ) -> LanguageModel:
     """Learn from (doc_id, text, lang) rows: a sample of ``max_texts_per_language`` whole texts, drawn by hash.
 
-    The ``n_landmarks`` are divided evenly among the languages, with at least one each. Rows without a language or
-    without a letter are ignored, and repeated rows count once. With no row left the model knows no language.
+    The ``n_landmarks`` are divided evenly among the languages, with at least one each, so raise it for many
+    languages. A landmark is a passage of ``landmark_chars`` characters, or with None a whole text. Only n-grams that
+    occur in a landmark carry weight, and fitting holds a matrix of all landmarks by all those n-grams.
+
+    Rows without a language or without a letter are ignored, and repeated rows count once. With no row left the model
+    knows no language.
     """
+    if landmark_chars is not None and landmark_chars < 1:
+        raise ValueError("landmark_chars must be positive or None")
     usable = labelled.select("doc_id", readable("text").alias("text"), F.col("lang").cast("string"))
     usable = usable.where(F.col("lang") != UNDETERMINED)
     limit_batches(labelled.sparkSession)
@@ -132,7 +145,7 @@ def fit_language_model(
         languages = sorted(row.lang for row in sample.select("lang").distinct().collect())
         if not languages:
             return LanguageModel([], pd.Index([], np.int64), np.zeros((0, 0), np.float32))
-        landmarks = _landmarks(sample, max(1, n_landmarks // len(languages)))
+        landmarks = _landmarks(sample, max(1, n_landmarks // len(languages)), landmark_chars)
         grams = pd.Index(np.unique(spectrum(landmarks)[1]))
         basis = presence_matrix(landmarks, grams)
         gram_matrix, targets = np.hsplit(_moments(sample, languages, grams, basis), [len(basis)])

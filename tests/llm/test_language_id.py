@@ -49,6 +49,16 @@ def test_with_every_text_as_a_landmark_the_model_is_exact_kernel_ridge_regressio
     np.testing.assert_allclose(found, kernel(unseen, texts) @ dual, atol=1e-3)
 
 
+def test_landmarks_have_the_requested_length_or_are_whole_texts(spark):
+    text = f"{prose(0, 2000)} {prose(1, 20, 'cc')}"
+    docs = documents(spark, [(0, text, "aa")])
+    short, whole = (fit_language_model(docs, landmark_chars=n_chars) for n_chars in (10, None))
+    assert len(short.grams) <= 4 * 11 < len(whole.grams)
+    assert set(whole.grams) == set(spectrum(pa.array([text]))[1]) and whole.weights.all()
+    with pytest.raises(ValueError):
+        fit_language_model(docs, landmark_chars=0)
+
+
 def test_rare_languages_and_short_texts_are_recognised(spark, model):
     rows = [(key, prose(-key, 4, lang).upper(), lang) for key, lang in enumerate(list(SYLLABLES) * 20)]
     assert all(row.lang_pred == row.lang for row in with_language(documents(spark, rows), model).collect())
