@@ -6,13 +6,16 @@ that they are closed to and one of their clusters. A piece, longest first, start
 it and walks on through the successors until both bitmaps admit it, so it gets the tightest compatible sequence.
 
 Pieces are dealt by hash into shards of a fixed expected size that are packed independently. That spreads a hot
-source or a large cluster evenly, and bounds a task's time and memory at any corpus size.
+source or a large cluster evenly, and bounds a task's time and memory at any corpus size. Each shard leaves some
+under-filled sequences, so further sharded passes bring those together and pack their pieces again.
 """
 
 import math
 from bisect import bisect_left, insort
 from collections import Counter
+from collections.abc import Callable
 from dataclasses import dataclass, field
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -23,8 +26,10 @@ from slotrank.sources.staging import stage
 
 SEQUENCE_TOKENS = 2048
 SHARD_PIECES = 2**12
+MIN_FILL = 0.9
 
 _SHARD_SHIFT = 32
+_PLACEMENT = ["sequence_id", "sequence_offset", "sequence_tokens"]
 
 
 @dataclass
@@ -83,7 +88,59 @@ def _pack_shard(pieces: pa.Table, capacity: int, max_per_source: int | None) ->
     first_id, unplaced = pieces["shard"][0].as_py() << _SHARD_SHIFT, [None] * (len(pieces) - len(filled))
     ids = pa.array([first_id + number for number, _ in places] + unplaced, pa.int64())
     offsets = pa.array([offset for _, offset in places] + unplaced, pa.int64())
-    return pieces.drop_columns("shard").append_column("sequence_id", ids).append_column("sequence_offset", offsets)
+    ends = {number: offset + size for (number, offset), size in zip(places, filled["n_tokens"].to_pylist())}
+    totals = pa.array([ends[number] for number, _ in places] + unplaced, pa.int64())
+    pieces = pieces.drop_columns("shard")
+    return pa.table([*pieces.columns, ids, offsets, totals], [*pieces.column_names, *_PLACEMENT])
+
+
+def _fewest_sequences(pieces: pa.Table, capacity: int, max_per_source: int | None) -> int:
+    """A number of sequences that no packing of these non-empty pieces can go below."""
+    needed = [sum(pieces["n_tokens"].to_pylist()) / capacity]
+    for name, limit in (("source", max_per_source or math.inf), ("cluster", 1)):
+        needed += [count / limit for count in Counter(pieces[name].drop_null().to_pylist()).values()]
+    return math.ceil(max(needed))
+
+
+def _repack_shard(pieces: pa.Table, capacity: int, max_per_source: int | None) -> pa.Table:
+    """Pack the pieces of whole sequences again. They keep their places unless that saves a sequence."""
+    n_sequences = len(pieces["sequence_id"].unique())
+    if n_sequences > _fewest_sequences(pieces, capacity, max_per_source):
+        repacked = _pack_shard(pieces.drop_columns(_PLACEMENT), capacity, max_per_source)
+        if len(repacked["sequence_id"].unique()) < n_sequences:
+            return repacked
+    return pieces.drop_columns("shard")
+
+
+def _by_shard(dealt: DataFrame, pack: Callable[[pa.Table], pa.Table], partitions: int) -> DataFrame:
+    """The pieces with the ``_PLACEMENT`` that ``pack`` gives them within their ``shard``."""
+    placed = dealt.drop("shard").withColumns(dict.fromkeys(_PLACEMENT, F.lit(None).cast("long")))
+    # Packing takes long for so few bytes, so the shards must not be coalesced by their size.
+    return dealt.repartition(partitions, "shard").groupBy("shard").applyInArrow(pack, placed.schema.toNullable())
+
+
+def _join_under_filled(
+    packed: DataFrame,
+    n_shards: int,
+    repack: Callable[[pa.Table], pa.Table],
+    min_tokens: float,
+    shard_pieces: int,
+    partitions: int,
+) -> DataFrame:
+    """Deal the sequences below ``min_tokens``, whole, into shards of unused numbers and ``repack`` them, repeatedly."""
+    under_filled = F.coalesce(F.col("sequence_tokens") < min_tokens, F.lit(False))
+    settled, first_shard, n_before = [], 0, math.inf
+    while n_shards > 1:
+        packed = stage(packed, "packed-pieces")
+        loose = packed.where(under_filled)
+        n_pieces, n_sequences = loose.agg(F.count("*"), F.count_if(F.col("sequence_offset") == 0)).first()
+        if n_sequences < 2 or 10 * n_sequences > 9 * n_before:
+            break
+        settled.append(packed.where(~under_filled))
+        first_shard, n_shards, n_before = first_shard + n_shards, math.ceil(n_pieces / shard_pieces), n_sequences
+        shard = first_shard + F.pmod(F.xxhash64("sequence_id"), F.lit(n_shards))
+        packed = _by_shard(loose.withColumn("shard", shard), repack, partitions)
+    return reduce(DataFrame.unionByName, settled, packed)
 
 
 def _numbered_copies(counted: DataFrame, block_rows: int, partitions: int) -> DataFrame:
@@ -97,7 +154,11 @@ def _numbered_copies(counted: DataFrame, block_rows: int, partitions: int) -> Da
 
 
 def pack_documents(
-    sized: DataFrame, capacity: int = SEQUENCE_TOKENS, max_per_source: int | None = 1, shard_pieces: int = SHARD_PIECES
+    sized: DataFrame,
+    capacity: int = SEQUENCE_TOKENS,
+    max_per_source: int | None = 1,
+    shard_pieces: int = SHARD_PIECES,
+    min_fill: float = MIN_FILL,
 ) -> DataFrame:
     """Place documents (doc_id, n_tokens, source, cluster) in sequences of ``capacity`` tokens; no token is lost.
 
@@ -105,6 +166,10 @@ def pack_documents(
     in the document and its ``n_tokens``, then its ``sequence_id`` and ``sequence_offset``. ``max_per_source=None``
     lifts the limit on sources, which a corpus with few of them needs to fill its sequences.
 
+    Best fit holds within a shard of about ``shard_pieces``. Sequences filled to less than ``min_fill`` are repacked
+    across shards until they have all met in one, or a pass lowers their number by less than a tenth, as when a
+    dominant source keeps them apart. No pass adds a sequence.
+
     A document with no tokens, or a null count, is one piece of 0 tokens in no sequence. A null source or cluster
     conflicts with nothing. Pieces of equal size are placed in order of doc_id. Repeated rows and null ids are packed
     like any other, other columns are ignored, and an empty table gives an empty result.
@@ -124,7 +189,10 @@ def pack_documents(
     n_shards = max(1, math.ceil(pieces.count() / shard_pieces))
     shard = F.pmod(F.xxhash64("doc_id", "source", "cluster", "total", "copy", "piece"), F.lit(n_shards))
     dealt = pieces.select("doc_id", "source", "cluster", "piece", "token_start", "n_tokens", shard.alias("shard"))
-    result_type = dealt.drop("shard").schema.toNullable().add("sequence_id", "long").add("sequence_offset", "long")
-    # Packing takes long for so few bytes, so the shards must not be coalesced by their size.
-    shards = dealt.repartition(partitions, "shard").groupBy("shard")
-    return shards.applyInArrow(lambda table: _pack_shard(table, capacity, max_per_source), result_type)
+    packed = _by_shard(dealt, lambda table: _pack_shard(table, capacity, max_per_source), partitions)
+
+    def repack(table: pa.Table) -> pa.Table:
+        return _repack_shard(table, capacity, max_per_source)
+
+    joined = _join_under_filled(packed, n_shards, repack, min_fill * capacity, shard_pieces, partitions)
+    return joined.drop("sequence_tokens")

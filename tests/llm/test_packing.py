@@ -77,6 +77,18 @@ def test_a_row_that_is_repeated_beyond_a_shard_keeps_every_copy(spark):
     assert max(Counter(piece.sequence_id >> 32 for piece in pieces).values()) < 130
 
 
+def test_the_part_filled_tails_of_all_shards_are_joined(spark):
+    chance = random.Random(0)
+    rows = [(key, chance.randint(1, 60), None, None) for key in range(3000)] + [(3000, 0, None, None)]
+    pieces = pack_documents(sized(spark, rows), 100, shard_pieces=100).collect()
+    assert sorted((piece.doc_id, piece.n_tokens) for piece in pieces) == [row[:2] for row in rows]
+    assert_valid(pieces, 100)
+    fills = Counter()
+    for piece in pieces:
+        fills[piece.sequence_id] += piece.n_tokens
+    assert sum(0 < fill <= 50 for fill in fills.values()) <= 1
+
+
 def test_odd_rows(spark):
     rows = [(1, 0, "a", 1), (2, None, "a", 2), *[(3, 4, None, None)] * 2, (None, 2, "a", 3), (4, 20, "a", 4)]
     pieces = pack_documents(with_clashing_columns(sized(spark, rows)), 10).collect()
