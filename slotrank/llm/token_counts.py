@@ -28,7 +28,7 @@ _BATCH_ROWS = 2**20
 _NO_MERGE = np.iinfo(np.int32).max
 
 # The bytes with which a white space character can begin in UTF-8.
-_MAY_BEGIN_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
+MAY_BEGIN_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 
 
 class MergeTable(NamedTuple):
@@ -44,7 +44,7 @@ class MergeTable(NamedTuple):
         return np.where(found < 0, _NO_MERGE, found).astype(np.int32)
 
 
-def _byte_spellings() -> list[str]:
+def byte_spellings() -> list[str]:
     """How vocabulary files spell each byte: printable ones as themselves, the others from U+0100 on."""
     printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
     substitutes = iter(range(0x100, 0x200))
@@ -67,7 +67,7 @@ def load_merge_table(path: str | Path) -> MergeTable:
     vocabulary = model["vocab"]
     merges = [merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"]]
     return MergeTable(
-        np.array([vocabulary[spelling] for spelling in _byte_spellings()], np.int32),
+        np.array([vocabulary[spelling] for spelling in byte_spellings()], np.int32),
         pd.Index([vocabulary[left] << 32 | vocabulary[right] for left, right in merges], np.int64),
         np.array([vocabulary[left + right] for left, right in merges], np.int32),
         tuple(sorted((token["content"] for token in added), key=len, reverse=True)),
@@ -105,7 +105,7 @@ def surviving_symbols(table: MergeTable, pre_tokens: Ragged) -> np.ndarray:
     return counts
 
 
-def _pre_tokens(words: pa.Array) -> pa.Array:
+def cut_pre_tokens(words: pa.Array) -> pa.Array:
     """Regex engines differ on recent Unicode characters, so the tokenizer's own, slower one cuts beyond Cyrillic."""
     strings = words.to_numpy(zero_copy_only=False)
     pieces = list(map(regex.compile(PRE_TOKEN_PATTERN).findall, strings))
@@ -117,7 +117,7 @@ def _pre_tokens(words: pa.Array) -> pa.Array:
 
 def _word_counts(table: MergeTable, words: pa.Array) -> np.ndarray:
     """Words that differ only in the punctuation around them share pre-tokens, which are merged once."""
-    pieces = pa.concat_arrays([_pre_tokens(words[rows]) for rows in chunks(words)])
+    pieces = pa.concat_arrays([cut_pre_tokens(words[rows]) for rows in chunks(words)])
     pre_tokens = pieces.flatten().dictionary_encode()
     distinct = pre_tokens.dictionary
     counts = [surviving_symbols(table, utf8_bytes(distinct[rows])) for rows in chunks(distinct, max_rows=_BATCH_ROWS)]
@@ -137,7 +137,7 @@ def _words(table: MergeTable, texts: pa.Array) -> tuple[pa.Array, np.ndarray, np
     data, offsets = utf8_bytes(parts)
     is_cut = np.zeros(len(data) + 1, bool)
     blanks = np.flatnonzero(data[:-1] == ord(" "))
-    is_cut[blanks] = ~_MAY_BEGIN_SPACE[data[blanks + 1]]
+    is_cut[blanks] = ~MAY_BEGIN_SPACE[data[blanks + 1]]
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
     words = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts.astype(np.int32)), pa.py_buffer(data))

@@ -7,6 +7,7 @@ from collections.abc import Iterable
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from hypothesis import strategies as st
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,8 +26,14 @@ SYLLABLES = {
 CLASHING_NAMES = """
     code component_id count detections fingerprint gram group host keep labels lang_pred n_bytes n_tokens n_words
     path perplexity position root row rule score shard text_digest verdict words
+    count_sum decoded digest fails_0 good groups id kept links n_a n_best pair part prefix rare_pairs token_ids
 """.split()
 
+# What tokenizers treat specially: kinds of white space, contractions, rare characters and special strings.
+_AWKWARD = [" ", " ", "  ", "\n", "\t", "\x1c", "\x85", "\xa0", "\u2003", "\u3000", "\x00", "'s", "'ll", "'", "a", "aa"]
+_AWKWARD += ["The", "ing", "é", "語", "😀", "\u0558", "1", "½", "=", "—", "<|endoftext|>", "<|endof", "<s>", "<0x41>"]
+AWKWARD_TEXTS = st.text() | st.lists(st.sampled_from(_AWKWARD), max_size=20).map("".join)
+
 _ASCII_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
 
