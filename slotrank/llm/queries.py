@@ -5,12 +5,16 @@ The folder holds ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id,
 """
 
 import os
+from importlib.resources import files
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from slotrank.llm.alignment import SIZES, TokenizerPair, count_links, link_support
+from slotrank.llm.bpe import load_vocabulary, with_round_trip
 from slotrank.llm.decontamination import find_contamination
+from slotrank.llm.filter_audit import audit_filters, basic_filters, find_failures
 from slotrank.llm.fingerprints import with_fingerprints
 from slotrank.llm.kneser_ney import fit_kneser_ney
 from slotrank.llm.language_id import fit_language_model, with_language
@@ -25,6 +29,7 @@ from slotrank.llm.url_filter import ALLOW, BLOCK, judge_urls, rule_table
 from slotrank.operators.joins import attach
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
+PIECE_MODEL_FILE = "piece_bpe_32k.model"
 TOKEN_LIMIT = 512
 TOXIC_FROM = 0.7
 
@@ -42,14 +47,24 @@ BASE_PHRASES = [
     Signature("cc-by-nc", PRIORITIES["version"], "cc", "cc by nc", pinned=True),
 ]
 
+FILTER_INTERACTIONS_SQL = (files(__package__) / "sql" / "filter_interactions.sql").read_text(encoding="utf-8")
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def tokenizer_path(name: str = TOKENIZER_FILE, tokenizer_dir: str | None = None) -> Path:
+    """A file in the given folder, by default the one that the environment variable TOKENIZER_DIR names."""
+    return Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
+
+
 def standard_tokenizer(tokenizer_dir: str | None = None) -> MergeTable:
-    """The tokenizer in the given folder, by default the one that the environment variable TOKENIZER_DIR names."""
-    return load_merge_table(Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
+    return load_merge_table(tokenizer_path(TOKENIZER_FILE, tokenizer_dir))
+
+
+def standard_tokenizer_pair(tokenizer_dir: str | None = None) -> TokenizerPair:
+    return TokenizerPair.load(*(tokenizer_path(name, tokenizer_dir) for name in (TOKENIZER_FILE, PIECE_MODEL_FILE)))
 
 
 def _in_fold(fold: int, n_folds: int) -> Column:
@@ -143,3 +158,28 @@ def license_findings(spark: SparkSession, folder: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's fingerprint, for comparing with ``fingerprints.likeness``."""
     return with_fingerprints(read_table(spark, folder, "documents")).select("doc_id", "fingerprint")
+
+
+def token_alignments(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How each document's tokens under two tokenizers line up, how usual its links are, and a digest of its groups."""
+    docs, tokenizers = read_table(spark, folder, "documents"), standard_tokenizer_pair(tokenizer_dir)
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
+    supported = link_support(docs, tokenizers, count_links(docs, tokenizers), ["doc_id", *SIZES, digest])
+    return supported.select("doc_id", *SIZES, "n_best", "count_sum", "groups_sha256")
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """Per source, what each of five basic filters keeps, removes and costs at every step of every order."""
+    docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
+    return audit_filters(find_failures(docs, labels, basic_filters()))
+
+
+def token_round_trips(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's number of tokens, with digests of its ids and of the text that they decode to."""
+    vocabulary = load_vocabulary(tokenizer_path(TOKENIZER_FILE, tokenizer_dir))
+    return with_round_trip(read_table(spark, folder, "documents"), vocabulary).select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
