@@ -99,41 +99,44 @@ def _union(tables: Sequence[DataFrame]) -> DataFrame:
     return reduce(lambda first, second: first.unionByName(second, allowMissingColumns=True), tables)
 
 
+def _sift(rows: DataFrame, ids: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Both sides grow with the corpus, so neither is broadcast, however well their stored ids compress."""
+    return rows.join(ids.select(*keys).hint("merge"), list(keys), how)
+
+
 def _survivors(documents: DataFrame, failing: Sequence[DataFrame]) -> DataFrame:
     """The documents once for every ``prefix`` that they survive. Each filter extends all prefixes of those before."""
     levels = [documents.withColumn("prefix", F.lit(0))]
     for place, ids in enumerate(failing):
-        passed = _union(levels).join(ids, "id", "left_anti")
+        passed = _sift(_union(levels), ids, ["id"], "left_anti")
         levels.append(stage(passed.withColumn("prefix", F.col("prefix") + 2**place), "survivors"))
     return _union(levels)
 
 
 def _counts_by_prefix(documents: DataFrame, failing: Sequence[DataFrame]) -> DataFrame:
     """The ``_COUNTS`` for every part, ``filter`` and ``prefix`` of other filters, zeros included."""
+    every_filter, every_prefix = (F.explode(F.lit(list(range(n)))) for n in (len(failing), 2 ** len(failing)))
+    has_run, n = F.getbit("prefix", "filter") == 1, F.count("*")
+    failed = _union([ids.withColumn("filter", F.lit(place)) for place, ids in enumerate(failing)])
     # Documents that fail nothing survive every prefix, so they are counted once and take no part in the joins.
-    suspects = stage(documents.join(_union(failing), "id", "left_semi"), "failing-documents")
-    n_clean = _union([documents.select("part", F.lit(1).alias("n")), suspects.select("part", F.lit(-1).alias("n"))])
-    n_clean = n_clean.groupBy("part").agg(F.sum("n").alias("kept"))
+    suspects = stage(_sift(documents, failed, ["id"], "left_semi"), "failing-documents")
+    clean = _union([documents.groupBy("part").agg(n.alias("kept")), suspects.groupBy("part").agg((-n).alias("kept"))])
     survivors = _survivors(suspects, failing)
-    n_survivors = survivors.groupBy("part", "prefix").agg(F.count("*").alias("kept"))
-    losses = F.count("*").alias("removed"), *(F.count_if(label).alias(f"{label}_lost") for label in ("good", "toxic"))
-
-    def of_filter(place: int, ids: DataFrame) -> DataFrame:
-        has_run = F.getbit("prefix", F.lit(place)) == 1
-        prefixes = F.explode(F.lit([mask for mask in range(2 ** len(failing)) if not mask >> place & 1]))
-        removals = survivors.where(~has_run).join(ids, "id", "left_semi")
-        failures = suspects.join(ids, "id", "left_semi").withColumn("prefix", prefixes)
-        redundancies = failures.join(removals, ["id", "prefix"], "left_anti")
-        counts = [
-            n_clean.withColumn("prefix", prefixes),
-            n_survivors.where(has_run).withColumn("prefix", F.col("prefix") - 2**place),
-            removals.groupBy("part", "prefix").agg(*losses),
-            redundancies.groupBy("part", "prefix").agg(F.count("*").alias("redundant")),
-        ]
-        return _union(counts).withColumn("filter", F.lit(place))
-
-    cells = _union([of_filter(place, ids) for place, ids in enumerate(failing)]).groupBy(*_CELL)
-    return cells.agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in _COUNTS))
+    kept = survivors.groupBy("part", "prefix").agg(n.alias("kept")).withColumn("filter", every_filter).where(has_run)
+
+    at_risk = survivors.withColumn("filter", every_filter).where(~has_run)
+    removals = _sift(at_risk, failed, ["id", "filter"], "left_semi")
+    failures = _sift(suspects.withColumn("filter", every_filter), failed, ["id", "filter"], "left_semi")
+    failures = failures.withColumn("prefix", every_prefix).where(~has_run)
+    redundancies = _sift(failures, survivors, ["id", "prefix"], "left_anti")
+    losses = (F.count_if(label).alias(f"{label}_lost") for label in ("good", "toxic"))
+    counts = [
+        clean.withColumn("filter", every_filter).withColumn("prefix", every_prefix).where(~has_run),
+        kept.withColumn("prefix", F.expr("prefix - shiftleft(1, filter)")),
+        removals.groupBy(*_CELL).agg(n.alias("removed"), *losses),
+        redundancies.groupBy(*_CELL).agg(n.alias("redundant")),
+    ]
+    return _union(counts).groupBy(*_CELL).agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in _COUNTS))
 
 
 def _steps(spark: SparkSession, names: Sequence[str]) -> DataFrame:
