@@ -4,13 +4,20 @@ import zlib
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 Defaults = Mapping[str, int | float | str]
 
 TILE_ROWS = 128
 
+# A Bloom filter is broadcast as at most this many 64-bit words, however many keys it holds. That lets one absent key
+# in a hundred through at five million keys, and one in two at thirty million.
+BLOOM_WORDS_SETTING = "spark.slotrank.bloomWords"
+DEFAULT_BLOOM_WORDS = 2**20
+
+_BLOOM_BITS_PER_KEY = 4
+
 
 def _lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Join so that adaptive execution is free to broadcast a small table or split a hot key. Null matches null.
@@ -46,9 +53,30 @@ def match(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
     return _lookup(rows, table, keys, "inner")
 
 
+def screen(rows: DataFrame, key: Sequence[Column | str], listed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Without shuffling ``rows``, tell those whose ``key`` may be a row of ``listed`` from those whose key is not.
+
+    ``listed`` becomes a Bloom filter in which each key sets a few bits of one word. Only the words in use are
+    broadcast, so a short list costs little. Keys must have the same types on both sides. Null matches null.
+    """
+    n_words = int(rows.sparkSession.conf.get(BLOOM_WORDS_SETTING, str(DEFAULT_BLOOM_WORDS)))
+
+    def address(digest: Column) -> tuple[Column, Column]:
+        places = (F.shiftrightunsigned(digest, 58 - 6 * probe) % 64 for probe in range(_BLOOM_BITS_PER_KEY))
+        bits = (F.call_function("shiftleft", F.lit(1).cast("long"), place.cast("int")) for place in places)
+        return F.pmod(digest, F.lit(n_words)), reduce(lambda one, other: one.bitwiseOR(other), bits)
+
+    word, bits = address(F.xxhash64(*listed.columns))
+    bloom = F.broadcast(listed.groupBy(word.alias("_bloom_word")).agg(F.bit_or(bits).alias("_bloom_bits")))
+    word, bits = address(F.xxhash64(*key))
+    is_set = (word == bloom["_bloom_word"]) & (bloom["_bloom_bits"].bitwiseAND(bits) == bits)
+    return rows.join(bloom, is_set, "left_semi"), rows.join(bloom, is_set, "left_anti")
+
+
 def restrict(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose key occurs in ``table``."""
-    return _lookup(rows, table.select(*keys).distinct(), keys, "left_semi")
+    """The rows whose key occurs in ``table``, which is read twice. Only those that pass a ``screen`` are shuffled."""
+    possible, _ = screen(rows, keys, table.select(*keys))
+    return _lookup(possible, table.select(*keys).distinct(), keys, "left_semi")
 
 
 def exclude(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -20,7 +20,7 @@ def spark() -> Iterator[SparkSession]:
         "spark.driver.memory": "6g",
         # One JVM compiles the code of thousands of small jobs here.
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=1g",
-        "spark.sql.ui.retainedExecutions": "20",
+        "spark.sql.ui.retainedExecutions": "50",
     }
     session = get_spark("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")

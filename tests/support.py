@@ -1,7 +1,8 @@
 """Comparing results and running SQL over a folder of inputs."""
 
 import math
-from collections.abc import Iterator, Mapping
+import re
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import AbstractContextManager, contextmanager
 from pathlib import Path
 from unittest import mock
@@ -95,3 +96,25 @@ def final_plan(frame: DataFrame) -> str:
     """The physical plan as it was after running."""
     frame.collect()
     return frame._jdf.queryExecution().executedPlan().toString().split("\n+- == Initial Plan ==")[0]
+
+
+def row_counts(spark: SparkSession, job: Callable[[], object], metric: str = "number of output rows") -> list[int]:
+    """A row count of every operator in all SQL executions that a job runs."""
+    store, counts = spark._jsparkSession.sharedState().statusStore(), []
+
+    def finished_executions() -> list:
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        return list(spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava(store.executionsList()))
+
+    earlier = {execution.executionId() for execution in finished_executions()}
+    job()
+    for execution in finished_executions():
+        if execution.executionId() not in earlier:
+            ids = set(re.findall(rf"\({metric},(\d+),", execution.metrics().toString()))
+            values = re.findall(r"(\d+) -> ([\d,]*\d)", store.executionMetrics(execution.executionId()).toString())
+            counts += [int(value.replace(",", "")) for accumulator, value in values if accumulator in ids]
+    return counts
+
+
+def rows_shuffled(spark: SparkSession, job: Callable[[], object]) -> int:
+    return sum(row_counts(spark, job, "shuffle records written"))

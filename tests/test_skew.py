@@ -7,13 +7,13 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from slotrank.operators import co_clicks, in_list, ordered
-from slotrank.operators.joins import attach, tiled_join
+from slotrank.operators.joins import BLOOM_WORDS_SETTING, attach, restrict, screen, tiled_join
 from slotrank.operators.log import clicks, mark_targets
 from slotrank.queries import pairs, slots
 from slotrank.queries.reading import read_clickouts, target_slots
 from slotrank.sources.inputs import Inputs
 from tests.made_up import action, write_inputs
-from tests.support import assert_same_rows, defined_rows, final_plan, rows_of, spark_settings
+from tests.support import assert_same_rows, defined_rows, final_plan, rows_of, rows_shuffled, spark_settings
 
 EAGER_SKEW_JOIN = {
     "spark.sql.shuffle.partitions": "16",
@@ -71,6 +71,17 @@ def test_a_lookup_refuses_keys_that_would_hash_differently(spark):
         attach(spark.range(3), spark.range(3).selectExpr("int(id) AS id", "1 AS value"), ["id"])
 
 
+@pytest.mark.parametrize("bloom_words, most_shuffled", [(2**20, 600), (1, 31_000)])
+def test_restricting_shuffles_only_the_rows_that_pass_the_bloom_filter(spark, skewed, bloom_words, most_shuffled):
+    listed, found = skewed.where("id % 299 = 0").union(skewed.where("id = 0")), []
+    with spark_settings(spark, {**EAGER_SKEW_JOIN, BLOOM_WORDS_SETTING: str(bloom_words)}):
+        restricted = restrict(skewed, listed, ["id", "value"])
+        n_shuffled = rows_shuffled(spark, lambda: found.extend(rows_of(restricted)))
+        assert sum(part.count() for part in screen(skewed, ["id"], listed.select("id"))) == 30_000
+    assert_same_rows(found, rows_of(listed.distinct()))
+    assert most_shuffled / 2 < n_shuffled < most_shuffled
+
+
 def test_a_tiled_join_meets_every_pair_once_and_spreads_a_hot_group(spark):
     left = spark.range(400).selectExpr("if(id < 300, 0, id % 7) AS g", "id AS a")
     right = spark.range(250).selectExpr("if(id < 200, 0, id % 9) AS g", "id AS b")
