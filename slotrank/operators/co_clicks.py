@@ -1,25 +1,29 @@
 """The co-click graph: two items are linked by the number of sessions that clicked both.
 
-A session with n clicked items stands for n(n - 1) links, so the *giant* sessions, typically crawlers,
-would outweigh all others. ``CoClickGraph`` never spells their links out, however many of them there are. The
-giants' part of a given link is counted from the item that is in fewer of them. For questions about all of an
-item's links, the items that exactly the same giants clicked are handled as one class. All answers are exact.
+A session with n clicked items stands for n(n - 1) links, so the *giant* sessions, typically crawlers, would outweigh
+all others. ``CoClickGraph`` counts the links of the ordinary sessions, and leaves those of the giants to the bitmaps
+of ``giants.Giants``, which never spell them out. All answers are exact.
 """
 
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slotrank.functions.actions import moment
+from slotrank.operators.giants import Giants
 from slotrank.operators.joins import attach, attach_by_item, exclude, match, restrict, tiled_join
-from slotrank.schema import SESSION_KEY
+from slotrank.operators.ordered import first_rows
+from slotrank.schema import PAIR, SESSION_KEY
 from slotrank.sources.staging import stage
 
-PAIR = ("item_id", "other_id")
-
 GIANT_ITEMS = 100
 
+# How many of a giant's clicks are tried at first. From two on, that settles every item that the giant clicked itself.
+FIRST_PROBES = 4
+
+_WANTED_KEY = (*SESSION_KEY, "item_id")
+
 
 def baskets(clicks: DataFrame) -> DataFrame:
     """Each session's clicked items, with the moment of the ``first_click`` on each."""
@@ -27,11 +31,16 @@ def baskets(clicks: DataFrame) -> DataFrame:
 
 
 def _as_other(rows: DataFrame) -> DataFrame:
-    return rows.withColumnsRenamed({"item_id": "other_id", "kin": "other_kin", "n_giants": "other_n_giants"})
+    return rows.withColumnRenamed("item_id", "other_id")
+
+
+def _ascending_links(pairs: DataFrame) -> DataFrame:
+    return pairs.where(F.col("item_id") < F.col("other_id")).groupBy(*PAIR).agg(F.count("*").alias("n_sessions"))
 
 
-def _is_link() -> Column:
-    return F.col("item_id") != F.col("other_id")
+def _both_ways(links: DataFrame) -> DataFrame:
+    reverse = F.struct(F.col("other_id").alias("item_id"), F.col("item_id").alias("other_id"))
+    return links.select(F.inline(F.array(F.struct(*PAIR), reverse)), *links.drop(*PAIR).columns)
 
 
 def edge_list(clicked: DataFrame) -> DataFrame:
@@ -40,138 +49,92 @@ def edge_list(clicked: DataFrame) -> DataFrame:
     Long sessions are spread over tasks in tiles, and links are counted in one direction before the shuffle.
     """
     members = clicked.select(*SESSION_KEY, "item_id")
-    pairs = tiled_join(members, _as_other(members), SESSION_KEY).where(F.col("item_id") < F.col("other_id"))
-    counts = pairs.groupBy(*PAIR).agg(F.count("*").alias("n_sessions"))
-    reverse = F.struct(F.col("other_id").alias("item_id"), F.col("item_id").alias("other_id"))
-    return counts.select(F.inline(F.array(F.struct(*PAIR), reverse)), "n_sessions")
-
-
-def _first(rows: DataFrame, k: int, group: list[str], *order: Column | str) -> DataFrame:
-    """The first ``k`` rows of each group with their ``place``; Spark applies the limit before the shuffle too."""
-    placed = rows.withColumn("place", F.row_number().over(Window.partitionBy(*group).orderBy(*order)))
-    return placed.where(F.col("place") <= k)
+    return _both_ways(_ascending_links(tiled_join(members, _as_other(members), SESSION_KEY)))
 
 
 class CoClickGraph:
     """Questions about the graph of some clicks. The giants are the sessions with more than ``giant_items`` items."""
 
     def __init__(self, clicks: DataFrame, giant_items: int = GIANT_ITEMS):
-        self.baskets = stage(baskets(clicks), "baskets")
-        self._giants = self.baskets.groupBy(*SESSION_KEY).count().where(F.col("count") > giant_items).drop("count")
-        self._has_giants = self._giants.count() > 0
-        if self._has_giants:
-            self._giants = stage(self._giants, "giants")
+        self.baskets = self._ordinary_baskets = stage(baskets(clicks), "baskets")
+        self._giants: Giants | None = None
+        sizes = self.baskets.groupBy(*SESSION_KEY).agg(F.count("*").alias("n_items")).where(f"n_items > {giant_items}")
+        n_giants, most_items = sizes.agg(F.count("*"), F.max("n_items")).first()
+        if n_giants:
+            self._giant_sizes = stage(sizes, "giants")
+            self._giants = Giants(restrict(self.baskets, self._giant_sizes, SESSION_KEY), n_giants, most_items)
+            self._ordinary_baskets = stage(exclude(self.baskets, self._giant_sizes, SESSION_KEY), "ordinary-baskets")
 
     def degrees(self) -> DataFrame:
         """The number of neighbours of each item that has any."""
-        links = self._with_shared_giants(self._ordinary_edges)
-        counts = links.where(F.col("shared") == 0).groupBy("item_id").count()
-        if self._has_giants:
-            class_sizes = _as_other(self._classes).groupBy("other_kin").count()
-            reach = match(self._class_links, class_sizes, ["other_kin"])
-            reach = reach.groupBy("kin").agg((F.sum("count") - 1).alias("count"))
-            counts = counts.unionByName(match(self._classes, reach, ["kin"]).select("item_id", "count"))
+        counts = _both_ways(self._ordinary_links_with_shared).where("shared = 0").groupBy("item_id").count()
+        if self._giants:
+            counts = counts.unionByName(self._giants.degrees())
         return counts.groupBy("item_id").agg(F.sum("count").alias("degree"))
 
     def top_partners(self, k: int) -> DataFrame:
         """Each item's ``k`` heaviest links with their ``place``; ties go to the lower id as text."""
-        links = self._with_shared_giants(self._ordinary_edges)
-        links = links.select(*PAIR, (F.col("n_sessions") + F.col("shared")).alias("n_sessions"))
-        if self._has_giants:
-            # A partner known only through giants can place only if it is among the best of the item's class.
-            leaders = _first(_as_other(self._classes), k + 1, ["other_kin"], "other_id")
-            reachable = match(self._class_links, leaders, ["other_kin"])
-            shortlists = _first(reachable, k + 1, ["kin"], F.desc("shared"), "other_id")
-            extra = match(self._classes, shortlists, ["kin"]).where(_is_link()).select(*PAIR, "shared")
-            links = links.union(extra).groupBy(*PAIR).agg(F.max("n_sessions").alias("n_sessions"))
-        best = _first(links, k, ["item_id"], F.desc("n_sessions"), "other_id")
+        links = _both_ways(self._ordinary_links_with_shared).selectExpr(*PAIR, "n_sessions + shared AS n_sessions")
+        if self._giants:
+            # A partner known only through giants can place only if it is among the best by the giants alone.
+            links = links.union(self._giants.top_partners(k))
+            links = links.groupBy(*PAIR).agg(F.max("n_sessions").alias("n_sessions"))
+        best = first_rows(links, k, ["item_id"], F.desc("n_sessions"), "other_id")
         return best.select("item_id", "place", "other_id", "n_sessions")
 
     def earliest_link_weights(self, wanted: DataFrame) -> DataFrame:
         """Per wanted session and ``item_id``, ``sv2v_score``: the weight of the item's link to the
         earliest clicked item of that session it is linked to. Items without such a link are left out.
 
-        Only the pairs that this asks about are counted.
+        A giant's clicks are probed in their order. Most items are answered by the first few, and only the others are
+        searched for among the later ones.
         """
-        probes = match(wanted, _as_other(self._ordinary_baskets), SESSION_KEY).where(_is_link())
-        if self._has_giants:
-            probes = probes.unionByName(self._earliest_links_in_giants(restrict(wanted, self._giants, SESSION_KEY)))
-        probes = stage(probes, "probes")
-        in_ordinary = restrict(self._ordinary_links_from(probes), probes, PAIR).groupBy(*PAIR).count()
-        links = attach(self._with_shared_giants(probes), in_ordinary, PAIR, {"count": 0})
-        weight = F.col("count") + F.col("shared")
-        by_item = links.where(weight > 0).groupBy(*SESSION_KEY, "item_id")
-        return by_item.agg(F.min_by(weight, "first_click").alias("sv2v_score"))
-
-    def _earliest_links_in_giants(self, wanted: DataFrame) -> DataFrame:
-        """For wanted items of giant sessions, the session's earliest clicked item that each is linked to."""
-        wanted = stage(wanted.distinct(), "wanted-in-giants")
-        clicked = _as_other(self._giant_baskets.drop("giant"))
-        neighbours = match(self._ordinary_links_from(wanted).distinct(), wanted, ["item_id"])
-        by_ordinary = match(neighbours, clicked, [*SESSION_KEY, "other_id"])
-        # Of the items shared with one giant only the first can win, or the second if the first is the item itself.
-        # The same holds within a class, which thins the items out before they meet their giants.
-        classed = match(clicked, _as_other(self._classes), ["other_id"])
-        leaders = _first(classed, 2, [*SESSION_KEY, "other_kin"], "first_click").select(*clicked.columns)
-        overlap = [*SESSION_KEY, "giant"]
-        earliest = _first(match(leaders, _as_other(self._memberships), ["other_id"]), 2, overlap, "first_click")
-        by_giants = match(match(wanted, self._memberships, ["item_id"]), earliest, overlap)
-        linked = by_ordinary.unionByName(by_giants.drop("giant", "place")).where(_is_link())
-        first = F.min(F.struct("first_click", "other_id")).alias("first")
-        return linked.groupBy(*wanted.columns).agg(first).select(*wanted.columns, "first.*")
-
-    def _ordinary_links_from(self, items: DataFrame) -> DataFrame:
-        """The given items' links, once per ordinary session: at most ``giant_items`` rows for each of their clicks."""
-        members = self._ordinary_baskets.select(*SESSION_KEY, "item_id")
-        pairs = restrict(members, items, ["item_id"]).join(_as_other(members), list(SESSION_KEY))
-        return pairs.where(_is_link()).select(*PAIR)
-
-    def _with_shared_giants(self, links: DataFrame) -> DataFrame:
-        """Add ``shared``, the number of giants that clicked both items."""
-        if not self._has_giants:
-            return links.withColumn("shared", F.lit(0))
-        pairs = match(links.select(*PAIR), self._classes, ["item_id"]).distinct()
-        pairs = match(pairs, _as_other(self._classes), ["other_id"])
-        is_rarer = F.col("n_giants") <= F.col("other_n_giants")
-        ends = F.when(is_rarer, F.array(*PAIR)).otherwise(F.array(*reversed(PAIR)))
-        ordered = pairs.select(*PAIR, ends[0].alias("rarer"), ends[1].alias("commoner"))
-        trials = match(ordered, self._memberships.toDF("rarer", "giant"), ["rarer"])
-        found = match(trials, self._memberships.toDF("commoner", "giant"), ["commoner", "giant"])
-        return attach(links, found.groupBy(*PAIR).agg(F.count("*").alias("shared")), PAIR, {"shared": 0})
-
-    @cached_property
-    def _ordinary_baskets(self) -> DataFrame:
-        if not self._has_giants:
-            return self.baskets
-        return stage(exclude(self.baskets, self._giants, SESSION_KEY), "ordinary-baskets")
-
-    @cached_property
-    def _ordinary_edges(self) -> DataFrame:
-        edges = edge_list(self._ordinary_baskets)
-        return stage(edges, "ordinary-edges") if self._has_giants else edges
-
-    @cached_property
-    def _giant_baskets(self) -> DataFrame:
-        in_giants = restrict(self.baskets, self._giants, SESSION_KEY)
-        return stage(in_giants.withColumn("giant", F.concat_ws(":", *SESSION_KEY)), "giant-baskets")
+        if not self._giants:
+            return self._first_weights(match(wanted, _as_other(self.baskets), SESSION_KEY))
+        opening = self._giants.clicks.where(F.col("place") < FIRST_PROBES).drop("place")
+        probes = match(wanted, _as_other(self._ordinary_baskets.unionByName(opening)), SESSION_KEY)
+        answered = stage(self._first_weights(probes), "early-links")
+        in_giants = match(wanted, self._giant_sizes, SESSION_KEY).distinct()
+        unanswered = stage(exclude(in_giants, answered, _WANTED_KEY), "unanswered")
+        places = self._giants.earliest_sharing(unanswered).unionByName(self._ordinary_link_places(unanswered))
+        earliest = places.groupBy(*_WANTED_KEY).agg(F.min("place").alias("place"))
+        late_links = match(earliest, _as_other(self._giants.clicks), [*SESSION_KEY, "place"])
+        return answered.unionByName(self._first_weights(late_links))
+
+    def _first_weights(self, probes: DataFrame) -> DataFrame:
+        """Weigh wanted items against clicked ones, and keep for each the earliest that it is linked to."""
+        probes = probes.where(F.col("item_id") != F.col("other_id"))
+        probes = self._with_shared(stage(probes, "probes") if self._giants else probes)
+        probes = probes.withColumns({"lower": F.least(*PAIR), "upper": F.greatest(*PAIR)})
+        links = attach(probes, self._ordinary_links.toDF("lower", "upper", "n"), ["lower", "upper"], {"n": 0})
+        weight = F.col("n") + F.col("shared")
+        return links.where(weight > 0).groupBy(*_WANTED_KEY).agg(F.min_by(weight, "first_click").alias("sv2v_score"))
+
+    def _ordinary_link_places(self, wanted: DataFrame) -> DataFrame:
+        """The places of the giants' clicks that ordinary sessions link to wanted items.
+
+        Each item goes through its neighbours or through the giant's clicks, whichever are fewer.
+        """
+        neighbours, clicked = _both_ways(self._ordinary_links.select(*PAIR)), _as_other(self._giants.clicks)
+        sized = match(wanted, neighbours.groupBy("item_id").count(), ["item_id"])
+        has_few = F.col("count") <= F.col("n_items")
+        by_neighbour = match(match(sized.where(has_few), neighbours, ["item_id"]), clicked, [*SESSION_KEY, "other_id"])
+        by_click = match(match(sized.where(~has_few), clicked, SESSION_KEY), neighbours, PAIR)
+        return by_neighbour.unionByName(by_click).select(*_WANTED_KEY, "place")
 
-    @cached_property
-    def _memberships(self) -> DataFrame:
-        return self._giant_baskets.select("item_id", "giant")
+    def _with_shared(self, links: DataFrame) -> DataFrame:
+        return self._giants.with_shared(links) if self._giants else links.withColumn("shared", F.lit(0))
 
-    @cached_property
-    def _classes(self) -> DataFrame:
-        """Per item of any giant: its ``n_giants``, and its class ``kin``, a 128-bit digest of the set of them."""
-        halves = [F.bit_xor(F.xxhash64(F.lit(half), "giant")) for half in range(2)]
-        measures = F.concat_ws(":", *halves).alias("kin"), F.count("*").alias("n_giants")
-        return stage(self._memberships.groupBy("item_id").agg(*measures), "item-classes")
+    @property
+    def _ordinary_links_with_shared(self) -> DataFrame:
+        return self._with_shared(self._ordinary_links)
 
     @cached_property
-    def _class_links(self) -> DataFrame:
-        """The pairs of classes that have giants in common, each class with itself included, and how many."""
-        classes = match(self._memberships, self._classes, ["item_id"]).select("kin", "giant").distinct()
-        pairs = tiled_join(classes, _as_other(classes), ["giant"])
-        return pairs.groupBy("kin", "other_kin").agg(F.count("*").alias("shared"))
+    def _ordinary_links(self) -> DataFrame:
+        """Each link of the ordinary sessions once, lower id first: fewer than ``giant_items`` / 2 for a click."""
+        members = self._ordinary_baskets.select(*SESSION_KEY, "item_id")
+        links = _ascending_links(members.join(_as_other(members), list(SESSION_KEY)))
+        return stage(links, "ordinary-links") if self._giants else links
 
 
 def co_click_scores(slots: DataFrame, graph: CoClickGraph) -> DataFrame:

@@ -202,3 +202,9 @@ def scan_table(rows: DataFrame, order: Sequence[str], measures: Mapping[str, Mea
     """Add one column per measure, with the whole table as one ordered group."""
     one_group = stage(rows.withColumn("_table", F.lit(0)), "ordered")
     return scan_groups(one_group, ["_table"], order, measures).drop("_table")
+
+
+def first_rows(rows: DataFrame, k: int, group: Sequence[str], *order: Column | str) -> DataFrame:
+    """The first ``k`` rows of each group with their ``place``; Spark applies the limit before the shuffle too."""
+    placed = rows.withColumn("place", F.row_number().over(Window.partitionBy(*group).orderBy(*order)))
+    return placed.where(F.col("place") <= k)
