@@ -1,20 +1,50 @@
 """The co-click graph, grown as actions arrive."""
 
-from functools import cached_property
+import sys
+from collections.abc import Iterable, Iterator
 
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from slotrank.functions.actions import is_clickout, moment
-from slotrank.operators.co_clicks import PAIR
-from slotrank.operators.joins import attach, tiled_join
-from slotrank.operators.splits import is_test
-from slotrank.schema import SESSION_KEY
-from slotrank.sources.staging import stage
-from slotrank.sources.tables import StoredTable
+from slotrank.functions.actions import is_clickout
+from slotrank.operators.joins import TILE_ROWS
+from slotrank.schema import ACTION_KEY, ACTION_ORDER, PAIR, SESSION_KEY
 from slotrank.streaming.runtime import UpsertJob
 
-_ITEM_KEY = (*SESSION_KEY, "item_id")
+# Tasks receive these functions with the job, so executors need no copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+_STATE = "clicked array<string>, timestamp long, step int, reference string"
+_TILE = "session_id string, items array<string>, others array<string>, both_new boolean"
+
+
+def _decisive_clickouts(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Before the shuffle, thin each session to its first clickout on each item and its last one of all."""
+    for batch in batches:
+        rows = batch.sort_values(list(ACTION_ORDER))
+        yield rows[~rows.duplicated([*SESSION_KEY, "reference"]) | ~rows.duplicated(list(SESSION_KEY), keep="last")]
+
+
+def _tiles_of_new_links(session: tuple, batches: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Update a session's clicked items and last clickout, and name the links that are new as tiles of two lists."""
+    is_train, session_id = session
+    known, clickouts = (list(state.get[0]), [state.get[1:]]) if state.exists else ([], [])
+    for rows in batches:
+        clickouts += zip(*(rows[name].tolist() for name in (*ACTION_ORDER, "reference")))
+    last = max(clickouts, key=lambda clickout: clickout[:2])
+    clicked = {clickout[2] for clickout in clickouts if clickout[:2] < last[:2] or not is_train}
+    new = sorted(filter(pd.notna, clicked.difference(known)))
+    state.update((known + new, *last))
+
+    def bands(items: list[str]) -> list[list[str]]:
+        return [items[start : start + TILE_ROWS] for start in range(0, len(items), TILE_ROWS)]
+
+    for number, band in enumerate(new_bands := bands(new)):
+        tiles = [(band, other, False) for other in bands(known)] + [(band, other, True) for other in new_bands[number:]]
+        yield pd.DataFrame(tiles, columns=["items", "others", "both_new"]).assign(session_id=session_id)
 
 
 class CoClickCounts(UpsertJob):
@@ -22,52 +52,24 @@ class CoClickCounts(UpsertJob):
 
     An item counts as clicked in a train session once some clickout of the session is later than the item's first,
     and in a test session at once. That can never be undone, so each batch just links the items that newly count
-    to those of their session that count. Only earliest and latest moments are kept, so repeats do no harm.
+    to those of their session that count, and repeats do no harm. The sessions' items and the pairs' counts are both in
+    Spark's state store, so a batch reads no stored table. A long session's links are spread over the tasks in tiles.
     """
 
     key = PAIR
     bucket_by = "item_id"
     columns = "item_id string, other_id string, n_sessions long"
 
-    @cached_property
-    def _clickouts(self) -> StoredTable:
-        return self.own_table("clickouts", _ITEM_KEY, "session_id")
-
     def prepare(self, actions: DataFrame) -> DataFrame:
-        return actions.where(is_clickout()).select(
-            *SESSION_KEY,
-            F.col("reference").alias("item_id"),
-            moment().alias("earliest"),
-            moment().alias("latest"),
-            F.lit(None).cast("long").alias("counted_in"),
-        )
-
-    def changes(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        self._clickouts.upsert(self._updated_clickouts(batch, batch_id), batch_id)
-        counted = self._clickouts.rows_for(batch, SESSION_KEY).where(F.col("counted_in").isNotNull())
-        is_new = F.col("counted_in") == batch_id
-        new_items = counted.where(is_new).select(*_ITEM_KEY)
-        partners = counted.select(*SESSION_KEY, F.col("item_id").alias("other_id"), is_new.alias("both_new"))
-        links = tiled_join(new_items, partners, SESSION_KEY)
-        links = links.where(~F.col("both_new") | (F.col("item_id") < F.col("other_id")))
-        ordered = links.select(F.least(*PAIR).alias("item_id"), F.greatest(*PAIR).alias("other_id"))
-        added = stage(ordered.groupBy(*PAIR).agg(F.count("*").alias("n_added")), "new-links")
-        totals = attach(added, self.stored_for(added, PAIR), PAIR, {"n_sessions": 0})
-        return totals.select(*PAIR, (F.col("n_sessions") + F.col("n_added")).alias("n_sessions"))
-
-    def _updated_clickouts(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """Per reference of the batch's sessions, null included: its clickouts' span and the batch it counted in."""
-        known = self._clickouts.rows_for(batch, SESSION_KEY, batch.schema, before=batch_id)
-        spans = (
-            known.unionByName(batch)
-            .groupBy(*_ITEM_KEY)
-            .agg(
-                F.min("earliest").alias("earliest"),
-                F.max("latest").alias("latest"),
-                F.min("counted_in").alias("counted_in"),
-            )
+        clickouts = actions.where(is_clickout()).select(*ACTION_KEY, "reference")
+        return (
+            clickouts.mapInPandas(_decisive_clickouts, clickouts.schema.toNullable())
+            .groupBy(*SESSION_KEY)
+            .applyInPandasWithState(_tiles_of_new_links, _TILE, _STATE, "append", GroupStateTimeout.NoTimeout)
+            .repartition("session_id", "items", "others")
+            .withColumn("one", F.explode("items"))
+            .withColumn("other", F.explode("others"))
+            .where("one < other OR NOT both_new")
+            .groupBy(F.least("one", "other").alias("item_id"), F.greatest("one", "other").alias("other_id"))
+            .agg(F.count("*").alias("n_sessions"))
         )
-        ends = spans.groupBy(*SESSION_KEY).agg(F.max("latest").alias("session_end"))
-        counts = F.col("item_id").isNotNull() & (is_test() | (F.col("earliest") < F.col("session_end")))
-        counted_in = F.coalesce("counted_in", F.when(counts, batch_id))
-        return attach(spans, ends, SESSION_KEY).withColumn("counted_in", counted_in).drop("session_end")

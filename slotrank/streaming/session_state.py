@@ -1,75 +1,57 @@
 """The live state of each session."""
 
-from functools import cached_property
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slotrank.functions.actions import has_reference, is_clickout, is_item_action, moment
 from slotrank.operators.log import distinct_actions
 from slotrank.schema import ACTION_KEY, ACTION_ORDER, SESSION_KEY
-from slotrank.sources.tables import StoredTable
 from slotrank.streaming.runtime import UpsertJob
 
 _TIMED = "struct<timestamp long, step int, value string>"
-_ITEM_KEY = (*SESSION_KEY, "item_id")
-_FIRST_CLICKOUTS = "is_train int, session_id string, item_id string, first struct<timestamp long, step int>"
 
 
 class SessionState(UpsertJob):
     """Each session's length, time span, last action, last item and clicked items.
 
-    Every stored value carries its timestamp and step. A new action is itself a one-action state, and states merge
-    by sums, minima and maxima, so the order of arrival cannot matter and long sessions combine map-side.
-    Clicked items are stored a row each and gathered only by ``read``, so a batch writes just those that it clicks.
+    All of it is one aggregate in Spark's state store, so a batch reads no stored table. Every value carries its
+    timestamp and step, and values merge by sums, minima and maxima: the order of arrival cannot matter, and long
+    sessions combine map-side. A session has one row without an item and one for each clicked item, which only ``read``
+    gathers, so a batch writes just the items that it clicks.
     """
 
-    key = SESSION_KEY
+    key = (*SESSION_KEY, "item_id")
     bucket_by = "session_id"
     columns = (
-        "is_train int, session_id string, it_count long, first_timestamp long, "
+        "is_train int, session_id string, item_id string, it_count long, first struct<timestamp long, step int>, "
         f"last_action {_TIMED}, last_item {_TIMED}"
     )
 
-    @cached_property
-    def _first_clickouts(self) -> StoredTable:
-        return self.own_table("first_clickouts", _ITEM_KEY, "session_id")
-
     def prepare(self, actions: DataFrame) -> DataFrame:
-        return distinct_actions(actions.select(*ACTION_KEY, "action_type", "reference"))
-
-    def changes(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        clickouts = batch.where(is_clickout() & has_reference())
-        clicked = clickouts.select(*SESSION_KEY, F.col("reference").alias("item_id"), moment().alias("first"))
-        candidates = self._first_clickouts.rows_for(clicked, _ITEM_KEY, _FIRST_CLICKOUTS).unionByName(clicked)
-        self._first_clickouts.upsert(candidates.groupBy(*_ITEM_KEY).agg(F.min("first").alias("first")), batch_id)
-
-        item = F.struct(*ACTION_ORDER, F.col("reference").alias("value"))
-        arrived = batch.select(
-            *SESSION_KEY,
-            F.lit(1).alias("it_count"),
-            F.col("timestamp").alias("first_timestamp"),
-            F.struct(*ACTION_ORDER, F.col("action_type").alias("value")).alias("last_action"),
-            F.when(is_item_action() & has_reference(), item).alias("last_item"),
-        )
-        states = self.stored_for(batch, SESSION_KEY).unionByName(arrived)
-        return states.groupBy(*SESSION_KEY).agg(
-            F.sum("it_count").alias("it_count"),
-            F.min("first_timestamp").alias("first_timestamp"),
-            F.max("last_action").alias("last_action"),
-            F.max("last_item").alias("last_item"),
+        no_item, reference = F.lit(None).cast("string"), F.col("reference")
+        row_items = F.when(is_clickout() & has_reference(), F.array(no_item, reference)).otherwise(F.array(no_item))
+        item = F.struct(*ACTION_ORDER, reference.alias("value"))
+        return (
+            distinct_actions(actions.select(*ACTION_KEY, "action_type", "reference"))
+            .withColumn("item_id", F.explode(row_items))
+            .groupBy(*self.key)
+            .agg(
+                F.count("*").alias("it_count"),
+                F.min(moment()).alias("first"),
+                F.max(F.struct(*ACTION_ORDER, F.col("action_type").alias("value"))).alias("last_action"),
+                F.max(F.when(is_item_action() & has_reference(), item)).alias("last_item"),
+            )
         )
 
     def read(self) -> DataFrame:
-        # The clicked items are written first, so after a stop they may be one batch ahead.
-        version = self.table.version()
-        clicked = self._first_clickouts.read(_FIRST_CLICKOUTS, before=0 if version is None else version + 1)
+        stored, is_session = super().read(), F.isnull("item_id")
         in_order = F.sort_array(F.collect_list(F.struct("first", "item_id"))).alias("clicked")
-        stored = super().read().join(clicked.groupBy(*SESSION_KEY).agg(in_order), list(SESSION_KEY), "left")
-        return stored.select(
+        clicked = stored.where(~is_session).groupBy(*SESSION_KEY).agg(in_order)
+        sessions = stored.where(is_session).join(clicked, list(SESSION_KEY), "left")
+        return sessions.select(
             *SESSION_KEY,
             "it_count",
-            "first_timestamp",
+            F.col("first.timestamp").alias("first_timestamp"),
             F.col("last_action.timestamp").alias("last_timestamp"),
             F.col("last_action.value").alias("last_action"),
             F.col("last_item.value").alias("last_item"),
