@@ -19,7 +19,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from slotrank.llm.families import one_per_family
 from slotrank.llm.ragged import (
+    Ragged,
     byte_windows,
     chunks,
     limit_batches,
@@ -35,6 +37,8 @@ from slotrank.sources.staging import scratch, stage
 UNDETERMINED = "und"
 MAX_GRAM = 4
 MIN_SCORE = 0.3
+# A text that is half in its language, and half in another or in none, has a familiarity of about a half.
+MIN_FAMILIARITY = 0.4
 LANDMARK_CHARS = 1000
 
 _BATCH_ROWS = 128
@@ -42,15 +46,24 @@ _BATCH_ROWS = 128
 _SHARPNESS = 10.0
 # A text that is like no learned language scores at most one in this many, which is below ``MIN_SCORE``.
 _MIN_RIVALS = 5
+# An n-gram is typical of a language if it occurs in at least this share of its landmarks.
+_TYPICAL_SHARE = 1 / 8
+# Every text is credited with this many typical n-grams, since a few odd words prove nothing.
+_CREDITED_GRAMS = 8
 _LETTERS_ONLY = np.array([byte if byte >= 0x80 or chr(byte).isalpha() else ord(" ") for byte in range(256)], np.uint8)
 
 
 class LanguageModel(NamedTuple):
-    """``weights`` has a row for each of the landmarks' ``grams`` and a column for each of the ``languages``."""
+    """``weights`` and ``is_typical`` have a row for each of the landmarks' ``grams`` and a column for each language.
+
+    ``usual_coverage`` tells how much of a language's own text its typical n-grams usually cover.
+    """
 
     languages: list[str]
     grams: pd.Index
     weights: np.ndarray
+    is_typical: np.ndarray
+    usual_coverage: np.ndarray
 
 
 def _has_letter() -> Column:
@@ -84,15 +97,39 @@ def presence_matrix(texts: pa.Array, grams: pd.Index) -> np.ndarray:
     return matrix[:, :-1]
 
 
-def _landmarks(sample: DataFrame, per_language: int, n_chars: int | None) -> pa.Array:
-    """Passages of the sampled texts. They are only the basis of the model, and their length bounds its size."""
+def coverage(texts: pa.Array, languages: np.ndarray, grams: pd.Index, is_typical: np.ndarray) -> np.ndarray:
+    """The share of each text's longest n-grams, repeats included, that are typical of its language, given by number.
+
+    Unlike a kernel value, it does not fall as a text grows longer. N-grams without a letter do not count.
+    """
+    padded = utf8_bytes(pc.utf8_lower(texts), b" ", b" " * MAX_GRAM)
+    windows = byte_windows(_LETTERS_ONLY[padded.data], MAX_GRAM)
+    counts = windows != int.from_bytes(b" " * MAX_GRAM, "big")
+    counts[padded.offsets[1:, None] - np.arange(1, MAX_GRAM)] = False
+    found = grams.get_indexer(windows | 256**MAX_GRAM)
+    covered = counts & (found >= 0) & is_typical[found, np.repeat(languages, padded.lengths)]
+    return np.divide(*(Ragged(flags, padded.offsets).sums() + _CREDITED_GRAMS for flags in (covered, counts)))
+
+
+def _typical_grams(
+    landmarks: pa.Array, languages: np.ndarray, grams: pd.Index, basis: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each language's typical n-grams, and the median ``coverage`` of a landmark by those of its other landmarks."""
+    members = [languages == language for language in range(languages.max() + 1)]
+    surplus = np.column_stack([np.count_nonzero(basis[own], axis=0) - _TYPICAL_SHARE * own.sum() for own in members])
+    by_others = coverage(landmarks, languages, grams, surplus >= 1)
+    return surplus >= 0, np.array([np.median(by_others[own]) for own in members])
+
+
+def _landmarks(sample: DataFrame, per_language: int, n_chars: int | None) -> pa.RecordBatch:
+    """Passages of sampled texts that are no near copies of each other. Their length bounds the size of the model."""
     passage = F.col("text")
     if n_chars is not None:
         start = 1 + F.pmod(F.xxhash64("text"), F.greatest(F.length("text") - n_chars, F.lit(1))).cast("int")
         passage = F.substring("text", start, n_chars)
-    passages = sample.select("lang", passage.alias("text")).distinct()
+    passages = one_per_family(sample, "lang").select("lang", passage.alias("text"))
     chosen = sample_per_class(passages, "lang", per_language, ["text"])
-    return pa.array(sorted(row.text for row in chosen.collect()), pa.string())
+    return pa.RecordBatch.from_pylist([row.asDict() for row in sorted(chosen.collect())])
 
 
 def _moments(sample: DataFrame, languages: list[str], grams: pd.Index, basis: np.ndarray) -> np.ndarray:
@@ -125,32 +162,33 @@ def fit_language_model(
     ridge: float = 0.01,
     landmark_chars: int | None = LANDMARK_CHARS,
 ) -> LanguageModel:
-    """Learn from (doc_id, text, lang) rows: a sample of ``max_texts_per_language`` whole texts, drawn by hash.
+    """Learn from (text, lang) rows: a sample of ``max_texts_per_language`` whole texts, drawn by hash.
 
     The ``n_landmarks`` are divided evenly among the languages, with at least one each, so raise it for many
     languages. A landmark is a passage of ``landmark_chars`` characters, or with None a whole text. Only n-grams that
     occur in a landmark carry weight, and fitting holds a matrix of all landmarks by all those n-grams.
 
-    Rows without a language or without a letter are ignored, and repeated rows count once. With no row left the model
-    knows no language.
+    Rows without a language or without a letter are ignored, and copies of a text count once; however many there are,
+    they change nothing. With no row left the model knows no language.
     """
     if landmark_chars is not None and landmark_chars < 1:
         raise ValueError("landmark_chars must be positive or None")
-    usable = labelled.select("doc_id", readable("text").alias("text"), F.col("lang").cast("string"))
-    usable = usable.where(F.col("lang") != UNDETERMINED)
+    usable = labelled.select(readable("text").alias("text"), F.col("lang").cast("string"))
+    usable = usable.where((F.col("lang") != UNDETERMINED) & _has_letter())
     limit_batches(labelled.sparkSession)
     with scratch(labelled.sparkSession):
-        sample = sample_per_class(usable, "lang", max_texts_per_language, ["doc_id", "text"])
-        sample = stage(sample.where(_has_letter()).drop("doc_id"), "language-sample")
+        sample = stage(sample_per_class(usable, "lang", max_texts_per_language, ["text"]), "language-sample")
         languages = sorted(row.lang for row in sample.select("lang").distinct().collect())
         if not languages:
-            return LanguageModel([], pd.Index([], np.int64), np.zeros((0, 0), np.float32))
+            return LanguageModel([], pd.Index([], np.int64), *np.zeros((2, 0, 0), np.float32), np.zeros(0))
         landmarks = _landmarks(sample, max(1, n_landmarks // len(languages)), landmark_chars)
-        grams = pd.Index(np.unique(spectrum(landmarks)[1]))
-        basis = presence_matrix(landmarks, grams)
+        grams = pd.Index(np.unique(spectrum(landmarks["text"])[1]))
+        basis = presence_matrix(landmarks["text"], grams)
         gram_matrix, targets = np.hsplit(_moments(sample, languages, grams, basis), [len(basis)])
     coefficients = np.linalg.lstsq(gram_matrix + ridge * (basis @ basis.T), targets, rcond=1e-10)[0]
-    return LanguageModel(languages, grams, basis.T @ coefficients.astype(np.float32))
+    numbers = pc.index_in(landmarks["lang"], pa.array(languages)).to_numpy()
+    typical = _typical_grams(landmarks["text"], numbers, grams, basis)
+    return LanguageModel(languages, grams, basis.T @ coefficients.astype(np.float32), *typical)
 
 
 def _identify_batch(model: LanguageModel, texts: pa.Array) -> pa.Array:
@@ -183,10 +221,17 @@ def with_language(docs: DataFrame, model: LanguageModel, text: str = "text") ->
 
 
 def keep_known_languages(
-    docs: DataFrame, model: LanguageModel, languages: Collection[str] | None = None, min_score: float = MIN_SCORE
+    docs: DataFrame,
+    model: LanguageModel,
+    languages: Collection[str] | None = None,
+    min_score: float = MIN_SCORE,
+    min_familiarity: float = MIN_FAMILIARITY,
 ) -> DataFrame:
     """The rows, unchanged, whose text is in one of ``languages`` (by default any learned one) with ``min_score``.
 
+    An unlearned language scores well for its nearest learned one, so a text must also reach ``min_familiarity`` times
+    that language's ``usual_coverage``. A tie with either limit is kept.
+
     A model that had nothing to learn from has no grounds to reject more than the texts without a letter.
     """
     if languages is None and not model.languages:
@@ -195,6 +240,11 @@ def keep_known_languages(
 
     def accepts(texts: pa.Array) -> pa.Array:
         names, scores = _identify_batch(model, texts).flatten()
-        return pc.and_(pc.is_in(names, wanted), pc.greater_equal(scores, min_score))
+        accepted = np.array(pc.is_in(names, wanted)) & (scores.to_numpy() >= min_score)
+        if accepted.any():
+            numbers = pc.index_in(names.filter(accepted), pa.array(model.languages)).to_numpy()
+            covered = coverage(texts.filter(accepted), numbers, model.grams, model.is_typical)
+            accepted[accepted] = covered >= min_familiarity * model.usual_coverage[numbers]
+        return pa.array(accepted)
 
     return docs.where(map_texts("text", accepts, "boolean", max_rows=_BATCH_ROWS))

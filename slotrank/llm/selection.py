@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from slotrank.operators.joins import screen
 from slotrank.sources.staging import stage
 
 # Operators that shuffle their findings apart from the texts name a document by its id and a digest of its text,
@@ -27,9 +28,15 @@ def key_table(keys: DataFrame, label: str, max_broadcast_rows: int = MAX_BROADCA
 
 
 def _join_listed(docs: DataFrame, listed: DataFrame, how: str) -> DataFrame:
-    keys = key_table(listed.select(*DOCUMENT_KEY).distinct(), "listed-documents")
-    same = docs["doc_id"].eqNullSafe(keys["doc_id"]) & (F.xxhash64(docs["text"]) == keys["text_digest"])
-    return docs.join(keys, same, how)
+    """A list too long to broadcast is screened for first, so that only the texts that it may name are shuffled."""
+    keys = stage(listed.select(*DOCUMENT_KEY).distinct(), "listed-documents")
+    key = docs["doc_id"], F.xxhash64(docs["text"])
+    same = key[0].eqNullSafe(keys["doc_id"]) & (key[1] == keys["text_digest"])
+    if keys.count() <= MAX_BROADCAST_ROWS:
+        return docs.join(F.broadcast(keys), same, how)
+    possible, unlisted = screen(docs, key, keys)
+    joined = possible.join(keys, same, how)
+    return joined.union(unlisted) if how == "left_anti" else joined
 
 
 def without_documents(docs: DataFrame, listed: DataFrame) -> DataFrame:
@@ -45,14 +52,15 @@ def only_documents(docs: DataFrame, listed: DataFrame) -> DataFrame:
 def sample_per_class(rows: DataFrame, label: str, max_rows: int, draw_by: Sequence[str]) -> DataFrame:
     """At most ``max_rows`` distinct rows for each of the few values of ``label``, chosen by a hash of ``draw_by``.
 
-    A filter first thins each class to little more than its quota, so no task sees a whole class.
+    A filter first thins each class to little more than its quota, so no task sees a whole class. Its rate comes from
+    the distinct draws, so repeats of a row take nothing from the others.
     """
-    quota = 1.1 * max_rows + 100
-    shares = {name: min(1.0, quota / size) for name, size in rows.groupBy(label).count().collect() if name is not None}
+    quota, draw = 1.1 * max_rows + 100, F.pmod(F.xxhash64(*draw_by), F.lit(_DRAW_RANGE))
+    sizes = rows.groupBy(label).agg(F.count_distinct(draw)).collect()
+    shares = {name: min(1.0, quota / size) for name, size in sizes if name is not None}
     if not shares:
         return rows.limit(0)
     share = F.create_map(*(F.lit(part) for entry in shares.items() for part in entry))[F.col(label)]
-    draw = F.pmod(F.xxhash64(*draw_by), F.lit(_DRAW_RANGE))
     place = F.row_number().over(Window.partitionBy(label).orderBy(draw, *draw_by))
     thinned = rows.where(draw < share * _DRAW_RANGE).distinct()
     return thinned.withColumn("_place", place).where(F.col("_place") <= max_rows).drop("_place")

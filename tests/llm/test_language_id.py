@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from slotrank.llm import queries
 from slotrank.llm.language_id import fit_language_model, keep_known_languages, presence_matrix, spectrum, with_language
@@ -103,6 +104,28 @@ def test_sample_is_bounded_per_class_and_independent_of_the_partitioning(spark):
     assert first == second and [row.lang for row in first] == ["rare"] * 7 + ["common"] * 50
 
 
+def test_floods_of_null_and_repeated_texts_in_a_language_change_no_prediction(spark, tiny_tables, tmp_path):
+    docs = queries.read_table(spark, tiny_tables, "documents").select("doc_id", "text", "lang")
+    copied = docs.where("lang = 'es' AND crc32(binary(string(doc_id))) % 4 <> 2").orderBy(F.length("text")).first().text
+    text = F.lit([None, "1 2 3", copied])[F.expr("int(id % 3)")]
+    flood = spark.range(10**6, 10**6 + 300_000).select("id", text, F.lit("es"))
+    docs.union(flood).write.parquet(f"{tmp_path}/documents.parquet")
+    flooded = queries.language_predictions(spark, str(tmp_path)).where(F.col("doc_id") < 10**6).collect()
+    plain = queries.language_predictions(spark, tiny_tables).collect()
+    assert {row[:3] for row in flooded} == {row[:3] for row in plain}
+    assert "es" in {row.lang_pred for row in flooded}
+
+
+@pytest.mark.parametrize("unlearned", ["es", "de"])
+def test_an_unlearned_language_in_a_known_script_is_rejected(spark, small_tables, unlearned):
+    docs = queries.read_table(spark, small_tables, "documents")
+    kept = keep_known_languages(docs, fit_language_model(docs.where(F.col("lang") != unlearned))).collect()
+    foreign = {row["doc_id"] for row in sample_rows(small_tables, "documents") if row["lang"] == unlearned}
+    good = {row["doc_id"] for row in sample_rows(small_tables, "labels") if row["quality"] == 1}
+    assert good - foreign <= {row.doc_id for row in kept}
+    assert sum(row.lang == unlearned for row in kept) < 0.05 * len(foreign)
+
+
 def test_job_is_accurate_on_held_out_documents(spark, small_tables):
     truth = {row["doc_id"]: row["lang"] for row in sample_rows(small_tables, "documents")}
     rows = queries.language_predictions(spark, small_tables).collect()
