@@ -1,7 +1,7 @@
 """Scoring toxicity with gradient-boosted trees over dense features, calibrated by isotonic regression.
 
 The classifier is fitted on a bounded sample of the labelled texts. Spark counts the sample's terms and computes
-its features; only the bounded lexicon and the feature matrix reach the submitting process, which fits the trees.
+its features; only its toxic terms and the feature matrix reach the submitting process, which fits the trees.
 Scoring is one scan without a shuffle.
 """
 
@@ -21,7 +21,6 @@ from slotrank.llm.toxicity_features import FEATURE_NAMES, TIERS, Lexicon, count_
 from slotrank.sources.staging import scratch, stage
 
 MAX_TRAINING_TEXTS = 50_000
-MAX_LEXICON_TERMS = 50_000
 
 # The larger a chunk, the more of its tokens repeat and are examined only once.
 _CHUNK_BYTES = 2**22
@@ -47,8 +46,8 @@ def _training_sample(docs: DataFrame, labels: DataFrame, max_texts: int) -> Data
     return texts.groupBy("text").agg(F.max("toxic").alias("toxic"))
 
 
-def _learn_lexicon(sample: DataFrame, max_terms: int) -> Lexicon:
-    """The most frequent terms that reach the lowest tier, or would if one clean text were left out."""
+def _learn_lexicon(sample: DataFrame) -> Lexicon:
+    """All terms of the bounded sample that reach the lowest tier, or would if one clean text were left out."""
     base_rate = sample.agg(F.avg("toxic")).first()[0] or 0.0
     n_toxic, n_texts = F.col("n_toxic"), F.col("n_texts")
     partial = sample.mapInArrow(
@@ -60,7 +59,6 @@ def _learn_lexicon(sample: DataFrame, max_terms: int) -> Lexicon:
         .agg(F.sum(n_toxic).alias("n_toxic"), F.sum(n_texts).alias("n_texts"))
         .where((n_toxic > 1) & (toxic_share(n_toxic, n_texts - 1, base_rate) >= TIERS[0]))
         .orderBy(n_toxic.desc(), n_texts, "term")
-        .limit(max_terms)
         .toArrow()
     )
     terms = table["term"].combine_chunks().cast(pa.string())
@@ -85,7 +83,6 @@ def fit_toxicity_model(
     docs: DataFrame,
     labels: DataFrame,
     max_training_texts: int = MAX_TRAINING_TEXTS,
-    max_lexicon_terms: int = MAX_LEXICON_TERMS,
     settings: TreeSettings = TreeSettings(),
 ) -> ToxicityModel:
     """Learn from at most ``max_training_texts`` whole texts of ``docs`` (doc_id, text), drawn by hash.
@@ -97,7 +94,7 @@ def fit_toxicity_model(
     limit_batches(docs.sparkSession)
     with scratch(docs.sparkSession):
         sample = one_per_family(stage(_training_sample(docs, labels, max_training_texts), "toxicity-sample"), "toxic")
-        lexicon = _learn_lexicon(sample, max_lexicon_terms)
+        lexicon = _learn_lexicon(sample)
         rows = _labelled_features(sample, lexicon, max_training_texts)
     return ToxicityModel(lexicon, fit_calibrated_trees(rows[:, 1:], rows[:, 0], settings))
 
