@@ -118,11 +118,11 @@ def _screened_fingerprints(
     )
 
 
-def _occurrences(screened: DataFrame, windows: DataFrame) -> DataFrame:
-    """Extend each fingerprint hit to the windows that it may belong to, and keep those that the benchmark has."""
+def _extended(screened: DataFrame, windows: DataFrame) -> DataFrame:
+    """Extend each fingerprint hit to the ``span`` and ``phrase`` of every window that it may belong to."""
     reaches = windows.groupBy("fingerprint").agg(F.collect_set(F.struct("offset", "length")).alias("reaches"))
     start = F.col("position") - F.col("offset")
-    extended = (
+    return (
         match(screened, reaches, ["fingerprint"])
         .select("*", F.inline("reaches"))
         .where((start >= 0) & (start + F.col("length") <= F.col("n_words")))
@@ -132,7 +132,22 @@ def _occurrences(screened: DataFrame, windows: DataFrame) -> DataFrame:
             F.array_join(F.slice("context", start - F.col("context_start") + 1, F.col("length")), " ").alias("phrase"),
         )
     )
-    return match(extended, windows.select("phrase", "item_id"), ["phrase"])
+
+
+def _findings(extended: DataFrame, windows: DataFrame) -> DataFrame:
+    """Per document, the ``spans`` of the phrases that the benchmark has, and their ``item_ids``.
+
+    An occurrence meets one row, which names its phrase's set of items. A document fetches each such set once, so a
+    prompt that many items share costs no more rows than any other phrase.
+    """
+    phrases = windows.groupBy("phrase").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
+    phrases = stage(phrases.withColumn("item_set", F.unhex(F.sha2(F.to_json("item_ids"), 256))), "benchmark-phrases")
+    occurrences = match(extended, phrases.drop("item_ids"), ["phrase"])
+    by_set = occurrences.groupBy(*DOCUMENT_KEY, "item_set").agg(F.collect_set("span").alias("spans"))
+    named = match(by_set, phrases.drop("phrase").dropDuplicates(["item_set"]), ["item_set"])
+    spans, item_ids = (F.flatten(F.collect_list(name)) for name in ("spans", "item_ids"))
+    item_ids = F.sort_array(F.array_distinct(item_ids))
+    return named.groupBy(*DOCUMENT_KEY).agg(spans.alias("spans"), item_ids.alias("item_ids"))
 
 
 def _merged(spans: Column) -> Column:
@@ -171,12 +186,8 @@ def find_contamination(
     guarantees = sorted(row.guarantee for row in windows.select("guarantee").distinct().collect())
     screened = stage(_screened_fingerprints(docs, windows, guarantees, window_words, gram_words), "winnowed")
 
-    findings = (
-        _occurrences(screened.where(F.col("fingerprint").isNotNull()), windows)
-        .groupBy(*DOCUMENT_KEY)
-        .agg(F.collect_set("span").alias("spans"), F.sort_array(F.collect_set("item_id")).alias("item_ids"))
-        .withColumn("spans", _merged(F.col("spans")))
-    )
+    findings = _findings(_extended(screened.where(F.col("fingerprint").isNotNull()), windows), windows)
+    findings = findings.withColumn("spans", _merged(F.col("spans")))
     documents = screened.where(F.col("fingerprint").isNull()).select(*DOCUMENT_KEY, "n_words")
     n_hit = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
     return (
