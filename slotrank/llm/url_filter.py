@@ -5,27 +5,30 @@ the sorted keys. So are the paths that a rule's path begins. Such intervals nest
 the rules around a URL form a stack, on which an interval's start pushes and its end pops.
 
 URLs and interval ends are shuffled once, into lanes, and each lane is swept twice: by host for the stack of rule
-hosts, then by path for the innermost rule of each of them. The rules are never broadcast. They are sharded by
-site, and a shard gets as many lanes as its share of the URLs needs, which spreads a hot host over many tasks.
+hosts, then by path for the innermost rule of each of them. The rules are never broadcast. A lane is a range
+of the sorted hosts with an even share of the URLs and rules, and a rule goes only to the lanes that its interval
+reaches into. A range may end inside a host, which spreads a hot host over many tasks.
 """
 
-import math
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from slotrank.functions.columns import quoted
-from slotrank.llm.expressions import ascii_lower, constant, indices
+from slotrank.llm.expressions import ascii_lower, constant
 
 ALLOW, BLOCK = "allow", "block"
-RULES_PER_SHARD = 10_000
 
 # The stack of rule hosts is one integer, with a bit for each number of labels.
 MAX_RULE_LABELS = 62
 
-_MAX_SHARDS = 4096
-_LANES_PER_PARTITION = 4
+# These bound the sample that lanes are cut by, whatever the size of the data. Any cuts give the same verdicts.
+_MAX_LANES = 2**14
+_SAMPLES_PER_LANE = 16
+_CUT_CHARS = 256
+
+_LANES_PER_PARTITION = 8
 _PUSH, _URL, _POP = 1, 0, -1
 _URL_PARTS = r"://([^/?#]*)([^?#]*)"
 
@@ -42,10 +45,6 @@ def host_key(host: Column) -> Column:
     return F.concat(F.array_join(F.reverse(F.split(host, r"\.")), "."), F.lit("."))
 
 
-def _shard(n_shards: int) -> Column:
-    return F.pmod(F.xxhash64(F.substring_index("host_key", ".", 2)), F.lit(n_shards)).cast("int")
-
-
 def _canonical_rules(rules: DataFrame) -> DataFrame:
     """One row per host and path. One rule of each host carries the bit that stands for the host on the stack."""
     host, path = F.col("host"), F.col("path")
@@ -66,25 +65,33 @@ def _canonical_rules(rules: DataFrame) -> DataFrame:
     )
 
 
-def _events(urls: DataFrame, rules: DataFrame, n_shards: int) -> DataFrame:
-    """Each URL in one lane, and both ends of each rule in every lane that may hold a URL that it fits."""
-    n_lanes = _LANES_PER_PARTITION * int(urls.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sizes = dict(urls.groupBy(_shard(n_shards)).count().collect())
-    total = max(1, sum(sizes.values()))
-    by_shard = [max(1, math.ceil(n_lanes * sizes.get(shard, 0) / total)) for shard in range(n_shards)]
-    lanes = constant(by_shard, "array<int>")[F.col("shard")]
+def _point(key: Column, salt: Column) -> Column:
+    return F.struct(key.alias("key"), salt.cast("long").alias("salt"))
+
 
+def _lane(point: Column, cuts: list[dict]) -> Column:
+    """How many of the sorted cuts lie below a point, found by bisection."""
+    table = constant(cuts, "array<struct<key: string, salt: bigint>>")
+    jumps = F.lit([2**power for power in range(len(cuts).bit_length(), -1, -1)])
+    return F.aggregate(jumps, F.lit(0), lambda n, by: F.when(F.get(table, n + by - 1) < point, n + by).otherwise(n))
+
+
+def _events(urls: DataFrame, rules: DataFrame, n_rows: int, n_lanes: int) -> DataFrame:
+    """Each URL in one lane, and both ends of each rule in every lane that may hold a URL that it fits."""
+    key, below_any_salt = F.col("host_key"), F.lit(-1)
     # The partition's number parts even equal rows, and is the same when a lost task is repeated.
-    spread = F.xxhash64(F.col("page").cast("string"), F.spark_partition_id())
-    points = urls.withColumn("shard", _shard(n_shards)).withColumns(
-        {"lane": F.pmod(spread, lanes).cast("int"), "step": F.lit(_URL)}
-    )
-    shards = F.when(F.col("n_labels") > 1, F.array(_shard(n_shards))).otherwise(indices(F.lit(n_shards)))
-    ends = (
-        rules.withColumn("shard", F.explode(shards))
-        .withColumn("lane", F.explode(indices(lanes)))
-        .withColumn("step", F.explode(F.lit([_PUSH, _POP])))
-    )
+    salt = F.shiftrightunsigned(F.xxhash64(F.col("page").cast("string"), F.spark_partition_id()), 1)
+    urls = urls.withColumn("salt", salt)
+    keys = urls.select(key, "salt").union(rules.select(key, below_any_salt))
+    sample = keys.sample(min(1.0, _SAMPLES_PER_LANE * n_lanes / max(n_rows, 1)), seed=0)
+    in_order = sorted(sample.select(F.left(key, F.lit(_CUT_CHARS)).alias("key"), "salt").collect())
+    cuts = [cut.asDict() for cut in sorted(set(in_order[_SAMPLES_PER_LANE::_SAMPLES_PER_LANE]))]
+
+    points = urls.withColumns({"lane": _lane(_point(key, F.col("salt")), cuts), "step": F.lit(_URL)}).drop("salt")
+    # A key ends in a dot, and the slash is the next character.
+    bounds = key, F.concat(F.left(key, F.length(key) - 1), F.lit("/"))
+    lanes = F.sequence(*(_lane(_point(bound, below_any_salt), cuts) for bound in bounds))
+    ends = rules.withColumn("lane", F.explode(lanes)).withColumn("step", F.explode(F.lit([_PUSH, _POP])))
     return points.unionByName(ends, allowMissingColumns=True)
 
 
@@ -95,7 +102,7 @@ def _sweep_key(prefix: Column) -> Column:
 
 
 def _so_far(*within: str) -> WindowSpec:
-    lane = Window.partitionBy("shard", "lane", *within)
+    lane = Window.partitionBy("lane", *within)
     return lane.orderBy("key", F.desc("step")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
@@ -124,7 +131,7 @@ def _sweep_paths(events: DataFrame) -> DataFrame:
 
 
 def judge_urls(
-    pages: DataFrame, rules: DataFrame, default: str = ALLOW, url: str = "url", rules_per_shard: int = RULES_PER_SHARD
+    pages: DataFrame, rules: DataFrame, default: str = ALLOW, url: str = "url", max_lanes: int | None = None
 ) -> DataFrame:
     """Add ``host``, ``path``, the winning ``rule`` and the ``verdict`` to every row, replacing such columns.
 
@@ -134,11 +141,12 @@ def judge_urls(
 
     The host runs from the first ``://`` to ``/``, ``?`` or ``#`` and is compared without regard to ASCII case. A null
     URL, or one without ``://``, has an empty host and path. Rules without a host or a known verdict are ignored, and a
-    null path fits every path. Repeated rows stay repeated, and either table may be empty. All columns of ``pages``
-    are shuffled, so leave out large ones that are not needed.
+    null path fits every path. URLs of any length are read whole, repeated rows stay repeated, and either table may be
+    empty. All columns of ``pages`` are shuffled, so leave out large ones that are not needed.
     """
     canonical = _canonical_rules(rules)
-    n_rules, most_labels = canonical.agg(F.count("*"), F.max("n_labels")).first()
+    by_host = canonical.groupBy("host_key", "n_labels").count()
+    n_rules, most_of_a_host, most_labels = by_host.agg(F.sum("count"), F.max("count"), F.max("n_labels")).first()
     if n_rules and most_labels > MAX_RULE_LABELS:
         raise ValueError(f"A rule's host has {most_labels} labels; at most {MAX_RULE_LABELS} are supported")
 
@@ -150,9 +158,12 @@ def judge_urls(
         F.regexp_extract(address, _URL_PARTS, 2).alias("path"),
     ).withColumn("host_key", host_key(F.col("host")))
 
-    n_shards = min(_MAX_SHARDS, max(1, math.ceil(n_rules / rules_per_shard)))
-    fitting = _sweep_paths(_sweep_hosts(_events(urls, canonical, n_shards)))
-    longest_first = Window.partitionBy("shard", "lane", "serial").orderBy(F.desc("rule"))
+    n_rows = pages.count() + (n_rules or 0)
+    max_lanes = max_lanes or _LANES_PER_PARTITION * int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # A cut repeats the rules of the hosts around it, so a lane gets at least as many rows of its own.
+    n_lanes = min(max_lanes, _MAX_LANES, n_rows // (most_of_a_host or 1))
+    fitting = _sweep_paths(_sweep_hosts(_events(urls, canonical, n_rows, n_lanes)))
+    longest_first = Window.partitionBy("lane", "serial").orderBy(F.desc("rule"))
     return (
         fitting.withColumn("place", F.row_number().over(longest_first))
         .where(F.col("place") == 1)

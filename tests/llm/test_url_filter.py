@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from slotrank.llm import queries
 from slotrank.llm.url_filter import judge_urls, rule_table
 from tests.llm.support import ascii_lower, in_any_order, runs_python, sample_rows, with_clashing_columns
-from tests.support import spark_settings
+from tests.support import rows_shuffled, spark_settings
 
 COLUMNS = ("page_id", "host", "path", "rule", "verdict")
 
@@ -35,9 +35,9 @@ def assert_exact(spark, pages, rules, default="allow", **options):
     assert in_any_order(judged.select(*COLUMNS).collect()) == in_any_order(by_every_rule(pages, rules, default))
 
 
-@pytest.mark.parametrize("rules_per_shard", [10_000, 20])
-def test_nested_rules_with_hosts_and_paths_that_begin_alike(spark, rules_per_shard):
-    chance = random.Random(rules_per_shard)
+@pytest.mark.parametrize("max_lanes", [1, 20, 10_000])
+def test_nested_rules_with_hosts_and_paths_that_begin_alike(spark, max_lanes):
+    chance = random.Random(max_lanes)
 
     def host(most):
         return ".".join(chance.choices(["a", "aa", "a-", "B", "é"], k=chance.randint(1, most)))
@@ -47,7 +47,7 @@ def test_nested_rules_with_hosts_and_paths_that_begin_alike(spark, rules_per_sha
 
     rules = [(chance.choice(["allow", "block"]), host(3), path(3)) for _ in range(200)]
     pages = [(key, f"http://{host(4)}{path(4)}{chance.choice(['', '?q=/x', '#y/'])}") for key in range(1500)]
-    assert_exact(spark, pages, rules, "block", rules_per_shard=rules_per_shard)
+    assert_exact(spark, pages, rules, "block", max_lanes=max_lanes)
 
 
 def test_odd_urls_and_rules(spark):
@@ -79,6 +79,19 @@ def test_one_hot_address_is_spread_over_the_tasks_even_in_equal_rows(spark, page
     assert {row.rule for row in loads} == {"example.net/en/"} and max(row["count"] for row in loads) < 1500
 
 
+@pytest.mark.parametrize("rule", ["concat('site', id, '.co.uk'), '/'", "'co.uk', concat('/', id, '/')"])
+def test_many_rules_under_one_suffix_are_not_copied_into_every_lane(spark, rule):
+    rules = spark.sql(f"SELECT 'block', {rule} FROM range(100000)").toDF("verdict", "host", "path")
+    pages, verdicts = spark.range(0, 200_000, 10).selectExpr("id", "printf('x://site%d.co.uk/%d/', id, id) AS url"), []
+
+    def judge():
+        verdicts.extend(judge_urls(pages, rules).select("id", "verdict").collect())
+
+    with spark_settings(spark, {"spark.sql.shuffle.partitions": "200"}):
+        assert rows_shuffled(spark, judge) < 10 * (100_000 + 20_000)
+    assert sorted(verdicts) == [(key, "block" if key < 100_000 else "allow") for key in range(0, 200_000, 10)]
+
+
 def test_job_on_the_sample_pages(spark, small_tables):
     pages = [(row["page_id"], row["url"]) for row in sample_rows(small_tables, "pages")]
     verdicts = queries.url_verdicts(spark, small_tables)
