@@ -4,29 +4,29 @@ Both encode a blank followed by the text, in which special strings are plain tex
 bytes overlap, and a *group* is the tokens between two offsets at which both sides end a token. Groups carry labels
 or probabilities from one tokenizer to the other, and the counts of linked ids map one vocabulary onto the other.
 
-Texts and links are never shuffled. Tasks count their links before the shuffle, and look the frequent pairs of ids up
-in a table of bounded size; only the links of rare pairs, among which no key is hot, meet their counts in a join.
+A text is tokenized once, in the scan, and is never shuffled. Links are counted before the shuffle, and frequent pairs
+of ids are looked up in a broadcast of bounded size; only rare pairs, among which no key is hot, go through a join.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from functools import cached_property
 from pathlib import Path
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from slotrank.functions.columns import quoted
 from slotrank.llm.bpe import Vocabulary, encode_plain_words, joined_bytes, load_vocabulary
 from slotrank.llm.merge_path import Overlaps, overlaps
 from slotrank.llm.ragged import (
+    BATCH_BYTES,
     Ragged,
     chunks,
     limit_batches,
-    map_texts,
     offsets_of,
     readable,
     release_memory,
@@ -34,7 +34,7 @@ from slotrank.llm.ragged import (
     utf8_bytes,
 )
 from slotrank.llm.word_cache import WordCache, as_binary, as_lists, cut_words
-from slotrank.operators.joins import attach, match
+from slotrank.operators.joins import attach
 from slotrank.sources.staging import stage
 
 SIZES = dict.fromkeys(["n_a", "n_b", "n_groups", "n_links"], "long")
@@ -44,16 +44,18 @@ COLUMNS = {
     "a_ids": "array<int>",
     "b_ids": "array<int>",
     "links": "array<struct<a: int, b: int, group: int>>",
+    "linked_ids": "array<long>",
 }
 
-# Tasks are sent at most this many pairs of ids, each linked at least this often. Neither changes a result.
-MAX_FREQUENT_PAIRS = 2**21
+# The broadcast holds at most this many pairs of ids, each linked at least this often. Neither changes a result.
+MAX_FREQUENT_PAIRS = 2**20
 MIN_FREQUENT_LINKS = 16
 
-_CHUNK_BYTES = 2**21
-_CHUNK_ROWS = 2**20
+_BATCH_ROWS = 2**20
 _ID_BITS = 32
 _PIECE_BLANK = "▁"
+# What precedes an id within its side of a group, at the start of the B side, of a group, and of a text.
+_MARKS = (",", "|", ";", "")
 
 
 class TokenizerPair:
@@ -72,10 +74,18 @@ class TokenizerPair:
         return cls(load_vocabulary(a_path), Path(b_path).read_bytes())
 
     def encode_words(self, words: pa.Array) -> pa.StructArray:
-        """Both sides' ids for words that begin with a blank. B puts that blank there itself."""
-        bare = pc.utf8_slice_codeunits(words, 1).to_numpy(zero_copy_only=False).tolist()
-        b_ids = pa.array(self._b.encode(bare, num_threads=1) if bare else [], pa.list_(pa.int32()))
-        return pa.StructArray.from_arrays([encode_plain_words(self._a, words), b_ids], ["a", "b"])
+        """Both sides' ids for words that begin with a blank, and whether either side's ids spell something else."""
+        b_ids = pa.chunked_array([self._b_ids(words[rows]) for rows in chunks(words)], pa.list_(pa.int32()))
+        sides, raw = (encode_plain_words(self._a, words), b_ids.combine_chunks()), words.cast(pa.large_binary())
+        differ = (
+            pc.not_equal(joined_bytes(spellings, Ragged(ids.values, ids.offsets.to_numpy())), raw)
+            for spellings, ids in zip(self.spellings, sides)
+        )
+        return pa.StructArray.from_arrays([*sides, pc.or_(*differ)], ["a", "b", "is_misspelled"])
+
+    def _b_ids(self, words: pa.Array) -> list[list[int]]:
+        """B puts the leading blank there itself."""
+        return self._b.encode(pc.utf8_slice_codeunits(words, 1).to_numpy(zero_copy_only=False).tolist(), num_threads=1)
 
     def _piece_bytes(self, token: int) -> bytes:
         piece = self._b.id_to_piece(token)
@@ -83,18 +93,21 @@ class TokenizerPair:
 
 
 class Alignment:
-    """A batch of aligned texts, with a property for each of the ``COLUMNS``. Places run through the whole batch."""
+    """Some aligned texts, with a property for each of the ``COLUMNS``.
 
-    def __init__(self, a: Ragged, b: Ragged, found: Overlaps):
-        self._a, self._b, self._overlaps = a, b, found
+    The places in ``found`` run through all the texts. ``numerals`` spells every id after each of the ``_MARKS``.
+    """
+
+    def __init__(self, a: Ragged, b: Ragged, found: Overlaps, numerals: pa.Array):
+        self._a, self._b, self._overlaps, self._numerals = a, b, found, numerals
         self._link_offsets = np.searchsorted(found.a, a.offsets)
         self.n_a, self.n_b, self.n_links = a.lengths, b.lengths, np.diff(self._link_offsets)
         self.a_ids, self.b_ids = as_lists(a), as_lists(b)
 
-    def linked_ids(self) -> Ragged:
-        """Each text's links as one number, A's id above B's."""
+    @property
+    def linked_ids(self) -> pa.Array:
         a_ids, b_ids = self._a.data[self._overlaps.a], self._b.data[self._overlaps.b]
-        return Ragged(a_ids.astype(np.int64) << _ID_BITS | b_ids, self._link_offsets)
+        return as_lists(Ragged(a_ids.astype(np.int64) << _ID_BITS | b_ids, self._link_offsets))
 
     @property
     def n_groups(self) -> np.ndarray:
@@ -109,9 +122,7 @@ class Alignment:
 
     @property
     def groups(self) -> pa.Array:
-        (a_starts, b_starts), n_ids = self._group_starts, 1 + max(side.data.max(initial=0) for side in self._sides)
-        numerals = pa.array(np.arange(n_ids)).cast(pa.string())
-        spellings = pa.concat_arrays([pc.binary_join_element_wise(mark, numerals, "") for mark in (",", "|", ";", "")])
+        (a_starts, b_starts), n_ids = self._group_starts, len(self._numerals) // len(_MARKS)
         run_lengths = np.column_stack([np.diff(a_starts), np.diff(b_starts)]).ravel()
         is_a = np.repeat(np.tile([True, False], len(a_starts) - 1), run_lengths)
         entries, offsets = np.empty(len(is_a), np.int32), self._a.offsets + self._b.offsets
@@ -119,17 +130,13 @@ class Alignment:
         entries[a_starts[1:] + b_starts[:-1]] += n_ids
         entries[a_starts[:-1] + b_starts[:-1]] += 2 * n_ids
         entries[offsets[:-1][self.n_a > 0]] += n_ids
-        return joined_bytes(spellings, Ragged(entries, offsets)).cast(pa.string())
-
-    @property
-    def _sides(self) -> tuple[Ragged, Ragged]:
-        return self._a, self._b
+        return joined_bytes(self._numerals, Ragged(entries, offsets)).cast(pa.string())
 
     @cached_property
     def _group_starts(self) -> list[np.ndarray]:
         """On either side, the place of each group's first token, and then the number of tokens."""
         firsts = np.flatnonzero(run_starts(self._overlaps.group))
-        return [np.append(places[firsts], len(side.data)) for places, side in zip(self._overlaps, self._sides)]
+        return [np.append(places[firsts], len(side.data)) for places, side in zip(self._overlaps, (self._a, self._b))]
 
     @property
     def _group_offsets(self) -> np.ndarray:
@@ -137,30 +144,25 @@ class Alignment:
 
 
 class Aligner:
-    """Aligns the batches of one task. Both sides end a token with each text, so a batch is merged as one text."""
+    """Aligns the batches of one task. Words are tokenized for a whole batch, and texts aligned a chunk at a time."""
 
     def __init__(self, tokenizers: TokenizerPair):
-        self._spellings, self._cache = tokenizers.spellings, WordCache(tokenizers.encode_words)
-
-    def __call__(self, texts: pa.Array) -> Alignment:
-        spaced = utf8_bytes(texts, before=b" ")
-        words = cut_words(spaced)
-        sides = [words.joined(ids) for ids in self._cache(words.distinct).flatten()]
-        is_whole = spaced.lengths > 1
-        for spellings, ids in zip(self._spellings, sides):
-            is_whole &= np.array(pc.equal(joined_bytes(spellings, ids), as_binary(spaced)))
-        if not is_whole.all():
-            sides = [Ragged(ids.data[is_whole[ids.owners()]], offsets_of(ids.lengths * is_whole)) for ids in sides]
-        widths = [pc.binary_length(spellings).to_numpy() for spellings in self._spellings]
-        return Alignment(*sides, overlaps(*(offsets_of(width[ids.data]) for width, ids in zip(widths, sides))))
-
-
-def _struct_type(fields: dict[str, str]) -> str:
-    return f"struct<{', '.join(f'{name}: {kind}' for name, kind in fields.items())}>"
-
-
-def _with_fields(docs: DataFrame, struct: Column, names: Sequence[str]) -> DataFrame:
-    return docs.withColumn(names[0], struct).withColumns({name: F.col(names[0])[name] for name in names})
+        self._cache = WordCache(tokenizers.encode_words)
+        self._widths = [pc.binary_length(spellings).to_numpy() for spellings in tokenizers.spellings]
+        ids = pa.array(np.arange(max(map(len, self._widths)))).cast(pa.string())
+        self._numerals = pa.concat_arrays([pc.binary_join_element_wise(mark, ids, "") for mark in _MARKS])
+
+    def __call__(self, texts: pa.Array) -> Iterator[Alignment]:
+        words = cut_words(utf8_bytes(texts, before=b" "))
+        *by_word, is_misspelled = self._cache(words.distinct).flatten()
+        is_whole = Ragged(np.array(is_misspelled.take(words.places)), words.offsets).sums() == 0
+        for rows in chunks(texts):
+            sides, kept = [words.of_texts(rows).joined(ids) for ids in by_word], is_whole[rows]
+            if not kept.all():
+                sides = [Ragged(ids.data[kept[ids.owners()]], offsets_of(ids.lengths * kept)) for ids in sides]
+            # Both sides end a token with each text, so a chunk is merged as one text.
+            cuts = (offsets_of(widths.take(ids.data)) for widths, ids in zip(self._widths, sides))
+            yield Alignment(*sides, overlaps(*cuts), self._numerals)
 
 
 def with_alignment(
@@ -169,39 +171,34 @@ def with_alignment(
     """Add some of the ``COLUMNS`` to every row, replacing columns of those names. Nothing is shuffled.
 
     ``links`` holds places in ``a_ids`` and ``b_ids`` and the number of the group, all from 0. ``groups`` spells the
-    groups' ids as in ``1,2|7;3|8,9``.
+    groups' ids as in ``1,2|7;3|8,9``, and ``linked_ids`` has 2^32 times the A id plus the B id of each link.
 
     A text has no tokens if it is null or empty, or if either side's tokens do not spell it, as when it holds U+2581.
     No text is truncated. Each row is aligned on its own, so repeated rows stay repeated, other columns may hold
     nulls, and an empty table gives an empty result.
     """
     align = Aligner(tokenizers)
+    limit_batches(docs.sparkSession)
 
-    def describe(texts: pa.Array) -> pa.Array:
-        aligned = align(texts)
-        return pa.StructArray.from_arrays([getattr(aligned, name) for name in columns], columns)
+    # Results are many times as large as the texts, so they leave the task chunk by chunk.
+    @F.arrow_udf(f"struct<{', '.join(f'{name}: {COLUMNS[name]}' for name in columns)}>")
+    def describe(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            for aligned in (part for rows in chunks(texts, BATCH_BYTES, _BATCH_ROWS) for part in align(texts[rows])):
+                yield pa.StructArray.from_arrays([getattr(aligned, name) for name in columns], columns)
+            release_memory()
 
-    result_type = _struct_type({name: COLUMNS[name] for name in columns})
-    return _with_fields(docs, map_texts(text, describe, result_type, _CHUNK_BYTES, _CHUNK_ROWS), columns)
+    described = docs.withColumn(columns[0], describe(readable(text)))
+    return described.withColumns({name: F.col(columns[0])[name] for name in columns})
 
 
-def count_links(docs: DataFrame, tokenizers: TokenizerPair, text: str = "text") -> DataFrame:
-    """Per linked ``a_id`` and ``b_id``: its ``count`` of links in all rows, repeated ones included.
+def count_links(aligned: DataFrame) -> DataFrame:
+    """Per ``a_id`` and ``b_id`` among the ``linked_ids`` of all rows, repeated ones included: its ``count`` of links.
 
     A pair ``is_best`` if it has, or ties for, the highest count of its B id.
     """
-    align = Aligner(tokenizers)
-
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows in chunks(batch[0], _CHUNK_BYTES, _CHUNK_ROWS):
-                yield pa.record_batch(pc.value_counts(align(batch[0][rows]).linked_ids().data).flatten(), ["pair", "n"])
-            release_memory()
-
-    limit_batches(docs.sparkSession)
-    partial = docs.select(readable(text).alias("text")).mapInArrow(count, "pair long, n long")
-    a_id, b_id = F.shiftright("pair", _ID_BITS).cast("int"), (F.col("pair") % 2**_ID_BITS).cast("int")
-    counts = partial.groupBy(a_id.alias("a_id"), b_id.alias("b_id")).agg(F.sum("n").alias("count"))
+    counts = aligned.select(F.explode_outer("linked_ids").alias("pair")).groupBy("pair").count().dropna()
+    counts = counts.selectExpr(f"int(pair >> {_ID_BITS}) AS a_id", f"int(pair % {2**_ID_BITS}) AS b_id", "count")
     # A window holds at most one row for each entry of A's vocabulary.
     return counts.withColumn("is_best", F.col("count") == F.max("count").over(Window.partitionBy("b_id")))
 
@@ -216,42 +213,30 @@ def _frequent_from(counts: DataFrame, max_pairs: int) -> int:
 
 
 def link_support(
-    docs: DataFrame,
-    tokenizers: TokenizerPair,
-    counts: DataFrame,
-    keep: Sequence[Column | str] = ("doc_id", *SIZES),
-    text: str = "text",
-    max_frequent_pairs: int = MAX_FREQUENT_PAIRS,
+    aligned: DataFrame, counts: DataFrame | None = None, max_frequent_pairs: int = MAX_FREQUENT_PAIRS
 ) -> DataFrame:
-    """How usual each row's links are by some ``count_links``: ``n_best`` of them are best, with a ``count_sum``.
+    """Replace each row's ``linked_ids`` by how usual they are: ``n_best`` of them are best, with a ``count_sum``.
 
-    ``keep`` selects the result's other columns from those of ``docs``, the ``SIZES`` and ``groups``. They are stored
-    on the way, so ask for ``groups`` only if needed. A pair that ``counts`` lacks adds nothing, and a text without
-    tokens has zeros. Odd rows fare as in ``with_alignment``, also if their ids are null or repeated.
+    ``counts`` are ``count_links``, by default those of ``aligned`` itself; a pair that they lack adds nothing. A text
+    without tokens has zeros. Every row stays, also a repeated one or one with nulls, and an empty table gives an
+    empty result. The other columns are stored and shuffled, so leave out large ones that are not needed.
     """
-    pair = F.shiftleft(F.col("a_id").cast("long"), _ID_BITS) + F.col("b_id")
-    counts = stage(counts.select(pair.alias("pair"), "count", "is_best"), "link-counts")
+    others = F.struct(*map(quoted, aligned.drop("linked_ids", "n_best", "count_sum").columns)).alias("others")
+    rows = stage(aligned.select(others, "linked_ids", F.monotonically_increasing_id().alias("row")), "aligned-texts")
+    pair = (F.shiftleft(F.col("a_id").cast("long"), _ID_BITS) + F.col("b_id")).alias("pair")
+    counts = stage((count_links(rows) if counts is None else counts).select(pair, "count", "is_best"), "link-counts")
     is_frequent = F.col("count") >= _frequent_from(counts, max_frequent_pairs)
-    frequent = counts.where(is_frequent).toArrow()
-    # Other pairs are found at -1, where these have a spare entry.
-    known, align = pd.Index(frequent["pair"].to_numpy()), Aligner(tokenizers)
-    values = [np.append(frequent[name].to_numpy(), 0) for name in ("is_best", "count")]
-    fields = {**SIZES, "groups": "string", "n_best": "long", "count_sum": "long", "rare_pairs": "array<long>"}
-
-    def look_up(texts: pa.Array) -> pa.Array:
-        aligned = align(texts)
-        pairs, offsets = aligned.linked_ids()
-        entries = known.get_indexer(pairs)
-        rare = Ragged(pairs[entries < 0], offsets_of(Ragged(entries < 0, offsets).sums()))
-        sums = [Ragged(value[entries], offsets).sums() for value in values]
-        described = [getattr(aligned, name) for name in [*SIZES, "groups"]]
-        return pa.StructArray.from_arrays([*described, *sums, as_lists(rare)], list(fields))
-
-    found = map_texts(text, look_up, _struct_type(fields), _CHUNK_BYTES, _CHUNK_ROWS)
-    rows = _with_fields(docs, found, list(fields))
-    rows = rows.select(F.struct(*keep).alias("kept"), "n_best", "count_sum", "rare_pairs")
-    rows = stage(rows.withColumn("row", F.monotonically_increasing_id()), "aligned-documents")
-    rare = match(rows.select("row", F.explode("rare_pairs").alias("pair")), counts.where(~is_frequent), ["pair"])
-    rest = rare.groupBy("row").agg(F.count_if("is_best").alias("rare_best"), F.sum("count").alias("rare_sum"))
-    whole = attach(rows, rest, ["row"], {"rare_best": 0, "rare_sum": 0})
-    return whole.selectExpr("kept.*", "n_best + rare_best AS n_best", "count_sum + rare_sum AS count_sum")
+    looked_up = (
+        rows.select("row", F.explode("linked_ids").alias("pair"))
+        .join(F.broadcast(counts.where(is_frequent)), "pair", "left")
+        .groupBy("row", F.when(F.isnull("count"), F.col("pair")).alias("pair"))
+        .agg(F.count("*").alias("n"), F.count_if("is_best").alias("n_best"), F.sum("count").alias("count_sum"))
+    )
+    # The sum of a text's frequent links has no pair. It gets a negative one of its own, which is no hot key.
+    looked_up = looked_up.withColumn("pair", F.coalesce("pair", -1 - F.col("row")))
+    totals = attach(looked_up, counts.where(~is_frequent), ["pair"]).groupBy("row")
+    totals = totals.agg(
+        F.expr("sum(if(is_best, n, n_best)) AS n_best"), F.expr("sum(coalesce(n * count, count_sum)) AS count_sum")
+    )
+    supported = attach(rows, totals, ["row"], {"n_best": 0, "count_sum": 0})
+    return supported.select("others.*", "n_best", "count_sum")

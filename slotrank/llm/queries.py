@@ -11,7 +11,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slotrank.llm.alignment import SIZES, TokenizerPair, count_links, link_support
+from slotrank.llm.alignment import SIZES, TokenizerPair, link_support, with_alignment
 from slotrank.llm.bpe import load_vocabulary, with_round_trip
 from slotrank.llm.decontamination import find_contamination
 from slotrank.llm.filter_audit import audit_filters, basic_filters, find_failures
@@ -111,13 +111,18 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def packed_sequences(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Where each piece of each document goes, in sequences that repeat neither a source nor a near duplicate."""
+def packed_sequences(
+    spark: SparkSession, folder: str, tokenizer_dir: str | None = None, max_per_source: int | None = 1
+) -> DataFrame:
+    """Where each piece of each document goes, in sequences that repeat neither a source nor a near duplicate.
+
+    A corpus with few sources needs a higher ``max_per_source``, or None, to fill its sequences.
+    """
     docs = read_table(spark, folder, "documents")
     n_tokens = token_count("text", standard_tokenizer(tokenizer_dir))
     clusters = near_duplicate_groups(docs).select(*DOCUMENT_KEY, F.col("root").alias("cluster")).distinct()
     sized = docs.select("doc_id", text_digest(), "source", n_tokens.alias("n_tokens"))
-    return pack_documents(attach(sized, clusters, DOCUMENT_KEY))
+    return pack_documents(attach(sized, clusters, DOCUMENT_KEY), max_per_source=max_per_source)
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
@@ -164,7 +169,8 @@ def token_alignments(spark: SparkSession, folder: str, tokenizer_dir: str | None
     """How each document's tokens under two tokenizers line up, how usual its links are, and a digest of its groups."""
     docs, tokenizers = read_table(spark, folder, "documents"), standard_tokenizer_pair(tokenizer_dir)
     digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
-    supported = link_support(docs, tokenizers, count_links(docs, tokenizers), ["doc_id", *SIZES, digest])
+    aligned = with_alignment(docs, tokenizers, [*SIZES, "groups", "linked_ids"])
+    supported = link_support(aligned.select("doc_id", *SIZES, digest, "linked_ids"))
     return supported.select("doc_id", *SIZES, "n_best", "count_sum", "groups_sha256")
 
 

@@ -40,6 +40,10 @@ class Words(NamedTuple):
         encoded = words.dictionary_encode()
         return cls(encoded.dictionary, encoded.indices, offsets)
 
+    def of_texts(self, rows: slice) -> "Words":
+        offsets = self.offsets[rows.start : rows.stop + 1]
+        return Words(self.distinct, self.places[offsets[0] : offsets[-1]], offsets - offsets[0])
+
     def joined(self, ids: pa.ListArray) -> Ragged:
         """Each text's ids, given those of the distinct words."""
         by_place = ids.take(self.places)

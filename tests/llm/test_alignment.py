@@ -16,6 +16,7 @@ from tokenizers import Tokenizer
 from slotrank.llm import queries
 from slotrank.llm.alignment import COLUMNS, SIZES, Aligner, count_links, link_support, with_alignment
 from slotrank.llm.merge_path import crossings, overlaps
+from slotrank.sources.staging import stage
 from tests.llm.support import AWKWARD_TEXTS, documents, in_any_order, odd_rows, sample_rows, with_clashing_columns
 from tests.support import final_plan
 
@@ -49,20 +50,20 @@ def plain_alignment(text):
         for token, piece in zip(b_ids, map(b.id_to_piece, b_ids))
     ]
     if b"".join(pieces) != (" " + text).encode():
-        return {**dict.fromkeys(SIZES, 0), "groups": "", "a_ids": [], "b_ids": [], "links": []}
+        return {**dict.fromkeys(SIZES, 0), "groups": "", "a_ids": [], "b_ids": [], "links": [], "linked_ids": []}
     a_ids, members = encoded.ids, defaultdict(lambda: ({}, {}))
     links = links_by_byte([0, *accumulate(map(len, encoded.tokens))], [0, *accumulate(map(len, pieces))])
     for a_place, b_place, group in links:
         members[group][0][a_place], members[group][1][b_place] = str(a_ids[a_place]), str(b_ids[b_place])
     groups = ";".join("|".join(",".join(side.values()) for side in sides) for sides in members.values())
     sizes = dict(zip(SIZES, map(len, (a_ids, b_ids, members, links))))
+    pairs = [a_ids[a_place] * 2**32 + b_ids[b_place] for a_place, b_place, _ in links]
     links = [dict(zip(("a", "b", "group"), link)) for link in links]
-    return {**sizes, "groups": groups, "a_ids": a_ids, "b_ids": b_ids, "links": links}
+    return {**sizes, "groups": groups, "a_ids": a_ids, "b_ids": b_ids, "links": links, "linked_ids": pairs}
 
 
 def linked_ids(text):
-    aligned = plain_alignment(text)
-    return [(aligned["a_ids"][link["a"]], aligned["b_ids"][link["b"]]) for link in aligned["links"]]
+    return [divmod(pair, 2**32) for pair in plain_alignment(text)["linked_ids"]]
 
 
 def plain_counts(texts):
@@ -95,7 +96,7 @@ def test_diagonal_searches_land_on_the_path_of_a_plain_merge(a_ends, b_ends):
 @settings(deadline=None, database=None, max_examples=300)
 @given(st.lists(AWKWARD_TEXTS, min_size=1, max_size=5))
 def test_any_texts_align_as_the_libraries_encode_them(tokenizers, texts):
-    aligned = Aligner(tokenizers)(pa.array(texts))
+    (aligned,) = Aligner(tokenizers)(pa.array(texts))
     assert pa.table({name: getattr(aligned, name) for name in COLUMNS}).to_pylist() == list(map(plain_alignment, texts))
 
 
@@ -104,25 +105,24 @@ def test_odd_rows_are_aligned_whole_and_once(spark, tokenizers):
     found = with_alignment(with_clashing_columns(documents(spark, rows)), tokenizers).select("doc_id", "row", *COLUMNS)
     expected = [(row[0], "extra", *plain_alignment(row[1]).values()) for row in rows]
     assert in_any_order(row.values() for row in found.toArrow().to_pylist()) == in_any_order(expected)
-    assert final_plan(found.select(*SIZES)).count("by_chunk") == 1
+    assert final_plan(found.select(*SIZES)).count("describe") == 1
 
 
 @pytest.mark.parametrize("max_frequent_pairs", [0, 20, 2**21])
-def test_support_is_the_same_however_many_pairs_the_tasks_hold(spark, tokenizers, max_frequent_pairs):
+def test_support_is_the_same_however_many_pairs_are_broadcast(spark, tokenizers, max_frequent_pairs):
     rows = [*odd_rows(), (1, "not ▁ spelled"), (2, "Rare words: 語 and 😀 tie.")]
     docs, counts = with_clashing_columns(documents(spark, rows)), plain_counts(row[1] for row in rows)
-    counted = count_links(docs, tokenizers)
-    assert {row[:2]: row[2:] for row in counted.collect()} == counts
-    found = link_support(docs, tokenizers, counted, ["doc_id", "row", *SIZES], max_frequent_pairs=max_frequent_pairs)
+    aligned = stage(with_alignment(docs, tokenizers, [*SIZES, "linked_ids"]), "aligned")
+    assert {row[:2]: row[2:] for row in count_links(aligned).collect()} == counts
+    found = link_support(aligned, None, max_frequent_pairs).select("doc_id", "row", *SIZES, "n_best", "count_sum")
     expected = [(row[0], "extra", *plain_support(row[1], counts)) for row in rows]
     assert in_any_order(found.collect()) == in_any_order(expected)
 
 
 def test_empty_tables_and_pairs_that_were_never_counted(spark, tokenizers):
-    nothing, one = documents(spark, []), documents(spark, [(1, "a b")])
-    counts = count_links(nothing, tokenizers)
-    assert with_alignment(nothing, tokenizers).collect() == link_support(nothing, tokenizers, counts).collect() == []
-    assert link_support(one, tokenizers, counts).collect() == [(1, 2, 2, 2, 2, 0, 0)]
+    nothing, one = (with_alignment(documents(spark, rows), tokenizers) for rows in ([], [(1, "a b")]))
+    assert nothing.collect() == link_support(nothing).collect() == []
+    assert link_support(one, count_links(nothing)).select("n_links", "n_best", "count_sum").collect() == [(2, 0, 0)]
 
 
 def test_job_aligns_the_sample_corpus(spark, tiny_tables):
