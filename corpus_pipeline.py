@@ -3,23 +3,27 @@
 Each stage takes the session, the documents that its predecessor kept, and the folder of the tables. The four
 filters return rows of their input unchanged, whatever further columns it has; the last stage returns the packing.
 Null and empty texts go in the first stage, and repeated rows in the third. Nulls in other columns are no reason to
-drop a row, no text is truncated, and an empty input gives an empty result.
+drop a row, no text is truncated, and an empty input gives an empty result. A text that ties with a language or
+quality limit stays, and pieces of equal size are packed in order of doc_id.
 """
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from slotrank.llm.decontamination import drop_contaminated
+from slotrank.llm.families import band_keys, with_families
 from slotrank.llm.kneser_ney import fit_kneser_ney
 from slotrank.llm.language_id import fit_language_model, keep_known_languages
 from slotrank.llm.packing import pack_documents
 from slotrank.llm.quality import drop_low_quality, trusted_texts
 from slotrank.llm.queries import read_table, standard_tokenizer
+from slotrank.llm.ragged import map_texts
 from slotrank.llm.selection import text_digest
 from slotrank.llm.simhash import drop_near_duplicates
 from slotrank.llm.token_counts import token_count
-from slotrank.sources.staging import new_folder, scratch
+from slotrank.sources.staging import new_folder, scratch, stage
 
 
 def filter_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,10 +46,12 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
-def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every token in a sequence. Near duplicates are gone by now, so a cluster is a set of equal texts."""
-    n_tokens = token_count("text", standard_tokenizer())
-    return pack_documents(docs.select("doc_id", "source", text_digest().alias("cluster"), n_tokens.alias("n_tokens")))
+def pack(spark: SparkSession, docs: DataFrame, sf_dir: str, max_per_source: int | None = 1) -> DataFrame:
+    """Place every token in a sequence. Near copies too far apart for SimHash form a family, and share no sequence."""
+    n_tokens, bands = token_count("text", standard_tokenizer()), map_texts("text", band_keys, "array<long>")
+    sized = docs.select("doc_id", "source", text_digest(), n_tokens.alias("n_tokens"), bands.alias("bands"))
+    clustered = with_families(stage(sized, "sized-documents")).withColumnRenamed("family", "cluster")
+    return pack_documents(clustered, max_per_source=max_per_source)
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
@@ -57,15 +63,16 @@ STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] =
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, max_per_source: int | None = 1) -> DataFrame:
     """Apply all stages to ``documents``. Each result is written to the shared folder as Parquet and read back.
 
-    A stage's intermediate tables are removed as soon as its result is written.
+    A stage's intermediate tables are removed as soon as its result is written. A corpus with few sources needs a
+    higher ``max_per_source``, or None, to fill its sequences.
     """
     docs = read_table(spark, sf_dir, "documents")
     for name, apply in STAGES:
-        output = new_folder(spark, name)
+        output, step = new_folder(spark, name), partial(pack, max_per_source=max_per_source) if apply is pack else apply
         with scratch(spark):
-            apply(spark, docs, sf_dir).write.parquet(output)
+            step(spark, docs, sf_dir).write.parquet(output)
         docs = spark.read.parquet(output)
     return docs

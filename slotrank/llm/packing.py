@@ -134,7 +134,7 @@ def _join_under_filled(
         packed = stage(packed, "packed-pieces")
         loose = packed.where(under_filled)
         n_pieces, n_sequences = loose.agg(F.count("*"), F.count_if(F.col("sequence_offset") == 0)).first()
-        if n_sequences < 2 or 10 * n_sequences > 9 * n_before:
+        if n_sequences < 2 or n_sequences == n_before:
             break
         settled.append(packed.where(~under_filled))
         first_shard, n_shards, n_before = first_shard + n_shards, math.ceil(n_pieces / shard_pieces), n_sequences
@@ -167,8 +167,8 @@ def pack_documents(
     lifts the limit on sources, which a corpus with few of them needs to fill its sequences.
 
     Best fit holds within a shard of about ``shard_pieces``. Sequences filled to less than ``min_fill`` are repacked
-    across shards until they have all met in one, or a pass lowers their number by less than a tenth, as when a
-    dominant source keeps them apart. No pass adds a sequence.
+    across shards until they have all met in one, or a pass saves none, as when a dominant source keeps them
+    apart. No pass adds a sequence.
 
     A document with no tokens, or a null count, is one piece of 0 tokens in no sequence. A null source or cluster
     conflicts with nothing. Pieces of equal size are placed in order of doc_id. Repeated rows and null ids are packed

@@ -108,3 +108,12 @@ def test_job_packs_every_token_and_keeps_near_duplicates_apart(spark, small_tabl
     assert dict(packed) == {row.doc_id: row.n_tokens for row in queries.token_counts(spark, small_tables).collect()}
     assert assert_valid(pieces, 2048) > 0.98
     assert len({piece.cluster for piece in pieces}) < len(packed)
+
+
+@pytest.mark.parametrize("max_per_source", [1, None])
+def test_job_places_each_piece_as_a_search_through_all_sequences_does(spark, tiny_tables, max_per_source):
+    pieces = queries.packed_sequences(spark, tiny_tables, max_per_source=max_per_source).collect()
+    pieces.sort(key=lambda piece: (-piece.n_tokens, piece.doc_id, piece.piece))
+    described = [(piece.n_tokens, piece.source, str(piece.cluster)) for piece in pieces]
+    assert [piece[-2:] for piece in pieces] == tightest_compatible(described, 2048, max_per_source)
+    assert assert_valid(pieces, 2048, max_per_source) > 0.95

@@ -3,11 +3,11 @@
 import pytest
 
 import corpus_pipeline
-from slotrank.llm import queries
-from slotrank.llm.selection import key_table
+from slotrank.llm import queries, selection
+from slotrank.llm.selection import key_table, only_documents, text_digest, without_documents
 from slotrank.sources.staging import stage
-from tests.llm.support import documents, odd_rows, prose, sample_rows, with_clashing_columns
-from tests.support import final_plan, spark_settings
+from tests.llm.support import documents, in_any_order, near_copy, odd_rows, prose, sample_rows, with_clashing_columns
+from tests.support import final_plan, rows_shuffled, spark_settings
 
 CLEAN = [(key, prose(key, 120, lang), lang, f"s{key % 7}") for key, lang in enumerate(["aa", "bb"] * 30)]
 LONG, LEAKED = prose(500, 2500), prose(501, 30)
@@ -60,6 +60,26 @@ def test_a_long_list_of_keys_is_not_broadcast(spark):
     assert ["Broadcast" in plan for plan in plans] == [True, False]
 
 
+def test_beyond_the_broadcast_only_listed_texts_are_shuffled(spark, monkeypatch):
+    monkeypatch.setattr(selection, "MAX_BROADCAST_ROWS", 0)
+    rows, kept = [(key, f"text {key}", "aa", "s") for key in range(5000)] + odd_rows(), []
+    docs = documents(spark, rows)
+    listed = docs.where("doc_id IS NULL OR doc_id % 100 = 5").select("doc_id", text_digest())
+    with spark_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        filtered = without_documents(docs, listed)
+        assert rows_shuffled(spark, lambda: kept.extend(filtered.collect())) < 120
+        assert in_any_order(kept + only_documents(docs, listed).collect()) == in_any_order(rows)
+    assert in_any_order(kept) == in_any_order(row for row in rows if row[0] is not None and row[0] % 100 != 5)
+
+
+def test_near_copies_share_no_sequence_and_one_source_can_fill_them(spark, folder):
+    copies = [(key, near_copy(prose(0, 100), key), "aa", "s") for key in range(12)]
+    others = [(key, prose(key, 100, "bb"), "bb", "s") for key in range(12, 300)]
+    pieces = corpus_pipeline.pack(spark, documents(spark, copies + others), folder, max_per_source=None).collect()
+    assert len({piece.sequence_id for piece in pieces if piece.doc_id < 12}) == 12
+    assert sum(piece.n_tokens for piece in pieces) > 0.9 * 2048 * len({piece.sequence_id for piece in pieces})
+
+
 def test_run_packs_the_clean_distinct_documents_of_the_sample_corpus(spark, small_tables):
     packed = {row.doc_id for row in corpus_pipeline.run(spark, small_tables).collect()}
     groups = {row.doc_id: row.component_id for row in queries.near_duplicates(spark, small_tables).collect()}
