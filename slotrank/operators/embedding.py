@@ -1,7 +1,7 @@
 """Item embeddings by truncated singular value decomposition of the uncentred 0/1 item-by-tag matrix.
 
 With a small tag vocabulary, one pass sums the tag-by-tag Gram matrix and its eigenvectors are the basis. A
-vocabulary too large for that stays in Spark, where subspace iteration finds the same basis by joins.
+vocabulary too large for that stays in Spark, where block Krylov iteration finds the same basis by joins.
 """
 
 import sys
@@ -24,16 +24,19 @@ DIMENSIONS = 10
 MAX_GRAM_TAGS = 1024
 MAX_ITERATIONS = 500
 
-# Relative sizes below which an eigenvalue is rounding noise, two loadings are tied and an iteration has settled.
+# Relative sizes below which an eigenvalue is rounding noise, two loadings are tied, and a direction adds nothing new.
 _RANK_TOLERANCE = 1e-13
 _TIE_TOLERANCE = 1e-7
-_SETTLED = 1e-12
+_DEPENDENT = 1e-6
 
-# A vector is off by about its residual over the gap to the nearest other eigenvalue. Smaller gaps count as this one,
-# since iterating on the whole subspace resolves close eigenvalues with the square of the residual.
+# A vector is off by at most its residual over the gap to the nearest other eigenvalue. Smaller gaps count as this one,
+# since close eigenvalues within the searched space are resolved with the square of the residual.
 _VECTOR_TOLERANCE = 1e-6
 _SMALLEST_GAP = 1e-3
 
+# The searched space is restarted from this many blocks of its best directions, which bounds the width of its rows.
+_KEPT_BLOCKS = 6
+
 
 def embedding_columns(dimensions: int = DIMENSIONS) -> list[str]:
     return [f"prop_svd_{component}" for component in range(1, dimensions + 1)]
@@ -93,10 +96,8 @@ def with_embedding(slots: DataFrame, embedding: DataFrame) -> DataFrame:
     return attach_by_item(slots, embedding, defaults={name: 0.0 for name in embedding.columns if name != "item_id"})
 
 
-def _principal_axes(
-    rows: DataFrame, to_matrix: Callable[[pa.Array], np.ndarray], width: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The non-zero eigenvalues, largest first, and eigenvectors of the Gram matrix of a one-column table."""
+def _gram(rows: DataFrame, to_matrix: Callable[[pa.Array], np.ndarray], width: int) -> np.ndarray:
+    """The Gram matrix of a one-column table."""
 
     def partial_gram(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((width, width))
@@ -109,8 +110,14 @@ def _principal_axes(
     summed = rows.mapInArrow(partial_gram, "cell long, value double").groupBy("cell").sum("value").toArrow()
     gram = np.zeros(width * width)
     gram[summed.column(0).to_numpy()] = summed.column(1).to_numpy()
-    values, axes = np.linalg.eigh(gram.reshape(width, width), UPLO="L")
-    kept = np.flatnonzero(values > _RANK_TOLERANCE * values.max(initial=0.0))[::-1]
+    lower = gram.reshape(width, width)
+    return lower + np.tril(lower, -1).T
+
+
+def _principal_axes(symmetric: np.ndarray, tolerance: float) -> tuple[np.ndarray, np.ndarray]:
+    """The eigenvalues above ``tolerance`` times the largest, in descending order, and their eigenvectors."""
+    values, axes = np.linalg.eigh(symmetric)
+    kept = np.flatnonzero(values > tolerance * values.max(initial=0.0))[::-1]
     return values[kept], axes[:, kept]
 
 
@@ -140,7 +147,7 @@ def _basis_by_gram(tagged: DataFrame, vocabulary: pa.Array, dimensions: int) ->
         matrix[_ones(tag_lists, vocabulary)] = 1
         return matrix
 
-    _, axes = _principal_axes(tagged.select("tags"), indicators, len(vocabulary))
+    _, axes = _principal_axes(_gram(tagged.select("tags"), indicators, len(vocabulary)), _RANK_TOLERANCE)
     basis = np.zeros((len(vocabulary), dimensions))
     for component, axis in enumerate(axes.T[:dimensions]):
         leading = np.argmax(np.abs(axis) >= np.abs(axis).max() * (1 - _TIE_TOLERANCE))
@@ -148,46 +155,65 @@ def _basis_by_gram(tagged: DataFrame, vocabulary: pa.Array, dimensions: int) ->
     return tagged.sparkSession.createDataFrame(pa.table({"tag": vocabulary, "vector": _as_lists(basis)})).coalesce(1)
 
 
-def _basis_by_iteration(entries: DataFrame, dimensions: int, max_iterations: int) -> DataFrame:
-    # Spare directions make the leading ones converge faster.
-    width = 3 * dimensions
+def _as_matrix(vectors: pa.Array) -> np.ndarray:
+    return vectors.flatten().to_numpy().reshape(len(vectors), -1)
+
+
+def _times(vectors: DataFrame, matrix: np.ndarray) -> DataFrame:
+    @F.arrow_udf("array<double>")
+    def multiply(rows: pa.Array) -> pa.Array:
+        return _as_lists(_as_matrix(rows) @ matrix)
+
+    return vectors.withColumn("vector", multiply("vector"))
+
+
+def _ritz_pairs(inner: np.ndarray, projected: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """From V'V and V'AV, the best eigenvalues of A that the columns of V allow, and the combinations that have them."""
+    lengths = np.sqrt(np.diag(inner))
+    scales = 1 / np.where(lengths > 0, lengths, np.inf)
+    squares, axes = _principal_axes(inner * np.outer(scales, scales), _DEPENDENT)
+    orthonormal = scales[:, None] * axes / np.sqrt(squares)
+    values, axes = _principal_axes(orthonormal.T @ projected @ orthonormal, _RANK_TOLERANCE / np.sqrt(_DEPENDENT))
+    return values, orthonormal @ axes
 
-    def as_matrix(vectors: pa.Array) -> np.ndarray:
-        return vectors.flatten().to_numpy().reshape(-1, width)
 
-    def rotated(vectors: DataFrame, rotation: np.ndarray, name: str = "vector") -> DataFrame:
-        @F.arrow_udf("array<double>")
-        def rotate(rows: pa.Array) -> pa.Array:
-            return _as_lists(np.pad(as_matrix(rows) @ rotation, ((0, 0), (0, width - rotation.shape[1]))))
+def _have_settled(residuals: DataFrame, eigenvalues: np.ndarray, dimensions: int) -> bool:
+    leading = eigenvalues[:dimensions]
+    lengths = np.sqrt(residuals.agg(*(F.sum(F.col("vector")[i] ** 2) for i in range(len(leading)))).first())
+    steps = -np.diff(eigenvalues, prepend=np.inf, append=0)
+    gaps = np.maximum(np.minimum(steps[:-1], steps[1:])[:dimensions], _SMALLEST_GAP * leading)
+    return bool((lengths <= np.maximum(_VECTOR_TOLERANCE * gaps, _RANK_TOLERANCE * leading[0])).all())
 
-        return vectors.select("tag", rotate("vector").alias(name))
 
-    def vectors_have_settled(before: DataFrame, after: DataFrame, eigenvalues: np.ndarray) -> bool:
-        """How far one multiplication moves a unit vector is its relative residual."""
-        leading = eigenvalues[:dimensions]
-        moves = [F.sum((F.col("vector")[i] - F.col("before")[i]) ** 2) for i in range(len(leading))]
-        residuals = np.sqrt(after.join(before, "tag").agg(*moves).first())
-        steps = -np.diff(eigenvalues, prepend=np.inf, append=0)
-        gaps = np.minimum(steps[:-1], steps[1:])[:dimensions] / leading
-        return bool((residuals <= _VECTOR_TOLERANCE * np.maximum(gaps, _SMALLEST_GAP)).all())
+def _basis_by_iteration(entries: DataFrame, dimensions: int, max_iterations: int) -> DataFrame:
+    """Block Krylov iteration with thick restarts on the Gram matrix A, which is never formed.
 
+    A pass multiplies one block of vectors by A, through the items and back. The best eigenvectors are then taken
+    from the span of all blocks so far, and their residuals are the next block. Where eigenvalues are close, that
+    takes about the square root of the passes that multiplying the same block again and again would.
+    """
+    # Spare directions make the leading ones converge faster.
+    width = 3 * dimensions
     noise = F.transform(F.sequence(F.lit(1), F.lit(width)), lambda i: F.xxhash64("tag", i) / 2.0**63)
-    basis = entries.select("tag").distinct().withColumn("vector", noise)
-    previous = np.empty(0)
+    # A tag's row holds its entries in the new block, in the vectors kept so far, and in A times those.
+    space, n_new, n_kept = entries.select("tag").distinct().withColumn("vector", noise), width, 0
     for _ in range(max_iterations):
-        by_item = _summed(entries, basis, "tag", "item_id", width)
-        image = stage(_summed(entries, by_item, "item_id", "tag", width), "tag-basis")
-        squares, axes = _principal_axes(image.select("vector"), as_matrix, width)
-        before, basis = rotated(basis, axes, "before"), rotated(image, axes / np.sqrt(squares))
-        leading = squares[:dimensions]
-        is_steady = leading.shape == previous.shape and np.allclose(leading, previous, _SETTLED, 1e-15 * leading[0])
-        if is_steady and vectors_have_settled(before, basis, np.sqrt(squares)):
+        by_item = _summed(entries, space.withColumn("vector", F.slice("vector", 1, n_new)), "tag", "item_id", n_new)
+        images = _summed(entries, by_item, "item_id", "tag", n_new).withColumnRenamed("vector", "image")
+        space = stage(space.join(images, "tag").select("tag", F.concat("vector", "image").alias("vector")), "tag-space")
+        n_vectors = n_new + n_kept
+        inner, with_images = np.hsplit(_gram(space.select("vector"), _as_matrix, 2 * n_vectors)[:n_vectors], 2)
+        values, weights = _ritz_pairs(inner, np.roll(with_images, n_new, axis=1))
+        values, weights = values[: _KEPT_BLOCKS * width], weights[:, : _KEPT_BLOCKS * width]
+        vectors, images = np.vstack([weights, 0 * weights]), np.vstack([0 * weights, np.roll(weights, -n_new, axis=0)])
+        space = stage(_times(space, np.hstack([(images - vectors * values)[:, :width], vectors, images])), "tag-space")
+        n_new, n_kept = min(width, len(values)), len(values)
+        if _have_settled(space, values, dimensions):
             break
-        previous = leading
     else:
         raise ArithmeticError(f"The tag embedding has not settled after {max_iterations} iterations")
 
-    digits = round(-np.log10(_TIE_TOLERANCE))
-    loadings = [F.get("vector", component) for component in range(width)]
-    signs = basis.agg(*[F.min_by(F.signum(x), F.struct(-F.round(F.abs(x), digits), "tag")) for x in loadings]).first()
-    return rotated(basis, np.diag(list(signs))).withColumn("vector", F.slice("vector", 1, dimensions))
+    basis, digits = space.withColumn("vector", F.slice("vector", n_new + 1, n_kept)), round(-np.log10(_TIE_TOLERANCE))
+    loadings = [F.get("vector", component) for component in range(dimensions)]
+    signs = [F.zeroifnull(F.min_by(F.signum(x), F.struct(-F.round(F.abs(x), digits), "tag"))) for x in loadings]
+    return _times(basis, np.eye(n_kept, dimensions) * basis.agg(*signs).first())

@@ -56,11 +56,26 @@ def test_close_singular_values_are_resolved_or_refused(spark, tmp_path):
 
     two_close = with_tag_counts("two", [400, 399, *range(1, 8)])
     assert_same_rows(by_iteration(spark, two_close, 2), dense_svd(two_close, 2), tolerance=1e-6)
-    all_close = item_tags(Inputs(spark, with_tag_counts("all", range(90, 100))).items())
+    all_close = item_tags(Inputs(spark, with_tag_counts("all", range(60, 100))).items())
     with pytest.raises(ArithmeticError, match="settled"):
         tag_basis(stage(all_close, "tags"), 1, max_gram_tags=1, max_iterations=4)
 
 
+def test_a_crowded_spectrum_settles_in_under_a_third_of_the_passes_of_subspace_iteration(spark):
+    matrix = np.random.default_rng(0).random((3000, 150)) < 0.02
+    rows = [(str(item), [f"{tag:03}" for tag in np.flatnonzero(row)]) for item, row in enumerate(matrix)]
+    tagged = stage(spark.createDataFrame(rows, "item_id string, tags array<string>").coalesce(2), "tags")
+    gram, n_passes = matrix.T.astype(float) @ matrix, 30
+    expected = np.abs(np.linalg.eigh(gram)[1][:, :-5:-1])
+
+    found = tag_basis(tagged, 4, max_gram_tags=1, max_iterations=n_passes).orderBy("tag").collect()
+    np.testing.assert_allclose(np.abs([row.vector for row in found]), expected, atol=1e-7)
+    block = np.random.default_rng(1).random((150, 12))
+    for _ in range(3 * n_passes):
+        block = np.linalg.svd(gram @ block, full_matrices=False)[0]
+    assert np.abs(np.abs(block[:, :4]) - expected).max() > 1e-6
+
+
 def test_a_catalogue_without_tags_lies_at_the_origin(spark, tmp_path):
     folder = catalogue_of(tmp_path, None, "", "|")
     assert_same_rows(catalogue.item_tag_embedding(spark, folder), dense_svd(folder))
