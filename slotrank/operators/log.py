@@ -50,7 +50,7 @@ def mark_clickouts(actions: DataFrame) -> DataFrame:
     return mark_targets(actions.where(is_clickout()))
 
 
-def build_log(actions: DataFrame) -> DataFrame:
+def build_log(actions: DataFrame, may_be_oversized: bool = True) -> DataFrame:
     """Each action once, marked, with what surrounds it in its session. Columns left unread cost nothing.
 
     ``seq``, ``session_start``: its 1-based place in the session, and the session's first timestamp.
@@ -59,7 +59,11 @@ def build_log(actions: DataFrame) -> DataFrame:
     ``last_last_reference``: the reference two actions back.
     ``last_reference``, ``last_timestamp``: the latest earlier item action.
     ``next_timestamp``: the time of the action just after.
+
+    Turn ``may_be_oversized`` off if all sessions are known to fit a task, to save the search for those that do not.
     """
+    if not may_be_oversized:
+        return _in_context(OrderedGroups(_SESSION_SORT_KEY, ACTION_ORDER, None, False), actions)
     return annotate_groups(actions, _SESSION_SORT_KEY, ACTION_ORDER, _in_context)
 
 

@@ -16,6 +16,7 @@ from slotrank.operators import candidates, catalogue, context, in_list, items, s
 from slotrank.operators.embedding import embedding_columns
 from slotrank.operators.joins import attach_by_item, with_defaults
 from slotrank.operators.log import build_log, clicks, mark_clickouts, targets
+from slotrank.plans.bucketed_log import BucketedLog
 from slotrank.plans.model_inputs import families_with, tag_columns
 from slotrank.plans.side_tables import BUNDLES, MAPPED_SHARES, SideTables, TagSpace, build_side_tables
 from slotrank.schema import LIST_KEY, SLOT_COLUMNS
@@ -90,7 +91,7 @@ def assemble(side: SideTables) -> DataFrame:
 
 
 def build_feature_table(
-    actions: DataFrame,
+    actions: DataFrame | BucketedLog,
     item_rows: DataFrame,
     path: str | None = None,
     vocabulary: Sequence[str] | None = None,
@@ -101,7 +102,7 @@ def build_feature_table(
     Without ``path`` the table goes to the shared folder. For scoring with an earlier model, pass the ``vocabulary``
     and ``basis`` of its ``TagSpace``; by default both are derived from the catalogue.
     """
-    spark = actions.sparkSession
+    spark = item_rows.sparkSession
     table = StoredTable(spark, path or new_folder(spark, "features"), partition_by=["is_train"])
     kept_basis = StoredTable(spark, new_folder(spark, "tag-basis"))
     with scratch(spark):

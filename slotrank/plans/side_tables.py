@@ -11,6 +11,7 @@ from slotrank.operators.candidates import expand
 from slotrank.operators.embedding import project, tag_basis
 from slotrank.operators.joins import side_by_side
 from slotrank.operators.log import build_log, clicks, targets
+from slotrank.plans.bucketed_log import BucketedLog
 from slotrank.plans.model_inputs import ATTENTION_RATIOS
 from slotrank.schema import LIST_KEY, SESSION_KEY
 from slotrank.session import job_pool
@@ -111,12 +112,16 @@ def _attention_table(log: DataFrame) -> DataFrame:
 
 
 def build_side_tables(
-    actions: DataFrame, item_rows: DataFrame, vocabulary: Sequence[str] | None = None, basis: DataFrame | None = None
+    actions: DataFrame | BucketedLog,
+    item_rows: DataFrame,
+    vocabulary: Sequence[str] | None = None,
+    basis: DataFrame | None = None,
 ) -> SideTables:
     """Stage the ordered log and the catalogue's features, then all side tables at the same time."""
-    with job_pool(actions.sparkSession) as submit:
+    with job_pool(item_rows.sparkSession) as submit:
         described = submit(_catalogue_table, item_rows, vocabulary, basis)
-        log = stage(build_log(actions), "log", partition_by=["is_y"])
+        ordered = actions.ordered() if isinstance(actions, BucketedLog) else build_log(actions)
+        log = stage(ordered, "log", partition_by=["is_y"])
         timed, clicked = shares.with_period(log, log), clicks(log)
         lists = targets(timed).select(*LIST_KEY, *_LIST_COLUMNS)
         builders: dict[str, Callable[[], DataFrame]] = {

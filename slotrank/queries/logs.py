@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 from slotrank.operators import cities, quality
 from slotrank.operators.log import build_log, hidden_targets, with_readable_keys
 from slotrank.operators.sampling import DEFAULT_SEED, sample_actions
+from slotrank.plans.bucketed_log import BucketedLog
 from slotrank.schema import ACTION_COLUMNS, ACTION_KEY
 from slotrank.sources.inputs import Inputs
+from slotrank.sources.staging import new_folder
 
 
 def load_action_log(spark: SparkSession, folder: str) -> DataFrame:
@@ -16,6 +18,13 @@ def load_action_log(spark: SparkSession, folder: str) -> DataFrame:
     return log.select(*ACTION_COLUMNS, F.col("seq").cast("int"), "is_y", "tagged_session_id", "timestamp_dt")
 
 
+def bucket_action_log(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Store the log at ``output`` in buckets by session, and read from them what surrounds each action."""
+    log = BucketedLog.write(Inputs(spark, folder).actions(), output or new_folder(spark, "bucketed-log")).ordered()
+    surroundings = "previous_action", "last_reference", "next_timestamp"
+    return log.select(*ACTION_KEY, "action_type", "reference", F.col("seq").cast("int"), "is_y", *surroundings)
+
+
 def sample_action_rows(spark: SparkSession, folder: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """A repeatable tenth of the actions, for quick trials."""
     return sample_actions(Inputs(spark, folder).actions(), seed=seed, unit="row").select(*ACTION_COLUMNS)
