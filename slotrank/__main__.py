@@ -4,9 +4,10 @@ import argparse
 import json
 import logging
 from collections.abc import Sequence
+from dataclasses import replace
 from typing import get_args
 
-from slotrank.learning.boosting import Settings
+from slotrank.learning.settings import TREE_SHAPES
 from slotrank.operators.metrics import Ties
 from slotrank.operators.sampling import DEFAULT_SEED
 from slotrank.operators.splits import DEFAULT_CUTOFF
@@ -15,6 +16,8 @@ from slotrank.session import get_spark
 from slotrank.sources.inputs import Inputs
 from slotrank.sources.staging import scratch
 
+_TREE_OPTIONS = ("learning_rate", "depth", "leaves", "max_bins", "l2", "min_gain")
+
 
 def _parse(argv: Sequence[str] | None) -> argparse.Namespace:
     parser = argparse.ArgumentParser(prog="slotrank", description="Learn to re-rank search result lists.")
@@ -24,10 +27,13 @@ def _parse(argv: Sequence[str] | None) -> argparse.Namespace:
     parser.add_argument("--features", help="keep the feature table here")
     parser.add_argument("--model", help="save the last model fitted as this new file")
     parser.add_argument("--rounds", type=int, help=f"boosting rounds (default: {MODE_ROUNDS})")
-    parser.add_argument("--learning-rate", type=float, default=Settings.learning_rate, help="weight of each tree")
-    parser.add_argument("--depth", type=int, default=Settings.depth, help="levels of each tree")
-    parser.add_argument("--l2", type=float, default=Settings.l2, help="penalty on squared leaf values")
-    parser.add_argument("--min-gain", type=float, default=Settings.min_gain, help="what a split must gain")
+    parser.add_argument("--trees", choices=TREE_SHAPES, default="level", help="sets the defaults of the next six")
+    parser.add_argument("--learning-rate", type=float, help="weight of each tree")
+    parser.add_argument("--depth", type=int, help="most levels of a tree")
+    parser.add_argument("--leaves", type=int, help="most leaves of a tree")
+    parser.add_argument("--max-bins", type=int, help="most bins of a feature")
+    parser.add_argument("--l2", type=float, help="penalty on squared leaf values")
+    parser.add_argument("--min-gain", type=float, help="what a split must gain")
     parser.add_argument("--ties", choices=get_args(Ties), default="block", help="how nDCG treats equal scores")
     parser.add_argument("--cutoff", type=int, default=DEFAULT_CUTOFF, help="first epoch second of the holdout")
     parser.add_argument("--seed", type=int, default=DEFAULT_SEED, help="seed of the sample in check mode")
@@ -43,13 +49,13 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("slotrank").setLevel(logging.INFO)
     spark = get_spark()
     rounds = MODE_ROUNDS[options.mode] if options.rounds is None else options.rounds
-    tree_options = {name: getattr(options, name) for name in ("learning_rate", "depth", "l2", "min_gain")}
+    tree_options = {name: value for name in _TREE_OPTIONS if (value := getattr(options, name)) is not None}
     with scratch(spark):
         report = run(
             Inputs(spark, options.input),
             options.mode,
             options.submission,
-            Settings(rounds=rounds, **tree_options),
+            replace(TREE_SHAPES[options.trees], rounds=rounds, **tree_options),
             options.cutoff,
             options.seed,
             options.features,

@@ -1,7 +1,9 @@
 """Turning feature columns into vectors, and choosing the bins that trees split on."""
 
+import math
+import sys
 from collections.abc import Iterator, Sequence
-from itertools import islice
+from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -9,7 +11,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from slotrank.functions.columns import quoted
-from slotrank.learning.kernels import BYTE_VALUES, Field, coarse_columns
+from slotrank.learning.kernels import BYTE_VALUES, LOWEST_VALUE, Field, coarse, feature_columns
+from slotrank.sources.staging import scratch, stage
 
 DEFAULT_BINS = 64
 
@@ -22,44 +25,72 @@ def feature_vector(names: Sequence[str]) -> Column:
     return F.expr(f"array({', '.join(values)})")
 
 
-def _value_counts(slots: DataFrame, names: Sequence[str]) -> DataFrame:
-    """How often each feature takes each coarse value; at that precision a feature has under 2^19 of them."""
+def _value_counts(slots: DataFrame, names: Sequence[str], max_bins: int) -> DataFrame:
+    """How often each feature takes each value, as ``n``.
+
+    If a feature has more than ``max_bins`` values, the least of those with the same ``coarse`` value stands for all.
+    """
     width = len(names)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        while chunk := [coarse_columns(batch.column(0), width) for batch in islice(batches, _BATCHES_PER_COUNT)]:
-            values, counts = zip(*(np.unique(column, return_counts=True) for column in np.hstack(chunk)))
-            features = np.repeat(np.arange(width), [len(distinct) for distinct in values])
-            yield pa.record_batch({"feature": features, "value": np.concatenate(values), "n": np.concatenate(counts)})
-
-    partial = slots.select(feature_vector(names).alias("x")).mapInArrow(count, "feature long, value float, n long")
-    return partial.groupBy("feature", "value").agg(F.sum("n").alias("n"))
+        while chunk := [feature_columns(batch.column(0), width) for batch in islice(batches, _BATCHES_PER_COUNT)]:
+            for feature, column in enumerate(np.hstack(chunk)):
+                values, n = np.unique(column, return_counts=True)
+                if is_coarse := len(values) > max_bins:
+                    firsts = np.unique(coarse(values), return_index=True)[1]
+                    values, n = values[firsts], np.add.reduceat(n, firsts)
+                exact = pa.array(values, mask=np.full(len(n), is_coarse))
+                columns = {"feature": np.full(len(n), feature), "coarse": coarse(values), "exact": exact}
+                yield pa.record_batch({**columns, "value": values, "n": n})
+
+    merged = F.min("value").alias("value"), F.sum("n").alias("n")
+    vectors = slots.select(feature_vector(names).alias("x"))
+    partial = vectors.mapInArrow(count, "feature long, coarse float, exact float, value float, n long")
+    counts = stage(partial.groupBy("feature", "coarse", "exact").agg(*merged), "value-counts")
+    has_room = F.count("exact") == F.count("*"), F.count("*") <= max_bins
+    with_room = [feature for feature, *room in counts.groupBy("feature").agg(*has_room).collect() if all(room)]
+    level = F.when(F.col("feature").isin(with_room), F.col("exact")).otherwise(F.col("coarse"))
+    return counts.groupBy("feature", level).agg(*merged)
 
 
 def bin_edges(slots: DataFrame, names: Sequence[str], max_bins: int = DEFAULT_BINS) -> list[list[float]]:
     """Per feature, the lowest value of every bin but the first, from exact counts over all slots.
 
-    Missing values have a bin of their own. The others get a bin each if there is room, and else bins of about
-    equal weight, in which one dominant value counts for little more than one bin.
+    Missing values, if there are any, have the first bin to themselves. The others get a bin each if there is room,
+    and else bins of about equal weight, in which one dominant value counts for little more than one bin.
     """
     if not 2 <= max_bins <= BYTE_VALUES:
         raise ValueError(f"max_bins must lie between 2 and {BYTE_VALUES}, not {max_bins}")
     ascending = Window.partitionBy("feature").orderBy("value")
     whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    is_missing = F.col("value") == float("-inf")
+    is_missing = F.col("value") == -math.inf
     present = F.when(is_missing, 0).otherwise(F.col("n"))
-    levels = _value_counts(slots, names).withColumn(
-        "weight", F.least(present, F.ceil(F.sum(present).over(whole) / max_bins))
-    )
+    weight = F.least(present, F.ceil(F.sum(present).over(whole) / max_bins))
     below = F.sum("weight").over(ascending) - F.col("weight")
     bin_number = (
         F.when(is_missing, -1)
         .when(F.count("*").over(whole) <= max_bins, F.row_number().over(ascending))
         .otherwise(F.floor(below / F.sum("weight").over(whole) * (max_bins - 1)))
     )
-    bins = levels.withColumn("bin", bin_number).groupBy("feature", "bin").agg(F.min("value").alias("start"))
-    starts = dict(bins.groupBy("feature").agg(F.sort_array(F.collect_list("start"))).collect())
-    return [starts.get(feature, [])[1:] for feature in range(len(names))]
+    with scratch(slots.sparkSession):
+        levels = _value_counts(slots, names, max_bins).withColumn("weight", weight)
+        bins = levels.withColumn("bin", bin_number).groupBy("feature", "bin").agg(F.min("value").alias("start"))
+        by_feature = dict(bins.groupBy("feature").agg(F.sort_array(F.collect_list("start"))).collect())
+
+    def edges_of(starts: list[float]) -> list[float]:
+        return [LOWEST_VALUE if before == -math.inf else start for before, start in pairwise(starts)]
+
+    return [edges_of(by_feature.get(feature, [])) for feature in range(len(names))]
+
+
+def upper_edge(field: Field, last_bin: int) -> float:
+    """The greatest double that falls in a bin once it is rounded to single precision, as all inputs are."""
+    if last_bin == len(field.edges):
+        return sys.float_info.max
+    next_start = field.edges[last_bin]
+    inside = float(np.nextafter(next_start, np.float32(-np.inf)))
+    halfway = (inside + float(next_start)) / 2 if np.isfinite(next_start) else inside
+    return halfway if np.float32(halfway) < next_start else math.nextafter(halfway, -math.inf)
 
 
 def pack_fields(edges: Sequence[Sequence[float]]) -> list[Field]:

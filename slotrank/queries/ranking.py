@@ -1,16 +1,18 @@
 """Jobs that build feature tables and learn from them."""
 
 import sys
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from slotrank.learning.boosting import DEFAULT_ROUNDS, Settings
+from slotrank.learning.node_table import node_table
+from slotrank.learning.settings import BEST_FIRST, DEFAULT_ROUNDS, Settings
 from slotrank.operators.drift import feature_drift
 from slotrank.operators.splits import DEFAULT_CUTOFF
 from slotrank.plans import feature_table, run, stored_ranker, tuning, validation
 from slotrank.sources.inputs import Inputs
 from slotrank.sources.lines import read_lines
-from slotrank.sources.staging import new_folder
+from slotrank.sources.staging import new_folder, read_table
 
 
 def _features(spark: SparkSession, folder: str, output: str | None = None) -> feature_table.FeatureTable:
@@ -92,6 +94,34 @@ def refit_and_score_test(spark: SparkSession, folder: str, rounds: int = DEFAULT
     return run.score_test_lists(features, run.refit(features, Settings(rounds=rounds))).drop("is_train")
 
 
+def export_ranker_trees(
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    rounds: int = DEFAULT_ROUNDS,
+    leaves: int = BEST_FIRST.leaves,
+    bins: int = BEST_FIRST.max_bins,
+) -> DataFrame:
+    """Fit best-first trees on the earlier train lists and write them to ``output`` as a table of nodes."""
+    settings = replace(BEST_FIRST, rounds=rounds, leaves=leaves, max_bins=bins)
+    nodes = node_table(spark, validation.fit_before(_features(spark, folder), settings=settings))
+    path = output or new_folder(spark, "ranker-trees")
+    nodes.write.parquet(path)
+    return read_table(spark, path, nodes.schema)
+
+
+def explain_test_scores(spark: SparkSession, folder: str, ranker_folder: str | None = None) -> DataFrame:
+    """Each test slot's score, split into the contributions of the model's inputs, to show why an item moves.
+
+    The ranker is the one saved in ``ranker_folder``, or else that of ``export_ranker_trees``.
+    """
+    if ranker_folder:
+        inputs, ranker = Inputs(spark, folder), stored_ranker.Ranker.load(spark, ranker_folder)
+        return ranker.explain(inputs.actions(), inputs.items()).drop("is_train")
+    features = _features(spark, folder)
+    return run.explain_test_lists(features, validation.fit_before(features, settings=BEST_FIRST)).drop("is_train")
+
+
 def check_run_on_sample(spark: SparkSession, folder: str) -> DataFrame:
     """The whole job on a tenth of the actions; returns its counts and metrics, and prints its top features."""
     report = run.run(Inputs(spark, folder), "check")
@@ -99,14 +129,18 @@ def check_run_on_sample(spark: SparkSession, folder: str) -> DataFrame:
     return report.summary.drop("n_no_click", "display_mrr")
 
 
-def full_run_to_submission(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def full_run_to_submission(
+    spark: SparkSession, folder: str, output: str | None = None, settings: Settings | None = None
+) -> DataFrame:
     """The whole job on all actions; returns the submission as read back from ``output``."""
-    return run.run(Inputs(spark, folder), "full", output or new_folder(spark, "submission")).submission
+    return run.run(Inputs(spark, folder), "full", output or new_folder(spark, "submission"), settings).submission
 
 
-def full_run_report(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def full_run_report(
+    spark: SparkSession, folder: str, output: str | None = None, settings: Settings | None = None
+) -> DataFrame:
     """The whole job on all actions; returns how both fits went round by round, and prints the top features."""
-    report = run.run(Inputs(spark, folder), "full", output or new_folder(spark, "submission"))
+    report = run.run(Inputs(spark, folder), "full", output or new_folder(spark, "submission"), settings)
     _announce_top_features(report.validation)
     return report.rounds
 

@@ -5,12 +5,19 @@ from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import copy_context
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 MAX_PARALLEL_JOBS = 12
 
+# The JVM classes that PySpark names whenever it starts a job on an RDD.
+_JOB_CLASSES = ("PythonRDD", "PythonUtils", "SimplePythonFunction", "org.apache.spark.storage.StorageLevel")
+
 RECOMMENDED_SETTINGS = {
+    # Each training pass hands a worker blocks of several megabytes, which should land in memory that it already has.
+    "spark.buffer.size": str(2**20),
+    "spark.executorEnv.MALLOC_MMAP_THRESHOLD_": str(2**25),
+    "spark.executorEnv.MALLOC_TRIM_THRESHOLD_": str(2**26),
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -31,6 +38,12 @@ def get_spark(master: str | None = None, settings: Mapping[str, str] | None = No
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def expect_many_jobs(context: SparkContext) -> None:
+    """Look the ``_JOB_CLASSES`` up once. Searching the class path for them again takes a tenth of a short job."""
+    for name in _JOB_CLASSES:
+        setattr(context._jvm, name, getattr(context._jvm, name))
+
+
 @contextmanager
 def job_pool(spark: SparkSession) -> Iterator[Callable[..., Future]]:
     """Yield ``submit(job, *args)``, which runs jobs side by side in the caller's context and job group."""

@@ -2,7 +2,7 @@
 
 import math
 import re
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import AbstractContextManager, contextmanager
 from pathlib import Path
 from unittest import mock
@@ -46,9 +46,9 @@ def stop_before_commit(table_path: str) -> AbstractContextManager:
     return mock.patch.object(files, "publish_text", publish_or_stop)
 
 
-def run_sql(folder: str, statement: str) -> list[dict]:
+def run_sql(folder: str, statement: str, tables: Iterable[str] = TABLES) -> list[dict]:
     with duckdb.connect() as connection:
-        for table in TABLES:
+        for table in tables:
             connection.read_parquet(str(Path(folder, f"{table}.parquet"))).create_view(table)
         result = connection.execute(statement)
         names = [column[0] for column in result.description]

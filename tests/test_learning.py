@@ -1,15 +1,20 @@
 """The booster on made-up lists with a planted signal."""
 
 from dataclasses import replace
+from itertools import permutations
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from slotrank.learning import boosting, kernels
 from slotrank.learning.binning import bin_edges
-from slotrank.learning.boosting import Settings, boost, fit
+from slotrank.learning.boosting import boost, fit
+from slotrank.learning.growing import Grower
 from slotrank.learning.model import BoostedTrees
+from slotrank.learning.node_table import node_table, scoring_sql
+from slotrank.learning.settings import BEST_FIRST, Settings
 from slotrank.learning.training_set import training_set
 from slotrank.operators.metrics import mrr_by_scorer
 from slotrank.operators.scores import display_order
@@ -62,30 +67,126 @@ def assert_same_trees(found, expected):
     for tree, wanted in zip(found.trees, expected.trees):
         np.testing.assert_array_equal(tree.splits, wanted.splits)
         np.testing.assert_array_equal(tree.values, wanted.values)
-
-
-def exact_greedy_tree(values, direction, curvature, depth, settings):
-    def merit(side):
-        return direction[side].sum() ** 2 / (curvature[side].sum() + settings.l2)
-
-    sides = [column <= limit for column in values.T for limit in np.unique(column)] if depth else []
-    sides = [side for side in sides if min(curvature[side].sum(), curvature[~side].sum()) >= settings.min_leaf_weight]
-    best = max(sides, key=lambda side: merit(side) + merit(~side), default=None)
-    result = np.full(len(values), settings.learning_rate * direction.sum() / (curvature.sum() + settings.l2))
-    if best is not None and merit(best) + merit(~best) > merit(slice(None)) + settings.min_gain:
-        for side in (best, ~best):
-            result[side] = exact_greedy_tree(values[side], direction[side], curvature[side], depth - 1, settings)
+        np.testing.assert_array_equal(tree.sums, wanted.sums)
+
+
+def exact_best_first_tree(values, direction, curvature, settings):
+    """Each slot's leaf value, trying every leaf, feature, threshold and side for missing values before each split."""
+
+    def merit(slots):
+        return direction[slots].sum() ** 2 / (curvature[slots].sum() + settings.l2)
+
+    def is_leaf_sized(slots):
+        return len(slots) >= settings.min_leaf_slots and curvature[slots].sum() >= settings.min_leaf_weight
+
+    def leaf(slots, depth):
+        lefts = [
+            (column <= limit) | (np.isnan(column) & missing_left)
+            for column in (values[slots].T if depth != settings.depth else [])
+            for limit in [-np.inf, *np.unique(column)]
+            for missing_left in (True, False)[: 1 + settings.learn_missing]
+        ]
+        halves = [pair for left in lefts if all(map(is_leaf_sized, pair := (slots[left], slots[~left])))]
+        best = max(halves, key=lambda pair: sum(map(merit, pair)), default=())
+        return {"gain": sum(map(merit, best)) - merit(slots), "halves": best, "slots": slots, "depth": depth}
+
+    leaves, result = [leaf(np.arange(len(values)), 0)], np.zeros(len(values))
+    while len(leaves) != settings.leaves and max(each["gain"] for each in leaves) > settings.min_gain:
+        parent = leaves.pop(np.argmax([each["gain"] for each in leaves]))
+        leaves += [leaf(slots, parent["depth"] + 1) for slots in parent["halves"]]
+    for slots in (each["slots"] for each in leaves):
+        result[slots] = settings.learning_rate * direction[slots].sum() / (curvature[slots].sum() + settings.l2)
     return result
 
 
-@pytest.mark.parametrize("settings", [Settings(rounds=45, depth=3), Settings(rounds=8, l2=0), Settings(min_gain=20)])
+@pytest.mark.parametrize(
+    "settings",
+    [
+        Settings(rounds=45, depth=3),
+        Settings(rounds=8, l2=0),
+        Settings(min_gain=20),
+        Settings(depth=3, learn_missing=False),
+        Settings(depth=3, leaves=5),
+        replace(BEST_FIRST, rounds=6),
+    ],
+)
 def test_every_round_is_exact_greedy_boosting(table, slots, training, settings):
     rows = table.query(IS_FIT)
     expected = np.zeros(len(rows))
     for _ in range(settings.rounds):
-        lambdas = kernels.lambdarank(expected, rows.clicked.to_numpy(), np.full(400, LIST_SIZE))
-        expected += exact_greedy_tree(rows[NAMES].fillna(-np.inf).to_numpy(), *lambdas, settings.depth, settings)
-    np.testing.assert_allclose(scores(slots.where(IS_FIT), boost(training, settings).score()), expected, atol=1e-5)
+        slopes = kernels.derivatives(kernels.lambdarank, expected, rows.clicked.to_numpy(), np.full(400, LIST_SIZE))
+        expected += exact_best_first_tree(rows[NAMES].to_numpy(), slopes.real, slopes.imag, settings)
+    np.testing.assert_allclose(scores(slots.where(IS_FIT), boost(training, settings).score()), expected, atol=1e-12)
+
+
+def test_summing_ahead_gives_the_same_trees_in_far_fewer_passes(training, monkeypatch):
+    settings, passes = replace(BEST_FIRST, rounds=4), []
+    node_sums, replay = boosting._ScoredBlocks.node_sums, Grower._replay
+
+    def counted(blocks, splits, nodes):
+        passes.append(len(nodes))
+        return node_sums(blocks, splits, nodes)
+
+    def without_guessing(grower, root):
+        parents, guessed = replay(grower, root)
+        return parents, guessed[:1]
+
+    monkeypatch.setattr(boosting._ScoredBlocks, "node_sums", counted)
+    ahead, n_ahead, n_summed = boost(training, settings), len(passes), sum(passes)
+    monkeypatch.setattr(Grower, "_replay", without_guessing)
+    assert_same_trees(ahead, boost(training, settings))
+    n_literal = len(passes) - n_ahead
+    assert [tree.n_splits for tree in ahead.trees] == [30] * 4
+    assert 2 * n_ahead < n_literal < n_summed
+
+
+@pytest.mark.parametrize("clicked_when, missing_left", [("x > 7", False), ("x < 2", True)])
+def test_missing_values_join_the_side_that_they_resemble(spark, tmp_path, clicked_when, missing_left):
+    keys = "1 AS is_train", "'s' AS session_id", "id DIV 10 AS timestamp", "1 AS step", "id % 10 AS position"
+    rows = spark.range(500).selectExpr(*keys, "id AS row", "nullif(id % 10, 5) AS x")
+    rows = rows.selectExpr("*", f"int(coalesce({clicked_when}, true)) AS clicked")
+    fit(rows, ["x"], replace(BEST_FIRST, rounds=1, leaves=2)).save(spark, path := str(tmp_path / "model.json"))
+    loaded = BoostedTrees.load(spark, path)
+    assert (scores(rows, loaded.score()) > 0).tolist() == column_of(rows, "clicked", order="row")
+    assert node_table(spark, loaded).first().missing_left is missing_left
+    unseen = spark.createDataFrame([(0, -100), (1, None), (2, 100)], "row int, x int")
+    assert (scores(unseen, loaded.score()) > 0).tolist() == [missing_left, True, not missing_left]
+
+
+def test_thresholds_part_doubles_as_the_model_parts_their_single_precision(spark):
+    keys = "1 AS is_train", "'s' AS session_id", "id DIV 5 AS timestamp", "1 AS step", "id % 5 AS position"
+    rows = spark.range(600).selectExpr(*keys, "id AS row", "1 + id % 5 * 1.2e-7 AS x", "int(id % 5 % 2) AS clicked")
+    model = fit(rows, ["x"], replace(BEST_FIRST, rounds=2, objective=kernels.logistic))
+    assert [tree.n_splits for tree in model.trees] == [4, 4]
+    between = spark.range(-8, 48).selectExpr("id AS row", "1 + id * pow(2, -26) AS x")
+    from_table = F.expr(scoring_sql(node_table(spark, model)))
+    for inputs in (between, between.withColumn("x", F.col("x").cast("float"))):
+        np.testing.assert_allclose(scores(inputs, from_table), scores(between, model.score()), atol=1e-12)
+
+
+def worth(nodes, slot, known, node):
+    if node.feature is None:
+        return node.value
+    left, right = children = [child for child in nodes if (child.tree, child.parent) == (node.tree, node.node)]
+    if node.feature not in known:
+        return sum(child.n_slots * worth(nodes, slot, known, child) for child in children) / node.n_slots
+    goes_left = node.missing_left if pd.isna(slot[node.feature]) else slot[node.feature] <= node.threshold
+    return worth(nodes, slot, known, left if goes_left else right)
+
+
+@pytest.mark.parametrize("settings", [replace(BEST_FIRST, rounds=3), Settings(rounds=2, min_gain=1e9)])
+def test_contributions_are_the_mean_gains_over_all_orders_of_the_features(spark, slots, training, settings):
+    model = boost(training, settings)
+    nodes = node_table(spark, model).collect()
+    roots = [node for node in nodes if node.parent is None]
+    subsets = {frozenset(order[:size]) for order in permutations(NAMES) for size in range(len(NAMES) + 1)}
+    for slot in slots.where("row % 149 = 0").withColumn("why", model.explanation()).collect():
+        worths = {known: sum(worth(nodes, slot, known, root) for root in roots) for known in subsets}
+        before = [[frozenset(order[: order.index(name)]) for name in NAMES] for order in permutations(NAMES)]
+        gains = [[worths[known | {name}] - worths[known] for name, known in zip(NAMES, sets)] for sets in before]
+        assert slot.why[:2] == pytest.approx((worths[frozenset(NAMES)], worths[frozenset()]), abs=1e-12)
+        assert slot.why.contributions == pytest.approx(np.mean(gains, axis=0), abs=1e-12)
+        assert slot.why.contributions[NAMES.index("constant")] == 0
 
 
 def test_ranker_finds_the_signal_on_unseen_lists(slots, model):
@@ -118,7 +219,7 @@ def test_fit_survives_the_loss_of_all_cached_blocks(spark, slots, model, monkeyp
 
 def test_importances_count_every_split(model):
     importances = dict(model.importances())
-    assert sum(importances.values()) == sum(np.count_nonzero(tree.splits[:, 2]) for tree in model.trees)
+    assert sum(importances.values()) == sum(np.count_nonzero(tree.splits[:, kernels.MASK]) for tree in model.trees)
     assert importances.keys() == set(NAMES) and importances["constant"] == 0
 
 
@@ -151,11 +252,20 @@ def test_without_training_lists_every_slot_scores_alike(slots, objective):
 def test_bins_keep_missing_apart_and_resolve_the_tail_beside_a_dominant_value(spark):
     values = spark.range(10_000).selectExpr("CASE WHEN id < 5 THEN NULL WHEN id < 1005 THEN id ELSE 0 END AS x")
     (edges,) = bin_edges(values, ["x"], max_bins=16)
-    assert edges[:2] == [0, 5]
+    assert edges[:2] == [kernels.LOWEST_VALUE, 5]
     assert 10 <= len(edges) < 16
 
 
-@pytest.mark.parametrize("wrong", [{"rounds": -1}, {"depth": 0}, {"depth": 9}, {"l2": -1}, {"learning_rate": 0}])
+def test_close_values_get_a_bin_each_only_if_all_tasks_together_have_room(spark):
+    values = spark.range(40, numPartitions=4).selectExpr("100000 + id AS x", "100000 + id % 20 AS y")
+    assert bin_edges(values, ["x", "y"], max_bins=20) == [[], list(range(100_001, 100_020))]
+
+
+@pytest.mark.parametrize(
+    "wrong",
+    [{"rounds": -1}, {"depth": 0}, {"depth": 9}, {"l2": -1}, {"learning_rate": 0}]
+    + [{"depth": None}, {"leaves": 1}, {"min_leaf_slots": 0}, {"max_bins": 257}],
+)
 def test_settings_out_of_range_are_refused(wrong):
     with pytest.raises(ValueError):
         Settings(**wrong)

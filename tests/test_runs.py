@@ -2,19 +2,19 @@
 
 import ast
 import json
+from dataclasses import replace
 
 import pyarrow.parquet as pq
 import pytest
 
 from slotrank import __main__ as command_line
-from slotrank.learning.boosting import Settings
 from slotrank.learning.model import BoostedTrees
+from slotrank.learning.settings import BEST_FIRST, Settings
 from slotrank.plans.feature_table import build_feature_table
 from slotrank.plans.run import refit, run, score_test_lists
-from slotrank.plans.stored_ranker import Ranker, score_delivery
+from slotrank.plans.stored_ranker import Ranker
 from slotrank.queries import logs, ranking
 from slotrank.sources.inputs import CSV_NAMES, Inputs
-from slotrank.sources.lines import read_lines
 from slotrank.sources.submission import read_submission
 from tests.made_up import csv_line, write_inputs
 from tests.support import assert_same_rows, defined_rows, rows_of
@@ -73,6 +73,17 @@ def test_full_run_grows_every_tree_and_lifts_the_last_touched_item(spark, small_
     assert set(final[4:]) == {None}
 
 
+def test_full_run_jobs_take_leaves_and_bins_and_submit_the_same_lists(spark, tiny_tables, tmp_path):
+    settings = replace(BEST_FIRST, rounds=2, leaves=7, max_bins=16)
+    rounds = ranking.full_run_report(spark, tiny_tables, str(tmp_path), settings).collect()
+    splits = [row["split"] for row in defined_rows(tiny_tables, "time_holdout_groups")]
+    n_lists = {"refit": splits.count("fit") + splits.count("holdout"), "validation": splits.count("fit")}
+    assert sorted(row[:4] for row in rounds) == [(fit, n, n_lists[fit], n and 6) for fit in n_lists for n in range(3)]
+    submission = ranking.full_run_to_submission(spark, tiny_tables, settings=settings)
+    assert sorted(submission.collect(), key=repr) == sorted(read_submission(spark, str(tmp_path)).collect(), key=repr)
+    assert sum(last_item_moves(submission, defined_rows(tiny_tables, "last_item_features"))) > 0
+
+
 def test_a_stored_ranker_scores_alike_and_answers_a_delivery(spark, small_tables, tmp_path):
     inputs, folder = Inputs(spark, small_tables), str(tmp_path / "ranker")
     features = build_feature_table(inputs.actions(), inputs.items())
@@ -84,9 +95,9 @@ def test_a_stored_ranker_scores_alike_and_answers_a_delivery(spark, small_tables
     loaded_scores = Ranker.load(spark, folder).score(inputs.actions(), retagged)
     assert_same_rows(loaded_scores, rows_of(score_test_lists(features, fitted.model)), tolerance=0)
 
-    answers = score_delivery(folder, inputs, read_lines(spark, small_tables), str(tmp_path / "out"))
+    answers = ranking.score_delivery_with_stored_ranker(spark, small_tables, str(tmp_path / "out"))
     assert_same_rows(answers.drop("item_recommendations"), defined_rows(small_tables, "ingest_template_file"))
-    assert_same_rows(read_submission(spark, str(tmp_path / "out" / "submission")), rows_of(answers.drop("line_id")))
+    assert_same_rows(read_submission(spark, f"{tmp_path}/out/delivery/submission"), rows_of(answers.drop("line_id")))
     merged = [row for row in defined_rows(small_tables, "merge_action_delivery") if not row["is_train"]]
     merged_slots = defined_rows(write_inputs(tmp_path / "merged", test_actions=merged), "last_item_features")
     assert sum(last_item_moves(answers, merged_slots)) > 0
