@@ -5,14 +5,13 @@ import re
 from collections import Counter
 from itertools import permutations
 
-import duckdb
 import pytest
 from pyspark.sql import functions as F
 
 from slotrank.llm import queries
 from slotrank.llm.filter_audit import Failures, audit_filters, basic_filters, find_failures
 from tests.llm.support import documents, in_any_order, odd_rows, runs_python, with_clashing_columns
-from tests.support import final_plan, spark_settings
+from tests.support import assert_same_rows, final_plan, run_sql, spark_settings
 
 LABELS = "doc_id long, quality int, toxic int"
 
@@ -87,11 +86,7 @@ def test_failing_ids_may_come_from_anywhere(spark):
 
 
 def test_job_equals_its_sql_definition_by_joins_of_ids(spark, small_tables):
-    with duckdb.connect() as connection:
-        for table in ("documents", "labels"):
-            connection.read_parquet(f"{small_tables}/{table}.parquet").create_view(table)
-        expected = connection.execute(queries.FILTER_INTERACTIONS_SQL).fetchall()
     found = queries.filter_interactions(spark, small_tables)
-    assert in_any_order(found.collect()) == in_any_order(expected)
+    assert_same_rows(found, run_sql(small_tables, queries.FILTER_INTERACTIONS_SQL, ["documents", "labels"]))
     plan = final_plan(found)
     assert "LeftSemi" in plan and "LeftAnti" in plan and "text" not in plan and not runs_python(found)

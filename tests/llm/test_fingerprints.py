@@ -1,5 +1,6 @@
 """The parsing against a plain version, and by the local consistency that it promises."""
 
+import struct
 from itertools import groupby
 
 import pyarrow as pa
@@ -8,7 +9,15 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from slotrank.llm import queries
-from slotrank.llm.fingerprints import fingerprint, likeness, parse, phrase_signatures, with_fingerprints
+from slotrank.llm.fingerprints import (
+    MIN_PHRASE_BYTES,
+    SKETCH_CELLS,
+    fingerprint,
+    likeness,
+    parse,
+    phrase_signatures,
+    with_fingerprints,
+)
 from slotrank.llm.ragged import utf8_bytes
 from tests.llm.support import documents, odd_rows, prose, sample_rows, with_clashing_columns
 
@@ -93,3 +102,14 @@ def test_job_gives_copies_and_only_copies_equal_fingerprints(spark, small_tables
     texts = {row["doc_id"]: row["text"] for row in sample_rows(small_tables, "documents")}
     pairs = {(texts[key], bytes(value)) for key, value in queries.document_fingerprints(spark, small_tables).collect()}
     assert len(pairs) == len(set(texts.values())) == len({value for _, value in pairs})
+
+
+def test_job_sketches_each_text_by_the_least_phrase_name_of_every_cell(spark, tiny_tables):
+    found = dict(queries.document_fingerprints(spark, tiny_tables).collect())
+    for row in sample_rows(tiny_tables, "documents"):
+        n_bytes, cells = len(row["text"].encode()), [0] * SKETCH_CELLS
+        phrases = [(name, end - start) for level in levels_of(row["text"]) for name, start, end in level]
+        for name, size in sorted(phrases, reverse=True):
+            if size >= min(MIN_PHRASE_BYTES, n_bytes):
+                cells[name * SKETCH_CELLS >> 64] = name % 0xFFFF + 1
+        assert found[row["doc_id"]] == struct.pack(f">Q{SKETCH_CELLS}H", phrases[-1][0], *cells)

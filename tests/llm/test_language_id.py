@@ -126,6 +126,18 @@ def test_an_unlearned_language_in_a_known_script_is_rejected(spark, small_tables
     assert sum(row.lang == unlearned for row in kept) < 0.05 * len(foreign)
 
 
+def test_job_equals_dense_kernel_ridge_regression_on_the_documents_not_held_out(spark, tmp_path):
+    rows = [(key, prose(key, 5 + key, lang), lang) for key, lang in enumerate(list(SYLLABLES) * 8)]
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    _, texts, langs = zip(*(row for row in rows if zlib.crc32(str(row[0]).encode()) % 4 != 2))
+    wanted = [[lang == name for name in SYLLABLES] for lang in langs]
+    dual = np.linalg.solve(kernel(texts, texts) + 0.01 * np.eye(len(texts)), wanted)
+    odds = np.exp(10 * kernel([row[1] for row in rows], texts) @ dual)
+    found = queries.language_predictions(spark, str(tmp_path)).orderBy("doc_id").toPandas()
+    assert found.lang_pred.tolist() == [list(SYLLABLES)[best] for best in odds.argmax(axis=1)]
+    np.testing.assert_allclose(found.score, odds.max(axis=1) / (2 + odds.sum(axis=1)), atol=1e-3)
+
+
 def test_job_is_accurate_on_held_out_documents(spark, small_tables):
     truth = {row["doc_id"]: row["lang"] for row in sample_rows(small_tables, "documents")}
     rows = queries.language_predictions(spark, small_tables).collect()

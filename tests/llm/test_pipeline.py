@@ -67,17 +67,19 @@ def test_beyond_the_broadcast_only_listed_texts_are_shuffled(spark, monkeypatch)
     listed = docs.where("doc_id IS NULL OR doc_id % 100 = 5").select("doc_id", text_digest())
     with spark_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         filtered = without_documents(docs, listed)
-        assert rows_shuffled(spark, lambda: kept.extend(filtered.collect())) < 120
+        # A listed document moves its text, its key and its word of the Bloom filter.
+        assert rows_shuffled(spark, lambda: kept.extend(filtered.collect())) <= 3 * listed.count()
         assert in_any_order(kept + only_documents(docs, listed).collect()) == in_any_order(rows)
     assert in_any_order(kept) == in_any_order(row for row in rows if row[0] is not None and row[0] % 100 != 5)
 
 
 def test_near_copies_share_no_sequence_and_one_source_can_fill_them(spark, folder):
     copies = [(key, near_copy(prose(0, 100), key), "aa", "s") for key in range(12)]
-    others = [(key, prose(key, 100, "bb"), "bb", "s") for key in range(12, 300)]
+    others = [(key, prose(key, key // 2, "bb"), "bb", "s") for key in range(12, 400)]
     pieces = corpus_pipeline.pack(spark, documents(spark, copies + others), folder, max_per_source=None).collect()
     assert len({piece.sequence_id for piece in pieces if piece.doc_id < 12}) == 12
-    assert sum(piece.n_tokens for piece in pieces) > 0.9 * 2048 * len({piece.sequence_id for piece in pieces})
+    pieces = corpus_pipeline.pack(spark, documents(spark, others), folder, max_per_source=None).collect()
+    assert sum(piece.n_tokens for piece in pieces) > 0.95 * 2048 * len({piece.sequence_id for piece in pieces})
 
 
 def test_run_packs_the_clean_distinct_documents_of_the_sample_corpus(spark, small_tables):

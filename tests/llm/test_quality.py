@@ -3,13 +3,14 @@
 import math
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from slotrank.llm import kneser_ney
 from slotrank.llm.kneser_ney import fit_kneser_ney, with_probabilities
 from slotrank.llm.quality import drop_low_quality, judge_quality, language_quantiles, perplexities, trusted_texts
-from slotrank.llm.queries import read_table
+from slotrank.llm.queries import quality_verdicts, read_table
 from tests.llm.support import documents, near_copy, odd_rows, prose, sample_rows, with_clashing_columns
 
 
@@ -122,6 +123,22 @@ def test_only_texts_with_undisputed_labels_are_trusted(spark):
     assert trusted_texts(docs, spark.createDataFrame(marks, "doc_id long, quality int")).collect() == [("a",)]
 
 
+def test_job_equals_the_textbook_model_against_each_language_s_median(spark, tmp_path):
+    rows = [(key, prose(key, 40 + key, lang), lang) for key, lang in enumerate(["aa", "bb"] * 20)]
+    # Deliberately corrupted text, made up for this test.
+    rows += [(40, prose(40).replace(" ", "### "), "aa"), (41, prose(41).upper(), "bb")]
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    spark.range(42).selectExpr("id AS doc_id", "int(id < 14) AS quality").write.parquet(f"{tmp_path}/labels.parquet")
+    textbook = TextbookModel([row[1] for row in rows[:14]], 5)
+    values = np.array([textbook.perplexity(row[1]) for row in rows])
+    medians = np.tile(np.median(values.reshape(-1, 2), axis=0), 21)
+    limits = 1.25 * medians * np.exp([50 / (len(row[1].encode()) + 1) for row in rows])
+    found = quality_verdicts(spark, str(tmp_path)).orderBy("doc_id").toPandas()
+    np.testing.assert_allclose(found.perplexity, values, rtol=1e-6)
+    np.testing.assert_allclose(found.threshold, limits, rtol=2e-3)
+    assert found.keep.tolist() == (values <= limits).tolist() == [True] * 40 + [False] * 2
+
+
 def test_verdicts_agree_with_held_out_labels(spark, small_tables):
     docs, labels = (read_table(spark, small_tables, name) for name in ("documents", "labels"))
     judged = judge_quality(docs, fit_kneser_ney(trusted_texts(docs, labels.where("doc_id % 2 = 0"))))
