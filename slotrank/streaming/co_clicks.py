@@ -31,13 +31,14 @@ def _decisive_clickouts(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFram
 def _tiles_of_new_links(session: tuple, batches: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Update a session's clicked items and last clickout, and name the links that are new as tiles of two lists."""
     is_train, session_id = session
-    known, clickouts = (list(state.get[0]), [state.get[1:]]) if state.exists else ([], [])
+    known, latest = (list(state.get[0]), [state.get[1:]]) if state.exists else ([], [])
+    clicked = set()
     for rows in batches:
-        clickouts += zip(*(rows[name].tolist() for name in (*ACTION_ORDER, "reference")))
-    last = max(clickouts, key=lambda clickout: clickout[:2])
-    clicked = {clickout[2] for clickout in clickouts if clickout[:2] < last[:2] or not is_train}
+        clickouts = [*latest, *zip(*(rows[name].tolist() for name in (*ACTION_ORDER, "reference")))]
+        latest = [max(clickouts, key=lambda clickout: clickout[:2])]
+        clicked |= {clickout[2] for clickout in clickouts if clickout[:2] < latest[0][:2] or not is_train}
     new = sorted(filter(pd.notna, clicked.difference(known)))
-    state.update((known + new, *last))
+    state.update((known + new, *latest[0]))
 
     def bands(items: list[str]) -> list[list[str]]:
         return [items[start : start + TILE_ROWS] for start in range(0, len(items), TILE_ROWS)]
