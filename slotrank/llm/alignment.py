@@ -33,7 +33,7 @@ from slotrank.llm.ragged import (
     run_starts,
     utf8_bytes,
 )
-from slotrank.llm.word_cache import WordCache, as_binary, as_lists, cut_words
+from slotrank.llm.word_cache import WordCache, as_lists, cut_words
 from slotrank.operators.joins import attach
 from slotrank.sources.staging import stage
 
