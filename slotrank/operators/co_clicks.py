@@ -67,14 +67,15 @@ class CoClickGraph:
 
     def degrees(self) -> DataFrame:
         """The number of neighbours of each item that has any."""
-        counts = _both_ways(self._ordinary_links_with_shared).where("shared = 0").groupBy("item_id").count()
+        counts = _both_ways(self._with_shared(self._ordinary_links)).where("shared = 0").groupBy("item_id").count()
         if self._giants:
             counts = counts.unionByName(self._giants.degrees())
         return counts.groupBy("item_id").agg(F.sum("count").alias("degree"))
 
     def top_partners(self, k: int) -> DataFrame:
         """Each item's ``k`` heaviest links with their ``place``; ties go to the lower id as text."""
-        links = _both_ways(self._ordinary_links_with_shared).selectExpr(*PAIR, "n_sessions + shared AS n_sessions")
+        links = _both_ways(self._with_shared(self._ordinary_links))
+        links = links.selectExpr(*PAIR, "n_sessions + shared AS n_sessions")
         if self._giants:
             # A partner known only through giants can place only if it is among the best by the giants alone.
             links = links.union(self._giants.top_partners(k))
@@ -90,45 +91,43 @@ class CoClickGraph:
         searched for among the later ones.
         """
         if not self._giants:
-            return self._first_weights(match(wanted, _as_other(self.baskets), SESSION_KEY))
+            return self._first_weights(match(wanted, _as_other(self.baskets), SESSION_KEY), self._ordinary_links)
         opening = self._giants.clicks.where(F.col("place") < FIRST_PROBES).drop("place")
         probes = match(wanted, _as_other(self._ordinary_baskets.unionByName(opening)), SESSION_KEY)
-        answered = stage(self._first_weights(probes), "early-links")
+        answered = stage(self._first_weights(probes, self._ordinary_links), "early-links")
         in_giants = match(wanted, self._giant_sizes, SESSION_KEY).distinct()
         unanswered = stage(exclude(in_giants, answered, _WANTED_KEY), "unanswered")
-        places = self._giants.earliest_sharing(unanswered).unionByName(self._ordinary_link_places(unanswered))
-        earliest = places.groupBy(*_WANTED_KEY).agg(F.min("place").alias("place"))
-        late_links = match(earliest, _as_other(self._giants.clicks), [*SESSION_KEY, "place"])
-        return answered.unionByName(self._first_weights(late_links))
+        return answered.unionByName(self._late_weights(unanswered))
 
-    def _first_weights(self, probes: DataFrame) -> DataFrame:
+    def _first_weights(self, probes: DataFrame, ordinary_links: DataFrame) -> DataFrame:
         """Weigh wanted items against clicked ones, and keep for each the earliest that it is linked to."""
         probes = probes.where(F.col("item_id") != F.col("other_id"))
         probes = self._with_shared(stage(probes, "probes") if self._giants else probes)
         probes = probes.withColumns({"lower": F.least(*PAIR), "upper": F.greatest(*PAIR)})
-        links = attach(probes, self._ordinary_links.toDF("lower", "upper", "n"), ["lower", "upper"], {"n": 0})
+        links = attach(probes, ordinary_links.toDF("lower", "upper", "n"), ["lower", "upper"], {"n": 0})
         weight = F.col("n") + F.col("shared")
         return links.where(weight > 0).groupBy(*_WANTED_KEY).agg(F.min_by(weight, "first_click").alias("sv2v_score"))
 
-    def _ordinary_link_places(self, wanted: DataFrame) -> DataFrame:
-        """The places of the giants' clicks that ordinary sessions link to wanted items.
+    def _late_weights(self, wanted: DataFrame) -> DataFrame:
+        """The ``earliest_link_weights`` of items that giants with ``n_items`` clicks want, but have not clicked.
 
-        Each item goes through its neighbours or through the giant's clicks, whichever are fewer.
+        Links through giants are searched in their bitmaps. For those through ordinary sessions, an item goes through
+        its neighbours or through the giant's clicks, whichever are fewer.
         """
-        neighbours, clicked = _both_ways(self._ordinary_links.select(*PAIR)), _as_other(self._giants.clicks)
-        sized = match(wanted, neighbours.groupBy("item_id").count(), ["item_id"])
+        nearby = stage(restrict(_both_ways(self._ordinary_links), wanted, ["item_id"]), "nearby-links")
+        sized, clicked = match(wanted, nearby.groupBy("item_id").count(), ["item_id"]), _as_other(self._giants.clicks)
         has_few = F.col("count") <= F.col("n_items")
-        by_neighbour = match(match(sized.where(has_few), neighbours, ["item_id"]), clicked, [*SESSION_KEY, "other_id"])
-        by_click = match(match(sized.where(~has_few), clicked, SESSION_KEY), neighbours, PAIR)
-        return by_neighbour.unionByName(by_click).select(*_WANTED_KEY, "place")
+        by_neighbour = match(match(sized.where(has_few), nearby, ["item_id"]), clicked, [*SESSION_KEY, "other_id"])
+        by_click = match(match(sized.where(~has_few), clicked, SESSION_KEY), nearby, PAIR)
+        places = by_neighbour.unionByName(by_click).select(*_WANTED_KEY, "place")
+        places = places.unionByName(self._giants.earliest_sharing(wanted))
+        earliest = places.groupBy(*_WANTED_KEY).agg(F.min("place").alias("place"))
+        ascending = nearby.select(F.least(*PAIR), F.greatest(*PAIR), "n_sessions").distinct()
+        return self._first_weights(match(earliest, clicked, [*SESSION_KEY, "place"]), ascending)
 
     def _with_shared(self, links: DataFrame) -> DataFrame:
         return self._giants.with_shared(links) if self._giants else links.withColumn("shared", F.lit(0))
 
-    @property
-    def _ordinary_links_with_shared(self) -> DataFrame:
-        return self._with_shared(self._ordinary_links)
-
     @cached_property
     def _ordinary_links(self) -> DataFrame:
         """Each link of the ordinary sessions once, lower id first: fewer than ``giant_items`` / 2 for a click."""
