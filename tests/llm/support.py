@@ -31,7 +31,8 @@ CLASHING_NAMES = """
 
 # What tokenizers treat specially: kinds of white space, contractions, rare characters and special strings.
 _AWKWARD = [" ", " ", "  ", "\n", "\t", "\x1c", "\x85", "\xa0", "\u2003", "\u3000", "\x00", "'s", "'ll", "'", "a"]
-_AWKWARD += ["aa", "The", "ing", "é", "語", "😀", "\u0558", "1", "½", "=", "—", "<|endoftext|>", "<|endof", "<s>", "<0x41>"]
+_AWKWARD += ["aa", "The", "ing", "é", "語", "😀", "\u0558", "1", "½", "=", "—", "▁"]
+_AWKWARD += ["<|endoftext|>", "<|endof", "<s>", "<0x41>"]
 AWKWARD_TEXTS = st.text() | st.lists(st.sampled_from(_AWKWARD), max_size=20).map("".join)
 
 _ASCII_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
