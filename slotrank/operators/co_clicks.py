@@ -15,6 +15,7 @@ from slotrank.operators.giants import Giants
 from slotrank.operators.joins import attach, attach_by_item, exclude, match, restrict, tiled_join
 from slotrank.operators.ordered import first_rows
 from slotrank.schema import PAIR, SESSION_KEY
+from slotrank.session import job_pool
 from slotrank.sources.staging import stage
 
 GIANT_ITEMS = 100
@@ -92,17 +93,18 @@ class CoClickGraph:
         """
         if not self._giants:
             return self._first_weights(match(wanted, _as_other(self.baskets), SESSION_KEY), self._ordinary_links)
-        opening = self._giants.clicks.where(F.col("place") < FIRST_PROBES).drop("place")
-        probes = match(wanted, _as_other(self._ordinary_baskets.unionByName(opening)), SESSION_KEY)
-        answered = stage(self._first_weights(probes, self._ordinary_links), "early-links")
-        in_giants = match(wanted, self._giant_sizes, SESSION_KEY).distinct()
-        unanswered = stage(exclude(in_giants, answered, _WANTED_KEY), "unanswered")
+        with job_pool(wanted.sparkSession) as submit:
+            indexes = submit(lambda: (self._ordinary_links, self._giants.giant_bitmaps))
+            in_giants = submit(stage, match(wanted, self._giant_sizes, SESSION_KEY).distinct(), "wanted-in-giants")
+            opening = self._giants.clicks.where(F.col("place") < FIRST_PROBES).drop("place")
+            probes = stage(match(wanted, _as_other(self._ordinary_baskets.unionByName(opening)), SESSION_KEY), "probes")
+        answered = stage(self._first_weights(probes, indexes.result()[0]), "early-links")
+        unanswered = stage(exclude(in_giants.result(), answered, _WANTED_KEY), "unanswered")
         return answered.unionByName(self._late_weights(unanswered))
 
     def _first_weights(self, probes: DataFrame, ordinary_links: DataFrame) -> DataFrame:
         """Weigh wanted items against clicked ones, and keep for each the earliest that it is linked to."""
-        probes = probes.where(F.col("item_id") != F.col("other_id"))
-        probes = self._with_shared(stage(probes, "probes") if self._giants else probes)
+        probes = self._with_shared(probes.where(F.col("item_id") != F.col("other_id")))
         probes = probes.withColumns({"lower": F.least(*PAIR), "upper": F.greatest(*PAIR)})
         links = attach(probes, ordinary_links.toDF("lower", "upper", "n"), ["lower", "upper"], {"n": 0})
         weight = F.col("n") + F.col("shared")
@@ -123,7 +125,7 @@ class CoClickGraph:
         places = places.unionByName(self._giants.earliest_sharing(wanted))
         earliest = places.groupBy(*_WANTED_KEY).agg(F.min("place").alias("place"))
         ascending = nearby.select(F.least(*PAIR), F.greatest(*PAIR), "n_sessions").distinct()
-        return self._first_weights(match(earliest, clicked, [*SESSION_KEY, "place"]), ascending)
+        return self._first_weights(stage(match(earliest, clicked, [*SESSION_KEY, "place"]), "probes"), ascending)
 
     def _with_shared(self, links: DataFrame) -> DataFrame:
         return self._giants.with_shared(links) if self._giants else links.withColumn("shared", F.lit(0))

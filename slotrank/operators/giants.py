@@ -51,13 +51,15 @@ class Giants:
 
     def with_shared(self, links: DataFrame) -> DataFrame:
         """Add ``shared``, the number of giants that clicked both items. ``links`` is read twice."""
-        sizes = self._giant_bitmaps.groupBy("item_id").agg(F.count("*").alias("n_chunks"))
-        pairs = match(links.select(*PAIR), sizes, ["item_id"])
-        pairs = match(pairs, sizes.toDF("other_id", "n_other_chunks"), ["other_id"]).distinct()
-        ends = F.when(F.col("n_chunks") <= F.col("n_other_chunks"), F.array(*PAIR)).otherwise(F.array(*PAIR[::-1]))
+        pairs, ends = links.select(*PAIR).distinct(), F.array(*PAIR)
+        if self._n_giants > GIANT_CHUNK_WORDS * WORD_BITS:
+            # Bitmaps have several chunks, so it pays to start from the item that has fewer.
+            sizes = self.giant_bitmaps.groupBy("item_id").agg(F.count("*").alias("n_chunks"))
+            pairs = match(match(pairs, sizes, ["item_id"]), sizes.toDF("other_id", "n_other_chunks"), ["other_id"])
+            ends = F.when(F.col("n_chunks") <= F.col("n_other_chunks"), ends).otherwise(F.reverse(ends))
         pairs = pairs.select(*PAIR, ends[0].alias("rarer"), ends[1].alias("commoner"))
-        pairs = match(pairs, self._giant_bitmaps.toDF("rarer", "chunk", "bits"), ["rarer"])
-        pairs = match(pairs, self._giant_bitmaps.toDF("commoner", "chunk", "other_bits"), ["commoner", "chunk"])
+        pairs = match(pairs, self.giant_bitmaps.toDF("rarer", "chunk", "bits"), ["rarer"])
+        pairs = match(pairs, self.giant_bitmaps.toDF("commoner", "chunk", "other_bits"), ["commoner", "chunk"])
         return attach(links, pairs.groupBy(*PAIR).agg(F.sum(self._common_bits()).alias("shared")), PAIR, {"shared": 0})
 
     def earliest_sharing(self, wanted: DataFrame) -> DataFrame:
@@ -66,16 +68,17 @@ class Giants:
         The bitmaps of consecutive clicks are united, level upon level. The search descends into the earliest
         stretch that meets the wanted item's bitmap and tests no later one, so its cost hardly grows with the session.
         """
-        clicked = match(restrict(self.clicks, wanted, SESSION_KEY), self._giant_bitmaps, ["item_id"])
+        clicked = match(restrict(self.clicks, wanted, SESSION_KEY), self.giant_bitmaps, ["item_id"])
         parent = F.expr(f"place DIV {SEARCH_BRANCHES}")
         united = F.array(*(F.bit_or(F.col("other_bits")[word]) for word in self._words)).alias("other_bits")
         levels = [clicked.select(*SESSION_KEY, "chunk", "place", F.col("bits").alias("other_bits"))]
         while SEARCH_BRANCHES ** len(levels) < self._most_items:
-            stretches = levels[-1].groupBy(*SESSION_KEY, "chunk", parent.alias("place"))
-            levels.append(stage(stretches.agg(united), "click-stretches"))
+            if len(levels) > 1:
+                levels[-1] = stage(levels[-1], "click-stretches")
+            levels.append(levels[-1].groupBy(*SESSION_KEY, "chunk", parent.alias("place")).agg(united))
         found = wanted.select(*SESSION_KEY, "item_id", F.lit(0).cast("long").alias("place"))
         for level in reversed(levels):
-            asking = match(found.withColumnRenamed("place", "parent"), self._giant_bitmaps, ["item_id"])
+            asking = match(found.withColumnRenamed("place", "parent"), self.giant_bitmaps, ["item_id"])
             trials = match(asking, level.withColumn("parent", parent), [*SESSION_KEY, "chunk", "parent"])
             hits = trials.where(self._common_bits() > 0)
             found = hits.groupBy(*SESSION_KEY, "item_id").agg(F.min("place").alias("place"))
@@ -139,7 +142,7 @@ class Giants:
         return tiles.applyInArrow(count, ", ".join(f"{name} long" for name in names))
 
     @cached_property
-    def _giant_bitmaps(self) -> DataFrame:
+    def giant_bitmaps(self) -> DataFrame:
         """Per ``item_id`` and ``chunk`` that holds any of its giants, their ``bits``."""
         chunk_bits = WORD_BITS * len(self._words)
         n_lots = math.ceil(self._n_giants / (_CHUNK_FILL * chunk_bits))
