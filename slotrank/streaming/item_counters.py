@@ -42,5 +42,5 @@ class DailyClickouts(UpsertJob):
         by_day = clickouts.groupBy(utc_date("timestamp").alias("event_date"), F.col("reference").alias("item_id"))
         return by_day.agg(F.count("*").alias("n_clickouts"), F.max("timestamp").alias("last_timestamp"))
 
-    def changes(self, batch: DataFrame, batch_id: int) -> DataFrame:
+    def changes(self, batch: DataFrame) -> DataFrame:
         return attach(batch, self._stars, ["item_id"], UNKNOWN_SEGMENT)

@@ -1,25 +1,24 @@
 """Answering test targets as they arrive."""
 
-from functools import cached_property
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotrank.functions.actions import has_slots, is_hidden_clickout, is_item_action
 from slotrank.functions.text import split_list
-from slotrank.operators.joins import exclude
-from slotrank.operators.log import build_log, distinct_actions, targets
 from slotrank.operators.splits import is_test
-from slotrank.schema import ACTION_KEY, ACTION_ORDER, SESSION_KEY
-from slotrank.sources.tables import StoredTable
+from slotrank.schema import ACTION_ORDER
+from slotrank.streaming.predecessors import SPANS, last_references
 from slotrank.streaming.runtime import UpsertJob
 
 
 class LastItemReranker(UpsertJob):
     """Each test target's list with the item touched last on top.
 
-    A late action can change what came last before any target of its session. The job therefore keeps the item
-    actions, answers the targets of the sessions in each batch anew, and writes the answers that differ.
+    A late action can change what came last before a target, and a late target can fall between any two actions. The
+    item actions are therefore kept in Spark's state store, by ``spans`` of time. A batch reads no stored table, and
+    writes only the targets that are new or have a new predecessor.
     """
 
     key = ("session_id", *ACTION_ORDER)
@@ -29,20 +28,18 @@ class LastItemReranker(UpsertJob):
         "last_reference string, item_recommendations string"
     )
 
-    @cached_property
-    def _item_actions(self) -> StoredTable:
-        return self.own_table("item_actions", ACTION_KEY, "session_id")
+    def __init__(
+        self, spark: SparkSession, folder: str, drop_own_superseded: bool = False, spans: Sequence[int] = SPANS
+    ):
+        super().__init__(spark, folder, drop_own_superseded)
+        self.spans = spans
 
     def prepare(self, actions: DataFrame) -> DataFrame:
-        target_list = F.when(is_hidden_clickout(), F.col("impressions")).alias("impressions")
-        relevant = actions.where(is_test() & is_item_action())
-        return relevant.select(*ACTION_KEY, "user_id", "city", "action_type", "reference", target_list)
-
-    def changes(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        self._item_actions.upsert(distinct_actions(batch), batch_id)
-        log = build_log(self._item_actions.rows_for(batch, SESSION_KEY))
+        request = F.when(is_hidden_clickout(), F.to_json(F.struct("user_id", "impressions")))
+        item_actions = actions.where(is_test() & is_item_action()).withColumn("request", request)
+        target = F.json_tuple("request", "user_id", "impressions").alias("user_id", "impressions")
+        answers = last_references(item_actions, self.spans).select(*self.key, "last_reference", target)
         shown, last = split_list("impressions"), F.col("last_reference")
         lifted, rest = F.filter(shown, lambda item: item == last), F.filter(shown, lambda item: ~item.eqNullSafe(last))
         text = F.when(has_slots(), F.array_join(F.concat(lifted, rest), " "))
-        answers = targets(log).select(*self.key, "user_id", last, text.alias("item_recommendations"))
-        return exclude(answers, self.stored_for(batch, ["session_id"]), answers.columns)
+        return answers.select(*self.key, "user_id", last, text.alias("item_recommendations"))

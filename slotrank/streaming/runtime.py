@@ -5,7 +5,6 @@ upserted under the micro-batch's number, which makes a batch that is replayed af
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,18 +59,15 @@ class UpsertJob(ABC):
     def __init__(self, spark: SparkSession, folder: str, drop_own_superseded: bool = False):
         self.spark = spark
         self.folder = folder
-        self.drop_own_superseded = drop_own_superseded
-        self.table = self.own_table("result", self.key, self.bucket_by)
-
-    def own_table(self, name: str, key: Sequence[str], bucket_by: str) -> StoredTable:
-        path = f"{self.folder}/{name}"
-        return StoredTable(self.spark, path, key, bucket_by=bucket_by, drop_own_superseded=self.drop_own_superseded)
+        self.table = StoredTable(
+            spark, f"{folder}/result", self.key, bucket_by=self.bucket_by, drop_own_superseded=drop_own_superseded
+        )
 
     @abstractmethod
     def prepare(self, actions: DataFrame) -> DataFrame:
         """The streaming part of the job."""
 
-    def changes(self, batch: DataFrame, batch_id: int) -> DataFrame:
+    def changes(self, batch: DataFrame) -> DataFrame:
         """The result rows that one micro-batch of ``prepare`` adds or revises."""
         return batch
 
@@ -79,10 +75,6 @@ class UpsertJob(ABC):
         """The result so far."""
         return self.table.read(empty=self.columns)
 
-    def stored_for(self, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
-        """The stored rows that agree with a wanted row in the key columns ``on``."""
-        return self.table.rows_for(wanted, on, self.columns)
-
     def start(self, actions: DataFrame, interval: str | None = None) -> StreamingQuery:
         writer = self.prepare(actions).writeStream.outputMode("update").foreachBatch(self._commit)
         return start(self.spark, writer, self.folder, interval)
@@ -97,4 +89,4 @@ class UpsertJob(ABC):
         with scratch(self.spark):
             rows = stage(batch, "micro-batch", reader=self.spark)
             if not self.table.has_version(batch_id):
-                self.table.upsert(self.changes(rows, batch_id), batch_id)
+                self.table.upsert(self.changes(rows), batch_id)
