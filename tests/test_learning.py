@@ -140,6 +140,30 @@ def test_summing_ahead_gives_the_same_trees_in_far_fewer_passes(training, monkey
     assert 2 * n_ahead < n_literal < n_summed
 
 
+@pytest.mark.parametrize("settings", [Settings(rounds=20, depth=2), replace(BEST_FIRST, rounds=8, leaves=6)])
+def test_a_guessed_root_saves_a_pass_and_a_missed_one_changes_nothing(training, monkeypatch, settings):
+    passes, openings = [], []
+    node_sums, grow = boosting._ScoredBlocks.node_sums, Grower.grow
+
+    def counted(blocks, splits, nodes):
+        passes.append(len(splits))
+        return node_sums(blocks, splits, nodes)
+
+    def watched(grower, opening_sums, further_sums):
+        n_slots, *n_ahead = opening_sums[:, kernels.N_SLOTS].sum(axis=1)
+        assert sum(n_ahead) <= n_slots / 2
+        openings.append(grower.opening[0].tolist())
+        return grow(grower, opening_sums, further_sums)
+
+    monkeypatch.setattr(boosting._ScoredBlocks, "node_sums", counted)
+    plain, n_plain = boost(training, replace(settings, root_guesses=0)), len(passes)
+    monkeypatch.setattr(Grower, "grow", watched)
+    assert_same_trees(boost(training, settings), plain)
+    n_hits = sum(tree.splits[0].tolist() in guesses for tree, guesses in zip(plain.trees, openings))
+    assert 0 < n_hits < settings.rounds
+    assert len(passes) - n_plain == n_plain - n_hits
+
+
 @pytest.mark.parametrize("clicked_when, missing_left", [("x > 7", False), ("x < 2", True)])
 def test_missing_values_join_the_side_that_they_resemble(spark, tmp_path, clicked_when, missing_left):
     keys = "1 AS is_train", "'s' AS session_id", "id DIV 10 AS timestamp", "1 AS step", "id % 10 AS position"
