@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from slotrank.llm.families import band_keys, with_families
 from slotrank.llm.kneser_ney import NgramModel, count_grams, text_grams, with_probabilities
 from slotrank.llm.ragged import Ragged, map_texts, run_starts
-from slotrank.llm.selection import DOCUMENT_KEY, key_table, text_digest, without_documents
+from slotrank.llm.selection import DOCUMENT_KEY, only_ids, text_digest, without_documents
 from slotrank.operators.joins import attach, match
 from slotrank.sources.staging import stage
 
@@ -135,8 +135,7 @@ def judge_quality(
 def trusted_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The texts that ``labels`` (doc_id, quality) marks with 1 and never with 0. Null labels say nothing."""
     approved = labels.groupBy("doc_id").agg(F.min("quality").alias("quality")).where(F.col("quality") == 1)
-    ids = key_table(approved.select("doc_id"), "trusted-ids")
-    return docs.select("doc_id", "text").join(ids, "doc_id", "left_semi").select("text")
+    return only_ids(docs.select("doc_id", "text"), approved).select("text")
 
 
 def drop_low_quality(docs: DataFrame, model: NgramModel, **options: float) -> DataFrame:

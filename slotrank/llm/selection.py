@@ -49,6 +49,17 @@ def only_documents(docs: DataFrame, listed: DataFrame) -> DataFrame:
     return _join_listed(docs, listed, "left_semi")
 
 
+def only_ids(docs: DataFrame, listed: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose non-null ``doc_id`` is in ``listed``. A list too long to broadcast is screened for."""
+    ids = stage(listed.select("doc_id"), "listed-ids")
+    if ids.count() <= MAX_BROADCAST_ROWS:
+        return docs.join(F.broadcast(ids), "doc_id", "left_semi")
+    # Equal ids hash alike only if they are of one type.
+    key = F.col("doc_id").cast(docs.select("doc_id").union(ids).schema[0].dataType)
+    possible, _ = screen(docs, [key], ids.select(key))
+    return possible.join(ids, "doc_id", "left_semi")
+
+
 def sample_per_class(rows: DataFrame, label: str, max_rows: int, draw_by: Sequence[str]) -> DataFrame:
     """At most ``max_rows`` distinct rows for each of the few values of ``label``, chosen by a hash of ``draw_by``.
 

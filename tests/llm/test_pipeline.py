@@ -4,6 +4,7 @@ import pytest
 
 import corpus_pipeline
 from slotrank.llm import queries, selection
+from slotrank.llm.quality import trusted_texts
 from slotrank.llm.selection import key_table, only_documents, text_digest, without_documents
 from slotrank.sources.staging import stage
 from tests.llm.support import documents, in_any_order, near_copy, odd_rows, prose, sample_rows, with_clashing_columns
@@ -73,6 +74,17 @@ def test_beyond_the_broadcast_only_listed_texts_are_shuffled(spark, monkeypatch)
     assert in_any_order(kept) == in_any_order(row for row in rows if row[0] is not None and row[0] % 100 != 5)
 
 
+@pytest.mark.parametrize("id_type", ["long", "int"])
+def test_beyond_the_broadcast_only_trusted_texts_are_shuffled(spark, monkeypatch, id_type):
+    monkeypatch.setattr(selection, "MAX_BROADCAST_ROWS", 0)
+    docs, found = documents(spark, [(key, f"text {key}", "aa", "s") for key in [*range(5000), None]]), []
+    marks = [(key, 1) for key in [*range(0, 5000, 100), None]] + [(7, 0), (100, 0)]
+    with spark_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        trusted = trusted_texts(docs, spark.createDataFrame(marks, f"doc_id {id_type}, quality int"))
+        assert rows_shuffled(spark, lambda: found.extend(trusted.collect())) <= 3 * len(marks)
+    assert sorted(row.text for row in found) == sorted(f"text {key}" for key in range(0, 5000, 100) if key != 100)
+
+
 def test_near_copies_share_no_sequence_and_one_source_can_fill_them(spark, folder):
     copies = [(key, near_copy(prose(0, 100), key), "aa", "s") for key in range(12)]
     others = [(key, prose(key, key // 2, "bb"), "bb", "s") for key in range(12, 400)]
