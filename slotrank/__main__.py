@@ -26,6 +26,7 @@ def _parse(argv: Sequence[str] | None) -> argparse.Namespace:
     parser.add_argument("--submission", help="new or empty folder for the submission; needed in full mode")
     parser.add_argument("--features", help="keep the feature table here")
     parser.add_argument("--model", help="save the last model fitted as this new file")
+    parser.add_argument("--progress", help="save trees in this folder as they are fitted, and resume from them")
     parser.add_argument("--rounds", type=int, help=f"boosting rounds (default: {MODE_ROUNDS})")
     parser.add_argument("--trees", choices=TREE_SHAPES, default="level", help="sets the defaults of the next six")
     parser.add_argument("--learning-rate", type=float, help="weight of each tree")
@@ -55,7 +56,7 @@ def main(argv: Sequence[str] | None = None) -> None:
             Inputs(spark, options.input),
             options.mode,
             options.submission,
-            replace(TREE_SHAPES[options.trees], rounds=rounds, **tree_options),
+            replace(TREE_SHAPES[options.trees], rounds=rounds, progress_folder=options.progress, **tree_options),
             options.cutoff,
             options.seed,
             options.features,

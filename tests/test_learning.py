@@ -2,13 +2,14 @@
 
 from dataclasses import replace
 from itertools import permutations
+from unittest import mock
 
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from slotrank.learning import boosting, kernels
+from slotrank.learning import boosting, kernels, progress
 from slotrank.learning.binning import bin_edges
 from slotrank.learning.boosting import boost, fit
 from slotrank.learning.growing import Grower
@@ -20,7 +21,7 @@ from slotrank.operators.metrics import mrr_by_scorer
 from slotrank.operators.scores import display_order
 from slotrank.sources import files
 from slotrank.sources.staging import stage
-from tests.support import column_of
+from tests.support import Stopped, column_of
 
 NAMES = ["appeal", "odd. `name`", "gappy", "noise", "constant"]
 N_LISTS, LIST_SIZE = 600, 8
@@ -241,6 +242,38 @@ def test_fit_survives_the_loss_of_all_cached_blocks(spark, slots, model, monkeyp
     assert_same_trees(fit(slots.where(IS_FIT), NAMES, Settings(rounds=45, depth=3)), model)
 
 
+def boost_counting_rounds(training, settings, without=()):
+    with mock.patch.object(Grower, "grow", autospec=True, side_effect=Grower.grow) as grow:
+        return boost(training, settings, without), grow.call_count
+
+
+@pytest.mark.parametrize("objective", [kernels.lambdarank, kernels.logistic])
+def test_a_stopped_fit_resumes_from_its_saved_trees(slots, training, tmp_path, monkeypatch, objective):
+    def stop_in_round_five(_message, n_trees, _rounds):
+        if n_trees == 5:
+            raise Stopped
+
+    monkeypatch.setattr(progress, "ROUNDS_PER_FILE", 2)
+    settings = Settings(rounds=7, depth=2, objective=objective, progress_folder=str(tmp_path))
+    unbroken = boost(training, replace(settings, rounds=10, progress_folder=None))
+    with mock.patch.object(boosting.logger, "debug", stop_in_round_five), pytest.raises(Stopped):
+        boost(training, settings)
+    with training_set(slots.where(IS_FIT).repartition(2), NAMES, block_slots=1000) as rebuilt:
+        for rounds, n_new in [(7, 3), (10, 3), (10, 0), (3, 0)]:
+            resumed, n_grown = boost_counting_rounds(rebuilt, replace(settings, rounds=rounds))
+            assert_same_trees(resumed, replace(unbroken, trees=unbroken.trees[:rounds]))
+            assert (n_grown, resumed.base_score) == (n_new, unbroken.base_score)
+
+
+def test_a_fit_never_takes_up_the_trees_of_other_slots_or_settings(slots, training, tmp_path):
+    settings = Settings(rounds=2, depth=2, progress_folder=str(tmp_path))
+    relabelled = slots.where(IS_FIT).withColumn("clicked", F.expr("if(row = 9, 1 - clicked, clicked)"))
+    with training_set(relabelled, NAMES) as other:
+        fits = [(training, settings), (other, settings), (training, settings, ["noise"])]
+        fits += [(training, replace(settings, **change)) for change in ({"l2": 2.0}, {"objective": kernels.logistic})]
+        assert [boost_counting_rounds(*each)[1] for each in fits * 2] == [2] * 5 + [0] * 5
+
+
 def test_importances_count_every_split(model):
     importances = dict(model.importances())
     assert sum(importances.values()) == sum(np.count_nonzero(tree.splits[:, kernels.MASK]) for tree in model.trees)
