@@ -100,7 +100,7 @@ def test_without_broadcasts_the_slots_are_shuffled_five_times(spark, messy_table
     inputs, names = Inputs(spark, messy_tables), [name for family in FAMILIES.values() for name in family]
     with spark_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         rows = assemble(build_side_tables(inputs.actions(), inputs.items()))
-        # Each of the five joins shuffles the slots and one side table.
+        # Each of the five joins shuffles the slots' keys and one side table.
         assert final_plan(rows).count("Exchange hashpartitioning") == 10
         assert_same_rows(only(rows_of(rows), names), only(feature_rows, names))
 
