@@ -103,12 +103,19 @@ class CoClickGraph:
         return answered.unionByName(self._late_weights(unanswered))
 
     def _first_weights(self, probes: DataFrame, ordinary_links: DataFrame) -> DataFrame:
-        """Weigh wanted items against clicked ones, and keep for each the earliest that it is linked to."""
-        probes = self._with_shared(probes.where(F.col("item_id") != F.col("other_id")))
-        probes = probes.withColumns({"lower": F.least(*PAIR), "upper": F.greatest(*PAIR)})
-        links = attach(probes, ordinary_links.toDF("lower", "upper", "n"), ["lower", "upper"], {"n": 0})
-        weight = F.col("n") + F.col("shared")
-        return links.where(weight > 0).groupBy(*_WANTED_KEY).agg(F.min_by(weight, "first_click").alias("sv2v_score"))
+        """Weigh wanted items against clicked ones, and keep for each the earliest that it is linked to.
+
+        Probes far outnumber links, so both kinds of weight are added up first and the probes are shuffled once.
+        """
+        item, other = map(F.col, PAIR)
+        ascending = {"item_id": F.least(*PAIR), "other_id": F.greatest(*PAIR), "wants_lower": item < other}
+        probes = probes.where(item != other).withColumns(ascending)
+        weights = ordinary_links.toDF(*PAIR, "weight")
+        if self._giants:
+            weights = weights.union(self._giants.shared_links(probes))
+            weights = weights.groupBy(*PAIR).agg(F.sum("weight").alias("weight"))
+        linked = match(probes, weights, PAIR).withColumn("item_id", F.when(F.col("wants_lower"), item).otherwise(other))
+        return linked.groupBy(*_WANTED_KEY).agg(F.min_by("weight", "first_click").alias("sv2v_score"))
 
     def _late_weights(self, wanted: DataFrame) -> DataFrame:
         """The ``earliest_link_weights`` of items that giants with ``n_items`` clicks want, but have not clicked.

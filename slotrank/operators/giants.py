@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from slotrank.operators.bit_counters import WORD_BITS, BitCounters
-from slotrank.operators.joins import attach, match, restrict
+from slotrank.operators.joins import attach, match, restrict, screen
 from slotrank.operators.ordered import first_rows, rows_before, scan_groups, scan_table
 from slotrank.schema import ACTION_ORDER, PAIR, SESSION_KEY
 from slotrank.sources.staging import stage
@@ -51,6 +51,15 @@ class Giants:
 
     def with_shared(self, links: DataFrame) -> DataFrame:
         """Add ``shared``, the number of giants that clicked both items. ``links`` is read twice."""
+        return attach(links, self._count_shared(links), PAIR, {"shared": 0})
+
+    def shared_links(self, pairs: DataFrame) -> DataFrame:
+        """Those of many ``pairs`` that have giants ``shared``, each once. Items of no giant are screened out first."""
+        for end in PAIR:
+            pairs, _ = screen(pairs, [end], self._baskets.select("item_id"))
+        return self._count_shared(pairs).where("shared > 0")
+
+    def _count_shared(self, links: DataFrame) -> DataFrame:
         pairs, ends = links.select(*PAIR).distinct(), F.array(*PAIR)
         if self._n_giants > GIANT_CHUNK_WORDS * WORD_BITS:
             # Bitmaps have several chunks, so it pays to start from the item that has fewer.
@@ -60,7 +69,7 @@ class Giants:
         pairs = pairs.select(*PAIR, ends[0].alias("rarer"), ends[1].alias("commoner"))
         pairs = match(pairs, self.giant_bitmaps.toDF("rarer", "chunk", "bits"), ["rarer"])
         pairs = match(pairs, self.giant_bitmaps.toDF("commoner", "chunk", "other_bits"), ["commoner", "chunk"])
-        return attach(links, pairs.groupBy(*PAIR).agg(F.sum(self._common_bits()).alias("shared")), PAIR, {"shared": 0})
+        return pairs.groupBy(*PAIR).agg(F.sum(self._common_bits()).alias("shared"))
 
     def earliest_sharing(self, wanted: DataFrame) -> DataFrame:
         """Per wanted giant and ``item_id``, the first ``place`` of its clicks whose item shares a giant with that one.

@@ -10,6 +10,7 @@ from slotrank.operators.embedding import embedding_columns, with_embedding
 from slotrank.operators.joins import side_by_side
 from slotrank.operators.log import clicks, targets
 from slotrank.operators.point_in_time import clicks_known_at_target
+from slotrank.operators.shards import SHARDED_LIST_KEY, ListShards
 from slotrank.queries.catalogue import item_tag_embedding
 from slotrank.queries.reading import (
     read_clickouts,
@@ -19,7 +20,7 @@ from slotrank.queries.reading import (
     staged_clickouts,
     target_slots,
 )
-from slotrank.schema import SLOT_COLUMNS
+from slotrank.schema import SESSION_KEY, SLOT_COLUMNS
 from slotrank.sources.inputs import Inputs
 from slotrank.sources.staging import stage
 
@@ -158,10 +159,11 @@ def candidate_transition_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def candidate_co_click_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How often the displayed item is clicked together with the session's clicked items."""
-    clickouts = staged_clickouts(spark, folder)
-    slots = target_slots(clickouts)
-    scores = co_clicks.co_click_scores(slots, co_clicks.CoClickGraph(clicks(clickouts)))
-    return _compared(co_clicks.with_co_click_score(slots, scores), ["sv2v_score"], in_list.co_click_spread())
+    clickouts = staged_clickouts(spark, folder, "city")
+    shards = ListShards.of(targets(clickouts))
+    scores = co_clicks.co_click_scores(target_slots(clickouts), co_clicks.CoClickGraph(clicks(clickouts)))
+    slots = co_clicks.with_co_click_score(shards.slots(), shards.deal_by_item(scores, SESSION_KEY))
+    return _compared(slots, ["sv2v_score"], in_list.co_click_spread(key=SHARDED_LIST_KEY))
 
 
 def candidate_item_statistics(spark: SparkSession, folder: str) -> DataFrame:
