@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from slotrank.functions.columns import flag
 from slotrank.functions.text import split_tags
-from slotrank.operators.joins import attach_by_item
+from slotrank.operators.joins import SHARD, attach_by_item
 
 # The tags that state an item's star level and rating level.
 STAR_TAGS = {level: f"{level} Star" for level in range(1, 6)}
@@ -86,4 +86,5 @@ def quality_levels(items: DataFrame) -> DataFrame:
 
 def with_segment(slots: DataFrame, levels: DataFrame) -> DataFrame:
     """Add the ``star`` and ``rating`` of ``quality_levels`` to slots."""
-    return attach_by_item(slots, levels.select("item_id", *UNKNOWN_SEGMENT), defaults=UNKNOWN_SEGMENT)
+    shard = [SHARD] if SHARD in levels.columns else []
+    return attach_by_item(slots, levels.select(*shard, "item_id", *UNKNOWN_SEGMENT), defaults=UNKNOWN_SEGMENT)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from slotrank.functions.actions import is_item_action
 from slotrank.operators.candidates import expand
 from slotrank.operators.log import build_log, mark_clickouts, mark_targets, targets
+from slotrank.operators.shards import ListShards
 from slotrank.schema import ACTION_KEY
 from slotrank.sources.inputs import Inputs
 from slotrank.sources.staging import stage
@@ -36,3 +37,9 @@ def staged_clickouts(spark: SparkSession, folder: str, *context: str) -> DataFra
 
 def target_slots(log: DataFrame) -> DataFrame:
     return expand(targets(log))
+
+
+def target_shards(log: DataFrame) -> ListShards:
+    """The targets' lists, staged and sharded, for jobs that look slots up and then compare them in their list."""
+    lists = targets(log).select(*ACTION_KEY, "city", "reference", "impressions", "prices")
+    return ListShards.of(stage(lists, "target-lists"))

@@ -18,6 +18,7 @@ from slotrank.queries.reading import (
     read_log,
     read_marked,
     staged_clickouts,
+    target_shards,
     target_slots,
 )
 from slotrank.schema import SESSION_KEY, SLOT_COLUMNS
@@ -50,8 +51,9 @@ def candidate_discount_rates(spark: SparkSession, folder: str) -> DataFrame:
 def peer_price_zscores(spark: SparkSession, folder: str) -> DataFrame:
     """Each price against the list's items of the same rating, and of the same star level."""
     levels = catalogue.quality_levels(Inputs(spark, folder).items())
-    slots = catalogue.with_segment(target_slots(read_clickouts(spark, folder)), levels)
-    return _compared(slots, ["price", "star", "rating"], in_list.peer_price_zscores())
+    shards = target_shards(read_clickouts(spark, folder))
+    slots = catalogue.with_segment(shards.slots(), shards.deal_by_item(levels))
+    return _compared(slots, ["price", "star", "rating"], in_list.peer_price_zscores(key=SHARDED_LIST_KEY))
 
 
 def candidate_tag_flags(spark: SparkSession, folder: str) -> DataFrame:
