@@ -28,11 +28,15 @@ def read_clickouts(spark: SparkSession, folder: str) -> DataFrame:
     return mark_clickouts(Inputs(spark, folder).actions())
 
 
-def staged_clickouts(spark: SparkSession, folder: str, *context: str) -> DataFrame:
-    """The marked clickouts with some ``context`` columns, for jobs that read them often. Only targets keep a list."""
+def staged_log(marked: DataFrame, *context: str) -> DataFrame:
+    """Marked actions with some ``context`` columns, for jobs that read them often. Only targets keep a list."""
     lists = [F.when(F.col("is_y") == 1, F.col(name)).alias(name) for name in ("impressions", "prices")]
-    needed = read_clickouts(spark, folder).select(*ACTION_KEY, "is_y", "action_type", "reference", *context, *lists)
-    return stage(needed, "clickouts", partition_by=["is_y"])
+    needed = marked.select(*ACTION_KEY, "is_y", "action_type", "reference", *context, *lists)
+    return stage(needed, "marked", partition_by=["is_y"])
+
+
+def staged_clickouts(spark: SparkSession, folder: str, *context: str) -> DataFrame:
+    return staged_log(read_clickouts(spark, folder), *context)
 
 
 def target_slots(log: DataFrame) -> DataFrame:

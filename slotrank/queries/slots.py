@@ -18,6 +18,7 @@ from slotrank.queries.reading import (
     read_log,
     read_marked,
     staged_clickouts,
+    staged_log,
     target_shards,
     target_slots,
 )
@@ -112,9 +113,10 @@ def candidate_interaction_flags(spark: SparkSession, folder: str) -> DataFrame:
 
 def candidate_action_mix_ranks(spark: SparkSession, folder: str) -> DataFrame:
     """The displayed item's overall mix of action types, each share ranked within the list."""
-    log = read_item_actions(spark, folder)
-    slots = items.with_item_table(target_slots(log), items.measure(log, *items.action_mix()))
-    return _compared(slots, items.ACTION_RATES, in_list.ranks(items.ACTION_RATES))
+    log = staged_log(read_item_actions(spark, folder), "city")
+    shards = ListShards.of(targets(log))
+    slots = items.with_item_table(shards.slots(), shards.deal_by_item(items.measure(log, *items.action_mix())))
+    return _compared(slots, items.ACTION_RATES, in_list.ranks(items.ACTION_RATES, key=SHARDED_LIST_KEY))
 
 
 def candidate_city_platform_shares(spark: SparkSession, folder: str) -> DataFrame:
