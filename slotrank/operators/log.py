@@ -40,14 +40,14 @@ def _marked(sessions: OrderedGroups, actions: DataFrame) -> DataFrame:
     return first_copies.withColumn("is_y", flag(is_target)).drop("_before", "_end")
 
 
-def mark_targets(actions: DataFrame) -> DataFrame:
-    """Each action once, with ``is_y`` 1 on the targets."""
-    return annotate_groups(actions, _SESSION_SORT_KEY, ACTION_ORDER, _marked)
+def mark_targets(actions: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Each action once, with ``is_y`` 1 on the targets, in as many ``partitions`` as given or as Spark chooses."""
+    return annotate_groups(actions, _SESSION_SORT_KEY, ACTION_ORDER, _marked, partitions)
 
 
-def mark_clickouts(actions: DataFrame) -> DataFrame:
+def mark_clickouts(actions: DataFrame, partitions: int | None = None) -> DataFrame:
     """Just the clickouts, marked: a fraction of the log, and all that ``targets`` and ``clicks`` need."""
-    return mark_targets(actions.where(is_clickout()))
+    return mark_targets(actions.where(is_clickout()), partitions)
 
 
 def build_log(actions: DataFrame, may_be_oversized: bool = True) -> DataFrame:

@@ -178,17 +178,20 @@ def annotate_groups(
     keys: Sequence[str],
     order: Sequence[str],
     annotate: Callable[[OrderedGroups, DataFrame], DataFrame],
+    partitions: int | None = None,
 ) -> DataFrame:
     """Apply a series of scans so that the result reads ``rows`` only once.
 
     Each sliced scan reads its rows again to summarise them, so the oversized groups are staged on their own.
+    ``partitions`` spreads the result over that many tasks, for rows that are about to be expanded.
     """
     groups = OrderedGroups.of(rows, keys, order)
     if groups.slice_number is None:
-        return annotate(groups, rows)
+        return annotate(groups, rows.repartition(partitions, *keys) if partitions else rows)
     oversized = stage(rows.where(groups.slice_number > 0), "oversized-groups")
     ordinary = annotate(replace(groups, slice_number=None, has_long_ties=False), rows.where(groups.slice_number == 0))
-    return ordinary.unionByName(annotate(groups, oversized).drop(SLICE))
+    annotated = ordinary.unionByName(annotate(groups, oversized).drop(SLICE))
+    return annotated.repartition(partitions, *keys, *order) if partitions else annotated
 
 
 def scan_groups(

@@ -39,6 +39,11 @@ def _n_shards(spark: SparkSession, n_slots: int) -> int:
     return max(spark.sparkContext.defaultParallelism, math.ceil(n_slots / shard_slots))
 
 
+def shards_needed(lists: DataFrame) -> int:
+    """The number of partitions that leaves each a shard's worth of the slots of ``lists``."""
+    return _n_shards(lists.sparkSession, lists.agg(_slot_count()).first()[0])
+
+
 @dataclass(frozen=True)
 class ListShards:
     """The ``lists`` that have slots, each with its ``SHARD``."""

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from slotrank.operators import candidates, catalogue, co_clicks, in_list, items, sessions, shares, transitions
 from slotrank.operators.embedding import embedding_columns, with_embedding
 from slotrank.operators.joins import side_by_side
-from slotrank.operators.log import clicks, targets
+from slotrank.operators.log import clicks, mark_clickouts, targets
 from slotrank.operators.point_in_time import clicks_known_at_target
-from slotrank.operators.shards import SHARDED_LIST_KEY, ListShards
+from slotrank.operators.shards import SHARDED_LIST_KEY, ListShards, shards_needed
 from slotrank.queries.catalogue import item_tag_embedding
 from slotrank.queries.reading import (
     read_clickouts,
@@ -39,7 +39,10 @@ def expand_labelled_candidates(spark: SparkSession, folder: str) -> DataFrame:
 
 def list_price_zscores(spark: SparkSession, folder: str) -> DataFrame:
     """Each price against the rest of its list, by z-score and by rank."""
-    return _compared(target_slots(read_clickouts(spark, folder)), ["price"], in_list.price_standing())
+    actions = Inputs(spark, folder).actions()
+    # The tasks that order the sessions also sort their slots, so they are sized by slots and not by shuffled bytes.
+    clickouts = mark_clickouts(actions, shards_needed(actions))
+    return _compared(target_slots(clickouts), ["price"], in_list.price_standing())
 
 
 def candidate_discount_rates(spark: SparkSession, folder: str) -> DataFrame:
