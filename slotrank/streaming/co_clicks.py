@@ -1,11 +1,13 @@
 """The co-click graph, grown as actions arrive."""
 
 import sys
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from itertools import islice
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
@@ -17,8 +19,13 @@ from slotrank.streaming.runtime import UpsertJob
 # Tasks receive these functions with the job, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_STATE = "clicked array<string>, timestamp long, step int, reference string"
+# A call into Python costs far more than a session's work, so sessions share this many state rows.
+STATE_ROWS = 2**14
+
+_SESSION = "is_train int, session_id string, clicked array<string>, timestamp long, step int, reference string"
+_STATE = f"sessions array<struct<{_SESSION}>>"
 _TILE = "session_id string, items array<string>, others array<string>, both_new boolean"
+_TILES_PER_FRAME = 1024
 
 
 def _decisive_clickouts(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -28,24 +35,39 @@ def _decisive_clickouts(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFram
         yield rows[~rows.duplicated([*SESSION_KEY, "reference"]) | ~rows.duplicated(list(SESSION_KEY), keep="last")]
 
 
-def _tiles_of_new_links(session: tuple, batches: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Update a session's clicked items and last clickout, and name the links that are new as tiles of two lists."""
-    is_train, session_id = session
-    known, latest = (list(state.get[0]), [state.get[1:]]) if state.exists else ([], [])
-    clicked = set()
-    for rows in batches:
-        clickouts = [*latest, *zip(*(rows[name].tolist() for name in (*ACTION_ORDER, "reference")))]
-        latest = [max(clickouts, key=lambda clickout: clickout[:2])]
-        clicked |= {clickout[2] for clickout in clickouts if clickout[:2] < latest[0][:2] or not is_train}
-    new = sorted(filter(pd.notna, clicked.difference(known)))
-    state.update((known + new, *latest[0]))
+def _tiles(session_id: str, known: list[str], new: list[str]) -> Iterator[tuple]:
+    """The links of a session's ``new`` items, with each other and with the ``known`` ones, as tiles of two lists."""
 
     def bands(items: list[str]) -> list[list[str]]:
         return [items[start : start + TILE_ROWS] for start in range(0, len(items), TILE_ROWS)]
 
     for number, band in enumerate(new_bands := bands(new)):
-        tiles = [(band, other, False) for other in bands(known)] + [(band, other, True) for other in new_bands[number:]]
-        yield pd.DataFrame(tiles, columns=["items", "others", "both_new"]).assign(session_id=session_id)
+        yield from ((session_id, band, other, False) for other in bands(known))
+        if len(new) > 1:
+            yield from ((session_id, band, other, True) for other in new_bands[number:])
+
+
+def _tiles_of_new_links(_: tuple, batches: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Update the clicked items and last clickout of a state row's sessions, and name the links that are new."""
+    stored = list(map(tuple, state.get[0])) if state.exists else []
+    known, latest = {row[:2]: list(row[2]) for row in stored}, {row[:2]: row[3:] for row in stored}
+    clicked = defaultdict(set)
+    for rows in batches:
+        columns = (rows[name].tolist() for name in (*ACTION_KEY, "reference"))
+        for is_train, session_id, timestamp, step, reference in zip(*columns):
+            session, arrived = (is_train, session_id), (timestamp, step, None if pd.isna(reference) else reference)
+            last = latest.get(session, arrived)
+            earlier, latest[session] = (last, arrived) if last[:2] < arrived[:2] else (arrived, last)
+            if not is_train:
+                clicked[session].add(arrived[2])
+            elif last[:2] != arrived[:2]:
+                clicked[session].add(earlier[2])
+    new = {session: sorted(items.difference(known.get(session, []), [None])) for session, items in clicked.items()}
+    state.update(([(*key, known.get(key, []) + new.get(key, []), *last) for key, last in latest.items()],))
+
+    tiles = (tile for session, items in new.items() for tile in _tiles(session[1], known.get(session, []), items))
+    while frame := list(islice(tiles, _TILES_PER_FRAME)):
+        yield pd.DataFrame(frame, columns=["session_id", "items", "others", "both_new"])
 
 
 class CoClickCounts(UpsertJob):
@@ -55,17 +77,27 @@ class CoClickCounts(UpsertJob):
     and in a test session at once. That can never be undone, so each batch just links the items that newly count
     to those of their session that count, and repeats do no harm. The sessions' items and the pairs' counts are both in
     Spark's state store, so a batch reads no stored table. A long session's links are spread over the tasks in tiles.
+
+    Sessions are hashed into ``state_rows``, and a batch rewrites the rows that it touches. Choose one for every few
+    hundred sessions expected. The number changes no count, but must stay the same on a restart.
     """
 
     key = PAIR
     bucket_by = "item_id"
     columns = "item_id string, other_id string, n_sessions long"
 
+    def __init__(
+        self, spark: SparkSession, folder: str, drop_own_superseded: bool = False, state_rows: int = STATE_ROWS
+    ):
+        super().__init__(spark, folder, drop_own_superseded)
+        self.state_rows = state_rows
+
     def prepare(self, actions: DataFrame) -> DataFrame:
         clickouts = actions.where(is_clickout()).select(*ACTION_KEY, "reference")
         return (
             clickouts.mapInPandas(_decisive_clickouts, clickouts.schema.toNullable())
-            .groupBy(*SESSION_KEY)
+            .withColumn("state_row", F.pmod(F.xxhash64(*SESSION_KEY), F.lit(self.state_rows)))
+            .groupBy("state_row")
             .applyInPandasWithState(_tiles_of_new_links, _TILE, _STATE, "append", GroupStateTimeout.NoTimeout)
             .repartition("session_id", "items", "others")
             .withColumn("one", F.explode("items"))
