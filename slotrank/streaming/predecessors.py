@@ -1,13 +1,16 @@
 """``lag`` over a stream of actions that arrive in any order, without holding a session in one place.
 
 Time is cut into spans, and those into shorter spans, which gives each session a shallow tree with its actions at the
-bottom. Every node is one row of Spark's state store, and keeps only the first and the last action of each of its
+bottom. Every node is in Spark's state store, and keeps only the first and the last action of each of its
 children. Two actions that follow each other in the session are the last of one child and the first of the next in
 exactly one node, their lowest common one. That node alone answers for the later action, and needs nothing from any
 other node. So a long session is spread over many state rows and tasks, and an arrival touches one row per level.
+
+A call into Python costs far more than a node's work, so the nodes of many sessions share a state row.
 """
 
 import sys
+from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from itertools import groupby
 from typing import NamedTuple
@@ -26,8 +29,12 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # In seconds: days, cut into five minutes.
 SPANS = (86_400, 300)
 
+# The state rows of each level.
+STATE_ROWS = 2**13
+
 _NODE = ["session_id", "level", "start"]
-_STATE = "actions array<struct<timestamp long, step int, child long, reference string, request string>>"
+_KEPT = "session_id string, start long, timestamp long, step int, child long, reference string, request string"
+_STATE = f"actions array<struct<{_KEPT}>>"
 _ANSWER = {"session_id": "string", "timestamp": "long", "step": "int", "request": "string", "last_reference": "string"}
 
 
@@ -41,9 +48,19 @@ class _Action(NamedTuple):
     request: str | None
 
 
-def _actions_of(rows: pd.DataFrame) -> Iterator[_Action]:
-    columns = ([None if pd.isna(value) else value for value in rows[name].tolist()] for name in _Action._fields)
-    return map(_Action, *columns)
+def _by_node(rows: Iterable[tuple]) -> dict[tuple, list[_Action]]:
+    """Rows of one level, laid out as ``_KEPT``, as the actions of each (session_id, start)."""
+    nodes = defaultdict(list)
+    for session_id, start, *action in rows:
+        nodes[session_id, start].append(_Action(*action))
+    return nodes
+
+
+def _rows_of(rows: pd.DataFrame) -> Iterator[tuple]:
+    numbers = (rows[name].tolist() for name in ("start", *ACTION_ORDER, "child"))
+    texts = (rows[name].tolist() for name in ("session_id", "reference", "request"))
+    sessions, references, requests = ([text if isinstance(text, str) else None for text in column] for column in texts)
+    return zip(sessions, *numbers, references, requests)
 
 
 def _kept(actions: Iterable[_Action], is_bottom: bool) -> list[_Action]:
@@ -80,30 +97,42 @@ def _in_nodes(actions: DataFrame, spans: Sequence[int]) -> DataFrame:
     return rows.mapInPandas(thinned, rows.schema.toNullable())
 
 
-def last_references(actions: DataFrame, spans: Sequence[int] = SPANS) -> DataFrame:
+def last_references(actions: DataFrame, spans: Sequence[int] = SPANS, state_rows: int = STATE_ROWS) -> DataFrame:
     """Answer each action that has a ``request`` with the ``last_reference``, that of its session's previous action.
 
     ``actions`` is a stream of (session_id, timestamp, step, reference, request); the request is any text, and is
     handed back. The result, for update mode, has a row when such an action first arrives and again when a late one
     changes its answer, but never two in a batch. The answer is null for a session's first action. Repeats count once.
 
-    Each of the ``spans`` must divide the one before it. They change no answer, but cannot be changed on a restart.
-    The largest state row holds one session's actions within the last span, or two actions for each child.
+    Each of the ``spans`` must divide the one before it. The largest node holds one session's actions within the last
+    span, or two actions for each child. A level's nodes are dealt over ``state_rows``, and a batch rewrites the rows
+    that it changes, so choose one for every few hundred sessions expected. Neither changes an answer, but both must
+    stay the same on a restart.
     """
     if min(spans, default=0) < 1 or any(longer % shorter for longer, shorter in zip(spans, spans[1:])):
         raise ValueError(f"Spans must be positive, and each must divide the one before it: {spans}")
 
-    def revise(node: tuple, batches: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        session_id, level, _ = node
+    def revise(key: tuple, batches: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        level, _ = key
         is_top, is_bottom = level == 0, level == len(spans)
-        kept = known = [_Action(*action) for action in state.get[0]] if state.exists else []
+        known, touched = _by_node(state.get[0] if state.exists else []), {}
         for rows in batches:
-            kept = _kept([*_actions_of(rows), *kept], is_bottom)
-        if kept != known:
-            state.update((list(map(tuple, kept)),))
-        if revised := _answers(kept, is_top, is_bottom) - _answers(known, is_top, is_bottom):
-            yield pd.DataFrame([(session_id, *answer) for answer in revised], columns=list(_ANSWER))
+            for node, arrived in _by_node(_rows_of(rows)).items():
+                touched[node] = _kept([*arrived, *touched.get(node, known[node])], is_bottom)
+        changed = {node: kept for node, kept in touched.items() if kept != known[node]}
+        if changed:
+            state.update(([(*node, *action) for node, kept in (known | changed).items() for action in kept],))
+        revised = [
+            (node[0], *answer)
+            for node, kept in changed.items()
+            for answer in _answers(kept, is_top, is_bottom) - _answers(known[node], is_top, is_bottom)
+        ]
+        if revised:
+            yield pd.DataFrame(revised, columns=list(_ANSWER))
 
     answer = ", ".join(map(" ".join, _ANSWER.items()))
-    nodes = _in_nodes(actions, spans).groupBy(*_NODE)
+    # A session's successive nodes take successive rows, which spreads a long one evenly.
+    place = F.call_function("div", F.col("start"), F.get(F.lit([1, *spans]), F.col("level")))
+    state_row = F.pmod(F.hash("session_id") + place % state_rows, F.lit(state_rows))
+    nodes = _in_nodes(actions, spans).withColumn("state_row", state_row).groupBy("level", "state_row")
     return nodes.applyInPandasWithState(revise, answer, _STATE, "update", GroupStateTimeout.NoTimeout)

@@ -9,7 +9,7 @@ from slotrank.functions.actions import has_slots, is_hidden_clickout, is_item_ac
 from slotrank.functions.text import split_list
 from slotrank.operators.splits import is_test
 from slotrank.schema import ACTION_ORDER
-from slotrank.streaming.predecessors import SPANS, last_references
+from slotrank.streaming.predecessors import SPANS, STATE_ROWS, last_references
 from slotrank.streaming.runtime import UpsertJob
 
 
@@ -18,7 +18,7 @@ class LastItemReranker(UpsertJob):
 
     A late action can change what came last before a target, and a late target can fall between any two actions. The
     item actions are therefore kept in Spark's state store, by ``spans`` of time. A batch reads no stored table, and
-    writes only the targets that are new or have a new predecessor.
+    writes only the targets that are new or have a new predecessor. ``last_references`` explains ``state_rows``.
     """
 
     key = ("session_id", *ACTION_ORDER)
@@ -29,16 +29,22 @@ class LastItemReranker(UpsertJob):
     )
 
     def __init__(
-        self, spark: SparkSession, folder: str, drop_own_superseded: bool = False, spans: Sequence[int] = SPANS
+        self,
+        spark: SparkSession,
+        folder: str,
+        drop_own_superseded: bool = False,
+        spans: Sequence[int] = SPANS,
+        state_rows: int = STATE_ROWS,
     ):
         super().__init__(spark, folder, drop_own_superseded)
         self.spans = spans
+        self.state_rows = state_rows
 
     def prepare(self, actions: DataFrame) -> DataFrame:
         request = F.when(is_hidden_clickout(), F.to_json(F.struct("user_id", "impressions")))
         item_actions = actions.where(is_test() & is_item_action()).withColumn("request", request)
         target = F.json_tuple("request", "user_id", "impressions").alias("user_id", "impressions")
-        answers = last_references(item_actions, self.spans).select(*self.key, "last_reference", target)
+        answers = last_references(item_actions, self.spans, self.state_rows).select(*self.key, "last_reference", target)
         shown, last = split_list("impressions"), F.col("last_reference")
         lifted, rest = F.filter(shown, lambda item: item == last), F.filter(shown, lambda item: ~item.eqNullSafe(last))
         text = F.when(has_slots(), F.array_join(F.concat(lifted, rest), " "))
