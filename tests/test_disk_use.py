@@ -3,10 +3,12 @@
 from dataclasses import replace
 from unittest import mock
 
+import pyarrow.parquet as pq
 import pytest
 
 from slotrank.plans import feature_table
 from slotrank.queries import ranking
+from slotrank.session import PARQUET_CODEC_SETTING
 from slotrank.sources import files
 from slotrank.sources.inputs import Inputs
 from slotrank.sources.staging import new_folder, scratch, stage
@@ -50,6 +52,12 @@ def test_only_dealt_rows_share_the_disk_with_the_feature_table(build):
     assert "Window" in build["plan"] and "Exchange hashpartitioning" not in build["plan"]
 
 
+def test_vectors_are_read_from_a_compact_table_and_the_session_is_left_as_it_was(spark, build):
+    stored = [pq.read_metadata(path) for path in build["features"].vectors().inputFiles()]
+    assert {part.row_group(0).column(0).compression for part in stored} == {"ZSTD"}
+    assert spark.conf.get(PARQUET_CODEC_SETTING, None) is None
+
+
 def test_kept_rows_last_until_the_enclosing_block_ends(spark):
     earlier = staged_folders(spark)
     with scratch(spark):
