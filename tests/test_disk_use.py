@@ -16,6 +16,7 @@ from slotrank.sources.tables import StoredTable
 
 LEARNING_JOBS = [
     "validate_ranker",
+    "explain_test_scores",
 ]
 
 
