@@ -17,6 +17,7 @@ from slotrank.sources.tables import StoredTable
 LEARNING_JOBS = [
     "validate_ranker",
     "explain_test_scores",
+    "export_ranker_trees",
 ]
 
 
