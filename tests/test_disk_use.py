@@ -18,6 +18,7 @@ LEARNING_JOBS = [
     "validate_ranker",
     "explain_test_scores",
     "export_ranker_trees",
+    "feature_drift_report",
 ]
 
 
