@@ -19,6 +19,7 @@ LEARNING_JOBS = [
     "explain_test_scores",
     "export_ranker_trees",
     "feature_drift_report",
+    "feature_family_ablation",
 ]
 
 
