@@ -20,6 +20,7 @@ LEARNING_JOBS = [
     "export_ranker_trees",
     "feature_drift_report",
     "feature_family_ablation",
+    "holdout_candidate_scores",
 ]
 
 
