@@ -21,6 +21,7 @@ LEARNING_JOBS = [
     "feature_drift_report",
     "feature_family_ablation",
     "holdout_candidate_scores",
+    "pointwise_click_model",
 ]
 
 
