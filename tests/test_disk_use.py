@@ -22,6 +22,7 @@ LEARNING_JOBS = [
     "feature_family_ablation",
     "holdout_candidate_scores",
     "pointwise_click_model",
+    "ranker_feature_importance",
 ]
 
 
