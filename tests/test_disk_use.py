@@ -23,6 +23,7 @@ LEARNING_JOBS = [
     "holdout_candidate_scores",
     "pointwise_click_model",
     "ranker_feature_importance",
+    "ranker_learning_curve",
 ]
 
 
