@@ -24,6 +24,7 @@ LEARNING_JOBS = [
     "pointwise_click_model",
     "ranker_feature_importance",
     "ranker_learning_curve",
+    "refit_and_score_test",
 ]
 
 
