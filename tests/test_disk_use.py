@@ -25,6 +25,7 @@ LEARNING_JOBS = [
     "ranker_feature_importance",
     "ranker_learning_curve",
     "refit_and_score_test",
+    "tune_ranker",
 ]
 
 
