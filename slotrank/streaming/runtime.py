@@ -11,11 +11,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from slotrank import schema
+from slotrank.session import session_defaults
 from slotrank.sources.staging import scratch, stage
 from slotrank.sources.tables import StoredTable
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_ON_DISK_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    # Counting the rows for progress reports costs a lookup before every write, which gets dearer as the state grows.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 def read_action_stream(
@@ -36,14 +42,9 @@ def start(spark: SparkSession, writer: DataStreamWriter, folder: str, interval:
     """
     timed = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
     resumable = timed.option("checkpointLocation", f"{folder}/checkpoint")
-    if spark.conf.get(_STATE_STORE_SETTING, None) is not None:
-        return resumable.start()
     # A query copies the settings as it starts, so the session can be left as it was.
-    spark.conf.set(_STATE_STORE_SETTING, _ON_DISK_STATE_STORE)
-    try:
+    with session_defaults(spark, _STATE_SETTINGS):
         return resumable.start()
-    finally:
-        spark.conf.unset(_STATE_STORE_SETTING)
 
 
 class UpsertJob(ABC):
