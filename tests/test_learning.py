@@ -21,7 +21,7 @@ from slotrank.operators.metrics import mrr_by_scorer
 from slotrank.operators.scores import display_order
 from slotrank.sources import files
 from slotrank.sources.staging import stage
-from tests.support import Stopped, column_of
+from tests.support import Stopped, column_of, spark_settings
 
 NAMES = ["appeal", "odd. `name`", "gappy", "noise", "constant"]
 N_LISTS, LIST_SIZE = 600, 8
@@ -242,6 +242,30 @@ def test_fit_survives_the_loss_of_all_cached_blocks(spark, slots, model, monkeyp
     assert_same_trees(fit(slots.where(IS_FIT), NAMES, Settings(rounds=45, depth=3)), model)
 
 
+@pytest.mark.parametrize("block_slots, lists_per_file, n_tasks", [(2000, 0, 2), (200, 0, 3), (200, 60, 3), (16, 0, 9)])
+def test_cores_get_equal_tasks_of_bounded_size_however_the_lists_are_stored(
+    spark, slots, monkeypatch, block_slots, lists_per_file, n_tasks
+):
+    monkeypatch.setattr("pyspark.SparkContext.defaultParallelism", 3)
+    stored_as = spark_settings(spark, {"spark.sql.files.maxRecordsPerFile": str(lists_per_file)})
+    with stored_as, training_set(slots.where(IS_FIT), NAMES, block_slots=block_slots) as training:
+        by_task = training.blocks.map(lambda block: len(block[1])).glom().map(sum).collect()
+    assert (len(by_task), sum(by_task)) == (n_tasks, 400 * LIST_SIZE)
+    assert max(by_task) < 1.1 * min(by_task)
+
+
+def test_blocks_that_are_dealt_again_line_up_with_their_checkpointed_scores(spark, slots, model, monkeypatch):
+    def lose_cache_and_shuffle(_message, n_trees, _rounds):
+        if n_trees == 3:
+            training.blocks.unpersist(blocking=True).cleanShuffleDependencies(blocking=True)
+
+    monkeypatch.setattr(boosting, "_ROUNDS_PER_CHECKPOINT", 2)
+    monkeypatch.setattr(boosting.logger, "debug", lose_cache_and_shuffle)
+    in_many_files = spark_settings(spark, {"spark.sql.files.maxRecordsPerFile": "60"})
+    with in_many_files, training_set(slots.where(IS_FIT), NAMES, block_slots=200) as training:
+        assert_same_trees(boost(training, Settings(rounds=5, depth=3)), replace(model, trees=model.trees[:5]))
+
+
 def boost_counting_rounds(training, settings, without=()):
     with mock.patch.object(Grower, "grow", autospec=True, side_effect=Grower.grow) as grow:
         return boost(training, settings, without), grow.call_count
